@@ -34,8 +34,11 @@ def subtotal_label(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(ALL)).alias(name)
 
 
-def join_in_order(value: Column | str, order: Column | str) -> Column:
-    """Aggregate the values of a small group into one comma-separated text, sorted by ``order``."""
-    value, order = (F.col(c) if isinstance(c, str) else c for c in (value, order))
-    entries = F.sort_array(F.collect_list(F.struct(order.alias("order"), value.alias("value"))))
-    return F.array_join(entries["value"], ", ")
+def index_of_max(values: Column) -> Column:
+    """Where in an array its first greatest element stands, from 0."""
+    return (F.array_position(values, F.array_max(values)) - 1).cast("int")
+
+
+def join_in_order(value: str, order: str, separator: str = ", ") -> Column:
+    """Aggregate the values of a small group into one text, sorted by the column ``order``."""
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, value)))[value], separator)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from postvigil.functions.columns import literal_array
 from postvigil.functions.sphere import EARTH_RADIUS_KM, distance_km, unit_vector
 from postvigil.operators.graph import connected_components
-from postvigil.operators.sizing import materialize
+from postvigil.operators.sizing import constant_rows, materialize
 
 
 def neighbours(places: DataFrame, radius_km: float) -> DataFrame:
@@ -95,7 +95,7 @@ def spherical_centers(points: DataFrame, count: int = 10, max_iterations: int =
         if iteration > 0 and not any(group.changed for group in groups):
             break
     rows = [(i + 1, *_coordinates(*center), joined.get(i, 0)) for i, center in enumerate(centers.tolist())]
-    return points.sparkSession.createDataFrame(rows, "center_no int, latitude double, longitude double, points long")
+    return constant_rows(points.sparkSession, rows, "center_no int, latitude double, longitude double, points long")
 
 
 def _nearest(centers: np.ndarray) -> Column:

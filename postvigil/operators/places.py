@@ -52,7 +52,8 @@ def with_covering_names(word_rows: DataFrame, gazetteer: DataFrame) -> DataFrame
         alias, kind = f"alias_{span}", f"kind_{span}"
         pieces = [piece for step in range(length) for piece in (F.lit(" "), word_at(step - back))]
         rows = rows.join(entries.toDF(alias, kind), F.concat(*pieces[1:]) == F.col(alias), "left")
-        entry = F.struct(F.col(alias).alias("alias"), F.col(kind).alias("kind"), F.lit(length).alias("length"))
+        fields = {"alias": F.col(alias), "kind": F.col(kind), "back": F.lit(back), "length": F.lit(length)}
+        entry = F.struct(*(value.alias(name) for name, value in fields.items()))
         names.append(F.when(F.col(alias).isNotNull(), entry).alias(span))
     return rows.select(*word_rows.columns, F.struct(*names).alias("names"))
 

@@ -15,7 +15,7 @@ from postvigil.functions.text import WORD_CHARACTER, full_text
 from postvigil.operators.groups import latest_per_key, sum_per_key
 from postvigil.operators.ordered import OrderedGroups, exact_medians
 from postvigil.operators.sentiment import score_sentiment
-from postvigil.operators.sizing import materialize
+from postvigil.operators.sizing import constant_rows, materialize
 from postvigil.operators.tfidf import Vocabulary
 from postvigil.wordlists import WatchTerms
 
@@ -157,10 +157,8 @@ def agreement(judged: DataFrame) -> DataFrame:
 
     On its diagonal, ``share_of_label`` is recall and ``share_of_level`` is precision.
     """
-    cells = [{"label": a, "risk_level": b} for a, b in itertools.product(labels.RISK_LEVELS, repeat=2)]
-    blank = judged.sparkSession.range(1, numPartitions=1).select(
-        F.inline(literal_array(cells, "struct<label: string, risk_level: string>")), F.lit(0).alias("posts")
-    )
+    cells = itertools.product(labels.RISK_LEVELS, labels.RISK_LEVELS, [0])
+    blank = constant_rows(judged.sparkSession, cells, "label string, risk_level string, posts int")
     counted = judged.select("label", "risk_level", F.lit(1).alias("posts"))
     return sum_per_key(counted.unionByName(blank), ["label", "risk_level"]).withColumns({
         "share_of_label": F.try_divide("posts", F.sum("posts").over(Window.partitionBy("label"))),

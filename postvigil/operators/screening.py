@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from postvigil.functions.columns import literal_array, zero_if_null
 from postvigil.functions.terms import holds_any, terms_held
 from postvigil.operators.listings import fetch_text, latest_fetches
-from postvigil.operators.sizing import broadcast_if_small
+from postvigil.operators.sizing import broadcast_if_small, constant_rows
 from postvigil.wordlists import WatchTerms
 
 TOP_KEYWORDS = 5
@@ -120,7 +120,7 @@ def filter_misses(submissions: DataFrame, terms: WatchTerms) -> DataFrame:
     missed = (F.size("held") > 0) & ~holds_any(fetch_text(), terms.keyword)
     posts = latest_fetches(submissions.select("*", held), "held", missed.alias("missed"))
     hits = posts.select(F.explode("held").alias("term"), "missed")
-    listed = submissions.sparkSession.range(1).select(F.explode(literal_array(terms.high)).alias("term"))
+    listed = constant_rows(submissions.sparkSession, zip(terms.high), "term string")
     return (
         hits.unionByName(listed, allowMissingColumns=True)
         .groupBy("term")

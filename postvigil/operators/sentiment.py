@@ -16,9 +16,9 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postvigil.functions.columns import literal_array, zero_if_null
+from postvigil.functions.columns import zero_if_null
 from postvigil.functions.labels import sentiment_label
-from postvigil.operators.sizing import broadcast_if_small, collect_small
+from postvigil.operators.sizing import broadcast_if_small, collect_small, constant_rows
 
 # The published strengths of capitals, boosters one to three words back, negation and contrast.
 SHOUT_PUSH = 0.733
@@ -154,13 +154,11 @@ def _with_expressions(lexicon: DataFrame) -> tuple[DataFrame, str]:
     choices = "|".join(re.escape(token) for token in sorted(tokens, key=lambda token: (-len(token), token)))
     pattern = rf"(?<!{_EDGE})(?iu:{choices})(?=[\p{{Punct}}\p{{P}}]*+(?:{_SPACE}|$))|{_WORD}"
     entries = [
-        {"token": token, "kind": kind, "weight": weight}
+        (token, kind, weight)
         for kind, table in (("valence", IDIOMS), ("booster", DAMPERS))
         for token, weight in table.items()
     ]
-    added = lexicon.sparkSession.range(1, numPartitions=1).select(
-        F.inline(literal_array(entries, "struct<token: string, kind: string, weight: double>"))
-    )
+    added = constant_rows(lexicon.sparkSession, entries, "token string, kind string, weight double")
     return lexicon.where(~F.col("token").isin(*IDIOMS, *DAMPERS)).unionByName(added), pattern
 
 

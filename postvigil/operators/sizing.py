@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from postvigil.functions.columns import literal_array
 from postvigil.sources.folders import shared_folder
 
 MAX_BROADCAST_BYTES = 32 << 20
@@ -38,6 +40,13 @@ def collect_small(df: DataFrame, what: str, max_rows: int = MAX_COLLECTED_ROWS)
     return rows
 
 
+def constant_rows(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """A few given rows as a DataFrame that lives in the plan, with a known size and without Python workers."""
+    schema = T.StructType.fromDDL(columns)
+    records = literal_array((dict(zip(schema.names, row)) for row in rows), schema.simpleString())
+    return spark.range(1, numPartitions=1).select(F.inline(records))
+
+
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Share out an input of a few small files among all cores before expensive work on its text.
 

@@ -56,8 +56,11 @@ class Vocabulary:
 
     def with_counts(self, texts: DataFrame) -> DataFrame:
         """Add ``counts``, the sparse vector of how often ``text`` has each term."""
-        # The model refuses an empty vocabulary; the empty string is a term that no text has.
-        counter = CountVectorizerModel.from_vocabulary(list(self.terms or [""]), "_terms", "counts")
+        # Like CountVectorizerModel.from_vocabulary, but with one call into the JVM instead of one per term.
+        jvm = texts.sparkSession._jvm
+        terms = jvm.java.util.regex.Pattern.compile(" ").split(" ".join(self.terms))
+        counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(terms))
+        counter = counter.setInputCol("_terms").setOutputCol("counts")
         return counter.transform(texts.withColumn("_terms", index_terms("text"))).drop("_terms")
 
     def with_weights(self, texts: DataFrame) -> DataFrame:

@@ -11,8 +11,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from postvigil.functions.columns import literal_array
-from postvigil.operators.sizing import collect_small
+from postvigil.operators.sizing import collect_small, constant_rows
 from postvigil.sources.folders import exists
 from postvigil.sources.schemas import TABLES
 from postvigil.wordlists import DEFAULT_COMMUNITIES, DEFAULT_WATCH_TERMS, StopWords, WatchTerms, Words
@@ -57,8 +56,8 @@ class Tables:
         """``ord`` and ``subreddit`` of the given communities, else the table's, else the default ones."""
         if communities is None and self.has("requested_subreddits"):
             return self.read("requested_subreddits")
-        names = literal_array(DEFAULT_COMMUNITIES if communities is None else communities)
-        return self.spark.range(1, numPartitions=1).select(F.posexplode(names).alias("ord", "subreddit"))
+        names = DEFAULT_COMMUNITIES if communities is None else communities
+        return constant_rows(self.spark, enumerate(names), "ord long, subreddit string")
 
     @cached_property
     def watch_terms(self) -> WatchTerms:
