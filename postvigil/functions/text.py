@@ -2,20 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+import string
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from postvigil.functions.columns import let
 
-WORD_CHARACTER = r"[\p{L}\p{N}_]"
-LINK = r"(?:http|www)\P{IsWhite_Space}+"
+WORD_CHARACTER = r"[\p{L}[\p{N}_]]"
+# "http" or "www" and all that follows up to white space. Testing one letter first makes the search faster.
+LINK = r"[hw](?:(?<=h)ttp|(?<=w)ww)\P{IsWhite_Space}+"
 
 # Run-together words that count as two, the first of which has three letters.
 FUSED_WORDS = ("cannot", "gimme", "gonna", "gotta", "lemme", "wanna")
 
 
+def one_of(characters: Iterable[str], negate: bool = False) -> str:
+    """A pattern for one of ``characters``, or with ``negate`` for any other.
+
+    Spelled out like this, a class becomes a single table lookup in the JVM. A union of ranges such as
+    ``[A-Za-z_]`` runs over ten times slower once several threads share it.
+    """
+    return f"[{'^' if negate else ''}{re.escape(''.join(sorted(set(characters))))}]"
+
+
+def any_of(terms: Iterable[str]) -> str:
+    """A pattern for the longest of ``terms`` that matches, and for nothing if there are none."""
+    return "|".join(re.escape(term) for term in sorted(set(terms), key=lambda term: (-len(term), term))) or "(?!)"
+
+
 def or_empty(text: Column | str) -> Column:
     """``text``, or the empty string where it is null."""
     return F.coalesce(text, F.lit(""))
@@ -28,13 +45,15 @@ def full_text(title: Column | str = "title", body: Column | str = "content") ->
 
 def clean_text(text: Column | str) -> Column:
     """Only the ASCII letters and underscores outside links, as words with single spaces between them."""
-    letters = F.regexp_replace(text, rf"{LINK}|[^A-Za-z_\s]+", "")
-    return F.trim(F.regexp_replace(letters, r"\s+", " "))
+    unwanted = one_of(string.ascii_letters + "_" + string.whitespace, negate=True)
+    letters = F.regexp_replace(F.regexp_replace(text, LINK, ""), f"{unwanted}+", "")
+    return F.trim(F.regexp_replace(letters, r"\s(?:\s+|(?<! ))", " "))
 
 
 def content_words(cleaned: Column, stop_words: Sequence[str]) -> Column:
     """The words of a :func:`clean_text` result that are not stop words, in their case and order."""
-    unfused = F.regexp_replace(cleaned, rf"(?i)\b(?=(?:{'|'.join(FUSED_WORDS)})\b)\w{{3}}", "$0 ")
+    padded = F.concat(F.lit(" "), cleaned, F.lit(" "))
+    unfused = F.regexp_replace(padded, f" (?=(?i:{any_of(FUSED_WORDS)}) )...", "$0 ")
     return F.filter(F.split(unfused, " "), lambda word: ~F.lower(word).isin("", *stop_words))
 
 

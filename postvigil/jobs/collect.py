@@ -56,10 +56,19 @@ def collect_posts(
 
 
 def collect_weekly_top_posts(
-    spark: SparkSession, data_dir: str, *, horizon: str = "week", limit: int = listings.LISTING_LIMIT, **options
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    communities: Sequence[str] | None = None,
+    horizon: str = "week",
+    limit: int = listings.LISTING_LIMIT,
 ) -> DataFrame:
-    """:func:`collect_posts` over the usual listing: each community's 100 best-scored posts of the last week."""
-    return collect_posts(spark, data_dir, horizon=horizon, limit=limit, **options)
+    """Collect from the usual listing: each requested community's 100 best-scored posts of the last week.
+
+    The limit applies before the keyword screen, so irrelevant posts use up places and leave gaps in ``rank``.
+    """
+    return collect_posts(spark, data_dir, output_dir=output_dir, communities=communities, horizon=horizon, limit=limit)
 
 
 def subreddit_statistics(

@@ -6,18 +6,13 @@ all or nothing, so after a stop the same call with the same ``output_dir`` does
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postvigil.functions.text import full_text
+from postvigil.jobs import stores
 from postvigil.operators import listings
-from postvigil.operators.places import is_generic
-from postvigil.operators.sizing import spread
-from postvigil.operators.tfidf import term_statistics
 from postvigil.sources.files import write_table
 from postvigil.sources.folders import run_folder
-from postvigil.sources.schemas import POST_RECORD
-from postvigil.sources.store import MergedTable
 from postvigil.sources.tables import Tables
 
 BATCHES = 3
@@ -43,11 +38,9 @@ def upsert_post_store(
 ) -> DataFrame:
     """Keep one current row per post: start from the archive, and let each post's latest fetch replace it."""
     tables = Tables(spark, data_dir)
-    archived = tables.read("posts").select(*POST_RECORD.names, *_starting_row("fetched_at", F.col("row_id")))
-    store = _upsert_table(archived, output_dir or run_folder(spark, "post_store"), "post_id", "fetched_at")
-    fetched = [*listings.post_columns(), *_update_row("fetched_at", "fetch_id")]
-    store.merge_backlog(tables.read("submissions"), "fetch_id", batches, lambda rows: rows.select(*fetched))
-    return _with_origin(store.read(), "fetched_at")
+    store = stores.post_store(tables, output_dir or run_folder(spark, "post_store"))
+    store.merge_backlog(tables.read("submissions"), "fetch_id", batches)
+    return stores.with_origin(store.read(), "fetched_at")
 
 
 def merge_geocode_cache(
@@ -55,19 +48,9 @@ def merge_geocode_cache(
 ) -> DataFrame:
     """Merge the geocoder's newer answers into the stored coordinates. A failed lookup never erases a place."""
     tables = Tables(spark, data_dir)
-    is_place = ~is_generic(tables.watch_terms.generic)
-    stored = tables.read("geocodes").where(is_place).select("*", *_starting_row("answered_at", F.lit(0)))
-    cache = _upsert_table(stored, output_dir or run_folder(spark, "geocode_cache"), "location", "answered_at")
-
-    def usable_answers(responses: DataFrame) -> DataFrame:
-        answers = responses.where(is_place & (F.col("status") == "ok")).select(
-            "location", "answer.latitude", "answer.longitude", F.col("answer.address").alias("full_address"),
-            *_update_row("answered_at", "response_id"),
-        )
-        return answers.dropna(subset=["latitude", "longitude"])
-
-    cache.merge_backlog(tables.read("geocode_responses"), "response_id", batches, usable_answers)
-    return _with_origin(cache.read(), "answered_at")
+    cache = stores.geocode_cache(tables, output_dir or run_folder(spark, "geocode_cache"))
+    cache.merge_backlog(tables.read("geocode_responses"), "response_id", batches)
+    return stores.with_origin(cache.read(), "answered_at")
 
 
 def refresh_term_statistics(
@@ -75,45 +58,6 @@ def refresh_term_statistics(
 ) -> DataFrame:
     """Add the posts that arrived since the last run to the stored counts behind term weighting."""
     tables = Tables(spark, data_dir)
-    merges = {"occurrences": F.sum, "doc_count": F.sum, "first_seen": F.min, "last_seen": F.max}
-    statistics = MergedTable(
-        spark,
-        output_dir or run_folder(spark, "term_statistics"),
-        "term string, occurrences long, doc_count long, first_seen timestamp, last_seen timestamp",
-        lambda rows: rows.groupBy("term").agg(*(merge(name).alias(name) for name, merge in merges.items())),
-    )
-
-    def count_terms(posts: DataFrame) -> DataFrame:
-        texts = posts.select("timestamp", full_text().alias("text"))
-        seen = F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
-        return term_statistics(texts, tables.stop_words.weighting, *seen)
-
-    statistics.merge_backlog(spread(tables.read("posts"), "row_id"), "row_id", batches, count_terms)
+    statistics = stores.term_store(tables, output_dir or run_folder(spark, "term_statistics"))
+    statistics.merge_backlog(tables.read("posts"), "row_id", batches)
     return statistics.read()
-
-
-def _starting_row(time: str, arrival: Column) -> list[Column]:
-    """A starting row has no time, which makes it older than any update."""
-    return [F.lit(None).cast("timestamp").alias(time), arrival.cast("long").alias("arrival"), F.lit(True).alias("existed")]
-
-
-def _update_row(time: str, arrival: str) -> list[Column]:
-    return [F.col(time), F.col(arrival).alias("arrival"), F.lit(False).alias("existed")]
-
-
-def _upsert_table(start: DataFrame, path: str, key: str, time: str) -> MergedTable:
-    """A table that begins as ``start`` and keeps each key's latest row, and whether the key ``existed``."""
-    values = [column for column in start.columns if column not in (key, "existed")]
-
-    def latest_wins(rows: DataFrame) -> DataFrame:
-        winner = F.max_by(F.struct(*values), F.struct(time, "arrival")).alias("winner")
-        return rows.groupBy(key).agg(winner, F.bool_or("existed").alias("existed")).select(key, "winner.*", "existed")
-
-    table = MergedTable(start.sparkSession, path, start.schema, latest_wins)
-    table.merge("start", start)
-    return table
-
-
-def _with_origin(rows: DataFrame, time: str) -> DataFrame:
-    origin = F.when(F.isnull(time), "kept").when(F.col("existed"), "updated").otherwise("inserted")
-    return rows.withColumn("origin", origin).drop("arrival", "existed")

@@ -23,7 +23,8 @@ def load_post_files(
     Writes ``records.parquet``, and ``unreadable_files.parquet`` with the files set aside and why.
     """
     folder = output_dir or run_folder(spark, "load")
-    files = landing.read_landing_folder(spark, landing_dir) if landing_dir else Tables(spark, data_dir).read("post_files")
+    tables = Tables(spark, data_dir)
+    files = landing.read_landing_folder(spark, landing_dir) if landing_dir else tables.read("post_files")
     with cached(landing.parse_files(spread(files, "file_id"))) as parsed:
         records = write_table(landing.records(parsed), f"{folder}/records.parquet")
         write_table(landing.unreadable(parsed), f"{folder}/unreadable_files.parquet")

@@ -45,7 +45,8 @@ def backtest(posts: DataFrame, test_days: int = 14, half_life_days: float = 28)
     fitted = (
         weekdays.join(pattern, "weekday")
         .withColumn("exposure", F.col("recent_days") * F.col("factor"))
-        .withColumn("forecast", F.col("factor") * overall("recent_posts", "subreddit") / overall("exposure", "subreddit"))
+        .withColumn("level", overall("recent_posts", "subreddit") / overall("exposure", "subreddit"))
+        .withColumn("forecast", F.col("level") * F.col("factor"))
         .select("subreddit", "weekday", "baseline", "forecast")
     )
     ahead = fitted.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(test_days))))

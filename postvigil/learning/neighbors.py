@@ -7,13 +7,12 @@ and has no model that must fit on one machine.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postvigil.functions.text import WORD_CHARACTER
+from postvigil.functions.text import WORD_CHARACTER, any_of
 from postvigil.operators.groups import top_per_key
 from postvigil.operators.sizing import materialize
 
@@ -29,7 +28,7 @@ def similar_words(
     """Per watched ``term``, the ``count`` words that are used most like it and are on no list yet."""
     vectors = word_vectors(texts, terms, stop_words, min_occurrences)
     is_watched = F.col("word").isin(*terms)
-    watched = vectors.where(is_watched).select(F.col("word").alias("term"), "step", "context", F.col("weight").alias("own"))
+    watched = vectors.where(is_watched).drop("occurrences").withColumnsRenamed({"word": "term", "weight": "own"})
     similarities = (
         vectors.where(~is_watched)
         .join(watched, ["step", "context"])
@@ -47,8 +46,8 @@ def word_vectors(
 
     Each of ``expressions`` counts as one word. Stop words and numbers serve as context but get no vector.
     """
-    compounds = sorted({term for term in expressions if not term.isalnum()}, key=lambda term: (-len(term), term))
-    pattern = "|".join([*(f"{re.escape(term)}(?!{WORD_CHARACTER})" for term in compounds), f"{WORD_CHARACTER}+"])
+    compounds = any_of(term for term in expressions if not term.isalnum())
+    pattern = f"(?:{compounds})(?!{WORD_CHARACTER})|{WORD_CHARACTER}+"
     word, together = F.col("word"), F.col("count")
     pairs = materialize(
         texts.select(F.regexp_extract_all(F.lower("text"), F.lit(pattern), 0).alias("words"))

@@ -1,8 +1,8 @@
 """A place-name recogniser trained on the archive itself.
 
 The gazetteer supplies the labels (distant supervision): a word begins a place name, continues one, or does
-neither, as in the names of people and organisations and in ordinary capitalised words. The model never sees
-the word itself, only its shape and surroundings, so what it learns carries over to names the gazetteer lacks.
+neither, as in the names of people and organisations and in ordinary capitalised words. The model sees only
+a word's ending, shape and surroundings, so what it learns carries over to names the gazetteer lacks.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postvigil.functions.columns import join_in_order
+from postvigil.functions.text import WORD_CHARACTER
 from postvigil.operators.places import PLACE_KINDS, explode_words, longest_covering_name, with_covering_names, word_at
 from postvigil.operators.sizing import broadcast_if_small, constant_rows, materialize
 
@@ -34,17 +35,20 @@ def tag_words(texts: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """
     name_words = broadcast_if_small(gazetteer).select(F.explode(F.split("alias", " ")).alias("name_word")).distinct()
     candidates = (
-        explode_words(texts)
+        explode_words(texts.withColumn("gaps", F.split("text", f"{WORD_CHARACTER}+")))
+        .withColumns({"gap_before": F.get("gaps", "pos"), "gap_after": F.get("gaps", F.col("pos") + 1)})
+        .drop("gaps")
         .join(name_words, F.col("word") == F.col("name_word"), "left")
         .where(is_capitalised(F.col("word")) | F.col("name_word").isNotNull())
     )
     name = longest_covering_name()
     tag = F.when(name["kind"].isin(*PLACE_KINDS), F.when(name["back"] == 0, BEGINS).otherwise(CONTINUES))
     labelled = with_covering_names(candidates, gazetteer).select(
-        "row_id", "pos", "word", "around", name.isNotNull().alias("listed"), tag.otherwise(OUTSIDE).alias("label")
+        "row_id", "pos", "word", name.isNotNull().alias("listed"), tag.otherwise(OUTSIDE).alias("label"),
+        _clues().alias("clues"),
     )
     hasher = HashingTF(inputCol="clues", outputCol="features", numFeatures=FEATURES)
-    examples = materialize(hasher.transform(labelled.withColumn("clues", _clues())).drop("around", "clues"))
+    examples = materialize(hasher.transform(labelled).drop("clues"))
 
     # One example without clues per tag keeps the model defined when the archive lacks a tag altogether.
     priors = constant_rows(texts.sparkSession, [(tag, []) for tag in TAGS], "label int, clues array<string>")
@@ -92,7 +96,7 @@ def gazetteer_candidates(tagged: DataFrame, geocodes: DataFrame, min_occurrences
 
 
 def _clues() -> Column:
-    """What the model knows about a word: the words around it, and how it and they are capitalised."""
+    """What the model knows about a word: its ending, and the words, capitals and punctuation around it."""
 
     def near(step: int) -> Column:
         return F.lower(word_at(step))
@@ -102,13 +106,15 @@ def _clues() -> Column:
         capitals = F.when(F.length(word) == 1, "X").when(word == F.upper(word), "XX").otherwise("Xx")
         return F.when(word.isNull(), "-").when(is_capitalised(word), capitals).otherwise("x")
 
+    def gap(side: str) -> Column:
+        return F.when(F.col(f"gap_{side}") == " ", "space").otherwise("break")
+
     clues = {
-        "before": [near(-1)],
-        "after": [near(1)],
-        "two before": [near(-2), shape(-1)],
-        "two after": [shape(1), near(2)],
-        "pair before": [near(-2), near(-1)],
-        "shape": [shape(0)],
-        "shapes": [shape(-1), shape(0), shape(1)],
+        "before": [near(-1), gap("before")],
+        "after": [gap("after"), near(1)],
+        "two before": [near(-2), shape(-1), gap("before")],
+        "ending": [F.substring("word", -3, 3)],
+        "left": [shape(-2), shape(-1), gap("before"), shape(0)],
+        "right": [gap("before"), shape(0), gap("after"), shape(1)],
     }
     return F.array(*(F.concat_ws("|", F.lit(name), *values) for name, values in clues.items()))

@@ -1,7 +1,7 @@
 """Risk levels learned from human labels.
 
-The model is naive Bayes over the words and word pairs that a post contains. It trains in one pass of counting
-and copes well with few and noisy labels. Its chances rank posts well, but tend toward 0 and 1.
+The model is naive Bayes over the words that a post contains. It trains in one pass of counting and copes
+well with few and noisy labels. Its chances rank posts well, but tend toward 0 and 1.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postvigil.functions.columns import index_of_max, let
+from postvigil.functions.columns import index_of_max
 from postvigil.functions.labels import RISK_LEVELS
-from postvigil.functions.text import phrases, words
+from postvigil.functions.text import words
 from postvigil.operators.risk import agreement
 from postvigil.operators.sizing import cached, constant_rows
 
@@ -61,4 +61,4 @@ def evaluate(predictions: DataFrame) -> DataFrame:
 
 
 def _with_tokens(texts: DataFrame) -> DataFrame:
-    return texts.withColumn("tokens", let(words(F.lower("text")), lambda each: F.concat(each, phrases(each, 2))))
+    return texts.withColumn("tokens", words(F.lower("text")))

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import functools
-import operator
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,13 +18,31 @@ from postvigil.operators.sizing import broadcast_if_small
 PLACE_KINDS = ("GPE", "LOC")
 LONGEST_NAME = 3
 
-# Every stretch of words that contains a given word, as (words before it, length), longest first.
-_SPANS = [(back, length) for length in range(LONGEST_NAME, 0, -1) for back in range(length)]
-
 TOP_PLACES, MARKED_PLACES = 5, 10
 POPUP = "<strong>%s</strong><br>Mentions: %s"
 
 
+class _Span(NamedTuple):
+    """A stretch of ``length`` words that begins ``back`` words before the current one."""
+
+    back: int
+    length: int
+
+    def __str__(self) -> str:
+        return f"{self.back}_{self.length}"
+
+    def is_name(self) -> Column:
+        return F.col(f"kind_{self}").isNotNull()
+
+    def entry(self) -> Column:
+        fields = f"text_{self} AS location, kind_{self} AS kind, {self.back} AS back, {self.length} AS length"
+        return F.when(self.is_name(), F.expr(f"struct({fields})"))
+
+
+# Every stretch that contains the current word, longest first.
+_SPANS = [_Span(back, length) for length in range(LONGEST_NAME, 0, -1) for back in range(length)]
+
+
 def explode_words(texts: DataFrame) -> DataFrame:
     """One row per ``word`` of ``text``, with its ``pos`` and the words around it (see :func:`word_at`)."""
     rows = texts.withColumn("words", words("text")).drop("text")
@@ -40,35 +57,31 @@ def word_at(step: int) -> Column:
 
 
 def with_covering_names(word_rows: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """Add ``names``: for each stretch around a word, its gazetteer entry or null.
+    """Look up every stretch of words around each row of :func:`explode_words` in the gazetteer.
 
     Each stretch is one equi-join, so a word learns about the longer names around it without a window
     over its post. That needs no shuffle, and works on streams too.
     """
     entries = broadcast_if_small(gazetteer.select("alias", "kind"))
-    rows, names = word_rows, []
-    for back, length in _SPANS:
-        span = _span(back, length)
-        alias, kind = f"alias_{span}", f"kind_{span}"
-        pieces = [piece for step in range(length) for piece in (F.lit(" "), word_at(step - back))]
-        rows = rows.join(entries.toDF(alias, kind), F.concat(*pieces[1:]) == F.col(alias), "left")
-        fields = {"alias": F.col(alias), "kind": F.col(kind), "back": F.lit(back), "length": F.lit(length)}
-        entry = F.struct(*(value.alias(name) for name, value in fields.items()))
-        names.append(F.when(F.col(alias).isNotNull(), entry).alias(span))
-    return rows.select(*word_rows.columns, F.struct(*names).alias("names"))
-
-
-def longest_covering_name() -> Column:
-    """In a row of :func:`with_covering_names`, the longest entry that the word is part of, or null."""
-    return F.coalesce(*(_name(back, length) for back, length in _SPANS))
 
+    def stretches(around: Column) -> Column:
+        spaced = [piece for index in range(2 * LONGEST_NAME - 1) for piece in (around[index], F.lit(" "))]
+        return F.struct(*(
+            F.concat(*spaced[2 * (LONGEST_NAME - 1 - span.back):][:2 * span.length - 1]).alias(f"text_{span}")
+            for span in _SPANS
+        ))
 
-def _span(back: int, length: int) -> str:
-    return f"back{back}_length{length}"
+    # Building the stretches in a lambda ends the stage of generated code. Together with all the joins,
+    # the loop over every word of every post would be too long for the JVM to compile.
+    rows = word_rows.select("*", F.inline(F.transform(F.array("around"), stretches)))
+    for span in _SPANS:
+        rows = rows.join(entries.toDF(f"text_{span}", f"kind_{span}"), f"text_{span}", "left")
+    return rows
 
 
-def _name(back: int, length: int) -> Column:
-    return F.col("names")[_span(back, length)]
+def longest_covering_name() -> Column:
+    """In a row of :func:`with_covering_names`, the longest entry that the word is part of, or null."""
+    return F.coalesce(*(span.entry() for span in _SPANS))
 
 
 def find_mentions(texts: DataFrame, gazetteer: DataFrame) -> DataFrame:
@@ -80,13 +93,14 @@ def find_mentions(texts: DataFrame, gazetteer: DataFrame) -> DataFrame:
     openers = places.select(F.substring_index("alias", " ", 1).alias("word"))
     rows = with_covering_names(explode_words(texts).join(openers, "word", "left_semi"), gazetteer)
 
-    own = F.coalesce(*(_name(back, length) for back, length in _SPANS if back == 0))
-    swallowed = functools.reduce(operator.or_, (
-        _name(back, length).isNotNull() & (own["length"] <= length - back) for back, length in _SPANS if back
-    ))
+    own = F.coalesce(*(span.entry() for span in _SPANS if span.back == 0))
+    # How many words from here on are taken by a name that began earlier.
+    taken = F.greatest(F.lit(0), *(F.when(span.is_name(), span.length - span.back) for span in _SPANS if span.back))
     carried = [column for column in texts.columns if column != "text"]
-    return rows.where(own["kind"].isin(*PLACE_KINDS) & ~swallowed).select(
-        *carried, "pos", own["alias"].alias("location"), own["kind"].alias("kind")
+    return (
+        rows.withColumn("own", own)
+        .where(F.col("own.kind").isin(*PLACE_KINDS) & (F.col("own.length") > taken))
+        .select(*carried, "pos", "own.location", "own.kind")
     )
 
 
@@ -146,6 +160,30 @@ def lookup_status(mentions: DataFrame, geocodes: DataFrame, generic_words: Seque
     )
 
 
+def lookup_backlog(
+    counts: DataFrame, geocodes: DataFrame, responses: DataFrame, generic_words: Sequence[str]
+) -> DataFrame:
+    """The names of :func:`count_mentions` that the geocoder has still to settle, and its errors so far.
+
+    A name is settled once it has coordinates, stored or answered, or the geocoder has said it knows none.
+    """
+    has_position = F.col("answer.latitude").isNotNull() & F.col("answer.longitude").isNotNull()
+    settles = ((F.col("status") == "ok") & has_position) | (F.col("status") == "not_found")
+    attempts = responses.groupBy("location").agg(
+        F.bool_or(settles).alias("settled"),
+        F.count_distinct("response_id").alias("failed_attempts"),
+        F.max("answered_at").alias("last_attempt_at"),
+    )
+    return (
+        counts.where(~is_generic(generic_words))
+        .join(broadcast_if_small(geocodes), "location", "left_anti")
+        .join(attempts, "location", "left")
+        .fillna({"settled": False, "failed_attempts": 0})
+        .where(~F.col("settled"))
+        .select("location", "mentions", "failed_attempts", "last_attempt_at")
+    )
+
+
 def run_counters(
     posts: DataFrame, mentions: DataFrame, geocodes: DataFrame, generic_words: Sequence[str]
 ) -> DataFrame:

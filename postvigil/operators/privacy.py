@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import hashlib
+import string
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postvigil.functions import utc
 from postvigil.functions.labels import has_known_author
-
-_MAILBOX = "[A-Za-z0-9._%+-]"
-# Trying only at the start of a run, or right after a match, keeps the search linear in the text's length.
-EMAIL = rf"(?:(?<!{_MAILBOX})|\G){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
-HANDLE = r"u/(?<![A-Za-z0-9]u/)[A-Za-z0-9_-]+"
+from postvigil.functions.text import one_of
+
+# E-mail addresses and user handles. Looking for an address only at the start of a run of its characters, or
+# right after another, keeps the search linear in the length of the text.
+_ALPHANUMERIC, _MAILBOX, _HOST, _USER = (
+    one_of(string.ascii_letters + string.digits + signs) for signs in ("", "._%+-", "-", "_-")
+)
+EMAIL = rf"(?:(?<!{_MAILBOX})|\G){_MAILBOX}++@{_HOST}++(?:\.{_HOST}++)++"
+HANDLE = f"u/(?<!{_ALPHANUMERIC}u/){_USER}+"
 
 
 def redact(text: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postvigil.functions import labels, utc
-from postvigil.functions.columns import literal_array, subtotal_label, zero_if_null
+from postvigil.functions.columns import ALL, literal_array, zero_if_null
 from postvigil.functions.terms import terms_held
 from postvigil.functions.text import WORD_CHARACTER, full_text
 from postvigil.operators.groups import latest_per_key, sum_per_key
@@ -95,18 +95,26 @@ def risk_crosstab(tallies: DataFrame, column: str) -> DataFrame:
 
 
 def dashboard_totals(rated: DataFrame) -> DataFrame:
-    """Posts, authors, engagement and mood by community, month, sentiment and risk, with every subtotal."""
+    """Posts, authors, engagement and mood by community, month, sentiment and risk, with every subtotal.
+
+    A cube with a distinct count would shuffle each post sixteen times. Here an author's finest cells are
+    summed and brought to one task first, where the subtotals that the author counts in need no shuffle.
+    """
     dimensions = ["subreddit", "month", "sentiment", "risk_level"]
-    figures = {
-        "posts": F.count("*"),
-        "authors": F.count_distinct(F.when(labels.has_known_author(), F.col("author"))),
-        "total_likes": zero_if_null(F.sum("likes")),
-        "total_comments": zero_if_null(F.sum("comments")),
-        "mean_compound": F.avg("compound"),
-    }
-    cube = rated.withColumn("month", utc.month_label()).cube(*dimensions)
-    totals = cube.agg(*(figure.alias(name) for name, figure in figures.items()))
-    return totals.select(*map(subtotal_label, dimensions), *figures)
+    posts = rated.withColumn("month", utc.month_label()).select(
+        F.when(labels.has_known_author(), F.col("author")).alias("author"), *dimensions,
+        F.lit(1).alias("posts"), "likes", "comments", "compound",
+    )
+    cells = sum_per_key(posts, ["author", *dimensions]).repartition("author")
+    for name in dimensions:
+        cells = cells.withColumn(name, F.explode(F.array(name, F.lit(ALL))))
+    return sum_per_key(cells, ["author", *dimensions]).groupBy(*dimensions).agg(
+        F.sum("posts").alias("posts"),
+        F.count("author").alias("authors"),
+        zero_if_null(F.sum("likes")).alias("total_likes"),
+        zero_if_null(F.sum("comments")).alias("total_comments"),
+        (F.sum("compound") / F.sum("posts")).alias("mean_compound"),
+    )
 
 
 def engagement_by_level(rated: DataFrame) -> DataFrame:
@@ -166,6 +174,18 @@ def agreement(judged: DataFrame) -> DataFrame:
     })
 
 
+def term_precision(labelled: DataFrame, crisis_terms: Sequence[str]) -> DataFrame:
+    """Per crisis term, how often the ``label`` of a post confirms it: overall, and where it alone decided."""
+    hits = labelled.select("label", terms_held("text", crisis_terms).alias("held"))
+    confirmed, alone = F.col("label") == labels.HIGH_RISK, F.size("held") == 1
+    return hits.withColumn("term", F.explode_outer("held")).dropna(subset="term").groupBy("term").agg(
+        F.count("*").alias("posts"),
+        F.avg(confirmed.cast("int")).alias("confirmed_share"),
+        F.count_if(alone).alias("sole_posts"),
+        F.avg(F.when(alone, confirmed.cast("int"))).alias("sole_confirmed_share"),
+    )
+
+
 def term_evidence(texts: DataFrame, terms: WatchTerms, margin: int = SNIPPET_MARGIN) -> DataFrame:
     """Per post and risk term it holds: how often and where, the text around it, and if it stands alone."""
     entries = [

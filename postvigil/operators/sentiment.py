@@ -11,13 +11,13 @@ they must tell the posts apart.
 from __future__ import annotations
 
 import itertools
-import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postvigil.functions.columns import zero_if_null
 from postvigil.functions.labels import sentiment_label
+from postvigil.functions.text import any_of
 from postvigil.operators.sizing import broadcast_if_small, collect_small, constant_rows
 
 # The published strengths of capitals, boosters one to three words back, negation and contrast.
@@ -151,8 +151,7 @@ def _with_expressions(lexicon: DataFrame) -> tuple[DataFrame, str]:
     """The lexicon with idioms and dampers, and a word pattern that keeps them and its emoticons whole."""
     emoticons = lexicon.where(~F.col("token").rlike(f"^{_WORD}$") & (F.length("token") > 1))
     tokens = [*(row.token for row in collect_small(emoticons, "The list of emoticons")), *IDIOMS, *DAMPERS]
-    choices = "|".join(re.escape(token) for token in sorted(tokens, key=lambda token: (-len(token), token)))
-    pattern = rf"(?<!{_EDGE})(?iu:{choices})(?=[\p{{Punct}}\p{{P}}]*+(?:{_SPACE}|$))|{_WORD}"
+    pattern = rf"(?<!{_EDGE})(?iu:{any_of(tokens)})(?=[\p{{Punct}}\p{{P}}]*+(?:{_SPACE}|$))|{_WORD}"
     entries = [
         (token, kind, weight)
         for kind, table in (("valence", IDIOMS), ("booster", DAMPERS))

@@ -22,14 +22,9 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def is_small(lookup: DataFrame) -> bool:
-    """Whether a lookup table is known to be small enough for every executor to hold a copy."""
-    return estimated_bytes(lookup) <= MAX_BROADCAST_BYTES
-
-
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Broadcast a lookup table of a checked size. A larger one is left to a shuffle join."""
-    return F.broadcast(lookup) if is_small(lookup) else lookup
+    """Broadcast a lookup table if it is known to be small. Any other is left to a shuffle join."""
+    return F.broadcast(lookup) if estimated_bytes(lookup) <= MAX_BROADCAST_BYTES else lookup
 
 
 def collect_small(df: DataFrame, what: str, max_rows: int = MAX_COLLECTED_ROWS) -> list[Row]:
@@ -47,15 +42,16 @@ def constant_rows(spark: SparkSession, rows: Iterable[tuple], columns: str) -> D
     return spark.range(1, numPartitions=1).select(F.inline(records))
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
+def spread(scan: DataFrame, *keys: str, like: DataFrame | None = None) -> DataFrame:
     """Share out an input of a few small files among all cores before expensive work on its text.
 
     An input with enough files or bytes to keep the cores busy is returned as it is, without a shuffle.
+    A stream has no size, so it is judged ``like`` the table it reads.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or estimated_bytes(scan) > cores * SMALL_SPLIT_BYTES:
+    cores, sample = scan.sparkSession.sparkContext.defaultParallelism, scan if like is None else like
+    if estimated_bytes(sample) > cores * SMALL_SPLIT_BYTES or len(sample.inputFiles()) >= cores:
         return scan
-    return scan if len(scan.inputFiles()) >= cores else scan.repartition(cores, *keys)
+    return scan.repartition(cores, *keys)
 
 
 def materialize(df: DataFrame) -> DataFrame:

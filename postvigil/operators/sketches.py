@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 from postvigil.functions import utc
 from postvigil.functions.columns import subtotal_label
 from postvigil.functions.labels import has_known_author
-from postvigil.functions.text import phrases
+from postvigil.operators.groups import sum_per_key
+from postvigil.operators.sizing import materialize
 from postvigil.operators.wording import phrase_words
 
 # 2^14 registers give a standard error of 0.8%.
 HLL_PRECISION = 14
 PERCENTILES = (50, 90, 99)
 
-# Three quarters of a 2^16-slot table. Counts are then off by at most 3.5 / 2^16 of the total.
-TRACKED_PHRASES = 49_152
-MERGE_GROUPS = 64
+# A frequent-items sketch fills three quarters of its slots, and errs by at most 3.5 / slots of what it saw.
+SKETCH_SLOTS = 1 << 17
+TRACKED_PHRASES, PHRASE_ERROR = SKETCH_SLOTS * 3 // 4, 3.5 / SKETCH_SLOTS
+SKETCH_GROUPS = 1024
 
 
 def distinct_authors(flagged: DataFrame) -> DataFrame:
@@ -27,11 +29,13 @@ def distinct_authors(flagged: DataFrame) -> DataFrame:
 
     The subtotals are unions of the finest sketches, so every post is hashed once.
     """
-    counted = {"authors": F.col("author"), "high_risk_authors": F.when(F.col("high_risk"), F.col("author"))}
+    # The sketch would skip an empty name, but not its hash.
+    author = F.xxhash64("author")
+    counted = {"authors": author, "high_risk_authors": F.when(F.col("high_risk"), author)}
     sketches = (
         flagged.where(has_known_author())
         .groupBy("subreddit", utc.month_label().alias("month"))
-        .agg(*(F.hll_sketch_agg(author, HLL_PRECISION).alias(name) for name, author in counted.items()))
+        .agg(*(F.hll_sketch_agg(value, HLL_PRECISION).alias(name) for name, value in counted.items()))
     )
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted]
     totals = sketches.cube("subreddit", "month").agg(*estimates)
@@ -50,24 +54,22 @@ def engagement_quantiles(posts: DataFrame, percentiles: Sequence[int] = PERCENTI
 
 
 def frequent_phrases(texts: DataFrame, stop_words: Sequence[str], min_share: float = 0.0005) -> DataFrame:
-    """The two-word phrases that make up at least ``min_share`` of all, from frequent-items sketches.
+    """The two-word phrases that make up about ``min_share`` of all or more, from frequent-items sketches.
 
-    Estimates never fall short, so no such phrase is missed. The long tail of rare phrases is never shuffled,
-    and the sketches are merged in two steps so that no task has to read all of them.
+    The long tail of rare phrases is never shuffled. The sketches of many groups of tasks are read out side by
+    side and their estimates added, so the errors too add up to no more than ``PHRASE_ERROR`` of the total.
+    The cut lies that much below ``min_share``, so no phrase above it is missed.
     """
-    occurrences = texts.select(
-        F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("group"),
-        F.explode(phrases(phrase_words("text", stop_words), 2)).alias("phrase"),
+    words = texts.select(phrase_words("text", stop_words).alias("words"))
+    occurrences = words.select("*", F.posexplode_outer("words").alias("pos", "word")).where("pos > 0").select(
+        F.pmod(F.spark_partition_id(), F.lit(SKETCH_GROUPS)).alias("group"),
+        F.concat_ws(" ", F.get("words", F.col("pos") - 1), "word").alias("phrase"),
     )
     sketch = F.call_function("approx_top_k_accumulate", "phrase", F.lit(TRACKED_PHRASES))
-    merged = F.call_function("approx_top_k_combine", "sketch", F.lit(TRACKED_PHRASES))
-    whole = (
-        occurrences.groupBy("group")
-        .agg(sketch.alias("sketch"), F.count("*").alias("total"))
-        .agg(merged.alias("sketch"), F.sum("total").alias("total"))
-    )
     estimates = F.call_function("approx_top_k_estimate", "sketch", F.lit(TRACKED_PHRASES))
+    sketches = materialize(occurrences.groupBy("group").agg(sketch.alias("sketch"), F.count("*").alias("seen")))
     return (
-        whole.select(F.inline(estimates).alias("phrase", "occurrences"), "total")
-        .where(F.col("occurrences") >= min_share * F.col("total"))
+        sum_per_key(sketches.select(F.inline(estimates).alias("phrase", "occurrences")), ["phrase"])
+        .withColumn("total", sketches.agg(F.sum("seen")).scalar())
+        .where(F.col("occurrences") >= (min_share - PHRASE_ERROR) * F.col("total"))
     )

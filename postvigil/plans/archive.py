@@ -5,14 +5,13 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postvigil.functions.engagement import heat_units
 from postvigil.functions.terms import holds_any
 from postvigil.functions.text import full_text
 from postvigil.operators.groups import latest_per_key
 from postvigil.operators.places import find_mentions, locate
-from postvigil.operators.risk import rate_posts
+from postvigil.operators.risk import latest_labels, rate_posts
 from postvigil.operators.sizing import spread
 from postvigil.operators.tfidf import Vocabulary
 from postvigil.sources.tables import Tables
@@ -47,6 +46,10 @@ class Archive(Tables):
         """One row per post, with its ``high_risk`` flag."""
         return self.posts.select("row_id", *columns, self.high_risk)
 
+    def labelled(self) -> DataFrame:
+        """One row per post that a person has judged, with its ``text``, ``label`` and ``fold``."""
+        return self.texts().join(latest_labels(self.read("post_reviews")), "row_id")
+
     def rated(self, *columns: Column | str) -> DataFrame:
         """One row per post, with its term matches, sentiment and ``risk_level``."""
         return rate_posts(self.texts(*columns), self.watch_terms, self.read("sentiment_lexicon"))

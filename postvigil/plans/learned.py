@@ -22,7 +22,7 @@ def learned_risk_classifier(spark: SparkSession, data_dir: str, *, output_dir: s
     """
     archive, folder = Archive(spark, data_dir), output_dir or run_folder(spark, "risk_model")
     labels = latest_labels(archive.read("post_reviews"))
-    risk_model.train(archive.texts().join(labels.where(F.col("fold") == "train"), "row_id")).save(f"{folder}/model")
+    risk_model.train(archive.labelled().where(F.col("fold") == "train")).save(f"{folder}/model")
     predictions = risk_model.predict(PipelineModel.load(f"{folder}/model"), archive.texts())
     scores = write_table(labels.join(predictions, "row_id", "right"), f"{folder}/scores.parquet")
     write_files(risk_model.evaluate(scores.where(F.col("fold") == "test")), f"{folder}/evaluation.csv")

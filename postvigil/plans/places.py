@@ -27,6 +27,15 @@ def geocode_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.lookup_status(archive.mentions(), archive.read("geocodes"), archive.watch_terms.generic)
 
 
+def geocode_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mentioned names to send to the rate-limited geocoder next, with their mentions to set priorities."""
+    archive = Archive(spark, data_dir)
+    return places.lookup_backlog(
+        places.count_mentions(archive.mentions()), archive.read("geocodes"), archive.read("geocode_responses"),
+        archive.watch_terms.generic,
+    )
+
+
 def geolocation_run_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many posts were loaded, named places, and reached the map."""
     archive = Archive(spark, data_dir)

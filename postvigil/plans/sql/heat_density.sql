@@ -10,6 +10,9 @@ WITH places AS (
     FROM range(360 * 720) AS grid(cell)
 )
 SELECT grid_row, grid_col, sum(points)::BIGINT AS points, sum(weight * (1 - (km / 100) ** 2) ** 2) AS density
-FROM (SELECT *, 2 * 6371 * asin(least(list_distance(direction, centre) / 2, 1)) AS km FROM places JOIN cells USING (grid_row))
+FROM (
+    SELECT *, 2 * 6371 * asin(least(list_distance(direction, centre) / 2, 1)) AS km
+    FROM places JOIN cells USING (grid_row)
+)
 WHERE km < 100
 GROUP BY ALL

@@ -5,7 +5,8 @@ FROM (
     SELECT row_id, pos, unnest([1, 2, 3]) AS size, unnest(runs) AS alias
     FROM (
         SELECT row_id, pos,
-            [word, word || ' ' || lead(word) OVER w, word || ' ' || lead(word) OVER w || ' ' || lead(word, 2) OVER w] AS runs
+            word || ' ' || lead(word) OVER w AS two_words,
+            [word, two_words, two_words || ' ' || lead(word, 2) OVER w] AS runs
         FROM post_words
         WINDOW w AS (PARTITION BY row_id ORDER BY pos)
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,25 +14,33 @@ from postvigil.sources.folders import Versions
 COMPACT_AFTER = 16
 _COMPACTED, _THROUGH = "compacted", "through_"
 
+Step = Callable[[DataFrame], DataFrame]
 
+
+def unchanged(rows: DataFrame) -> DataFrame:
+    """The step that does nothing."""
+    return rows
+
+
+@dataclass
 class MergedTable:
-    """The rows of all batches so far, reduced by ``combine`` to one row per key.
+    """The rows of all batches so far, brought into shape by ``prepare`` and reduced by ``combine``.
 
     ``combine`` must give the same result however its input is split or ordered, as sums and "latest wins"
     do. Merging a batch then costs one write of the batch's size, not a rewrite of the table: it is stored
     beside the others, and reading combines them. Every so often the parts are compacted into one.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: T.StructType | str,
-        combine: Callable[[DataFrame], DataFrame],
-        compact_after: int = COMPACT_AFTER,
-    ):
-        self.spark, self.schema, self.combine, self.compact_after = spark, schema, combine, compact_after
-        self._versions = Versions(spark, path)
+    spark: SparkSession
+    path: str
+    schema: T.StructType | str
+    combine: Step
+    prepare: Step = unchanged
+    compact_after: int = COMPACT_AFTER
+
+    @property
+    def _versions(self) -> Versions:
+        return Versions(self.spark, self.path)
 
     def holds(self, batch: int | str) -> bool:
         """Whether the batch of this name has been merged."""
@@ -41,14 +50,12 @@ class MergedTable:
         """Merge ``rows``, all or nothing. A batch whose name was merged before changes nothing."""
         if self.holds(batch):
             return
-        self._write(f"batch-{batch}", self.combine(rows))
+        self._write(f"batch-{batch}", self.combine(self.prepare(rows)))
         if len(self._parts()) > self.compact_after:
             self._write(_COMPACTED, self.read())
 
-    def merge_backlog(
-        self, source: DataFrame, arrival: str, batches: int, shape: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Merge the ``shape`` of the rows that arrived since the last call, in ranges of their arrival number.
+    def merge_backlog(self, source: DataFrame, arrival: str, batches: int) -> None:
+        """Merge the rows of ``source`` that arrived since the last call, in ranges of their arrival number.
 
         A batch is named after the last number it covers. That records the progress together with the
         data, and lets the scan skip everything older.
@@ -64,9 +71,9 @@ class MergedTable:
         width = (high - low) // batches + 1
         for start in range(low, high + 1, width):
             end = min(start + width - 1, high)
-            self.merge(f"{_THROUGH}{end}", shape(source.where(F.col(arrival).between(start, end))))
+            self.merge(f"{_THROUGH}{end}", source.where(F.col(arrival).between(start, end)))
 
-    def read(self, select_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def read(self, select_keys: Step = unchanged) -> DataFrame:
         """The current rows. ``select_keys`` narrows them to some keys before anything is shuffled."""
         parts = self._parts()
         rows = select_keys(self.spark.read.schema(self.schema).parquet(*parts))

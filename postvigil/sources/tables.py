@@ -9,7 +9,6 @@ from functools import cached_property
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from postvigil.operators.sizing import collect_small, constant_rows
 from postvigil.sources.folders import exists

@@ -42,7 +42,7 @@ def stream_post_files(spark: SparkSession, data_dir: str, **options) -> DataFram
         return landing.records(files, "landed_at").select("post_id", *arrival, *values).dropna(subset="post_id")
 
     posts = run.table("posts", identified(parsed).schema, lambda rows: latest_per_key(rows, ["post_id"], arrival))
-    set_aside = run.table("unreadable_files", landing.unreadable(parsed).schema, lambda rows: rows)
+    set_aside = run.table("unreadable_files", landing.unreadable(parsed).schema)
 
     def store(batch_files: DataFrame, batch: int) -> None:
         with cached(batch_files) as files:
@@ -89,7 +89,8 @@ def stream_subreddit_totals(spark: SparkSession, data_dir: str, **options) -> Da
         .select("id", *FETCH_ORDER, "subreddit", *figures)
     )
     counted = run.table("counted", fetches.schema, lambda rows: latest_per_key(rows, ["id"], FETCH_ORDER))
-    totals = run.table("totals", fetches.select("subreddit", *figures).schema, lambda rows: sum_per_key(rows, ["subreddit"]))
+    sums = fetches.select("subreddit", *figures).schema
+    totals = run.table("totals", sums, lambda rows: sum_per_key(rows, ["subreddit"]))
 
     def signed(posts: DataFrame, sign: int) -> DataFrame:
         return posts.select("subreddit", *((sign * F.col(name)).alias(name) for name in figures))

@@ -78,7 +78,7 @@ def stream_posting_bursts(spark: SparkSession, data_dir: str, **options) -> Data
     run = StreamRun(spark, data_dir, "bursts", **options)
     archive = Archive(spark, data_dir, run.source("posts"))
     posts = archive.flagged("post_id", "author", "timestamp").where(labels.has_known_author())
-    activity = run.table("activity", posts.schema, lambda rows: rows)
+    activity = run.table("activity", posts.schema)
     bursts = run.table(
         "bursts",
         "first_row_id long, started_at timestamp, ended_at timestamp, posts long, high_risk_posts long, batch long",
@@ -121,15 +121,6 @@ def stream_review_deadlines(
     entries = timely.unionByName(posts.select("row_id", "subreddit"), allowMissingColumns=True).withColumn(
         "timely_reviews", F.col("first_reviewed_at").isNotNull().cast("long")
     )
-    deadlines = run.table("deadlines", entries.schema, lambda rows: rows.groupBy("row_id", "subreddit").agg(
-        F.min("first_reviewed_at").alias("first_reviewed_at"), F.sum("timely_reviews").alias("timely_reviews")
-    ))
-
-    def store(rows: DataFrame, batch: int) -> None:
-        if deadlines.holds(batch):
-            rows.write.format("noop").mode("append").save()
-        deadlines.merge(batch, rows)
-
-    run.for_each_batch(entries, store)
-    overdue = (F.col("timely_reviews") == 0).alias("overdue")
-    return deadlines.read().select("row_id", "subreddit", "timely_reviews", "first_reviewed_at", overdue)
+    totals = F.sum("timely_reviews").alias("timely_reviews"), F.min("first_reviewed_at").alias("first_reviewed_at")
+    deadlines = run.merge(entries, "deadlines", lambda rows: rows.groupBy("row_id", "subreddit").agg(*totals))
+    return deadlines.withColumn("overdue", F.col("timely_reviews") == 0)

@@ -10,8 +10,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from postvigil.operators.groups import latest_per_key
+from postvigil.operators.sizing import spread
 from postvigil.sources.folders import run_folder
-from postvigil.sources.store import MergedTable
+from postvigil.sources.store import MergedTable, Step, unchanged
 from postvigil.sources.tables import Tables
 
 
@@ -43,15 +44,15 @@ class StreamRun:
 
     def source(self, table: str) -> DataFrame:
         """An input table as a stream, with its declared schema."""
-        return self.tables.stream(table, self._files_per_batch)
+        return spread(self.tables.stream(table, self._files_per_batch), like=self.tables.read(table))
 
-    def table(self, name: str, schema: T.StructType | str, combine: Callable[[DataFrame], DataFrame]) -> MergedTable:
+    def table(self, name: str, schema: T.StructType | str, combine: Step = unchanged) -> MergedTable:
         """An output table in this job's folder."""
         return MergedTable(self.spark, f"{self.folder}/{name}", schema, combine)
 
-    def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
-        """Run ``stream`` through ``handle``, which gets a batch again under the same number after a stop."""
-        self._run(stream.writeStream.outputMode(mode).foreachBatch(handle))
+    def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
+        """Run a stateless stream through ``handle``. After a stop, a batch comes again under its number."""
+        self._run(stream.writeStream.foreachBatch(handle))
 
     def append(self, stream: DataFrame, name: str) -> DataFrame:
         """Run ``stream`` into a Parquet folder, and return all that the folder holds."""
@@ -59,20 +60,27 @@ class StreamRun:
         self._run(stream.writeStream.format("parquet").option("path", path))
         return self.spark.read.schema(stream.schema).parquet(path)
 
-    def upsert(self, aggregate: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
-        """Run a streaming aggregate into a table, writing only the changed keys, and return the table."""
-        schema = aggregate.withColumn("batch", F.lit(0).cast("long")).schema
-        table = self.table(name, schema, lambda rows: latest_per_key(rows, keys, ["batch"]))
+    def merge(self, stream: DataFrame, name: str, combine: Step, mode: str = "append") -> DataFrame:
+        """Run ``stream`` into a table, and return the table. ``combine`` also sees each row's ``batch``."""
+
+        def numbered(rows: DataFrame, batch: int) -> DataFrame:
+            return rows.withColumn("batch", F.lit(batch).cast("long"))
+
+        table = self.table(name, combine(numbered(stream, 0)).schema, combine)
 
-        def store(changed: DataFrame, batch: int) -> None:
+        def store(rows: DataFrame, batch: int) -> None:
             if table.holds(batch):
                 # The stop came after the write. The batch must still run for its state to be saved.
-                changed.write.format("noop").mode("append").save()
-            table.merge(batch, changed.withColumn("batch", F.lit(batch).cast("long")))
+                rows.write.format("noop").mode("append").save()
+            table.merge(batch, numbered(rows, batch))
 
-        self.for_each_batch(aggregate, store, "update")
+        self._run(stream.writeStream.outputMode(mode).foreachBatch(store))
         return table.read().drop("batch")
 
+    def upsert(self, aggregate: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
+        """Run a streaming aggregate into a table, writing only the changed keys, and return the table."""
+        return self.merge(aggregate, name, lambda rows: latest_per_key(rows, keys, ["batch"]), "update")
+
     def _run(self, writer: DataStreamWriter) -> None:
         query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**self._trigger).start()
         try:
