@@ -58,8 +58,7 @@ def write_classification(
     tables: Tables, posts: DataFrame, keys: Sequence[str], folder: str, file_format: str, suffix: str = ""
 ) -> DataFrame:
     """Write ``classified_posts`` and three statistics tables, each name with ``suffix``; return the former."""
-    lexicon = tables.read("sentiment_lexicon")
-    classified = risk.classify(posts, keys, tables.watch_terms, lexicon, tables.stop_words.weighting)
+    classified = risk.classify(posts, keys, tables.watch_terms, tables.lexicon, tables.stop_words.weighting)
     path = f"{folder}/classified_posts{suffix}.{file_format}"
     written = write_files(_flatten(classified, file_format), path, file_format)
     tallies = materialize(risk.tally(written, "sentiment", "risk_level")).coalesce(1)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postvigil.functions.text import cleaned_content, full_text
 from postvigil.operators import listings, screening
-from postvigil.operators.sizing import cached, spread
+from postvigil.operators.sizing import broadcast_if_small, cached, materialize_as_table, spread
 from postvigil.sources.files import checked_format, write_files
 from postvigil.sources.folders import run_folder, run_time
 from postvigil.sources.schemas import POST_RECORD
@@ -38,10 +38,12 @@ def collect_posts(
     file_format = checked_format(file_format)
     tables = Tables(spark, data_dir)
     requested, keywords = tables.requested(communities), tables.watch_terms.keyword
-    fetches, extra = spread(tables.read("submissions")), []
+    fetches = tables.read("submissions")
     if horizon is not None:
-        listing = listings.top_listings(tables.read("submissions"), [horizon], limit)
-        fetches, extra = fetches.join(listing.select("fetch_id", "rank"), "fetch_id"), ["rank"]
+        listing = listings.top_listings(fetches, [horizon], limit).select("fetch_id", "rank")
+        fetches, extra = fetches.join(broadcast_if_small(materialize_as_table(listing)), "fetch_id"), ["rank"]
+    else:
+        fetches, extra = spread(fetches), []
     screened = screening.screen(fetches, keywords, *listings.post_columns(), *extra)
 
     name = (name or f"posts_{run_time()}").removesuffix(f".{file_format}")

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import os
-import secrets
-import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +12,6 @@ from postvigil.sources.files import write_files, write_table
 from postvigil.sources.folders import run_folder
 
 SECRET_VARIABLE = "POSTVIGIL_SECRET"
-_PROCESS_SECRET = secrets.token_hex(32)
 
 
 def anonymize_posts(
@@ -23,12 +20,13 @@ def anonymize_posts(
     """Write ``anonymous_posts.parquet``: the archive with pseudonyms, and without direct identifiers.
 
     The same ``secret`` always gives the same pseudonyms. It defaults to the environment variable
-    ``POSTVIGIL_SECRET``, and failing that to a random one that lasts as long as this process.
+    ``POSTVIGIL_SECRET``. Failing that, it is derived from the columns that the copy withholds, and the
+    pseudonyms then last only as long as the archive stays unchanged.
     """
-    if secret is None and SECRET_VARIABLE not in os.environ:
-        warnings.warn(f"{SECRET_VARIABLE} is not set; pseudonyms will differ in the next process", stacklevel=2)
-    secret = os.environ.get(SECRET_VARIABLE, _PROCESS_SECRET) if secret is None else secret
-    copy = privacy.anonymize(Archive(spark, data_dir).posts, secret)
+    archive = Archive(spark, data_dir)
+    if secret is None:
+        secret = os.environ.get(SECRET_VARIABLE) or privacy.archive_fingerprint(archive.read("posts"))
+    copy = privacy.anonymize(archive.posts, secret)
     return write_table(copy, f"{output_dir or run_folder(spark, 'anonymize')}/anonymous_posts.parquet")
 
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postvigil.functions import utc
 from postvigil.functions.labels import has_known_author
 from postvigil.operators.graph import page_rank
-from postvigil.operators.groups import count_together
+from postvigil.operators.groups import count_together, salt
 from postvigil.operators.ordered import OrderedGroups, exact_medians
 from postvigil.operators.sizing import materialize
 
@@ -78,31 +78,35 @@ def community_flow(posts: DataFrame) -> DataFrame:
     return moves_in.join(moves_out, "node").join(page_rank(edges), "node").withColumnRenamed("node", "subreddit")
 
 
-def with_bursts(posts: DataFrame, gap_seconds: int = BURST_GAP_SECONDS) -> DataFrame:
-    """Number each author's ``burst``: a run of posts, each less than ``gap_seconds`` after the one before.
+def posting_bursts(flagged: DataFrame, gap_seconds: int = BURST_GAP_SECONDS) -> DataFrame:
+    """The runs of two or more posts by one author, each less than ``gap_seconds`` after the one before.
 
     Posts in the same time slot of that length always share a burst. So only the slots are put in order,
-    and the calendar bounds their number even for a bot that never stops posting.
+    and the calendar bounds their number even for a bot that never stops. Slots are salted for the join.
     """
-    slotted = posts.withColumn("slot", utc.period_number("timestamp", gap_seconds))
-    instant, timeline = F.unix_micros("timestamp"), Window.partitionBy("author").orderBy("slot")
+    slot = utc.period_number("timestamp", gap_seconds).alias("slot")
+    posts = flagged.groupBy("author", slot, "post_id").agg(
+        *_extent("row_id", "timestamp", "timestamp"), F.bool_or("high_risk").alias("high_risk"), salt("post_id")
+    )
+    timeline = Window.partitionBy("author").orderBy("slot")
+    pause = utc.hours_between(F.lag("ended_at").over(timeline), "started_at")
     slots = (
-        slotted.groupBy("author", "slot")
-        .agg(F.min(instant).alias("first"), F.max(instant).alias("last"))
-        .withColumn("opens", F.col("first") - F.lag("last").over(timeline) >= gap_seconds * utc.MICROS)
-        .select("author", "slot", F.count_if("opens").over(timeline).alias("burst"))
+        posts.groupBy("author", "slot")
+        .agg(*_extent(), F.collect_set("salt").alias("salts"))
+        .withColumn("opens", pause >= gap_seconds / utc.HOUR)
+        .withColumn("burst", F.count_if("opens").over(timeline))
+        .select("author", "slot", F.explode("salts").alias("salt"), "burst")
+    )
+    return (
+        posts.join(slots, ["author", "slot", "salt"])
+        .groupBy("author", "burst", "post_id")
+        .agg(*_extent(), F.bool_or("high_risk").alias("high_risk"))
+        .groupBy("author", "burst")
+        .agg(*_extent(), F.count("*").alias("posts"), F.count_if("high_risk").alias("high_risk_posts"))
+        .where(F.col("posts") > 1)
+        .drop("author", "burst")
     )
-    return slotted.join(slots, ["author", "slot"]).drop("slot")
 
 
-def summarize_bursts(posts: DataFrame) -> DataFrame:
-    """One row per burst of :func:`with_bursts` that has at least two different posts."""
-    per_post = posts.groupBy("author", "burst", "post_id").agg(
-        F.min("row_id").alias("row_id"), F.min("timestamp").alias("first"), F.max("timestamp").alias("last"),
-        F.bool_or("high_risk").alias("high_risk"),
-    )
-    bursts = per_post.groupBy("author", "burst").agg(
-        F.min("row_id").alias("first_row_id"), F.min("first").alias("started_at"), F.max("last").alias("ended_at"),
-        F.count("*").alias("posts"), F.count_if("high_risk").alias("high_risk_posts"),
-    )
-    return bursts.where(F.col("posts") > 1).drop("author", "burst")
+def _extent(row: str = "first_row_id", start: str = "started_at", end: str = "ended_at") -> list[Column]:
+    return [F.min(row).alias("first_row_id"), F.min(start).alias("started_at"), F.max(end).alias("ended_at")]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postvigil.functions.columns import zero_if_null
-from postvigil.operators.sizing import MAX_COLLECTED_ROWS, materialize
+from postvigil.operators.sizing import MAX_COLLECTED_ROWS, materialize_as_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Fresh hashes shrink any graph by a constant factor on average, so even a long chain takes a
     logarithmic number of iterations.
     """
-    links = materialize(links.select("a", "b"))
+    links = materialize_as_table(links.select("a", "b"))
     members = links.select(F.col("a").alias("node"), "a").distinct()
     for iteration in itertools.count():
         options = links.select("a", F.explode(F.array("a", "b")).alias("target"))
@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         targets = options.groupBy("a").agg(best.alias("target"))
         members = members.join(targets, "a", "left").select("node", F.coalesce("target", "a").alias("a"))
         merged = links.join(targets.toDF("a", "new_a"), "a").join(targets.toDF("b", "new_b"), "b")
-        links = materialize(merged.where("new_a != new_b").select("new_a", "new_b").distinct().toDF("a", "b"))
+        links = materialize_as_table(merged.select("new_a", "new_b").toDF("a", "b").where("a != b").distinct())
         if links.isEmpty():
             break
     names = members.groupBy("a").agg(F.min("node").alias("component"))
@@ -69,12 +69,12 @@ def _rank_in_memory(edges: DataFrame, damping: float, steps: int) -> DataFrame:
 def _rank_by_joins(edges: DataFrame, damping: float, tolerance: float, steps: int) -> DataFrame:
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     chance = damping * zero_if_null(F.try_divide("weight", "outgoing"))
-    moves = materialize(edges.join(outgoing, "source").select("source", "target", chance.alias("chance")))
+    moves = materialize_as_table(edges.join(outgoing, "source").select("source", "target", chance.alias("chance")))
     size = outgoing.count()
     scores = outgoing.select("source", F.lit(1 / size).alias("score"))
     for _ in range(steps):
         flows = moves.join(scores, "source").groupBy("target").agg(F.sum(F.col("chance") * F.col("score")))
-        state = materialize(scores.join(flows.toDF("source", "arriving"), "source", "left").fillna(0.0, "arriving"))
+        state = materialize_as_table(scores.join(flows.toDF("source", "arriving"), "source", "left").fillna(0.0))
         updated = F.col("arriving") + (1 - state.agg(F.sum("arriving")).first()[0]) / size
         scores = state.select("source", updated.alias("score"))
         if state.agg(F.sum(F.abs(updated - F.col("score")))).first()[0] < tolerance:

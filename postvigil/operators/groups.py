@@ -2,11 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+SALTS = 256
+
+
+def salt(*columns: str) -> Column:
+    """A number taken from ``columns`` that splits a hot key into many."""
+    return F.pmod(F.hash(*columns), F.lit(SALTS)).alias("salt")
+
+
+def without_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Any one row per key.
+
+    Spark removes copies before the shuffle in a batch query, but not in a stream. There each task thins
+    out its own rows first, so that a record delivered a million times doesn't swamp the task that owns it.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table({**{key: batch[key] for key in keys}, "row": np.arange(len(batch))})
+            firsts = numbered.group_by(list(keys), use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].to_numpy())
+
+    return (df.mapInArrow(thin_out, df.schema) if df.isStreaming else df).dropDuplicates(list(keys))
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that comes last by the ``order`` columns. Nulls come first."""
@@ -37,10 +62,8 @@ def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
         rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
-    settings = df.sparkSession.conf
-    if count >= int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salts = int(settings.get("spark.sql.shuffle.partitions"))
-        df = cut(df, *keys, F.pmod(F.xxhash64(*df.columns), F.lit(salts)))
+    if count >= int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        df = cut(df, *keys, salt(*df.columns))
     return cut(df, *keys)
 
 

@@ -11,7 +11,7 @@ from postvigil.functions import utc
 from postvigil.functions.columns import zero_if_null
 from postvigil.functions.labels import DELETED_AUTHOR, UNKNOWN
 from postvigil.functions.text import full_text, or_empty
-from postvigil.operators.groups import latest_per_key, top_per_key
+from postvigil.operators.groups import latest_per_key, top_per_key, without_copies
 from postvigil.operators.ordered import OrderedGroups
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
@@ -37,7 +37,7 @@ def fetch_text() -> Column:
 
 def distinct_fetches(submissions: DataFrame) -> DataFrame:
     """One row per fetch, however often it was delivered."""
-    return submissions.dropDuplicates(["fetch_id"])
+    return without_copies(submissions, ["fetch_id"])
 
 
 def latest_fetches(submissions: DataFrame, *columns: Column | str) -> DataFrame:

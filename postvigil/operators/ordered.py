@@ -20,6 +20,9 @@ from postvigil.operators.sizing import materialize
 # A group is hot if it has more rows than this and more than an average shuffle partition.
 MIN_HOT_ROWS = 1000
 
+# Small slices even out when they are hashed to tasks.
+SLICES_PER_PARTITION = 8
+
 _SLICE, _POSITION, _CARRIED = "_slice", "_position", "_carried"
 
 
@@ -40,8 +43,9 @@ class OrderedGroups:
         if total is None or largest <= max(MIN_HOT_ROWS, total / partitions):
             return cls(df, keys, order, sliced=False)
         ranges = df.repartitionByRange(partitions, *keys, *order).sortWithinPartitions(*keys, *order)
-        marks = {_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
-        return cls(materialize(ranges.withColumns(marks)), keys, [_POSITION], sliced=True)
+        numbered = materialize(ranges.withColumn(_POSITION, F.monotonically_increasing_id()))
+        slice_rows = total // (SLICES_PER_PARTITION * partitions) + 1
+        return cls(numbered.withColumn(_SLICE, F.expr(f"{_POSITION} DIV {slice_rows}")), keys, [_POSITION], sliced=True)
 
     def with_previous(self, name: str, value: Column) -> OrderedGroups:
         """Add ``value`` of the row before; null in a group's first row."""
@@ -86,8 +90,7 @@ class OrderedGroups:
             .withColumn(_CARRIED, from_other_slices)
             .where(F.col(_CARRIED).isNotNull())
         )
-        # At most one group crosses each cut between slices, which bounds the broadcast.
-        return self.rows.join(F.broadcast(carried), [*self.keys, _SLICE], "left")
+        return self.rows.join(carried, [*self.keys, _SLICE], "left")
 
 
 def exact_medians(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -40,6 +40,12 @@ def pseudonym(name: Column, secret: str) -> Column:
     return F.pandas_udf(keyed_hash, "string")(name)
 
 
+def archive_fingerprint(posts: DataFrame) -> str:
+    """A stand-in secret that only someone who already has every name and post id of ``posts`` can work out."""
+    parts = [F.bit_xor(F.xxhash64(F.lit(seed), "row_id", "post_id", "author")) for seed in range(4)]
+    return " ".join(map(str, posts.agg(*parts).first()))
+
+
 def anonymize(posts: DataFrame, secret: str) -> DataFrame:
     """The posts without ids, links and contact details, and with an ``author_key`` in place of the name."""
     if not secret:

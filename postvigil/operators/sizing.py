@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postvigil.functions.columns import literal_array
-from postvigil.sources.folders import shared_folder
+from postvigil.sources.folders import run_folder, shared_folder
 
 MAX_BROADCAST_BYTES = 32 << 20
 MAX_COLLECTED_ROWS = 100_000
@@ -60,6 +60,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_as_table(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, so that the optimiser sees the true size.
+
+    A checkpoint keeps the estimate of the plan behind it. That is too high to allow a broadcast, and in a
+    loop of joins it grows until planning stalls.
+    """
+    path = run_folder(df.sparkSession, "scratch")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` for the actions inside the block. Lost partitions are computed again from lineage."""

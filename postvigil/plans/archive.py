@@ -52,7 +52,7 @@ class Archive(Tables):
 
     def rated(self, *columns: Column | str) -> DataFrame:
         """One row per post, with its term matches, sentiment and ``risk_level``."""
-        return rate_posts(self.texts(*columns), self.watch_terms, self.read("sentiment_lexicon"))
+        return rate_posts(self.texts(*columns), self.watch_terms, self.lexicon)
 
     def mentions(self, *columns: Column | str) -> DataFrame:
         """One row per mention of a place."""

@@ -9,11 +9,13 @@ from functools import cached_property
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
+from postvigil import wordlists
 from postvigil.operators.sizing import collect_small, constant_rows
 from postvigil.sources.folders import exists
 from postvigil.sources.schemas import TABLES
-from postvigil.wordlists import DEFAULT_COMMUNITIES, DEFAULT_WATCH_TERMS, StopWords, WatchTerms, Words
+from postvigil.wordlists import StopWords, WatchTerms, Words
 
 
 class Tables:
@@ -55,14 +57,36 @@ class Tables:
         """``ord`` and ``subreddit`` of the given communities, else the table's, else the default ones."""
         if communities is None and self.has("requested_subreddits"):
             return self.read("requested_subreddits")
-        names = DEFAULT_COMMUNITIES if communities is None else communities
+        names = wordlists.DEFAULT_COMMUNITIES if communities is None else communities
         return constant_rows(self.spark, enumerate(names), "ord long, subreddit string")
 
+    @cached_property
+    def lexicon(self) -> DataFrame:
+        """The sentiment lexicon: the table, or else the text file ``sentiment_lexicon.txt``.
+
+        The file has a token and its valence in the first two tab-separated fields of each line, as published
+        lexicons do. The usual boosters and negators are added to it.
+        """
+        if self.has("sentiment_lexicon"):
+            return self.read("sentiment_lexicon")
+        modifiers = [
+            *((token, "booster", wordlists.BOOSTER_STEP) for token in wordlists.STRENGTHENERS),
+            *((token, "booster", -wordlists.BOOSTER_STEP) for token in wordlists.WEAKENERS),
+            *((token, "negator", 0.0) for token in wordlists.NEGATORS),
+        ]
+        valences = (
+            self.spark.read.csv(f"{self.folder}/sentiment_lexicon.txt", "token string, weight double", "\t", quote="")
+            .groupBy(F.lower("token").alias("token"))
+            .agg(F.lit("valence").alias("kind"), F.avg("weight").alias("weight"))
+            .where(F.col("weight").isNotNull() & ~F.col("token").isin([token for token, _, _ in modifiers]))
+        )
+        return valences.union(constant_rows(self.spark, modifiers, "token string, kind string, weight double"))
+
     @cached_property
     def watch_terms(self) -> WatchTerms:
         """The term lists of the table, or the default ones without it."""
         if not self.has("watch_terms"):
-            return DEFAULT_WATCH_TERMS
+            return wordlists.DEFAULT_WATCH_TERMS
         rows = sorted(collect_small(self.read("watch_terms"), "watch_terms"))
         return WatchTerms(**{role.name: _listed(rows, role.name, "term") for role in fields(WatchTerms)})
 
@@ -71,7 +95,8 @@ class Tables:
         """The stop words of the table, or Spark's English ones without it."""
         if not self.has("stop_words"):
             english = tuple(StopWordsRemover.loadDefaultStopWords("english"))
-            return StopWords(cleaning=english, weighting=english)
+            cleaning = tuple(word for word in english if word not in wordlists.KEPT_IN_CLEANING)
+            return StopWords(cleaning=cleaning + wordlists.CONTRACTION_PIECES, weighting=english)
         rows = sorted(collect_small(self.read("stop_words"), "stop_words"))
         return StopWords(**{role.name: _listed(rows, role.name, "word") for role in fields(StopWords)})
 

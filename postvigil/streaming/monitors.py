@@ -9,7 +9,7 @@ from postvigil.functions import labels, utc
 from postvigil.functions.engagement import heat_weight
 from postvigil.functions.terms import terms_held
 from postvigil.operators import authors
-from postvigil.operators.groups import latest_per_key, sum_per_key
+from postvigil.operators.groups import latest_per_key, sum_per_key, without_copies
 from postvigil.operators.risk import rate_posts
 from postvigil.operators.sizing import cached
 from postvigil.plans.archive import Archive
@@ -31,7 +31,7 @@ def stream_daily_risk_counts(spark: SparkSession, data_dir: str, **options) -> D
     )
 
     def store(texts: DataFrame, batch: int) -> None:
-        rated = rate_posts(texts, archive.watch_terms, archive.read("sentiment_lexicon"))
+        rated = rate_posts(texts, archive.watch_terms, archive.lexicon)
         negative = F.count_if(F.col("sentiment") == labels.NEGATIVE).alias("negative_posts")
         counts.merge(batch, rated.groupBy(*keys).agg(F.count("*").alias("posts"), negative))
 
@@ -48,14 +48,11 @@ def stream_keyword_windows(
     hits = archive.texts("post_id", "timestamp").select(
         "post_id", "timestamp", F.explode(terms_held("text", archive.watch_terms.keyword)).alias("term")
     )
-    counts = (
-        hits.select("post_id", "term", F.window("timestamp", length, step))
-        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "term", "post_id")
-        .dropDuplicates()
-        .groupBy("window_start", "window_end", "term")
-        .agg(F.count("*").alias("posts"))
-    )
-    return run.upsert(counts, "counts", ["window_start", "window_end", "term"])
+    keys = ["window_start", "window_end", "term"]
+    windows = hits.withColumn("window", F.window("timestamp", length, step))
+    members = windows.select("window.start", "window.end", "term", "post_id").toDF(*keys, "post_id")
+    counts = without_copies(members, members.columns).groupBy(*keys).agg(F.count("*").alias("posts"))
+    return run.upsert(counts, "counts", keys)
 
 
 def stream_location_heat(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -92,7 +89,7 @@ def stream_posting_bursts(spark: SparkSession, data_dir: str, **options) -> Data
             history = activity.read().join(arrived.select("author").distinct(), "author", "left_semi")
             outdated = history.select(F.col("row_id").alias("first_row_id"))
             retired = bursts.read(lambda rows: rows.join(outdated, "first_row_id", "left_semi")).dropna()
-            changes = authors.summarize_bursts(authors.with_bursts(history)).unionByName(
+            changes = authors.posting_bursts(history).unionByName(
                 retired.select("first_row_id"), allowMissingColumns=True
             )
             bursts.merge(batch, changes.withColumn("batch", F.lit(batch).cast("long")))
@@ -111,7 +108,7 @@ def stream_review_deadlines(
     """
     run = StreamRun(spark, data_dir, "review_deadlines", **options)
     posts = Archive(spark, data_dir, run.source("posts")).flagged("subreddit", "timestamp").where("high_risk")
-    reviews = run.source("post_reviews").select("review_id", "row_id", "reviewed_at").dropDuplicates(["review_id"])
+    reviews = without_copies(run.source("post_reviews").select("review_id", "row_id", "reviewed_at"), ["review_id"])
     timely = (
         posts.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
         .join(reviews.withColumn("lane", F.pmod(F.hash("review_id"), F.lit(lanes))), ["row_id", "lane"])

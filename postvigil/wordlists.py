@@ -52,3 +52,32 @@ DEFAULT_COMMUNITIES = (
     "depression", "anxiety", "mentalhealth", "SuicideWatch", "addiction", "bipolar", "ptsd", "BPD",
     "schizophrenia",
 )
+
+# Without a table of stop words, Spark's English list is used. For cleaning it loses these modal verbs, and
+# gains the pieces that contractions leave behind.
+KEPT_IN_CLEANING = ("cannot", "could", "ought", "would")
+CONTRACTION_PIECES = (
+    "d", "ll", "m", "o", "re", "ve", "y", "ain", "aren", "couldn", "didn", "doesn", "hadn", "hasn", "haven", "isn",
+    "ma", "mightn", "mustn", "needn", "shan", "shouldn", "wasn", "weren", "won", "wouldn",
+)
+
+# The published words that strengthen, weaken or negate a sentiment. They complete a lexicon of valences only.
+BOOSTER_STEP = 0.293
+STRENGTHENERS = (
+    "absolutely", "amazingly", "awfully", "completely", "considerably", "decidedly", "deeply", "effing",
+    "enormously", "entirely", "especially", "exceptionally", "extremely", "fabulously", "flipping", "flippin",
+    "fricking", "frickin", "frigging", "friggin", "fully", "fucking", "greatly", "hella", "highly", "hugely",
+    "incredibly", "intensely", "majorly", "more", "most", "particularly", "purely", "quite", "really", "remarkably",
+    "so", "substantially", "thoroughly", "totally", "tremendously", "uber", "unbelievably", "unusually", "utterly",
+    "very",
+)
+WEAKENERS = (
+    "almost", "barely", "hardly", "kinda", "kindof", "kind-of", "less", "little", "marginally", "occasionally",
+    "partly", "scarcely", "slightly", "somewhat", "sorta", "sortof", "sort-of",
+)
+NEGATORS = (
+    "aint", "arent", "cannot", "cant", "couldnt", "darent", "didnt", "doesnt", "dont", "hadnt", "hasnt", "havent",
+    "isnt", "mightnt", "mustnt", "neither", "neednt", "never", "none", "nope", "nor", "not", "nothing", "nowhere",
+    "oughtnt", "shant", "shouldnt", "uhuh", "uh-uh", "wasnt", "werent", "without", "wont", "wouldnt", "rarely",
+    "seldom", "despite",
+)

@@ -25,7 +25,7 @@ def skewed():
 
 def test_a_hot_group_is_sliced_and_still_exact(spark, skewed):
     groups = OrderedGroups.of(constant_rows(spark, skewed, "key int, i int, value int"), ["key"], [F.desc("i")])
-    largest_slice = groups.rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    largest_slice = groups.rows.groupBy("_slice").count().agg(F.max("count")).first()[0]
     assert groups.sliced and largest_slice < len(skewed) / 4
 
     expected = []

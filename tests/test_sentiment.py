@@ -7,8 +7,8 @@ import pytest
 from postvigil.operators.sentiment import score_sentiment, word_valences
 from postvigil.operators.sizing import constant_rows
 from postvigil.plans.risk import reclassify_edited_posts
-from postvigil.plans.text import sentiment_full_rules
-from tests.support import assert_same_rows, by_definition, post, read_table, rows
+from postvigil.plans.text import sentiment_full_rules, sentiment_word_valences
+from tests.support import assert_same_rows, by_definition, post, read_table, rows, write_tables
 
 LEXICON = [
     ("good", "valence", 2.0), ("bad", "valence", -2.0), ("kind", "valence", 1.0), ("death", "valence", -3.0),
@@ -65,6 +65,12 @@ def test_scores(spark):
     assert scores["bad day!!"] == pytest.approx((3.584 / 4.584, 1 / 4.584, 0, compound, "Negative"))
 
 
+def test_a_lexicon_can_be_a_text_file_of_valences(spark, tmp_path):
+    (tmp_path / "sentiment_lexicon.txt").write_text(':")\t1.0\t0.5\t[1, 1]\ngood\t1.9\t0.9\t[2, 1]\n')
+    tables = write_tables(tmp_path, posts=[post(1, "not quite good")])
+    assert sentiment_word_valences(spark, tables).first().valence == pytest.approx((1.9 + 0.293) * -0.74)
+
+
 def test_full_rules_change_only_the_posts_they_apply_to(spark, data_dir):
     triggers = (":", "<3", "least", "never so", "never this", "kind of", "sort of", "just enough", "the bomb",
                 "the shit", "bad ass", "yeah right", "mustard", "kiss of", "to mouth")
