@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from postvigil.jobs.transfer import load_post_files
 from postvigil.operators import risk
 from postvigil.operators.sizing import materialize, spread
-from postvigil.sources.files import checked_format, read_posts, write_files
+from postvigil.sources.files import checked_format, read_posts, write_files, write_reports
 from postvigil.sources.folders import run_folder, run_time
 from postvigil.sources.tables import Tables
 
@@ -65,10 +65,9 @@ def write_classification(
     statistics = {
         "sentiment_counts": risk.label_counts(tallies, "sentiment"),
         "risk_counts": risk.with_percent(risk.label_counts(tallies, "risk_level")),
-        "sentiment_risk_crosstab": risk.risk_crosstab(tallies, "sentiment").orderBy("sentiment"),
+        "sentiment_risk_crosstab": risk.risk_crosstab(tallies, "sentiment", F.col("count")).orderBy("sentiment"),
     }
-    for name, table in statistics.items():
-        write_files(table, f"{folder}/{name}{suffix}.csv")
+    write_reports({f"{folder}/{name}{suffix}.csv": table for name, table in statistics.items()})
     return written
 
 

@@ -8,7 +8,7 @@ from postvigil.functions.engagement import heat_units
 from postvigil.operators import heat, places
 from postvigil.operators.sizing import materialize
 from postvigil.plans.archive import Archive
-from postvigil.sources.files import read_posts, write_files
+from postvigil.sources.files import read_posts, write_reports
 from postvigil.sources.folders import run_folder
 
 
@@ -49,17 +49,12 @@ def write_map(
     """Write the outputs of :func:`geolocate_posts` from :func:`weighted_mentions`, and return the report."""
     lookup = archive.read("geocodes"), archive.watch_terms.generic
     counts = materialize(places.count_mentions(mentions))
-    rankings = {
+    points = places.locate(mentions, *lookup)
+    outputs = {
+        report_path or f"{folder}/location_report.csv": places.location_report(counts, *lookup),
         chart_path or f"{folder}/top_locations.csv": places.most_mentioned(counts, top),
         f"{folder}/map_markers.csv": places.markers(counts, *lookup),
+        f"{folder}/heat_points.csv": heat.weighted_points(points),
+        f"{folder}/map_center.csv": heat.center(points),
     }
-    for path, ranking in rankings.items():
-        if not ranking.isEmpty():
-            write_files(ranking, path)
-    report = places.location_report(counts, *lookup)
-    if report.isEmpty():
-        return report
-    points = places.locate(mentions, *lookup)
-    write_files(heat.weighted_points(points), f"{folder}/heat_points.csv")
-    write_files(heat.center(points), f"{folder}/map_center.csv")
-    return write_files(report, report_path or f"{folder}/location_report.csv")
+    return write_reports(outputs, skip_empty=True)[0]

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from postvigil.operators.places import is_generic
 from postvigil.operators.sizing import spread
 from postvigil.operators.tfidf import term_statistics
 from postvigil.sources.schemas import POST_RECORD
-from postvigil.sources.store import MergedTable, Step, unchanged
+from postvigil.sources.store import MergedTable, Step
 from postvigil.sources.tables import Tables
 
 
@@ -80,5 +78,5 @@ def _latest_wins(start: DataFrame, path: str, key: str, time: str, prepare: Step
         return rows.groupBy(key).agg(winner, F.bool_or("existed").alias("existed")).select(key, "winner.*", "existed")
 
     table = MergedTable(start.sparkSession, path, start.schema, combine, prepare)
-    replace(table, prepare=unchanged).merge("start", start)
+    table.start_with(start)
     return table

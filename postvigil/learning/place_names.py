@@ -7,6 +7,7 @@ a word's ending, shape and surroundings, so what it learns carries over to names
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -43,19 +44,12 @@ def tag_words(texts: DataFrame, gazetteer: DataFrame) -> DataFrame:
     )
     name = longest_covering_name()
     tag = F.when(name["kind"].isin(*PLACE_KINDS), F.when(name["back"] == 0, BEGINS).otherwise(CONTINUES))
-    labelled = with_covering_names(candidates, gazetteer).select(
+    examples = materialize(with_covering_names(candidates, gazetteer).select(
         "row_id", "pos", "word", name.isNotNull().alias("listed"), tag.otherwise(OUTSIDE).alias("label"),
         _clues().alias("clues"),
-    )
-    hasher = HashingTF(inputCol="clues", outputCol="features", numFeatures=FEATURES)
-    examples = materialize(hasher.transform(labelled).drop("clues"))
-
-    # One example without clues per tag keeps the model defined when the archive lacks a tag altogether.
-    priors = constant_rows(texts.sparkSession, [(tag, []) for tag in TAGS], "label int, clues array<string>")
-    learner = LogisticRegression(maxIter=ITERATIONS, regParam=PENALTY, standardization=False)
-    model = learner.fit(examples.select("label", "features").union(hasher.transform(priors).drop("clues")))
+    ))
     chances = vector_to_array(F.col("probability")).alias("chances")
-    return model.transform(examples).select("row_id", "pos", "word", "listed", chances)
+    return _train(examples).transform(examples).select("row_id", "pos", "word", "listed", chances)
 
 
 def recognise_places(tagged: DataFrame) -> DataFrame:
@@ -95,6 +89,17 @@ def gazetteer_candidates(tagged: DataFrame, geocodes: DataFrame, min_occurrences
     return known.select("word", "occurrences", F.col("location").isNotNull().alias("geocoded"), "score")
 
 
+def _train(examples: DataFrame) -> PipelineModel:
+    """Logistic regression from ``clues`` to ``label``. Equal examples become one, weighted by their number."""
+    # One example without clues per tag keeps the model defined when the archive lacks a tag altogether.
+    priors = constant_rows(examples.sparkSession, [(tag, []) for tag in TAGS], "label int, clues array<int>")
+    weighted = materialize(examples.select("label", "clues").union(priors).groupBy("label", "clues").count())
+    return Pipeline(stages=[
+        HashingTF(inputCol="clues", outputCol="features", numFeatures=FEATURES),
+        LogisticRegression(weightCol="count", maxIter=ITERATIONS, regParam=PENALTY, standardization=False),
+    ]).fit(weighted)
+
+
 def _clues() -> Column:
     """What the model knows about a word: its ending, and the words, capitals and punctuation around it."""
 
@@ -117,4 +122,4 @@ def _clues() -> Column:
         "left": [shape(-2), shape(-1), gap("before"), shape(0)],
         "right": [gap("before"), shape(0), gap("after"), shape(1)],
     }
-    return F.array(*(F.concat_ws("|", F.lit(name), *values) for name, values in clues.items()))
+    return F.array(*(F.hash(F.lit(name), *values) for name, values in clues.items()))

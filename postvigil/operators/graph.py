@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postvigil.functions.columns import zero_if_null
-from postvigil.operators.sizing import MAX_COLLECTED_ROWS, materialize_as_table
+from postvigil.operators.sizing import MAX_COLLECTED_ROWS, constant_rows, materialize_as_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -62,8 +62,8 @@ def _rank_in_memory(edges: DataFrame, damping: float, steps: int) -> DataFrame:
     for _ in range(steps):
         arriving = np.bincount(target, chance * score[source], size)
         score = arriving + (1 - arriving.sum()) / size
-    schema = edges.select(F.col("source").alias("node"), F.lit(0.0).alias("score")).schema
-    return edges.sparkSession.createDataFrame(list(zip(nodes.tolist(), score.tolist())), schema)
+    columns = f"node {dict(edges.dtypes)['source']}, score double"
+    return constant_rows(edges.sparkSession, zip(nodes.tolist(), score.tolist()), columns)
 
 
 def _rank_by_joins(edges: DataFrame, damping: float, tolerance: float, steps: int) -> DataFrame:

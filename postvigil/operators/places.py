@@ -216,17 +216,17 @@ def merge_spellings(points: DataFrame) -> DataFrame:
     return merged.select(*place, "best.location", "best.full_address", "spellings", "mentions", "posts")
 
 
+def places_per_post(points: DataFrame) -> DataFrame:
+    """Per ``row_id``, its different ``places`` with their coordinates."""
+    return points.groupBy("row_id").agg(F.collect_set(F.struct("location", "latitude", "longitude")).alias("places"))
+
+
 def suspect_coordinates(points: DataFrame, far_km: float = 1000, min_posts: int = 3) -> DataFrame:
     """Flag names that mostly lie far from every other place of the posts they are named in.
 
     The search for a nearby place runs inside the row of each post and stops at the first it finds.
     """
-    company = (
-        points.groupBy("row_id")
-        .agg(F.collect_set(F.struct("location", "latitude", "longitude")).alias("places"))
-        .where(F.size("places") > 1)
-        .select("places", F.inline("places"))
-    )
+    company = places_per_post(points).where(F.size("places") > 1).select("places", F.inline("places"))
 
     def is_nearby(other: Column) -> Column:
         apart = distance_km(F.col("latitude"), F.col("longitude"), other.latitude, other.longitude)

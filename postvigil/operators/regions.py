@@ -30,21 +30,13 @@ def _post_counts() -> list[Column]:
     return [F.count("*").alias("posts"), F.count_if("high_risk").alias("high_risk_posts")]
 
 
-def risk_profile(points: DataFrame, rated: DataFrame) -> DataFrame:
-    """Per place, the risk levels and mean sentiment of the posts that name it."""
-    place = ["location", "latitude", "longitude"]
-    return (
-        points.select("row_id", *place)
-        .join(rated, "row_id")
-        .select("row_id", *place, "risk_level", "compound")
-        .distinct()
-        .groupBy(*place)
-        .agg(
-            F.count("*").alias("posts"),
-            *labels.level_counts(*labels.RISK_LEVELS),
-            (F.count_if(F.col("risk_level") == labels.HIGH_RISK) / F.count("*")).alias("high_risk_share"),
-            F.avg("compound").alias("mean_compound"),
-        )
+def risk_profile(rated: DataFrame) -> DataFrame:
+    """Per place, the risk levels and mean sentiment of the rated posts that have it among their ``places``."""
+    return rated.select("risk_level", "compound", F.inline("places")).groupBy("location", "latitude", "longitude").agg(
+        F.count("*").alias("posts"),
+        *labels.level_counts(*labels.RISK_LEVELS),
+        (F.count_if(F.col("risk_level") == labels.HIGH_RISK) / F.count("*")).alias("high_risk_share"),
+        F.avg("compound").alias("mean_compound"),
     )
 
 

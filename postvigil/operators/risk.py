@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from postvigil.functions import labels, utc
 from postvigil.functions.columns import ALL, literal_array, zero_if_null
-from postvigil.functions.terms import terms_held
+from postvigil.functions.terms import holds_any, terms_held
 from postvigil.functions.text import WORD_CHARACTER, full_text
 from postvigil.operators.groups import latest_per_key, sum_per_key
 from postvigil.operators.ordered import OrderedGroups, exact_medians
@@ -32,6 +32,22 @@ def rate_posts(texts: DataFrame, terms: WatchTerms, lexicon: DataFrame) -> DataF
     return score_sentiment(matched, lexicon).withColumn("risk_level", level)
 
 
+def level_posts(texts: DataFrame, terms: WatchTerms, lexicon: DataFrame) -> DataFrame:
+    """Replace ``text`` by its ``risk_level`` alone.
+
+    This is the cheap form of :func:`rate_posts`: the search stops at the first term that decides the level,
+    and only the posts without one have their sentiment scored.
+    """
+    by_terms = (
+        F.when(holds_any("text", terms.high), labels.HIGH_RISK)
+        .when(holds_any("text", terms.moderate), labels.MODERATE_CONCERN)
+    )
+    undecided = F.when(F.isnull("risk_level"), F.col("text")).otherwise("")
+    scored = score_sentiment(texts.withColumn("risk_level", by_terms).withColumn("text", undecided), lexicon)
+    level = F.coalesce("risk_level", labels.risk_level(F.lit(0), F.lit(0), F.col("sentiment")))
+    return scored.select(*texts.drop("text").columns, level.alias("risk_level"))
+
+
 def classify(
     posts: DataFrame, keys: Sequence[str], terms: WatchTerms, lexicon: DataFrame, stop_words: Sequence[str]
 ) -> DataFrame:
@@ -85,13 +101,13 @@ def with_percent(counts: DataFrame) -> DataFrame:
     return counts.withColumn("percent", 100 * F.col("count") / F.sum("count").over(Window.partitionBy()))
 
 
-def risk_crosstab(tallies: DataFrame, column: str) -> DataFrame:
-    """One row per value of ``column`` in a :func:`tally`, with a count column for each risk level."""
+def risk_crosstab(rated: DataFrame, column: str, count: Column | int = 1) -> DataFrame:
+    """One row per value of ``column``, with the posts at each risk level. A row stands for ``count`` posts."""
     cells = [
-        F.sum(F.when(F.col("risk_level") == level, F.col("count")).otherwise(0)).alias(name)
+        F.sum(F.when(F.col("risk_level") == level, count).otherwise(0)).alias(name)
         for level, name in sorted(labels.LEVEL_COLUMNS.items())
     ]
-    return tallies.groupBy(column).agg(*cells)
+    return rated.groupBy(column).agg(*cells)
 
 
 def dashboard_totals(rated: DataFrame) -> DataFrame:

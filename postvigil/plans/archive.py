@@ -11,7 +11,7 @@ from postvigil.functions.terms import holds_any
 from postvigil.functions.text import full_text
 from postvigil.operators.groups import latest_per_key
 from postvigil.operators.places import find_mentions, locate
-from postvigil.operators.risk import latest_labels, rate_posts
+from postvigil.operators.risk import latest_labels, level_posts, rate_posts
 from postvigil.operators.sizing import spread
 from postvigil.operators.tfidf import Vocabulary
 from postvigil.sources.tables import Tables
@@ -50,6 +50,10 @@ class Archive(Tables):
         """One row per post that a person has judged, with its ``text``, ``label`` and ``fold``."""
         return self.texts().join(latest_labels(self.read("post_reviews")), "row_id")
 
+    def levels(self, *columns: Column | str) -> DataFrame:
+        """One row per post, with its ``risk_level``."""
+        return level_posts(self.texts(*columns), self.watch_terms, self.lexicon)
+
     def rated(self, *columns: Column | str) -> DataFrame:
         """One row per post, with its term matches, sentiment and ``risk_level``."""
         return rate_posts(self.texts(*columns), self.watch_terms, self.lexicon)

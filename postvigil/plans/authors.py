@@ -11,9 +11,7 @@ from postvigil.sources.tables import Tables
 
 def author_risk_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the risk level moves from one post of an author to the next, over all authors together."""
-    rated = Archive(spark, data_dir).rated("post_id", "author", "timestamp")
-    posts = each_post_once(rated.select("row_id", "post_id", "author", "timestamp", "risk_level"))
-    return authors.risk_transitions(posts)
+    return authors.risk_transitions(each_post_once(Archive(spark, data_dir).levels("post_id", "author", "timestamp")))
 
 
 def author_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postvigil.functions import utc
 from postvigil.operators import clusters, heat, places, regions
+from postvigil.operators.risk import rate_posts
 from postvigil.plans.archive import Archive
 
 
@@ -89,7 +90,8 @@ def suspect_geocodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def location_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk levels and mean sentiment of the posts that name each place."""
     archive = Archive(spark, data_dir)
-    return regions.risk_profile(archive.points(), archive.rated())
+    texts = archive.texts().join(places.places_per_post(archive.points()), "row_id")
+    return regions.risk_profile(rate_posts(texts, archive.watch_terms, archive.lexicon))
 
 
 def regional_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

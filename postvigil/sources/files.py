@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +40,17 @@ def write_files(df: DataFrame, path: str, file_format: str = "csv") -> DataFrame
     return read_files(df.sparkSession, path, df.schema, file_format)
 
 
+def write_reports(reports: Mapping[str, DataFrame], skip_empty: bool = False) -> list[DataFrame]:
+    """Write each DataFrame as CSV to its path. They run side by side, since none keeps a cluster busy."""
+
+    def write(path: str) -> DataFrame:
+        return reports[path] if skip_empty and reports[path].isEmpty() else write_files(reports[path], path)
+
+    with ThreadPoolExecutor() as pool:
+        jobs = [pool.submit(inheritable_thread_target(df.sparkSession)(write), path) for path, df in reports.items()]
+        return [job.result() for job in jobs]
+
+
 def read_files(
     spark: SparkSession, path: str, schema: T.StructType, file_format: str = "csv", missing_ok: bool = False
 ) -> DataFrame:

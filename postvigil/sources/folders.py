@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -33,6 +34,12 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
@@ -70,31 +77,31 @@ class Versions:
     """Numbered sub-folders of ``root``, each of which counts only once it is marked as finished.
 
     Every attempt writes to a folder of its own, so a stopped run leaves nothing that a reader would pick
-    up, and a rerun takes over from its predecessor in one step. There must be one writer at a time.
+    up, and a rerun takes over from its predecessor in one step. The folder is listed once, on creation, and
+    must have one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
-        self._markers = f"{root}/_finished"
+        self._finished = children(spark, f"{root}/_finished")
+        numbers = [name.partition("-")[0] for name in children(spark, root) + self._finished]
+        self._numbers = itertools.count(1 + max((int(number) for number in numbers if number.isdigit()), default=0))
 
     def finished(self) -> list[Version]:
         """The finished versions, oldest first."""
-        names = children(self.spark, self._markers)
-        return [Version(name.partition("-")[2], f"{self.root}/{name}") for name in names]
+        return [Version(name.partition("-")[2], f"{self.root}/{name}") for name in self._finished]
 
     def latest(self) -> str | None:
         """The path of the newest finished version, if there is one."""
-        versions = self.finished()
-        return versions[-1].path if versions else None
+        return f"{self.root}/{self._finished[-1]}" if self._finished else None
 
     @contextmanager
     def attempt(self, label: str) -> Iterator[str]:
         """Yield a new folder to write to, and mark it as finished unless the block fails."""
-        numbers = [name.partition("-")[0] for name in children(self.spark, self.root)]
-        number = 1 + max((int(n) for n in numbers if n.isdigit()), default=0)
-        name = f"{number:09d}-{label}"
-        file_system, location = _locate(self.spark, f"{self.root}/{name}")
-        file_system.mkdirs(location)
+        name = f"{next(self._numbers):09d}-{label}"
+        file_system, folder = _locate(self.spark, f"{self.root}/{name}")
+        file_system.mkdirs(folder)
         yield f"{self.root}/{name}"
-        _, marker = _locate(self.spark, f"{self._markers}/{name}")
+        _, marker = _locate(self.spark, f"{self.root}/_finished/{name}")
         file_system.create(marker, False).close()
+        self._finished.append(name)

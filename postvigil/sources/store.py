@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postvigil.sources.folders import Versions
+from postvigil.sources.folders import Versions, stored_bytes
 
 COMPACT_AFTER = 16
-_COMPACTED, _THROUGH = "compacted", "through_"
+_COMPACTED, _THROUGH = "compacted_after_", "through_"
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -28,7 +28,8 @@ class MergedTable:
 
     ``combine`` must give the same result however its input is split or ordered, as sums and "latest wins"
     do. Merging a batch then costs one write of the batch's size, not a rewrite of the table: it is stored
-    beside the others, and reading combines them. Every so often the parts are compacted into one.
+    beside the others, and reading combines them. Once there are more than ``compact_after`` parts, the newer
+    ones are compacted into one; an old part is rewritten only when as much data has come after it.
     """
 
     spark: SparkSession
@@ -38,9 +39,13 @@ class MergedTable:
     prepare: Step = unchanged
     compact_after: int = COMPACT_AFTER
 
-    @property
-    def _versions(self) -> Versions:
-        return Versions(self.spark, self.path)
+    def __post_init__(self) -> None:
+        self._versions = Versions(self.spark, self.path)
+
+    def start_with(self, rows: DataFrame) -> None:
+        """Store ``rows``, which need no preparing, as the first content of a table that has none yet."""
+        if not self._versions.finished():
+            self._write("start", self.combine(rows))
 
     def holds(self, batch: int | str) -> bool:
         """Whether the batch of this name has been merged."""
@@ -52,7 +57,7 @@ class MergedTable:
             return
         self._write(f"batch-{batch}", self.combine(self.prepare(rows)))
         if len(self._parts()) > self.compact_after:
-            self._write(_COMPACTED, self.read())
+            self._compact()
 
     def merge_backlog(self, source: DataFrame, arrival: str, batches: int) -> None:
         """Merge the rows of ``source`` that arrived since the last call, in ranges of their arrival number.
@@ -76,7 +81,7 @@ class MergedTable:
     def read(self, select_keys: Step = unchanged) -> DataFrame:
         """The current rows. ``select_keys`` narrows them to some keys before anything is shuffled."""
         parts = self._parts()
-        rows = select_keys(self.spark.read.schema(self.schema).parquet(*parts))
+        rows = select_keys(self._scan(parts))
         return self.combine(rows) if len(parts) > 1 else rows
 
     def superseded(self) -> list[str]:
@@ -85,11 +90,23 @@ class MergedTable:
         return [version.path for version in self._versions.finished() if version.path not in current]
 
     def _parts(self) -> list[str]:
+        """The current parts, oldest first. A compacted part says in its label how many older ones it left."""
         parts: list[str] = []
         for label, path in self._versions.finished():
-            parts = [path] if label == _COMPACTED else [*parts, path]
+            if label.startswith(_COMPACTED):
+                parts = parts[:int(label.removeprefix(_COMPACTED))]
+            parts.append(path)
         return parts
 
+    def _compact(self) -> None:
+        parts = self._parts()
+        sizes = [stored_bytes(self.spark, part) for part in parts]
+        kept = next((index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1:])), len(parts) - 2)
+        self._write(f"{_COMPACTED}{kept}", self.combine(self._scan(parts[kept:])))
+
+    def _scan(self, parts: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*parts)
+
     def _write(self, label: str, rows: DataFrame) -> None:
         with self._versions.attempt(label) as folder:
             rows.write.mode("append").parquet(folder)

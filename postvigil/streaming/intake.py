@@ -13,7 +13,7 @@ from postvigil.operators.groups import latest_per_key, sum_per_key
 from postvigil.operators.listings import FETCH_ORDER, fetch_text
 from postvigil.operators.sizing import cached
 from postvigil.sources import landing
-from postvigil.streaming.runner import StreamRun
+from postvigil.streaming.runner import StreamRun, with_keys_of
 
 
 def stream_collect_posts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -97,7 +97,7 @@ def stream_subreddit_totals(spark: SparkSession, data_dir: str, **options) -> Da
 
     def store(batch_fetches: DataFrame, batch: int) -> None:
         with cached(counted.combine(batch_fetches)) as arrived:
-            before = counted.read(lambda rows: rows.join(arrived, "id", "left_semi"))
+            before = counted.read(with_keys_of(arrived, "id"))
             after = counted.combine(before.unionByName(arrived))
             # Totals first: after a stop in between, the differences must not be taken from the new state.
             totals.merge(batch, signed(after, 1).unionByName(signed(before, -1)))

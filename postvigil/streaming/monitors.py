@@ -13,7 +13,7 @@ from postvigil.operators.groups import latest_per_key, sum_per_key, without_copi
 from postvigil.operators.risk import rate_posts
 from postvigil.operators.sizing import cached
 from postvigil.plans.archive import Archive
-from postvigil.streaming.runner import StreamRun
+from postvigil.streaming.runner import StreamRun, with_keys_of
 
 
 def stream_daily_risk_counts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -86,7 +86,7 @@ def stream_posting_bursts(spark: SparkSession, data_dir: str, **options) -> Data
     def store(batch_posts: DataFrame, batch: int) -> None:
         with cached(batch_posts) as arrived:
             activity.merge(batch, arrived)
-            history = activity.read().join(arrived.select("author").distinct(), "author", "left_semi")
+            history = activity.read(with_keys_of(arrived, "author"))
             outdated = history.select(F.col("row_id").alias("first_row_id"))
             retired = bursts.read(lambda rows: rows.join(outdated, "first_row_id", "left_semi")).dropna()
             changes = authors.posting_bursts(history).unionByName(

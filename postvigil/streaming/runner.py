@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from postvigil.operators.groups import latest_per_key
-from postvigil.operators.sizing import spread
+from postvigil.operators.sizing import broadcast_if_small, spread
 from postvigil.sources.folders import run_folder
 from postvigil.sources.store import MergedTable, Step, unchanged
 from postvigil.sources.tables import Tables
@@ -87,3 +87,11 @@ class StreamRun:
             query.awaitTermination()
         finally:
             query.stop()
+
+
+def with_keys_of(batch: DataFrame, key: str) -> Step:
+    """The step that narrows a stored table to the keys of a cached batch, without a shuffle if that is small."""
+    # Counting fills the cache, after which the batch's true size is known.
+    batch.count()
+    keys = broadcast_if_small(batch.select(key).distinct())
+    return lambda stored: stored.join(keys, key, "left_semi")

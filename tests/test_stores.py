@@ -16,6 +16,10 @@ from postvigil.sources.tables import Tables
 from tests.support import assert_same_rows, by_definition, post, tuples
 
 
+def add_up(rows):
+    return sum_per_key(rows, ["id"])
+
+
 @pytest.mark.parametrize("open_table, source, time, definition", [
     (stores.post_store, "submissions", "fetched_at", "upsert_post_store"),
     (stores.geocode_cache, "geocode_responses", "answered_at", "merge_geocode_cache"),
@@ -33,7 +37,7 @@ def test_batches_may_come_in_any_order_and_again(spark, data_dir, tmp_path, open
 
 
 def test_a_failed_batch_leaves_no_trace(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), "id long, n long", lambda rows: sum_per_key(rows, ["id"]))
+    table = MergedTable(spark, str(tmp_path), "id long, n long", add_up)
     ones = spark.range(2, numPartitions=2).withColumn("n", F.lit(1))
     table.merge("first", ones)
     with pytest.raises(PySparkException):
@@ -43,6 +47,14 @@ def test_a_failed_batch_leaves_no_trace(spark, tmp_path):
     assert tuples(table.read()) == [(0, 2), (1, 2)]
 
 
+def test_compaction_leaves_a_large_old_part_alone(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), "id long, n long", add_up, compact_after=2)
+    for batch, size in enumerate([50_000, 1, 2, 1]):
+        table.merge(batch, spark.range(size).withColumn("n", F.lit(1)))
+    assert table.superseded() and not any(path.endswith("batch-0") for path in table.superseded())
+    assert tuples(table.read().where("id < 3")) == [(0, 4), (1, 2), (2, 1)]
+
+
 def test_a_refresh_reads_only_the_new_posts(spark, make_tables, tmp_path):
     store = f"{tmp_path}/store"
     refresh_term_statistics(spark, make_tables(posts=[post(1, "rain"), post(5, "rain")]), output_dir=store, batches=2)
