@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import re
+import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
+
 from postvigil.catalog import entry_points
 from postvigil.session import build_session
 from postvigil.streaming.runner import StreamRun
@@ -14,6 +18,10 @@ from postvigil.streaming.runner import StreamRun
 _NO_OPTION = {"secret"}
 
 _OPTION_KINDS = {"bool": {"action": "store_true"}, "int": {"type": int}, "Sequence[str]": {"nargs": "+"}, "str": {}}
+_PATH_ERRORS = {
+    "PATH_NOT_FOUND": "{path} does not exist",
+    "PATH_ALREADY_EXISTS": "{outputPath} exists already; choose another name or folder",
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -21,8 +29,13 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="postvigil", description="Crisis-signal analytics over community posts.")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
     for name, function in entry_points().items():
-        description = inspect.getdoc(function)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        description = re.sub(r":func:|`", "", inspect.getdoc(function))
+        command = commands.add_parser(
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(function=function)
         command.add_argument("data_dir", help="the folder with the input and lookup tables")
         command.add_argument("--save", metavar="PATH", help="write the result as Parquet instead of showing its start")
@@ -37,11 +50,18 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = vars(build_parser().parse_args(argv))
     function, path = options.pop("function"), options.pop("save")
-    result = function(build_session(), **options)
-    if path:
-        result.write.parquet(path)
-    else:
-        result.show(truncate=60)
+    try:
+        result = function(build_session(), **options)
+        if path:
+            result.write.parquet(path)
+        else:
+            result.show(truncate=60)
+    except ValueError as error:
+        sys.exit(f"postvigil: {error}")
+    except AnalysisException as error:
+        if error.getCondition() not in _PATH_ERRORS:
+            raise
+        sys.exit(f"postvigil: {_PATH_ERRORS[error.getCondition()].format(**error.getMessageParameters())}")
 
 
 def _keyword_parameters(function: Callable) -> list[inspect.Parameter]:

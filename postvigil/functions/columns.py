@@ -8,8 +8,6 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ALL = "(all)"
-
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once per row.
@@ -29,11 +27,6 @@ def zero_if_null(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
-def subtotal_label(name: str) -> Column:
-    """A grouping column of a cube or rollup, reading ``(all)`` in the rows that sum over it."""
-    return F.coalesce(F.col(name), F.lit(ALL)).alias(name)
-
-
 def index_of_max(values: Column) -> Column:
     """Where in an array its first greatest element stands, from 0."""
     return (F.array_position(values, F.array_max(values)) - 1).cast("int")

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from postvigil.functions.columns import let
 
 WORD_CHARACTER = r"[\p{L}[\p{N}_]]"
-# "http" or "www" and all that follows up to white space. Testing one letter first makes the search faster.
-LINK = r"[hw](?:(?<=h)ttp|(?<=w)ww)\P{IsWhite_Space}+"
+# A link: "http" or "www", and all that follows up to white space.
+LINK = r"(?:http|www)\P{IsWhite_Space}+"
 
 # Run-together words that count as two, the first of which has three letters.
 FUSED_WORDS = ("cannot", "gimme", "gonna", "gotta", "lemme", "wanna")

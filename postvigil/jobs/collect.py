@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postvigil.functions.text import cleaned_content, full_text
@@ -12,7 +12,7 @@ from postvigil.operators import listings, screening
 from postvigil.operators.sizing import broadcast_if_small, cached, materialize_as_table, spread
 from postvigil.sources.files import checked_format, write_files
 from postvigil.sources.folders import run_folder, run_time
-from postvigil.sources.schemas import POST_RECORD
+from postvigil.sources.schemas import COLLECTED_POSTS
 from postvigil.sources.tables import Tables
 
 
@@ -38,23 +38,26 @@ def collect_posts(
     file_format = checked_format(file_format)
     tables = Tables(spark, data_dir)
     requested, keywords = tables.requested(communities), tables.watch_terms.keyword
-    fetches = tables.read("submissions")
-    if horizon is not None:
-        listing = listings.top_listings(fetches, [horizon], limit).select("fetch_id", "rank")
-        fetches, extra = fetches.join(broadcast_if_small(materialize_as_table(listing)), "fetch_id"), ["rank"]
+    fetches, columns = tables.read("submissions"), listings.post_columns()
+    if horizon is None:
+        fetches = spread(fetches)
     else:
-        fetches, extra = spread(fetches), []
-    screened = screening.screen(fetches, keywords, *listings.post_columns(), *extra)
+        listing = listings.top_listings(fetches, [horizon], limit).select("fetch_id", "rank")
+        fetches = fetches.join(broadcast_if_small(materialize_as_table(listing)), "fetch_id")
+        columns.append(F.col("rank"))
+    # An irrelevant fetch can still outdate a relevant one, but its text need not be shuffled.
+    post = F.when(screening.is_relevant(), F.struct(*columns)).alias("post")
 
     name = (name or f"posts_{run_time()}").removesuffix(f".{file_format}")
     stem = f"{output_dir or run_folder(spark, 'collect')}/{name}"
-    with cached(screening.in_communities(screened, requested)) as found:
+    with cached(screening.in_communities(_screen(fetches, keywords, post), requested)) as found:
         statistics = write_files(screening.community_statistics(found, requested, keywords), f"{stem}_statistics.csv")
-        cleaned = cleaned_content(full_text(), tables.stop_words.cleaning).alias("cleaned_content")
-        posts = found.where(screening.is_relevant()).select(*POST_RECORD.names, cleaned, *extra)
+        posts = found.where(screening.is_relevant()).select("post.*")
+        cleaned = posts.withColumn("cleaned_content", cleaned_content(full_text(), tables.stop_words.cleaning))
+        ordered = cleaned.select(*COLLECTED_POSTS.names, *(["rank"] if horizon else []))
         if statistics.where(F.col("relevant_posts") > 0).isEmpty():
-            return posts.limit(0)
-        return write_files(posts, f"{stem}.{file_format}", file_format)
+            return ordered.limit(0)
+        return write_files(ordered, f"{stem}.{file_format}", file_format)
 
 
 def collect_weekly_top_posts(
@@ -82,7 +85,12 @@ def subreddit_statistics(
     """
     tables = Tables(spark, data_dir)
     keywords = tables.watch_terms.keyword
-    counts = F.col("score").alias("likes"), F.col("num_comments").alias("comments")
-    screened = screening.screen(spread(tables.read("submissions")), keywords, "subreddit", *counts)
+    screened = _screen(spread(tables.read("submissions")), keywords)
     report = screening.community_statistics(screened, tables.requested(communities), keywords)
     return write_files(report, f"{output_dir or run_folder(spark, 'statistics')}/subreddit_statistics.csv")
+
+
+def _screen(fetches: DataFrame, keywords: Sequence[str], *columns: Column) -> DataFrame:
+    """Each post's latest fetch with what the statistics need, and with ``columns``."""
+    counts = F.col("score").alias("likes"), F.col("num_comments").alias("comments")
+    return screening.screen(fetches, keywords, "subreddit", *counts, *columns)

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 SALTS = 256
 
+# What a column reads in the rows that sum over it.
+ALL = "(all)"
+
 
 def salt(*columns: str) -> Column:
     """A number taken from ``columns`` that splits a hot key into many."""
@@ -46,6 +49,13 @@ def sum_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(*sums).select(*df.columns)
 
 
+def with_subtotal_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Repeat each row for every subtotal it belongs to. Unlike ``cube``, this keeps the partitioning."""
+    for column in columns:
+        df = df.withColumn(column, F.explode(F.array(column, F.lit(ALL))))
+    return df
+
+
 def top_rows(df: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows with their ``rank``. Each task hands on no more than its own best."""
     return df.orderBy(*order).limit(count).withColumn("rank", F.row_number().over(Window.orderBy(*order)))

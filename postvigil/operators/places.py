@@ -18,6 +18,7 @@ from postvigil.operators.sizing import broadcast_if_small
 PLACE_KINDS = ("GPE", "LOC")
 LONGEST_NAME = 3
 
+# How many places the chart shows and the map marks, and the popup of a marker with its name and mentions.
 TOP_PLACES, MARKED_PLACES = 5, 10
 POPUP = "<strong>%s</strong><br>Mentions: %s"
 
@@ -31,10 +32,17 @@ class _Span(NamedTuple):
     def __str__(self) -> str:
         return f"{self.back}_{self.length}"
 
+    def text(self, around: Column) -> Column:
+        """The words with spaces between them; null if the stretch runs over an end of the text."""
+        first, *others = (word_at(step - self.back, around) for step in range(self.length))
+        return F.concat(first, *(piece for word in others for piece in (F.lit(" "), word))).alias(f"text_{self}")
+
     def is_name(self) -> Column:
+        """Whether the gazetteer has the stretch."""
         return F.col(f"kind_{self}").isNotNull()
 
     def entry(self) -> Column:
+        """The stretch's gazetteer entry, or null."""
         fields = f"text_{self} AS location, kind_{self} AS kind, {self.back} AS back, {self.length} AS length"
         return F.when(self.is_name(), F.expr(f"struct({fields})"))
 
@@ -51,9 +59,9 @@ def explode_words(texts: DataFrame) -> DataFrame:
     return rows.withColumn("around", F.array(*around)).drop("words").where(F.col("word").isNotNull())
 
 
-def word_at(step: int) -> Column:
+def word_at(step: int, around: Column | str = "around") -> Column:
     """In a row of :func:`explode_words`, the word ``step`` places further; null beyond the text."""
-    return F.col("around")[step + LONGEST_NAME - 1]
+    return F.get(around, step + LONGEST_NAME - 1)
 
 
 def with_covering_names(word_rows: DataFrame, gazetteer: DataFrame) -> DataFrame:
@@ -63,17 +71,10 @@ def with_covering_names(word_rows: DataFrame, gazetteer: DataFrame) -> DataFrame
     over its post. That needs no shuffle, and works on streams too.
     """
     entries = broadcast_if_small(gazetteer.select("alias", "kind"))
-
-    def stretches(around: Column) -> Column:
-        spaced = [piece for index in range(2 * LONGEST_NAME - 1) for piece in (around[index], F.lit(" "))]
-        return F.struct(*(
-            F.concat(*spaced[2 * (LONGEST_NAME - 1 - span.back):][:2 * span.length - 1]).alias(f"text_{span}")
-            for span in _SPANS
-        ))
-
     # Building the stretches in a lambda ends the stage of generated code. Together with all the joins,
     # the loop over every word of every post would be too long for the JVM to compile.
-    rows = word_rows.select("*", F.inline(F.transform(F.array("around"), stretches)))
+    stretches = F.transform(F.array("around"), lambda around: F.struct(*(span.text(around) for span in _SPANS)))
+    rows = word_rows.select("*", F.inline(stretches))
     for span in _SPANS:
         rows = rows.join(entries.toDF(f"text_{span}", f"kind_{span}"), f"text_{span}", "left")
     return rows
@@ -109,7 +110,7 @@ def is_generic(generic_words: Sequence[str]) -> Column:
     return F.lower("location").isin(*generic_words)
 
 
-def locate(named: DataFrame, geocodes: DataFrame, generic_words: Sequence[str], how="inner") -> DataFrame:
+def locate(named: DataFrame, geocodes: DataFrame, generic_words: Sequence[str], how: str = "inner") -> DataFrame:
     """Add coordinates and address to each ``location`` that has some and is not a generic word."""
     return named.join(broadcast_if_small(geocodes).where(~is_generic(generic_words)), "location", how)
 

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postvigil.functions import labels, utc
-from postvigil.functions.columns import ALL
 from postvigil.functions.engagement import heat_weight
+from postvigil.operators.groups import ALL
 from postvigil.operators.series import days_window, fill_calendar, moving_share
 from postvigil.operators.sizing import materialize
 

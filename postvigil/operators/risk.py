@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postvigil.functions import labels, utc
-from postvigil.functions.columns import ALL, literal_array, zero_if_null
+from postvigil.functions.columns import literal_array, zero_if_null
 from postvigil.functions.terms import holds_any, terms_held
 from postvigil.functions.text import WORD_CHARACTER, full_text
-from postvigil.operators.groups import latest_per_key, sum_per_key
+from postvigil.operators.groups import latest_per_key, sum_per_key, with_subtotal_rows
 from postvigil.operators.ordered import OrderedGroups, exact_medians
 from postvigil.operators.sentiment import score_sentiment
 from postvigil.operators.sizing import constant_rows, materialize
@@ -122,9 +122,7 @@ def dashboard_totals(rated: DataFrame) -> DataFrame:
         F.lit(1).alias("posts"), "likes", "comments", "compound",
     )
     cells = sum_per_key(posts, ["author", *dimensions]).repartition("author")
-    for name in dimensions:
-        cells = cells.withColumn(name, F.explode(F.array(name, F.lit(ALL))))
-    return sum_per_key(cells, ["author", *dimensions]).groupBy(*dimensions).agg(
+    return sum_per_key(with_subtotal_rows(cells, dimensions), ["author", *dimensions]).groupBy(*dimensions).agg(
         F.sum("posts").alias("posts"),
         F.count("author").alias("authors"),
         zero_if_null(F.sum("likes")).alias("total_likes"),

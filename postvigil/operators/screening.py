@@ -18,7 +18,7 @@ TOP_KEYWORDS = 5
 
 def screen(submissions: DataFrame, keywords: Sequence[str], *columns: Column | str) -> DataFrame:
     """Each post's latest fetch with ``columns`` and the ``keywords`` it holds, which make it relevant."""
-    return latest_fetches(submissions, *columns, terms_held(fetch_text(), keywords).alias("keywords"))
+    return latest_fetches(submissions.withColumn("keywords", terms_held(fetch_text(), keywords)), "keywords", *columns)
 
 
 def is_relevant() -> Column:
@@ -114,6 +114,19 @@ def keyword_counts(screened: DataFrame, requested: DataFrame) -> DataFrame:
     )
 
 
+def run_counters(submissions: DataFrame, screened: DataFrame, requested: DataFrame) -> DataFrame:
+    """One row that follows a collection run from the records that landed to the posts that are kept."""
+    posts = screened.select(F.lower("subreddit").alias("community"), "keywords")
+    is_requested = F.col("ord").isNotNull()
+    counters = posts.join(_first_requests(broadcast_if_small(requested)), "community", "left").agg(
+        F.count("*").alias("posts"),
+        F.count_if(is_requested).alias("requested_posts"),
+        F.count_if(is_requested & is_relevant()).alias("collected_posts"),
+    )
+    arrivals = submissions.agg(F.struct(F.count("*").alias("records"), F.count_distinct("fetch_id").alias("fetches")))
+    return counters.withColumn("arrivals", arrivals.scalar()).select("arrivals.*", *counters.columns)
+
+
 def filter_misses(submissions: DataFrame, terms: WatchTerms) -> DataFrame:
     """Per crisis term, the posts that hold it and how many of them the keyword screen would drop."""
     held = terms_held(fetch_text(), terms.high).alias("held")

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postvigil.functions import utc
-from postvigil.functions.columns import subtotal_label
 from postvigil.functions.labels import has_known_author
-from postvigil.operators.groups import sum_per_key
-from postvigil.operators.sizing import materialize
+from postvigil.operators.groups import ALL, sum_per_key, with_subtotal_rows
+from postvigil.operators.sizing import constant_rows, materialize
 from postvigil.operators.wording import phrase_words
 
 # 2^14 registers give a standard error of 0.8%.
@@ -38,8 +37,9 @@ def distinct_authors(flagged: DataFrame) -> DataFrame:
         .agg(*(F.hll_sketch_agg(value, HLL_PRECISION).alias(name) for name, value in counted.items()))
     )
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted]
-    totals = sketches.cube("subreddit", "month").agg(*estimates)
-    return totals.select(subtotal_label("subreddit"), subtotal_label("month"), *counted)
+    overall = constant_rows(flagged.sparkSession, [(ALL, ALL)], "subreddit string, month string")
+    cells = with_subtotal_rows(sketches, overall.columns).unionByName(overall, allowMissingColumns=True)
+    return cells.groupBy(*overall.columns).agg(*estimates)
 
 
 def engagement_quantiles(posts: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 1000) -> DataFrame:

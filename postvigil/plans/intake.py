@@ -46,6 +46,14 @@ def keyword_counts_by_subreddit(spark: SparkSession, data_dir: str) -> DataFrame
     return screening.keyword_counts(screened, tables.requested())
 
 
+def collection_run_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records landed, and how many remain without copies, older fetches, other communities and topics."""
+    tables = Tables(spark, data_dir)
+    submissions = tables.read("submissions")
+    screened = screening.screen(spread(submissions), tables.watch_terms.keyword, "subreddit")
+    return screening.run_counters(submissions, screened, tables.requested())
+
+
 def keyword_filter_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per crisis term, the posts that never reach classification because they hold no keyword."""
     tables = Tables(spark, data_dir)

@@ -81,7 +81,7 @@ def read_posts(spark: SparkSession, path: str) -> DataFrame:
     """Posts from a ``.csv``, ``.json`` or ``.parquet`` file or folder, whichever tool wrote it.
 
     Columns are found by name and given their declared types. Missing ones read as null, and any others
-    follow unchanged. Rows without a ``row_id`` are numbered in file order.
+    follow as they were read. A ``row_id`` column must be unique; without one, rows are numbered in file order.
     """
     readers = {"csv": _read_csv_text, "json": _read_json_text, "parquet": lambda s, p: s.read.parquet(p)}
     extension = path.rstrip("/").rpartition(".")[2]

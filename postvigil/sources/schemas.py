@@ -1,4 +1,4 @@
-"""The declared schema of every input table. Nothing is inferred from data."""
+"""The declared schema of every input table. No type is inferred from data."""
 
 from __future__ import annotations
 

@@ -3,6 +3,7 @@
 import pytest
 
 from postvigil.catalog import entry_points
+from postvigil.plans.authors import approx_distinct_authors
 from postvigil.plans.places import geolocation_run_counters
 from tests.support import rows, tuples
 
@@ -18,3 +19,4 @@ def test_no_posts_give_no_rows(spark, make_tables, name):
 
 def test_counts_of_nothing_are_zero(spark, make_tables):
     assert tuples(geolocation_run_counters(spark, make_tables())) == [(0,) * 6]
+    assert tuples(approx_distinct_authors(spark, make_tables())) == [("(all)", "(all)", 0, 0)]

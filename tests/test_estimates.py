@@ -73,11 +73,20 @@ def test_resembling_posts(spark, data_dir):
     assert recall_of_true_matches(spark, data_dir) >= 0.9
 
 
-def test_the_exact_search_takes_over_when_heavy_terms_mislead(spark, make_tables, monkeypatch):
-    # Each made-up pair shares forty light terms, but none of its heavy ones. Every pair also has the same common terms.
-    def wording(pair, side):
-        return " ".join([f"heavy{pair}{side}{k}" for k in range(6)] * 2 + [f"light{pair}x{k}" for k in range(40)])
+def wording(pair: int, side: str) -> str:
+    """Made-up text that shares forty light terms with the other side of its pair, but none of its heavy ones."""
+    return " ".join([f"heavy{pair}{side}{k}" for k in range(6)] * 2 + [f"light{pair}x{k}" for k in range(40)])
+
+
+def test_a_much_copied_text_is_never_missed(spark, make_tables, monkeypatch):
+    posts = [post(i, f"rain rain rain rain own{i % 30} own{i % 31}" + " suicide" * (i % 3 == 0)) for i in range(200)]
+    posts += [post(1000 + i, wording(0, "q")) for i in range(100)]
+    posts += [post(2000 + i, wording(0, "t") + " suicide") for i in range(100)]
+    monkeypatch.setattr(similarity, "AUDIT_MATCHES", 2)
+    assert recall_of_true_matches(spark, make_tables(posts=posts)) == 1
+
 
+def test_the_exact_search_takes_over_when_heavy_terms_mislead(spark, make_tables, monkeypatch):
     posts = [post(i, wording(i, "q")) for i in range(40)]
     posts += [post(100 + i, wording(i, "t") + " suicide") for i in range(40)]
     posts += [post(200 + i, f"rain rain rain rain own{i}" + " suicide" * (i % 3 == 0)) for i in range(90)]

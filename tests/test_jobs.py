@@ -206,3 +206,7 @@ def test_command_line(spark, data_dir, tmp_path, monkeypatch):
     options = ["--horizons", "day", "all", "--limit", "1", "--save", f"{tmp_path}/top.parquet"]
     cli.main(["listing_top_posts", data_dir, *options])
     assert {(row["horizon"], row["rank"]) for row in read_table(tmp_path, "top")} == {("day", 1), ("all", 1)}
+    with pytest.raises(SystemExit, match="top.parquet exists already"):
+        cli.main(["listing_top_posts", data_dir, *options])
+    with pytest.raises(SystemExit, match="submissions.parquet does not exist"):
+        cli.main(["listing_top_posts", str(tmp_path)])
