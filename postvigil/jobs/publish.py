@@ -31,7 +31,7 @@ def anonymize_posts(
 
 
 def aggregated_location_release(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Write ``location_release.csv``: monthly counts on a five-degree grid, for cells with five authors."""
+    """Write ``location_release.csv``: monthly counts on a five-degree grid, for cells with five authors or more."""
     archive = Archive(spark, data_dir)
     release = privacy.location_release(archive.points("author", "timestamp", archive.high_risk))
     return write_files(release, f"{output_dir or run_folder(spark, 'release')}/location_release.csv")

@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from postvigil.functions import utc
 from postvigil.functions.columns import zero_if_null
+from postvigil.operators.groups import sum_per_key
 from postvigil.operators.series import fill_calendar
 from postvigil.operators.sizing import materialize
 
 # The weekday pattern starts out flat, with the weight of this many posts per weekday.
 PATTERN_PRIOR = 20
 
+# A flood of posts says nothing about the days to come, so no day counts for more than this many busy days.
+MAX_BUSY_DAYS, BUSY_PERCENTILE = 3, 0.9
+
 
 def backtest(posts: DataFrame, test_days: int = 14, half_life_days: float = 28) -> DataFrame:
     """Forecast the archive's last ``test_days`` from the days before, beside the ``actual`` counts.
@@ -24,33 +28,46 @@ def backtest(posts: DataFrame, test_days: int = 14, half_life_days: float = 28)
     counts = materialize(posts.groupBy("subreddit", utc.day().alias("day")).agg(F.count("*").alias("posts")))
     first, last = (F.lit(day).cast("date") for day in counts.agg(F.min("day"), F.max("day")).first())
     last_known = F.date_sub(last, test_days)
-    weekday, age, count = F.weekday("day").alias("weekday"), F.datediff(last_known, "day"), F.col("posts")
-
-    def overall(total: str, *keys: str) -> Column:
-        return F.sum(total).over(Window.partitionBy(*keys))
+    # The test days are in the calendar, without their posts, so that every weekday has a row.
+    calendar = fill_calendar(counts.where(F.col("day") <= last_known), ["subreddit"], "day", 1, first, last)
+    weekdays = _per_weekday(calendar.fillna(0), F.datediff(last_known, "day"), half_life_days)
 
-    history = fill_calendar(counts.where(age >= 0), ["subreddit"], "day", 1, first, last).fillna(0)
-    fading = F.when(age >= 0, F.pow(0.5, age / half_life_days))
-    weekdays = history.groupBy("subreddit", weekday).agg(
-        F.sum(count).alias("posts"), F.count(fading).alias("days"),
-        F.sum(count * fading).alias("recent_posts"), F.sum(fading).alias("recent_days"),
-        zero_if_null(F.sum(F.when(age < 7, count))).alias("baseline"),
+    factor = F.col("factor")
+    level = _sum_over("recent_posts", "subreddit") / _sum_over(F.col("recent_days") * factor, "subreddit")
+    days = (
+        weekdays.join(_weekday_pattern(weekdays), "weekday")
+        .withColumn("forecast", level * factor)
+        .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(test_days))))
+        .withColumn("day", F.date_add(last_known, "ahead"))
+        .where(F.weekday("day") == F.col("weekday"))
     )
-    expected = F.col("days") * overall("posts") / overall("days")
-    pattern = (
-        weekdays.groupBy("weekday")
-        .agg(F.sum("posts").alias("posts"), F.sum("days").alias("days"))
-        .select("weekday", ((count + PATTERN_PRIOR) / (expected + PATTERN_PRIOR)).alias("factor"))
+    return days.select("subreddit", "day", "baseline", "forecast").join(counts, ["subreddit", "day"], "left").select(
+        "subreddit", "day", zero_if_null("posts").alias("actual"), "baseline", "forecast"
     )
-    fitted = (
-        weekdays.join(pattern, "weekday")
-        .withColumn("exposure", F.col("recent_days") * F.col("factor"))
-        .withColumn("level", overall("recent_posts", "subreddit") / overall("exposure", "subreddit"))
-        .withColumn("forecast", F.col("level") * F.col("factor"))
-        .select("subreddit", "weekday", "baseline", "forecast")
-    )
-    ahead = fitted.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(test_days))))
-    days = ahead.withColumn("day", F.date_add(last_known, "ahead")).where(F.weekday("day") == F.col("weekday"))
-    return days.join(counts, ["subreddit", "day"], "left").select(
-        "subreddit", "day", zero_if_null(count).alias("actual"), "baseline", "forecast"
+
+
+def _per_weekday(calendar: DataFrame, age: Column, half_life_days: float) -> DataFrame:
+    """Per community and weekday, the known posts and days: in all, faded by their ``age``, and in the last week."""
+    known = F.when(age >= 0, F.col("posts"))
+    busy_day = F.percentile(known, BUSY_PERCENTILE).over(Window.partitionBy("subreddit")) + 1
+    fading = F.when(age >= 0, F.pow(0.5, age / half_life_days))
+    days = calendar.withColumn("usual", F.least("posts", MAX_BUSY_DAYS * busy_day))
+    return days.groupBy("subreddit", F.weekday("day").alias("weekday")).agg(
+        F.sum("usual").alias("posts"),
+        F.count(known).alias("days"),
+        F.sum(F.col("usual") * fading).alias("recent_posts"),
+        F.sum(fading).alias("recent_days"),
+        zero_if_null(F.sum(F.when(age < 7, known))).alias("baseline"),
     )
+
+
+def _weekday_pattern(weekdays: DataFrame) -> DataFrame:
+    """Seven rows with each weekday's ``factor`` against an average day."""
+    expected = F.col("days") * _sum_over("posts") / _sum_over("days")
+    factor = (F.col("posts") + PATTERN_PRIOR) / (expected + PATTERN_PRIOR)
+    totals = sum_per_key(weekdays.select("weekday", "posts", "days"), ["weekday"])
+    return totals.select("weekday", factor.alias("factor"))
+
+
+def _sum_over(value: Column | str, *keys: str) -> Column:
+    return F.sum(value).over(Window.partitionBy(*keys))

@@ -35,16 +35,17 @@ def tag_words(texts: DataFrame, gazetteer: DataFrame) -> DataFrame:
     Returns ``row_id``, ``pos``, ``word``, whether it lies in a ``listed`` name, and the ``chances`` of the tags.
     """
     name_words = broadcast_if_small(gazetteer).select(F.explode(F.split("alias", " ")).alias("name_word")).distinct()
+    in_some_name = F.col("name_word").isNotNull()
     candidates = (
         explode_words(texts.withColumn("gaps", F.split("text", f"{WORD_CHARACTER}+")))
         .withColumns({"gap_before": F.get("gaps", "pos"), "gap_after": F.get("gaps", F.col("pos") + 1)})
         .drop("gaps")
         .join(name_words, F.col("word") == F.col("name_word"), "left")
-        .where(is_capitalised(F.col("word")) | F.col("name_word").isNotNull())
+        .where(is_capitalised(F.col("word")) | in_some_name)
     )
     name = longest_covering_name()
     tag = F.when(name["kind"].isin(*PLACE_KINDS), F.when(name["back"] == 0, BEGINS).otherwise(CONTINUES))
-    examples = materialize(with_covering_names(candidates, gazetteer).select(
+    examples = materialize(with_covering_names(candidates, gazetteer, only=in_some_name).select(
         "row_id", "pos", "word", name.isNotNull().alias("listed"), tag.otherwise(OUTSIDE).alias("label"),
         _clues().alias("clues"),
     ))

@@ -3,7 +3,7 @@
 A window sends each group to a single task. That is the cheapest plan while all groups are small, so it is
 used after a count has shown that they are. Otherwise the rows are range-partitioned by group and order,
 which cuts large groups into slices. Windows then run per slice, and what a slice needs from its
-neighbours (a last value, a subtotal) reaches it through a table with fewer rows than there are slices.
+neighbours (a last value, a subtotal) is worked out on one summary row per slice.
 """
 
 from __future__ import annotations
@@ -64,6 +64,14 @@ class OrderedGroups:
         rows = self._with_carried(F.sum(value), F.sum(_CARRIED).over(earlier))
         return replace(self, rows=rows.withColumn(name, local + zero_if_null(_CARRIED)).drop(_CARRIED))
 
+    def with_total(self, name: str, value: Column) -> OrderedGroups:
+        """Add the sum of ``value`` over the whole group."""
+        group = Window.partitionBy(*self.keys)
+        if not self.sliced:
+            return replace(self, rows=self.rows.withColumn(name, F.sum(value).over(group)))
+        rows = self._with_carried(F.sum(value), F.sum(_CARRIED).over(group))
+        return replace(self, rows=rows.withColumnRenamed(_CARRIED, name))
+
     def result(self) -> DataFrame:
         """The rows with the added columns."""
         return self.rows.drop(_SLICE, _POSITION)
@@ -99,9 +107,7 @@ def exact_medians(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     The median of an even number of values is the mean of the middle two. ``histogram`` is read more than
     once.
     """
-    totals = histogram.groupBy(*keys).agg(F.sum("count").alias("total"))
-    running = OrderedGroups.of(histogram, keys, ["value"]).with_running_total("through", F.col("count"))
-    through, total = F.col("through"), F.col("total")
-    in_middle = (2 * through >= total) & (2 * (through - F.col("count")) <= total)
-    middle = running.result().join(totals, list(keys)).where(in_middle)
+    count, through, total = F.col("count"), F.col("through"), F.col("total")
+    ranked = OrderedGroups.of(histogram, keys, ["value"]).with_running_total("through", count)
+    middle = ranked.with_total("total", count).result().where(total.between(2 * (through - count), 2 * through))
     return middle.groupBy(*keys).agg(F.avg("value").alias("median"))

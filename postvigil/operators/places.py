@@ -64,8 +64,8 @@ def word_at(step: int, around: Column | str = "around") -> Column:
     return F.get(around, step + LONGEST_NAME - 1)
 
 
-def with_covering_names(word_rows: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """Look up every stretch of words around each row of :func:`explode_words` in the gazetteer.
+def with_covering_names(word_rows: DataFrame, gazetteer: DataFrame, only: Column | bool = True) -> DataFrame:
+    """Look up every stretch of words around the rows of :func:`explode_words`, or ``only`` some of them.
 
     Each stretch is one equi-join, so a word learns about the longer names around it without a window
     over its post. That needs no shuffle, and works on streams too.
@@ -74,7 +74,7 @@ def with_covering_names(word_rows: DataFrame, gazetteer: DataFrame) -> DataFrame
     # Building the stretches in a lambda ends the stage of generated code. Together with all the joins,
     # the loop over every word of every post would be too long for the JVM to compile.
     stretches = F.transform(F.array("around"), lambda around: F.struct(*(span.text(around) for span in _SPANS)))
-    rows = word_rows.select("*", F.inline(stretches))
+    rows = word_rows.select("*", F.inline_outer(F.when(F.lit(only), stretches)))
     for span in _SPANS:
         rows = rows.join(entries.toDF(f"text_{span}", f"kind_{span}"), f"text_{span}", "left")
     return rows

@@ -14,7 +14,9 @@ from postvigil.sources.folders import run_folder, shared_folder
 
 MAX_BROADCAST_BYTES = 32 << 20
 MAX_COLLECTED_ROWS = 100_000
-SMALL_SPLIT_BYTES = 16 << 20
+
+# A smaller split of a Parquet file is unlikely to hold a row group of its own, and a smaller task isn't worth it.
+SMALL_SPLIT_BYTES, MIN_TASK_BYTES = 16 << 20, 64 << 10
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -48,10 +50,12 @@ def spread(scan: DataFrame, *keys: str, like: DataFrame | None = None) -> DataFr
     An input with enough files or bytes to keep the cores busy is returned as it is, without a shuffle.
     A stream has no size, so it is judged ``like`` the table it reads.
     """
-    cores, sample = scan.sparkSession.sparkContext.defaultParallelism, scan if like is None else like
-    if estimated_bytes(sample) > cores * SMALL_SPLIT_BYTES or len(sample.inputFiles()) >= cores:
+    cores, files = scan.sparkSession.sparkContext.defaultParallelism, scan if like is None else like
+    size = estimated_bytes(files)
+    tasks = min(cores, size // MIN_TASK_BYTES + 1)
+    if size > cores * SMALL_SPLIT_BYTES or max(len(files.inputFiles()), 1) >= tasks:
         return scan
-    return scan.repartition(cores, *keys)
+    return scan.repartition(tasks, *keys)
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -39,12 +39,12 @@ def hour_of_week(flagged: DataFrame) -> DataFrame:
     hours = flagged.sparkSession.range(7 * 24, numPartitions=1).toDF("slot")
     posts = flagged.select((F.weekday(utc.day()) * 24 + utc.hour()).alias("slot"), "high_risk")
     slots = posts.unionByName(hours, allowMissingColumns=True).groupBy("slot").agg(*_risk_counts())
-    share = F.try_divide("high_risk_posts", "posts")
+    share, whole_week = F.try_divide("high_risk_posts", "posts"), Window.partitionBy()
     return slots.select(
         (F.col("slot") / 24 + 1).cast("int").alias("weekday"),
         (F.col("slot") % 24).cast("int").alias("hour"),
         "posts", "high_risk_posts", share.alias("high_risk_share"),
-        F.try_divide(share, moving_share("high_risk_posts", "posts", Window.partitionBy())).alias("lift"),
+        F.try_divide(share, moving_share("high_risk_posts", "posts", whole_week)).alias("lift"),
     )
 
 

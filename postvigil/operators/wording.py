@@ -83,6 +83,7 @@ def rising_terms(texts: DataFrame, stop_words: Sequence[str], baseline_weeks: in
         return rows.groupBy(*keys, "week").agg(F.count("*").alias("posts")).withColumn("earlier_posts", earlier)
 
     rise = (F.col("posts") + 1) / (F.col("earlier_posts") + 1)
+    # One row per week, so the window over all of them is small.
     volumes = (
         with_baseline(texts.select(week))
         .withColumn("age", F.datediff("week", F.min("week").over(Window.partitionBy())))

@@ -5,6 +5,8 @@ SELECT *,
 FROM (
     SELECT DISTINCT *,
         coalesce(title, '') || ' ' || coalesce(selftext, '') AS text,
-        lower(regexp_replace(replace(text, 'İ', 'i' || chr(775)), '(\pL)Σ(\PL|$)', '\1ς\2', 'g')) AS lowered
+        lower(regexp_replace(
+            replace(text, 'İ', 'i' || chr(775)), '(\pL)Σ([.:''’]*([^.:''’\p{Lu}\p{Ll}]|$))', '\1ς\2', 'g'
+        )) AS lowered
     FROM submissions
 )

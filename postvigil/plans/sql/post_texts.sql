@@ -3,7 +3,9 @@ SELECT *, EXISTS (FROM watch_terms WHERE list_name = 'high' AND contains(lowered
 FROM (
     SELECT *,
         coalesce(title, '') || ' ' || coalesce(content, '') AS text,
-        lower(regexp_replace(replace(text, 'İ', 'i' || chr(775)), '(\pL)Σ(\PL|$)', '\1ς\2', 'g')) AS lowered,
+        lower(regexp_replace(
+            replace(text, 'İ', 'i' || chr(775)), '(\pL)Σ([.:''’]*([^.:''’\p{Lu}\p{Ll}]|$))', '\1ς\2', 'g'
+        )) AS lowered,
         timezone('UTC', "timestamp") AS utc,
         utc::DATE AS day,
         date_trunc('week', utc)::DATE AS week

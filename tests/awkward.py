@@ -16,7 +16,7 @@ TEXTS = [
     "VERY very barely bad", "isn't good, DON'T feel bad", "good but bad BUT good", "but good", "'good' (bad) ,, ?good?",
     "good??", "good????", "bad!!!!!!", "good bad good", "very zeroish", "barely faintish", "never not good",
     "Upper Zor Falls", "Zor Falls Clinic", "Zor, Falls", "Zor Zor zor ZOR", "Upper Zor Vale", "Home is Zor",
-    "Zor_ Zorö",
+    "Zor_ Zorö", "ΜΕΛΟΣ.Next ΜΕΛΟΣ. End",
     "suicide in Dateline and Overline", "overdose at Northcap, Southcap or Nullisland", "Nowhere Postcodeonly",
     "mail a.b+c@host.example.org or u/some-one, not menu/x or a@b", "good " * 3000 + "Zor suicide",
 ]

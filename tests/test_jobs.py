@@ -10,6 +10,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from postvigil import cli
+from postvigil.catalog import entry_points
 from postvigil.jobs import chain
 from postvigil.jobs.classify import classify_post_files, classify_posts
 from postvigil.jobs.collect import collect_posts, collect_weekly_top_posts, subreddit_statistics
@@ -201,6 +202,11 @@ def test_anonymous_copy(spark, data_dir, tmp_path):
     assert not pseudonyms & {key for key, in tuples(others, "author_key")}
 
 
+def test_readme_lists_every_command():
+    listed = re.findall(r"^\* `(\w+)`: ", (Path(__file__).parents[1] / "README.md").read_text(), re.MULTILINE)
+    assert sorted(listed) == sorted(entry_points())
+
+
 def test_command_line(spark, data_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     options = ["--horizons", "day", "all", "--limit", "1", "--save", f"{tmp_path}/top.parquet"]

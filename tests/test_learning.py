@@ -113,3 +113,9 @@ def test_forecast_ignores_the_days_it_is_tested_on(spark, make_tables):
         ("Calm", MONDAY.date() + timedelta(day), 4 * (day == 16), {0: 2, 2: 1}.get(day % 7, 0)) for day in range(3, 17)
     ]
     assert [row[4] for row in busy] == pytest.approx([row[4] for row in quiet])
+
+
+def test_forecast_shrugs_off_a_flood(spark, make_tables):
+    days = [*range(70), *[50] * 2000]
+    tables = make_tables(posts=[post(i, timestamp=at(days=day)) for i, day in enumerate(days)])
+    assert all(0.8 < row["forecast"] < 1.5 for row in rows(learned.daily_volume_forecast(spark, tables)))
