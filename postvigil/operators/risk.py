@@ -55,22 +55,22 @@ def classify(
 
     ``keys`` are the columns that identify a post. The term weights are fitted on these posts alone.
     """
-    texts = posts.withColumn("text", full_text())
+    texts = posts.select(*keys, full_text().alias("text"))
     vocabulary = Vocabulary.fit(texts, stop_words)
-    ratings = rate_posts(texts.select(*keys, "text"), terms, lexicon)
-    joined = texts.join(ratings.select(*keys, F.struct("*").alias("_rating")), list(keys))
-    rating = F.col("_rating")
+    # Packed away, the input's own columns can't clash with the working ones. The whole text is put together
+    # again after the join, so that it isn't shuffled on top of its parts.
+    joined = posts.select(*keys, F.struct("*").alias("post")).join(rate_posts(texts, terms, lexicon), list(keys))
+    rated = vocabulary.with_weights(joined.withColumn("text", full_text("post.title", "post.content")))
     added = {
         "full_text": F.col("text"),
-        "sentiment_scores": F.struct(*(rating[name].alias(name) for name in ("neg", "neu", "pos", "compound"))),
-        "compound_score": rating.compound,
-        "sentiment": rating.sentiment,
-        "high_risk_matches": rating.high_risk_matches,
-        "moderate_concern_matches": rating.moderate_concern_matches,
+        "sentiment_scores": F.struct("neg", "neu", "pos", "compound"),
+        "compound_score": F.col("compound"),
+        **{name: F.col(name) for name in ("sentiment", "high_risk_matches", "moderate_concern_matches")},
         "top_terms": vocabulary.top_terms(F.col("weights")),
-        "risk_level": rating.risk_level,
+        "risk_level": F.col("risk_level"),
     }
-    return vocabulary.with_weights(joined).withColumns(added).drop("text", "_rating", "weights")
+    columns = {name: F.col("post")[name] for name in posts.columns} | added
+    return rated.select(*(value.alias(name) for name, value in columns.items()))
 
 
 def level_changes(edits: DataFrame, terms: WatchTerms, lexicon: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def level_changes(edits: DataFrame, terms: WatchTerms, lexicon: DataFrame) -> Da
 
 
 def tally(rated: DataFrame, *columns: str) -> DataFrame:
-    """The ``count`` of posts per combination of ``columns``: the input of the summaries below."""
+    """The ``count`` of posts per combination of ``columns``."""
     return rated.groupBy(*columns).count()
 
 

@@ -86,7 +86,10 @@ def score_sentiment(texts: DataFrame, lexicon: DataFrame, full_rules: bool = Fal
 
 
 def _carried(texts: DataFrame) -> list[str]:
-    return [column for column in texts.columns if column != "text"]
+    carried = [column for column in texts.columns if column != "text"]
+    if not carried:
+        raise ValueError("Sentiment needs a column beside text that tells the posts apart")
+    return carried
 
 
 def _valences(texts: DataFrame, lexicon: DataFrame, full_rules: bool) -> DataFrame:

@@ -5,6 +5,7 @@ import json
 import re
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -97,6 +98,15 @@ def test_classification_writes_all_columns_and_statistics_that_agree(spark, make
     assert list(read_csv(out / f"sentiment_risk_crosstab{suffix}")[-1].values()) == ["Positive", "0", "2", "0"]
 
 
+def test_classification_keeps_input_columns_of_any_name(spark, make_tables, tmp_path):
+    own = {"text": "a", "weights": "b", "counts": "c", "pos": "d", "with.dot": "e"}
+    record = {"content": "overdose", "risk_level": "stale"} | own
+    pq.write_table(pa.Table.from_pylist([record]), tmp_path / "in.parquet")
+    classify_posts(spark, make_tables(), input_path=f"{tmp_path}/in.parquet", output_dir=f"{tmp_path}/out")
+    (written,) = read_csv(next(tmp_path.glob("out/classified_posts_*")))
+    assert written.items() >= (own | {"risk_level": "High-Risk"}).items()
+
+
 def test_exported_files_are_classified_as_one_corpus(spark, data_dir, tmp_path):
     records = rows(load_post_files(spark, data_dir))
     posts = [post(i, record["content"], title=record["title"]) for i, record in enumerate(records)]
