@@ -90,7 +90,8 @@ def spherical_centers(points: DataFrame, count: int = 10, max_iterations: int =
         joined = {group.center: group.points for group in groups}
         for group in groups:
             direction = np.array([group.x, group.y, group.z])
-            if direction.any():
+            # Points that cancel out leave only rounding errors, and the centre stays where it is.
+            if np.linalg.norm(direction) > 1e-12 * group.points:
                 centers[group.center] = direction / np.linalg.norm(direction)
         if iteration > 0 and not any(group.changed for group in groups):
             break

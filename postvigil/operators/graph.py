@@ -17,8 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Per ``node``, the least node of its ``component``. ``links`` has ``a`` and ``b`` in both directions.
 
     In each iteration every node merges into whichever of itself and its neighbours has the least hash.
-    Fresh hashes shrink any graph by a constant factor on average, so even a long chain takes a
-    logarithmic number of iterations.
+    The hashes change every time, so even a long chain takes a logarithmic number of iterations.
     """
     links = materialize_as_table(links.select("a", "b"))
     members = links.select(F.col("a").alias("node"), "a").distinct()

@@ -82,3 +82,8 @@ def test_regional_centers(spark, data_dir):
 def test_a_centre_can_lie_on_the_date_line(spark):
     points = constant_rows(spark, [(0.0, 179.0), (0.0, -179.0)], "latitude double, longitude double")
     assert tuples(spherical_centers(points, count=1)) == [(1, 0.0, -180.0, 2)]
+
+
+def test_a_centre_stays_when_its_points_cancel_out(spark):
+    points = constant_rows(spark, [(0.0, 0.0), (0.0, 180.0)], "latitude double, longitude double")
+    assert tuples(spherical_centers(points, count=1)) == [(1, 0.0, 0.0, 2)]
