@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postvigil.operators.sizing import is_small
+
 SALTS = 256
 
 # What a column reads in the rows that sum over it.
@@ -20,6 +22,23 @@ def salt(*columns: str) -> Column:
     return F.pmod(F.hash(*columns), F.lit(SALTS)).alias("salt")
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """Left-join ``rows`` with the few rows that ``table`` has per key, splitting hot keys by ``spread_by``.
+
+    A row of ``table`` is copied only for the salts that its key really has. ``rows`` is read twice.
+    """
+    salted = rows.withColumn("lookup_salt", salt(*spread_by))
+    wanted = salted.select(*keys, "lookup_salt").distinct().join(table, list(keys))
+    return salted.join(wanted, [*keys, "lookup_salt"], "left").drop("lookup_salt")
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """The rows of :func:`salted_lookup`, by a broadcast if ``table`` is known to be small."""
+    if is_small(table):
+        return rows.join(F.broadcast(table), list(keys), "left")
+    return salted_lookup(rows, table, keys, spread_by)
+
+
 def without_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Any one row per key.
 

@@ -24,9 +24,14 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_small(df: DataFrame) -> bool:
+    """Whether ``df`` is known to be small enough for a broadcast."""
+    return estimated_bytes(df) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Broadcast a lookup table if it is known to be small. Any other is left to a shuffle join."""
-    return F.broadcast(lookup) if estimated_bytes(lookup) <= MAX_BROADCAST_BYTES else lookup
+    return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
 def collect_small(df: DataFrame, what: str, max_rows: int = MAX_COLLECTED_ROWS) -> list[Row]:

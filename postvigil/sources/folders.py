@@ -15,20 +15,21 @@ from pyspark.sql import SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def children(spark: SparkSession, path: str) -> list[str]:
     """The sorted names inside a folder; none if the folder doesn't exist."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -36,7 +37,7 @@ def children(spark: SparkSession, path: str) -> list[str]:
 
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of all files under ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
@@ -99,9 +100,9 @@ class Versions:
     def attempt(self, label: str) -> Iterator[str]:
         """Yield a new folder to write to, and mark it as finished unless the block fails."""
         name = f"{next(self._numbers):09d}-{label}"
-        file_system, folder = _locate(self.spark, f"{self.root}/{name}")
+        file_system, folder = locate(self.spark, f"{self.root}/{name}")
         file_system.mkdirs(folder)
         yield f"{self.root}/{name}"
-        _, marker = _locate(self.spark, f"{self.root}/_finished/{name}")
+        _, marker = locate(self.spark, f"{self.root}/_finished/{name}")
         file_system.create(marker, False).close()
         self._finished.append(name)
