@@ -9,11 +9,9 @@ from __future__ import annotations
 import csv
 import io
 import json
-import sys
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark import cloudpickle
 
 OK, UNSUPPORTED, EMPTY, MALFORMED = "ok", "unsupported", "empty", "malformed"
 
@@ -81,7 +79,3 @@ def _as_text(value: object) -> str | None:
         return None if value is None else json.dumps(value)
     # JSON can spell half a surrogate pair, which UTF-8 cannot hold.
     return value if value.isascii() else value.encode(errors="replace").decode()
-
-
-# Sent along with the tasks, so that executors don't need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
