@@ -3,10 +3,3 @@
 The operators take a DataFrame with an integer ``doc_id`` and a ``text``, and return it with added columns. An
 input column that has the name of an added one is replaced; all others pass through.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# The code that tasks run travels with them, so executors don't need the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
