@@ -98,12 +98,16 @@ class Route(Layout):
         return self._forward(TaskContext.get().partitionId(), self.span, {**columns, "destination": destination})
 
     def arrivals(self, parcels: DataFrame) -> GroupedData:
-        """The sent ``parcels``, grouped by ``bucket``."""
+        """The sent ``parcels``, grouped by the bucket they are for."""
+        return self.delivered(parcels).groupBy("bucket")
+
+    def delivered(self, parcels: DataFrame) -> DataFrame:
+        """The sent records, in parcels whose ``bucket`` is the one they are for."""
         span = self.span
         while span > 1:
             span //= self.fan_out
             parcels = parcels.groupBy("bucket").applyInArrow(self._relay(span), PARCEL_COLUMNS)
-        return parcels.groupBy("bucket")
+        return parcels
 
     def _relay(self, span: int) -> Callable[[tuple, pa.Table], pa.Table]:
         return lambda key, parcels: self._forward(key[0].as_py(), span, vars(self.unpack(parcels)))

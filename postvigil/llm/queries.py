@@ -2,21 +2,104 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postvigil.functions.columns import zero_if_null
-from postvigil.llm import repeats
-from postvigil.llm.corpus import read_documents
+from postvigil.llm import (
+    decontamination,
+    language_id,
+    mixing,
+    perplexity,
+    repeats,
+    simhash,
+    token_counts,
+    toxicity,
+    url_filter,
+)
+from postvigil.llm.corpus import in_fold, read_documents, read_table
+from postvigil.operators.sizing import constant_rows
+
+CONTEXT_TOKENS = 2048
+
+# Verdict, host and path of the rules that `url_verdicts` applies.
+URL_RULES = [
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+]
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and offending spans. The labels of a quarter of the documents are held out."""
+    held_out, labels = in_fold(2, 4), read_table(spark, data_dir, "labels")
+    model = toxicity.fit_toxicity(read_table(spark, data_dir, "documents"), labels.where(~held_out))
+    predicted = (F.col("toxicity.score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    scored = toxicity.score_toxicity(read_documents(spark, data_dir), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "toxicity.score", predicted, "toxicity.spans")
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's weight and copies in a mixture of half the tokens, with large labels toned down."""
+    text = F.col("text")
+    docs = read_documents(spark, data_dir).withColumns({"topic": mixing.topic_of(text), "n_tokens": mixing.word_count(text)})
+    mixed = mixing.mix(docs.select("doc_id", "source", "lang", "topic", "n_tokens"), tokens=F.col("n_tokens"))
+    return mixed.withColumns({"probability": F.least("weight", F.lit(1.0)), "sampled": F.col("copies") > 0})
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds items of the benchmark, and where."""
+    items = decontamination.split_questions(read_table(spark, data_dir, "benchmark"))
+    searched = decontamination.find_leaks(read_documents(spark, data_dir), items)
+    return searched.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and the least document of its group of near copies."""
+    groups = simhash.near_duplicate_groups(read_documents(spark, data_dir))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_tokens(spark: SparkSession, data_dir: str, *, tokenizer_path: str | None = None) -> DataFrame:
+    """Each document's bytes and tokens, and whether it is too long for a model's context."""
+    counted = token_counts.count_tokens(read_documents(spark, data_dir), tokenizer_path)
+    return counted.select("doc_id", _n_bytes(), "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main language and its spans of each language. A third of the documents is held out."""
+    held_out = in_fold(1, 3)
+    model = language_id.fit_languages(read_table(spark, data_dir, "documents").where(~held_out))
+    return language_id.identify_languages(read_documents(spark, data_dir), model).select(
+        "doc_id", held_out.alias("held_out"), F.col("language.code").alias("lang_pred"), "language.score", "language.spans"
+    )
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability and perplexity under a model of the corpus. A tenth of it is held out."""
+    held_out = in_fold(0, 10)
+    scored = perplexity.score_texts(read_documents(spark, data_dir), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "likelihood.*")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow or block each page, by ``URL_RULES`` or else by its host's place in the link graph."""
+    rules = constant_rows(spark, URL_RULES, url_filter.RULE_COLUMNS)
+    return url_filter.filter_urls(read_table(spark, data_dir, "pages"), rules).drop("url", "html")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 50 bytes or more of an earlier one, and a digest of the rest."""
-    n_bytes = zero_if_null(F.octet_length("text")).cast("long")
     return repeats.find_repeats(read_documents(spark, data_dir)).select(
         "doc_id",
-        n_bytes.alias("n_bytes"),
-        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        _n_bytes(),
+        (_n_bytes() - F.length("kept_bytes")).alias("n_removed"),
         F.size("repeats").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def _n_bytes() -> Column:
+    return zero_if_null(F.octet_length("text")).cast("long").alias("n_bytes")
