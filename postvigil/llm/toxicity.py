@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +20,12 @@ THRESHOLD = 0.3
 MAX_TRAINING_DOCUMENTS, MAX_TRAINING_CHARS = 10_000, 12_000_000
 
 # A word or word beginning marks toxic words if toxic documents use it this many times as often as clean ones.
-CUE_ODDS = 20
+CUE_ODDS = 10
 
-_PREFIXES, _SUFFIXES = (3, 4, 5, 6), (4,)
+# A cue counts no more often than this in one text, and needs more uses than this in all.
+_USES_PER_TEXT = 5
+
+_PREFIXES, _SUFFIXES = (3, 4, 5, 6, 7), (4,)
 _FEATURE_BITS, _BATCH_CHARS = 19, 200_000
 _RESULT = "struct<score:double,spans:array<struct<start:int,end:int,probability:double>>>"
 
@@ -65,7 +69,7 @@ def fit_toxicity(
     examples = _without_near_copies(labelled_sample(docs, marks, max_documents, max_chars))
     truth = np.array([example["label"] for example in examples], bool)
     if truth.all() or not truth.any():
-        return ToxicityModel(Crf.fit([], 2, _FEATURE_BITS, rate=0, min_updates=0), np.array([-np.inf, 0]))
+        return ToxicityModel(Crf.fit([], 2, _FEATURE_BITS, rate=0, min_updates=0), np.array([-np.inf, 0, 0, 0]))
     cues = _find_cues(examples)
     batches = [(_chains(words), _label_words(lot, words, cues)) for lot, words in _read(examples)]
     crf = Crf.fit(batches, 2, _FEATURE_BITS, rate=0.3, min_updates=60)
@@ -117,36 +121,63 @@ def _without_near_copies(examples: Sequence[dict]) -> list[dict]:
 def _possible_cues(words: Words) -> np.ndarray:
     """``[kind, word]``: each word and its beginnings."""
     ends = [np.minimum(words.starts + length, words.ends + 1) for length in _PREFIXES]
-    return np.array([words.hash_between(words.starts, end) for end in [*ends, words.ends + 1]])
+    return np.array([words.hash_between(words.starts, end) + kind for kind, end in enumerate([*ends, words.ends])])
 
 
 def _find_cues(examples: Sequence[dict]) -> np.ndarray:
-    """The cues that lean further towards toxic documents than any cue that common would by chance."""
+    """The cues of all toxic examples, and then those of the ones that the cues so far don't explain.
+
+    Abuse in a minor language stands out only once the many examples of the main one are set aside.
+    """
+    clean = _count_uses([example for example in examples if not example["label"]])
+    unexplained, cues = [example for example in examples if example["label"]], np.empty(0, np.uint64)
+    while unexplained and len(found := np.setdiff1d(_telling(_count_uses(unexplained), clean), cues)):
+        cues = np.r_[cues, found]
+        hits = [np.bincount(words.text, _has_cue(words, cues), len(lot)) for lot, words in _read(unexplained)]
+        unexplained = [example for example, count in zip(unexplained, np.concatenate(hits)) if count < 2]
+    return cues
+
+
+def _telling(in_toxic: pd.Series, in_clean: pd.Series) -> np.ndarray:
+    """The cues that lean further towards the toxic texts than any cue that common would by chance."""
+    toxic, clean = in_toxic.to_numpy(), in_clean.reindex(in_toxic.index, fill_value=0).to_numpy()
+    chance = (toxic.sum() + 1) / (toxic.sum() + in_clean.sum() + 2)
+    surprise = sum(
+        count * np.log(np.maximum(count, 1) / ((toxic + clean) * share))
+        for count, share in ((toxic, chance), (clean, 1 - chance))
+    )
+    uses = np.sort(np.r_[toxic, in_clean])
+    rivals = len(uses) - np.searchsorted(uses, toxic)
+    confined = (toxic > _USES_PER_TEXT) & (toxic * (1 - chance) >= CUE_ODDS * clean * chance) & (toxic > clean)
+    return in_toxic.index[confined & (surprise > np.log(rivals) + 1)].to_numpy()
+
+
+def _count_uses(examples: Sequence[dict]) -> pd.Series:
+    """How often each possible cue is used. A text counts a few times at most, and its repeated lines once."""
     tallies = []
-    for lot, words in _read(examples):
-        possible = _possible_cues(words)
-        cues, texts = possible.ravel(), np.tile(words.text, len(possible))
-        once = Groups(cues, texts).firsts
-        in_toxic = np.array([example["label"] for example in lot], np.int32)[texts[once]]
-        tallies.append(_tally(cues[once], in_toxic, 1 - in_toxic))
+    for _, words in _read(examples):
+        fresh = Groups(words.text, words.keys, np.roll(words.keys, 1)).firsts
+        possible = _possible_cues(words)[:, fresh]
+        in_text = Groups(possible.ravel(), np.tile(words.text[fresh], len(possible)))
+        tallies.append(_tally(possible.ravel()[in_text.firsts], np.minimum(in_text.sizes, _USES_PER_TEXT)))
         if len(tallies) > 8:
             tallies = [_tally(*map(np.concatenate, zip(*tallies)))]
-    cues, toxic, clean = _tally(*map(np.concatenate, zip(*tallies)))
-    uses, chance = toxic + clean, (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
-    surprise = sum(
-        count * np.log(np.maximum(count, 1) / (uses * share)) for count, share in ((toxic, chance), (clean, 1 - chance))
-    )
-    rivals = len(uses) - np.searchsorted(np.sort(uses), toxic)
-    return cues[(toxic * (1 - chance) >= CUE_ODDS * clean * chance) & (surprise > np.log(rivals) + 1)]
+    cues, uses = _tally(*map(np.concatenate, zip(*tallies)))
+    return pd.Series(uses, cues)
+
+
+def _has_cue(words: Words, cues: np.ndarray) -> np.ndarray:
+    possible = _possible_cues(words)
+    return pd.Index(possible.ravel()).isin(cues).reshape(possible.shape).any(axis=0)
 
 
-def _tally(cues: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
+def _tally(cues: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     groups = Groups(cues)
-    return cues[groups.firsts], *(groups.reduce(np.add, count) for count in counts)
+    return cues[groups.firsts], groups.reduce(np.add, uses)
 
 
 def _label_words(examples: Sequence[dict], words: Words, cues: np.ndarray) -> np.ndarray:
-    toxic = np.isin(_possible_cues(words), cues).any(axis=0)
+    toxic = _has_cue(words, cues)
     for example, origin, first, end in zip(examples, words.text_starts, words.bounds, words.bounds[1:]):
         spans = example.get("spans")
         toxic[first:end] &= example["label"] and spans is None
@@ -157,12 +188,13 @@ def _label_words(examples: Sequence[dict], words: Words, cues: np.ndarray) -> np
 
 
 def _evidence(words: Words, toxic: np.ndarray) -> np.ndarray:
-    """Per text: a constant, and the log of its expected number of toxic words, discounted for its length.
+    """Per text: a constant, and how far its expected number of toxic words has come towards one, two and many.
 
-    Squaring the marginals keeps the faint doubts about thousands of harmless words from adding up.
+    Squaring the marginals keeps faint doubts about thousands of harmless words from adding up, and a long text is
+    allowed a few chance hits.
     """
-    expected = np.bincount(words.text, toxic * toxic, len(words.counts))
-    return np.c_[np.ones(len(expected)), np.log(expected / np.sqrt(1 + words.counts / 200) + 0.25)]
+    expected = np.bincount(words.text, toxic * toxic, len(words.counts)) / np.sqrt(1 + words.counts / 200)
+    return np.c_[np.ones(len(expected)), np.tanh(expected), 2 * np.tanh((expected - 0.75).clip(0) * 2), np.log1p(expected)]
 
 
 def _calibrate(evidence: np.ndarray, truth: np.ndarray) -> np.ndarray:
