@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -14,21 +15,27 @@ _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Rows may be large, so the writer looks at the size of a row group after every one.
 _WRITE_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
+_innermost: ContextVar[Scratch | None] = ContextVar("scratch", default=None)
+
 
 class Scratch:
     """Stores DataFrames as tables in new folders of its own, and removes those folders again.
 
-    Leaving the ``with`` block removes every table that was not passed to :meth:`keep`.
+    Leaving the ``with`` block removes every table that was not passed to :meth:`keep`. Inside another such block,
+    a kept table becomes that block's to remove.
     """
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self._tables: list[tuple[DataFrame, str]] = []
+        self._outer = _innermost.get()
 
     def __enter__(self) -> Scratch:
+        _innermost.set(self)
         return self
 
     def __exit__(self, *error: object) -> None:
+        _innermost.set(self._outer)
         self.release(*(table for table, _ in self._tables))
 
     def store(self, df: DataFrame) -> DataFrame:
@@ -48,16 +55,22 @@ class Scratch:
 
     def keep(self, table: DataFrame) -> DataFrame:
         """Let ``table`` stay after the block, because a returned DataFrame reads it."""
-        self._tables = [entry for entry in self._tables if entry[0] is not table]
+        kept = self._take_out([table])
+        if self._outer:
+            self._outer._tables += kept
         return table
 
     def release(self, *tables: DataFrame) -> None:
         """Remove those of ``tables`` that were stored here. Nothing may read them afterwards."""
-        for stored, path in list(self._tables):
-            if any(stored is table for table in tables):
-                file_system, location = locate(self.spark, path)
-                file_system.delete(location, True)
-                self.keep(stored)
+        for _, path in self._take_out(tables):
+            file_system, location = locate(self.spark, path)
+            file_system.delete(location, True)
+
+    def _take_out(self, tables: Sequence[DataFrame]) -> list[tuple[DataFrame, str]]:
+        wanted = {id(table) for table in tables}
+        taken = [entry for entry in self._tables if id(entry[0]) in wanted]
+        self._tables = [entry for entry in self._tables if id(entry[0]) not in wanted]
+        return taken
 
 
 @contextmanager
