@@ -7,9 +7,10 @@ other. An empty table stays empty.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postvigil.functions.columns import column_named
 from postvigil.llm import decontamination, mixing, repeats, simhash, toxicity
 from postvigil.llm.corpus import read_table
 from postvigil.operators.sizing import spread
@@ -71,9 +72,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _enclosed(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text``, with all other columns inside ``rest``, where no added column can replace them."""
-    others = [docs[number] for number, name in enumerate(docs.columns) if name != "text"]
+    others = [column_named(name) for name in docs.columns if name != "text"]
     return spread(docs, "doc_id").select("doc_id", "text", F.struct(*others).alias("rest"))
 
 
-def _columns_of(docs: DataFrame) -> list:
+def _columns_of(docs: DataFrame) -> list[Column]:
     return [F.col("text") if name == "text" else F.col("rest")[name].alias(name) for name in docs.columns]
