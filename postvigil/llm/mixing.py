@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postvigil.functions.columns import let, zero_if_null
+from postvigil.functions.columns import column_named, let, zero_if_null
 from postvigil.llm.sampling import uniform
 from postvigil.operators.groups import lookup
 from postvigil.sources.scratch import Scratch
@@ -66,7 +66,7 @@ def mix(
     combination of labels without tokens, has weight 0.
     """
     tokens = word_count(F.col("text")) if tokens is None else zero_if_null(tokens)
-    labels = [F.col(f"`{name}`").cast("string").alias(f"label{number}") for number, name in enumerate(targets)]
+    labels = [column_named(name).cast("string").alias(f"label{number}") for number, name in enumerate(targets)]
     cells = docs.groupBy(*labels).agg(F.sum(tokens).alias("tokens"))
     weights = rake(cells, {f"label{number}": target for number, target in enumerate(targets.values())}, token_share)
     weights = weights.select(F.to_json(F.struct(*cells.columns[:-1])).alias("cell"), "weight")

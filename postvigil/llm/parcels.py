@@ -109,8 +109,14 @@ class Route(Layout):
             parcels = parcels.groupBy("bucket").applyInArrow(self._relay(span), PARCEL_COLUMNS)
         return parcels
 
+    def unpack(self, parcels: pa.Table | bytes) -> Records:
+        """The records as they were sent."""
+        records = Layout.unpack(self, parcels)
+        vars(records).pop("destination", None)
+        return records
+
     def _relay(self, span: int) -> Callable[[tuple, pa.Table], pa.Table]:
-        return lambda key, parcels: self._forward(key[0].as_py(), span, vars(self.unpack(parcels)))
+        return lambda key, parcels: self._forward(key[0].as_py(), span, vars(Layout.unpack(self, parcels)))
 
     def _forward(self, sender: int, span: int, columns: dict[str, np.ndarray]) -> pa.Table:
         leading = columns["destination"] // span

@@ -43,7 +43,7 @@ class PitmanYor:
         """For each dish, draw how many tables its ``customers`` take, with 64 random bits of ``noise``.
 
         A crowd above ``EXACT_CUSTOMERS`` is treated as several of that size, each with its share of the restaurant.
-        Their tables add up, so one draw is scaled to the mean and variance of the sum.
+        Their tables beyond the first add up, so one draw is scaled to the mean and variance of the sum.
         """
         seated = np.minimum(customers, EXACT_CUSTOMERS)
         tables, by_size = np.minimum(customers, 1), Groups(seated)
@@ -59,7 +59,8 @@ class PitmanYor:
                 weights /= weights.sum(axis=0)
                 drawn = 1 + (weights.cumsum(axis=0)[:-1] < noise[rows] / 2.0**64).sum(axis=0)
                 mean = (weights * choices).sum(axis=0)
-                tables[rows] = np.rint(crowds * mean + np.sqrt(crowds) * (drawn - mean)).clip(1, customers[rows])
+                total = 1 + crowds * (mean - 1) + np.sqrt(crowds) * (drawn - mean)
+                tables[rows] = np.rint(total).clip(1, customers[rows])
         return tables
 
     @cached_property

@@ -25,6 +25,9 @@ CUE_ODDS = 10
 # A cue counts no more often than this in one text, and needs more uses than this in all.
 _USES_PER_TEXT = 5
 
+# A word's marginal counts towards the score only above this.
+_FAINT = 0.2
+
 _PREFIXES, _SUFFIXES = (3, 4, 5, 6, 7), (4,)
 _FEATURE_BITS, _BATCH_CHARS = 19, 200_000
 _RESULT = "struct<score:double,spans:array<struct<start:int,end:int,probability:double>>>"
@@ -102,7 +105,7 @@ def _read(examples: Sequence[dict]) -> Iterator[tuple[Sequence[dict], Words]]:
 
 
 def _without_near_copies(examples: Sequence[dict]) -> list[dict]:
-    """Drop an example if half of its least word-pair hashes are those of an earlier one with its label.
+    """The examples that have words, less any that shares half its least word-pair hashes with one of its label.
 
     Otherwise every rare word of a much-copied toxic document would look toxic.
     """
@@ -112,7 +115,7 @@ def _without_near_copies(examples: Sequence[dict]) -> list[dict]:
         for example, start, end in zip(lot, words.bounds, words.bounds[1:]):
             sketch = [(example["label"], key) for key in np.unique(pairs[start : max(start, end - 1)])[:8].tolist()]
             earlier = [holders[key] for key in sketch if key in holders]
-            if max(map(earlier.count, earlier), default=0) < 4:
+            if end > start and max(map(earlier.count, earlier), default=0) < 4:
                 holders.update(dict.fromkeys(sketch, len(kept)))
                 kept.append(example)
     return kept
@@ -190,11 +193,12 @@ def _label_words(examples: Sequence[dict], words: Words, cues: np.ndarray) -> np
 def _evidence(words: Words, toxic: np.ndarray) -> np.ndarray:
     """Per text: a constant, and how far its expected number of toxic words has come towards one, two and many.
 
-    Squaring the marginals keeps faint doubts about thousands of harmless words from adding up, and a long text is
-    allowed a few chance hits.
+    Faint doubts about thousands of harmless words must not add up, and a long text is allowed a few chance hits.
     """
-    expected = np.bincount(words.text, toxic * toxic, len(words.counts)) / np.sqrt(1 + words.counts / 200)
-    return np.c_[np.ones(len(expected)), np.tanh(expected), 2 * np.tanh((expected - 0.75).clip(0) * 2), np.log1p(expected)]
+    beyond_doubt = (toxic - _FAINT).clip(0) / (1 - _FAINT)
+    expected = np.bincount(words.text, beyond_doubt, len(words.counts)) / np.sqrt(1 + words.counts / 200)
+    second = 2 * np.tanh(2 * (expected - 0.75).clip(0))
+    return np.c_[np.ones(len(expected)), np.tanh(expected), second, np.log1p(expected)]
 
 
 def _calibrate(evidence: np.ndarray, truth: np.ndarray) -> np.ndarray:
