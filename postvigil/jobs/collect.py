@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from postvigil.functions.text import cleaned_content, full_text
 from postvigil.operators import listings, screening
-from postvigil.operators.sizing import broadcast_if_small, cached, materialize_as_table, spread
+from postvigil.operators.sizing import broadcast_if_small, cached, spread
 from postvigil.sources.files import checked_format, write_files
 from postvigil.sources.folders import run_folder, run_time
 from postvigil.sources.schemas import COLLECTED_POSTS
+from postvigil.sources.scratch import Scratch
 from postvigil.sources.tables import Tables
 
 
@@ -43,14 +44,16 @@ def collect_posts(
         fetches = spread(fetches)
     else:
         listing = listings.top_listings(fetches, [horizon], limit).select("fetch_id", "rank")
-        fetches = fetches.join(broadcast_if_small(materialize_as_table(listing)), "fetch_id")
+        with Scratch(spark) as scratch:
+            fetches = fetches.join(broadcast_if_small(scratch.keep(scratch.store(listing))), "fetch_id")
         columns.append(F.col("rank"))
-    # An irrelevant fetch can still outdate a relevant one, but its text need not be shuffled.
-    post = F.when(screening.is_relevant(), F.struct(*columns)).alias("post")
+    # A fetch that is irrelevant or from another community can still outdate one, but its text need not be shuffled.
+    post = F.when(F.col("requested") & screening.is_relevant(), F.struct(*columns)).alias("post")
+    screened = _screen(screening.mark_requested(fetches, requested), keywords, F.col("requested"), post)
 
     name = (name or f"posts_{run_time()}").removesuffix(f".{file_format}")
     stem = f"{output_dir or run_folder(spark, 'collect')}/{name}"
-    with cached(screening.in_communities(_screen(fetches, keywords, post), requested)) as found:
+    with cached(screened.where("requested").drop("requested")) as found:
         statistics = write_files(screening.community_statistics(found, requested, keywords), f"{stem}_statistics.csv")
         posts = found.where(screening.is_relevant()).select("post.*")
         cleaned = posts.withColumn("cleaned_content", cleaned_content(full_text(), tables.stop_words.cleaning))

@@ -32,6 +32,13 @@ def in_communities(posts: DataFrame, requested: DataFrame) -> DataFrame:
     return posts.join(names, F.lower("subreddit") == F.col("community"), "left_semi")
 
 
+def mark_requested(posts: DataFrame, requested: DataFrame) -> DataFrame:
+    """Add whether each row's ``subreddit`` was ``requested``, ignoring case."""
+    names = broadcast_if_small(requested).select(F.lower("subreddit").alias("community")).distinct()
+    marked = posts.join(names, F.lower("subreddit") == F.col("community"), "left")
+    return marked.withColumn("requested", F.col("community").isNotNull()).drop("community")
+
+
 def post_totals() -> dict[str, Column]:
     """What a post with the columns ``relevant``, ``likes`` and ``comments`` adds to its community."""
     relevant = F.col("relevant").cast("long")

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postvigil.functions.columns import literal_array
-from postvigil.sources.folders import run_folder, shared_folder
+from postvigil.sources.folders import shared_folder
 
 MAX_BROADCAST_BYTES = 32 << 20
 MAX_COLLECTED_ROWS = 100_000
 
 # A smaller split of a Parquet file is unlikely to hold a row group of its own, and a smaller task isn't worth it.
 SMALL_SPLIT_BYTES, MIN_TASK_BYTES = 16 << 20, 64 << 10
+LARGE_TASK_BYTES = 64 << 20
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -49,6 +50,19 @@ def constant_rows(spark: SparkSession, rows: Iterable[tuple], columns: str) -> D
     return spark.range(1, numPartitions=1).select(F.inline(records))
 
 
+def constant_map(table: DataFrame, key: str, fields: Sequence[str], what: str) -> Callable[[Column], Column]:
+    """Build a small table into the query, as a function from a text ``key`` to its record of ``fields`` or null.
+
+    Spark searches a map entry by entry, so the keys are first hashed into many tiny maps.
+    """
+    rows = collect_small(table.select(F.hash(key), key, *fields), what)
+    maps = [{} for _ in range(len(rows) + 1)]
+    for hashed, name, *values in rows:
+        maps[hashed % len(maps)][name] = dict(zip(fields, values))
+    constant = literal_array(maps, f"map<string,{table.select(*fields).schema.simpleString()}>")
+    return lambda wanted: constant[F.pmod(F.hash(wanted), len(maps))][wanted]
+
+
 def spread(scan: DataFrame, *keys: str, like: DataFrame | None = None) -> DataFrame:
     """Share out an input of a few small files among all cores before expensive work on its text.
 
@@ -63,23 +77,18 @@ def spread(scan: DataFrame, *keys: str, like: DataFrame | None = None) -> DataFr
     return scan.repartition(tasks, *keys)
 
 
+def deal_out(scan: DataFrame, key: str) -> DataFrame:
+    """Share out files that can't be split, whatever their size: among all cores, and further if they are large."""
+    size, cores = estimated_bytes(scan), scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(max(min(cores, size // MIN_TASK_BYTES + 1), size // LARGE_TASK_BYTES), key)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor, and cut its lineage."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
-def materialize_as_table(df: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but as Parquet, so that the optimiser sees the true size.
-
-    A checkpoint keeps the estimate of the plan behind it. That is too high to allow a broadcast, and in a
-    loop of joins it grows until planning stalls.
-    """
-    path = run_folder(df.sparkSession, "scratch")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` for the actions inside the block. Lost partitions are computed again from lineage."""

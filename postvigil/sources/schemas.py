@@ -41,10 +41,13 @@ TABLES = {
         response_id=LONG, location=TEXT, answered_at=INSTANT, status=TEXT,
         answer=_columns(latitude=DOUBLE, longitude=DOUBLE, address=TEXT),
     ),
+    "informal_posts": _columns(informal_id=LONG, text=TEXT),
+    "marked_posts": _columns(marked_id=LONG, text=TEXT, fold=TEXT, places=T.ArrayType(_columns(pos=INT, words=INT))),
     "requested_subreddits": _columns(ord=LONG, subreddit=TEXT),
     "watch_terms": _columns(ord=LONG, list_name=TEXT, term=TEXT),
     "stop_words": _columns(word=TEXT, list_name=TEXT),
     "sentiment_lexicon": _columns(token=TEXT, kind=TEXT, weight=DOUBLE),
+    "sentiment_phrases": _columns(phrase=TEXT, kind=TEXT, weight=DOUBLE),
     "gazetteer": _columns(alias=TEXT, kind=TEXT),
     "geocodes": _columns(location=TEXT, latitude=DOUBLE, longitude=DOUBLE, full_address=TEXT),
 }

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from postvigil.session import temporarily
 from postvigil.sources.folders import locate, run_folder
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -41,7 +41,7 @@ class Scratch:
     def store(self, df: DataFrame) -> DataFrame:
         """Compute ``df`` once, cut its lineage and free its shuffle files. The optimiser sees the table's true size."""
         path = run_folder(self.spark, "scratch")
-        with _setting(self.spark, _FREE_SHUFFLE_FILES, "true"):
+        with temporarily(self.spark, _FREE_SHUFFLE_FILES, "true"):
             df.write.options(**_WRITE_OPTIONS).parquet(path)
         table = self.spark.read.schema(df.schema).parquet(path)
         self._tables.append((table, path))
@@ -71,13 +71,3 @@ class Scratch:
         taken = [entry for entry in self._tables if id(entry[0]) in wanted]
         self._tables = [entry for entry in self._tables if id(entry[0]) not in wanted]
         return taken
-
-
-@contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Sequence
 from dataclasses import fields
 from functools import cached_property
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from postvigil import wordlists
 from postvigil.operators.sizing import collect_small, constant_rows
-from postvigil.sources.folders import exists
+from postvigil.sources.folders import exists, literal_path
 from postvigil.sources.schemas import TABLES
 from postvigil.wordlists import StopWords, WatchTerms, Words
 
@@ -50,8 +49,7 @@ class Tables:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source accepts a single file only as the match of a pattern.
-        folder = re.sub(r"[*?\[\]{}]", r"\\\g<0>", self.folder)
-        return reader.parquet(f"{folder}/{{{name}.parquet}}")
+        return reader.parquet(f"{literal_path(self.folder)}/{{{name}.parquet}}")
 
     def requested(self, communities: Sequence[str] | None = None) -> DataFrame:
         """``ord`` and ``subreddit`` of the given communities, else the table's, else the default ones."""
@@ -82,6 +80,15 @@ class Tables:
         )
         return valences.union(constant_rows(self.spark, modifiers, "token string, kind string, weight double"))
 
+    @cached_property
+    def sentiment_phrases(self) -> DataFrame:
+        """The idioms and dampers of the table, or the published ones without it."""
+        if self.has("sentiment_phrases"):
+            return self.read("sentiment_phrases")
+        idioms = [(phrase, "idiom", weight) for phrase, weight in wordlists.IDIOMS.items()]
+        dampers = [(phrase, "damper", -wordlists.BOOSTER_STEP) for phrase in wordlists.DAMPERS]
+        return constant_rows(self.spark, idioms + dampers, "phrase string, kind string, weight double")
+
     @cached_property
     def watch_terms(self) -> WatchTerms:
         """The term lists of the table, or the default ones without it."""

@@ -81,3 +81,10 @@ NEGATORS = (
     "oughtnt", "shant", "shouldnt", "uhuh", "uh-uh", "wasnt", "werent", "without", "wont", "wouldnt", "rarely",
     "seldom", "despite",
 )
+
+# The published idioms with their valences, and the published two-word dampers.
+IDIOMS = {
+    "the shit": 3.0, "the bomb": 3.0, "bad ass": 1.5, "yeah right": -2.0, "cut the mustard": 2.0,
+    "kiss of death": -1.5, "hand to mouth": -2.0,
+}
+DAMPERS = ("just enough", "kind of", "sort of")

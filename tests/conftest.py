@@ -12,14 +12,17 @@ from postvigil.sources.schemas import TABLES
 from tests.awkward import ADDED
 from tests.support import read_table, write_tables
 
-LOOKUPS = ("requested_subreddits", "watch_terms", "stop_words", "sentiment_lexicon", "gazetteer", "geocodes")
+LOOKUPS = (
+    "requested_subreddits", "watch_terms", "stop_words", "sentiment_lexicon", "sentiment_phrases", "gazetteer", "geocodes",
+)
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # A time zone far from UTC, and off the full hour, shows that no result depends on it.
     settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/St_Johns"}
-    session = build_session("local[*]", settings | {"spark.driver.memory": "4g"})
+    settings |= {"spark.driver.memory": "4g", "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -28,6 +31,8 @@ def spark():
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

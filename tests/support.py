@@ -10,10 +10,11 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from postvigil import definitions
+from postvigil.sources.folders import shared_folder
 from postvigil.sources.schemas import TABLES
 
 MONDAY = datetime(2024, 11, 4, tzinfo=timezone.utc)
@@ -69,6 +70,12 @@ def tuples(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row.values()) for row in rows(df.select(*columns or "*"))), key=_nulls_first)
 
 
+def scratch_tables(spark: SparkSession) -> set[Path]:
+    """The intermediate tables and checkpoints in the session's shared folder."""
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    return {*folder.glob("postvigil/scratch_*"), *folder.glob("*/rdd-*")}
+
+
 def by_definition(folder: str, name: str, **replaced: Iterable[dict]) -> list[dict]:
     """The result of the SQL definition ``name``, over the folder's tables or the rows that replace them."""
     with duckdb.connect() as connection:
