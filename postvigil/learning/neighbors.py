@@ -2,7 +2,7 @@
 
 A word is the vector of its positive pointwise mutual information with the words around it (Levy, Goldberg
 and Dagan, 2015). Unlike trained embeddings this takes only counting and joins, so it is exact, repeatable,
-and has no model that must fit on one machine.
+and has no model that must fit on one machine. Common words are hot keys in every join, so each is a ``lookup``.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postvigil.functions.text import WORD_CHARACTER, any_of
-from postvigil.operators.groups import top_per_key
-from postvigil.operators.sizing import materialize
+from postvigil.operators.groups import lookup, top_per_key
+from postvigil.sources.scratch import Scratch
 
 CONTEXT_STEPS = (-2, -1, 1, 2)
 
@@ -26,47 +26,49 @@ def similar_words(
     texts: DataFrame, terms: Sequence[str], stop_words: Sequence[str], count: int = 10, min_occurrences: int = 3
 ) -> DataFrame:
     """Per watched ``term``, the ``count`` words that are used most like it and are on no list yet."""
-    vectors = word_vectors(texts, terms, stop_words, min_occurrences)
     is_watched = F.col("word").isin(*terms)
-    watched = vectors.where(is_watched).drop("occurrences").withColumnsRenamed({"word": "term", "weight": "own"})
-    similarities = (
-        vectors.where(~is_watched)
-        .join(watched, ["step", "context"])
-        .groupBy("term", F.col("word").alias("neighbor"), "occurrences")
-        .agg(F.sum(F.col("own") * F.col("weight")).alias("similarity"))
-    )
-    ranked = top_per_key(similarities, ["term"], [F.round("similarity", 9).desc(), "neighbor"], count)
-    return ranked.select("term", "rank", "neighbor", "similarity", "occurrences")
+    with Scratch(texts.sparkSession) as scratch:
+        vectors = word_vectors(texts, terms, stop_words, min_occurrences, scratch)
+        watched = scratch.store(vectors.where(is_watched).select("word", "context", "weight").toDF("term", "context", "own"))
+        similarities = (
+            lookup(vectors.where(~is_watched), watched, ["context"], ["word"])
+            .dropna()
+            .groupBy("term", F.col("word").alias("neighbor"), "occurrences")
+            .agg(F.sum(F.col("own") * F.col("weight")).alias("similarity"))
+        )
+        ranked = top_per_key(similarities, ["term"], [F.round("similarity", 9).desc(), "neighbor"], count)
+        return scratch.keep(scratch.store(ranked.select("term", "rank", "neighbor", "similarity", "occurrences")))
 
 
 def word_vectors(
-    texts: DataFrame, expressions: Sequence[str], stop_words: Sequence[str], min_occurrences: int
+    texts: DataFrame, expressions: Sequence[str], stop_words: Sequence[str], min_occurrences: int, scratch: Scratch
 ) -> DataFrame:
-    """Unit vectors as rows of ``word``, ``step``, ``context`` and ``weight``, with the word's ``occurrences``.
+    """Unit vectors as rows of ``word``, ``context`` and ``weight``, with the word's ``occurrences``.
 
     Each of ``expressions`` counts as one word. Stop words and numbers serve as context but get no vector.
     """
     compounds = any_of(term for term in expressions if not term.isalnum())
     pattern = f"(?:{compounds})(?!{WORD_CHARACTER})|{WORD_CHARACTER}+"
     word, together = F.col("word"), F.col("count")
-    pairs = materialize(
+    pairs = scratch.store(
         texts.select(F.regexp_extract_all(F.lower("text"), F.lit(pattern), 0).alias("words"))
         .select("words", F.posexplode_outer("words").alias("pos", "word"))
-        .where((F.length(word) > 1) & ~word.isin(*stop_words) & ~F.ascii(word).between(ord("0"), ord("9")))
+        .where((F.length(word) > 1) & ~word.isin(*stop_words) & (F.ltrim(word, F.lit("0123456789")) != ""))
         .withColumn("step", F.explode(F.lit(list(CONTEXT_STEPS))))
-        .groupBy("word", "step", F.coalesce(F.get("words", F.col("pos") + F.col("step")), F.lit("")).alias("context"))
+        .groupBy("word", F.coalesce(F.get("words", F.col("pos") + F.col("step")), F.lit("")).alias("context"))
         .count()
     )
-    words = pairs.groupBy("word").agg((F.sum(together) / len(CONTEXT_STEPS)).cast("long").alias("occurrences"))
-    contexts = pairs.groupBy("step", "context").agg(F.pow(F.sum(together), CONTEXT_SMOOTHING).alias("mass"))
-    expected = F.col("occurrences") * len(CONTEXT_STEPS) * F.col("mass") / contexts.agg(F.sum("mass")).scalar()
-    informative = materialize(
-        pairs.join(words.where(F.col("occurrences") >= min_occurrences), "word")
-        .join(contexts, ["step", "context"])
-        .select("word", "step", "context", "occurrences", F.log(together / expected).alias("pmi"))
-        .where(F.col("pmi") > 0)
+    uses = pairs.groupBy("word").agg((F.sum(together) / len(CONTEXT_STEPS)).cast("long").alias("occurrences"))
+    words = scratch.store(uses.where(F.col("occurrences") >= min_occurrences))
+    masses = pairs.groupBy("context").agg(F.pow(F.sum(together), CONTEXT_SMOOTHING).alias("mass"))
+    contexts, totals = scratch.store_and_measure(masses, mass=F.sum("mass"))
+
+    expected = F.col("occurrences") * len(CONTEXT_STEPS) * F.col("mass") / (totals["mass"] or 1)
+    counted = lookup(lookup(pairs, words, ["word"], ["context"]), contexts, ["context"], ["word"])
+    informative = scratch.store(
+        counted.select("word", "context", "occurrences", F.log(together / expected).alias("pmi")).where(F.col("pmi") > 0)
     )
-    lengths = informative.groupBy("word").agg(F.sqrt(F.sum(F.pow("pmi", 2))).alias("length"))
-    return informative.join(lengths, "word").select(
-        "word", "step", "context", (F.col("pmi") / F.col("length")).alias("weight"), "occurrences"
+    lengths = scratch.store(informative.groupBy("word").agg(F.sqrt(F.sum(F.pow("pmi", 2))).alias("length")))
+    return lookup(informative, lengths, ["word"], ["context"]).select(
+        "word", "context", (F.col("pmi") / F.col("length")).alias("weight"), "occurrences"
     )

@@ -19,7 +19,8 @@ from postvigil.functions.text import words
 from postvigil.operators.risk import agreement
 from postvigil.operators.sizing import cached, constant_rows
 
-MAX_FEATURES = 1 << 18
+# Words are hashed to this many features, which bounds the model without leaving any word out.
+FEATURES = 1 << 18
 CHANCE_COLUMNS = ("p_high", "p_moderate", "p_low")
 
 
@@ -32,7 +33,7 @@ def train(labelled: DataFrame) -> PipelineModel:
         "tokens", (F.array_position(levels, F.col("label")) - 1.0).alias("level")
     )
     features = CountVectorizer(
-        inputCol="tokens", outputCol="features", binary=True, minDF=len(RISK_LEVELS), vocabSize=MAX_FEATURES
+        inputCol="tokens", outputCol="features", binary=True, minDF=len(RISK_LEVELS), vocabSize=FEATURES
     )
     with cached(examples):
         return Pipeline(stages=[features, NaiveBayes(labelCol="level")]).fit(examples)
@@ -61,4 +62,5 @@ def evaluate(predictions: DataFrame) -> DataFrame:
 
 
 def _with_tokens(texts: DataFrame) -> DataFrame:
-    return texts.withColumn("tokens", words(F.lower("text")))
+    hashed = F.transform(words(F.lower("text")), lambda word: F.pmod(F.hash(word), FEATURES).cast("string"))
+    return texts.withColumn("tokens", hashed)

@@ -1,25 +1,31 @@
-"""Themes of the discussion, found without labels by latent Dirichlet allocation (Hoffman et al., 2010)."""
+"""Themes of the discussion, found without labels by latent Dirichlet allocation (Blei, Ng and Jordan, 2003).
+
+Every pass reads every post. Tasks infer their posts' topic shares and add up what each term gives to each topic,
+so only the model, whose size the vocabulary fixes, travels between the passes.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postvigil.functions.columns import index_of_max, literal_array
+from postvigil.functions.columns import literal_array
+from postvigil.operators.groups import sum_per_key
 from postvigil.operators.sizing import constant_rows, materialize
 from postvigil.operators.tfidf import Vocabulary
 
 TOPICS, TERMS_PER_TOPIC = 10, 10
-UPDATES, MIN_POSTS_PER_UPDATE = 10, 2500
+PASSES, STEPS_PER_POST = 12, 12
 
 # How much a term's lift over the whole corpus counts beside its frequency (Sievert and Shirley, 2014).
 LIFT_WEIGHT = 0.4
 
+_POSTS_AT_ONCE = 500
 _TERM_COLUMNS = "topic int, rank int, term string, weight double"
 
 
@@ -33,36 +39,76 @@ class Topics(NamedTuple):
 def discover_topics(texts: DataFrame, vocabulary: Vocabulary, count: int = TOPICS, seed: int = 1) -> Topics:
     """Learn ``count`` topics, and replace ``text`` by ``topic``, ``strength`` and ``topic_terms``.
 
-    The three are null for a post without vocabulary terms. The updates draw mini-batches that together
-    are at least as large as the archive.
+    The three are null for a post without vocabulary terms.
     """
-    posts = materialize(vocabulary.with_counts(texts).drop("text"))
-    has_terms = F.size(F.unwrap_udt("counts")["indices"]) > 0
-    size, shares, terms = posts.where(has_terms).count(), F.lit(None).cast("array<double>"), []
-    if size:
-        rate = min(1.0, max(1 / UPDATES, MIN_POSTS_PER_UPDATE / size))
-        model = LDA(
-            k=count, featuresCol="counts", topicDistributionCol="mixture", maxIter=UPDATES, subsamplingRate=rate,
-            learningOffset=1.0, optimizeDocConcentration=False, seed=seed,
-        ).fit(posts.where(has_terms))
-        posts, shares = model.transform(posts), F.when(has_terms, vector_to_array(F.col("mixture")))
-        terms = _telling_terms(model.topicsMatrix().toArray(), vocabulary)
+    sparse = F.unwrap_udt("counts")
+    posts = materialize(vocabulary.with_counts(texts).drop("text").withColumn("counts", sparse.dropFields("type", "size")))
+    model = fit_topics(posts.select("counts"), count, len(vocabulary.terms), seed)
+    terms, affinities = _telling_terms(model, vocabulary), _typical_shares(model, axis=1)
+
+    @F.arrow_udf("struct<topic:int,strength:double>")
+    def strongest(counts: pa.Array) -> pa.Array:
+        shares = np.hstack([share for share, _, _ in _infer(counts, affinities)]).astype(float)
+        columns = shares.argmax(axis=0).astype(np.int32), shares.max(axis=0) / shares.sum(axis=0)
+        return pa.StructArray.from_arrays(columns, ["topic", "strength"])
 
     labels = [", ".join(term for of, _, term, _ in terms if of == topic) for topic in range(count)]
     assigned = (
-        posts.withColumn("shares", shares)
-        .withColumns({"topic": index_of_max(F.col("shares")), "strength": F.array_max("shares")})
-        .withColumn("topic_terms", literal_array(labels)[F.col("topic")])
-        .drop("counts", "mixture", "shares")
+        posts.withColumn("main", F.when(F.size("counts.indices") > 0, strongest("counts")))
+        .select("*", "main.topic", "main.strength", literal_array(labels)[F.col("main.topic")].alias("topic_terms"))
+        .drop("counts", "main")
     )
     return Topics(assigned, constant_rows(texts.sparkSession, terms, _TERM_COLUMNS))
 
 
-def _telling_terms(counts: np.ndarray, vocabulary: Vocabulary) -> list[tuple[int, int, str, float]]:
-    within, overall = counts / counts.sum(axis=0), counts.sum(axis=1, keepdims=True) / counts.sum()
+def fit_topics(posts: DataFrame, count: int, terms: int, seed: int) -> np.ndarray:
+    """``[topic, term]``: the expected uses over the sparse ``counts`` of all posts, plus a prior of 1 / ``count``."""
+    model, names = np.random.default_rng(seed).gamma(2, 1, (count, terms)) + 1, [f"topic{k}" for k in range(count)]
+    columns = ", ".join(["term long", *(f"{name} double" for name in names)])
+    for _ in range(PASSES if terms else 0):
+        affinities = _typical_shares(model, axis=1)
+
+        def expected_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            uses = np.zeros(affinities.shape)
+            for batch in batches:
+                for _, indices, parts in _infer(batch["counts"], affinities):
+                    uses += [np.bincount(indices, part, terms) for part in parts]
+            yield pa.record_batch([np.arange(terms), *uses], ["term", *names])
+
+        totals = sum_per_key(posts.mapInArrow(expected_uses, columns), ["term"]).toArrow().sort_by("term")
+        model = np.array([totals[name].to_numpy() for name in names]) + 1 / count
+    return model
+
+
+def _infer(counts: pa.StructArray, affinities: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For some posts at a time: ``[topic, post]`` weights, their terms, and each term's count split by topic."""
+    for start in range(0, len(counts), _POSTS_AT_ONCE):
+        some = counts[start : start + _POSTS_AT_ONCE]
+        indices, values = (some.field(name).flatten().to_numpy() for name in ("indices", "values"))
+        sizes = some.field("indices").value_lengths().to_numpy()
+        starts, own = (sizes.cumsum() - sizes)[sizes > 0], affinities.take(indices, axis=1)
+        weights, values = np.ones((len(affinities), len(some)), np.float32), values.astype(np.float32)
+        for _ in range(STEPS_PER_POST):
+            parts = own * np.repeat(_typical_shares(weights, axis=0), sizes, axis=1)
+            parts *= values / parts.sum(axis=0)
+            weights[:, sizes > 0] = np.add.reduceat(parts, starts, axis=1) + 1 / len(affinities)
+        yield weights, indices, parts
+
+
+def _typical_shares(weights: np.ndarray, axis: int) -> np.ndarray:
+    """The geometric means of the shares that Dirichlet distributions with these weights give."""
+
+    def digamma(x: np.ndarray) -> np.ndarray:
+        return np.log(x + 1.5) + 1 / (24 * (x + 1.5) ** 2) - 1 / x - 1 / (x + 1)
+
+    return np.exp(digamma(weights) - digamma(weights.sum(axis=axis, keepdims=True).clip(1e-9))).astype(np.float32)
+
+
+def _telling_terms(model: np.ndarray, vocabulary: Vocabulary) -> list[tuple[int, int, str, float]]:
+    within, overall = model / model.sum(axis=1, keepdims=True), model.sum(axis=0) / model.sum()
     relevance = np.log(within) - LIFT_WEIGHT * np.log(overall)
     return [
-        (topic, rank, vocabulary.terms[index], float(within[index, topic]))
-        for topic in range(counts.shape[1])
-        for rank, index in enumerate(np.argsort(-relevance[:, topic])[:TERMS_PER_TOPIC], start=1)
+        (topic, rank, vocabulary.terms[index], float(within[topic, index]))
+        for topic in range(len(model))
+        for rank, index in enumerate(np.argsort(-relevance[topic])[:TERMS_PER_TOPIC], start=1)
     ]

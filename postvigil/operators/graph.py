@@ -1,16 +1,19 @@
-"""Iterative graph algorithms as repeated joins. Each iteration is stored, so a lost executor costs one."""
+"""Iterative graph algorithms as repeated joins. States are stored as they go, and removed once superseded."""
 
 from __future__ import annotations
 
 import itertools
-import math
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postvigil.functions.columns import zero_if_null
-from postvigil.operators.sizing import MAX_COLLECTED_ROWS, constant_rows, materialize_as_table
+from postvigil.operators.groups import sum_per_key
+from postvigil.operators.sizing import broadcast_if_small
+from postvigil.sources.scratch import Scratch
+
+# PageRank takes this many steps in one query, before it stores its state and looks at how much that has moved.
+STEPS_AT_ONCE = 8
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,63 +22,56 @@ def connected_components(links: DataFrame) -> DataFrame:
     In each iteration every node merges into whichever of itself and its neighbours has the least hash.
     The hashes change every time, so even a long chain takes a logarithmic number of iterations.
     """
-    links = materialize_as_table(links.select("a", "b"))
-    members = links.select(F.col("a").alias("node"), "a").distinct()
-    for iteration in itertools.count():
-        options = links.select("a", F.explode(F.array("a", "b")).alias("target"))
-        best = F.min_by("target", F.struct(F.xxhash64("target", F.lit(iteration)), "target"))
-        targets = options.groupBy("a").agg(best.alias("target"))
-        members = members.join(targets, "a", "left").select("node", F.coalesce("target", "a").alias("a"))
-        merged = links.join(targets.toDF("a", "new_a"), "a").join(targets.toDF("b", "new_b"), "b")
-        links = materialize_as_table(merged.select("new_a", "new_b").toDF("a", "b").where("a != b").distinct())
-        if links.isEmpty():
-            break
-    names = members.groupBy("a").agg(F.min("node").alias("component"))
-    return members.join(names, "a").select("node", "component")
+    with Scratch(links.sparkSession) as scratch:
+        links = scratch.store(links.select("a", "b"))
+        members = links.select(F.col("a").alias("node"), "a").distinct()
+        for iteration in itertools.count():
+            options = links.select("a", F.explode(F.array("a", "b")).alias("target"))
+            best = F.min_by("target", F.struct(F.xxhash64("target", F.lit(iteration)), "target"))
+            targets = options.groupBy("a").agg(best.alias("target"))
+            members = members.join(targets, "a", "left").select("node", F.coalesce("target", "a").alias("a"))
+            merged = links.join(targets.toDF("a", "new_a"), "a").join(targets.toDF("b", "new_b"), "b")
+            remaining = merged.select("new_a", "new_b").toDF("a", "b").where("a != b").distinct()
+            links, totals = scratch.store_and_measure(remaining, links=F.count("*"))
+            if not totals["links"]:
+                break
+        names = members.groupBy("a").agg(F.min("node").alias("component"))
+        return scratch.keep(scratch.store(members.join(names, "a").select("node", "component")))
 
 
-def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, max_local_edges: int = MAX_COLLECTED_ROWS
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Each ``node``'s long-run ``score`` in a random walk along ``source``, ``target`` and ``weight``.
 
-    Every node must occur as a source; one without a way out does so with weight 0. A graph of at most
-    ``max_local_edges`` is iterated in memory, where a step takes microseconds instead of a Spark job.
-    ``edges`` is read more than once.
+    Every node must occur as a source; one without a way out does so with weight 0. Jumps lead through an added
+    hub, the node null, so a step is one join and one sum and needs no total over all nodes. ``edges`` is read
+    more than once.
     """
-    steps = math.ceil(math.log(tolerance / 2) / math.log(damping))
-    if edges.limit(max_local_edges + 1).count() <= max_local_edges:
-        return _rank_in_memory(edges, damping, steps)
-    return _rank_by_joins(edges, damping, tolerance, steps)
-
-
-def _rank_in_memory(edges: DataFrame, damping: float, steps: int) -> DataFrame:
-    table = edges.select("source", "target", "weight").toArrow()
-    ends = np.concatenate([table["source"].to_numpy(), table["target"].to_numpy()])
-    nodes, numbers = np.unique(ends, return_inverse=True)
-    source, target = numbers.reshape(2, -1)
-    weight, size = table["weight"].to_numpy().astype(float), max(len(nodes), 1)
-    outgoing = np.bincount(source, weight, size)[source]
-    chance = damping * np.divide(weight, outgoing, out=np.zeros_like(weight), where=outgoing > 0)
-    score = np.full(size, 1 / size)
-    for _ in range(steps):
-        arriving = np.bincount(target, chance * score[source], size)
-        score = arriving + (1 - arriving.sum()) / size
-    columns = f"node {dict(edges.dtypes)['source']}, score double"
-    return constant_rows(edges.sparkSession, zip(nodes.tolist(), score.tolist()), columns)
-
-
-def _rank_by_joins(edges: DataFrame, damping: float, tolerance: float, steps: int) -> DataFrame:
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    chance = damping * zero_if_null(F.try_divide("weight", "outgoing"))
-    moves = materialize_as_table(edges.join(outgoing, "source").select("source", "target", chance.alias("chance")))
-    size = outgoing.count()
-    scores = outgoing.select("source", F.lit(1 / size).alias("score"))
-    for _ in range(steps):
-        flows = moves.join(scores, "source").groupBy("target").agg(F.sum(F.col("chance") * F.col("score")))
-        state = materialize_as_table(scores.join(flows.toDF("source", "arriving"), "source", "left").fillna(0.0))
-        updated = F.col("arriving") + (1 - state.agg(F.sum("arriving")).first()[0]) / size
-        scores = state.select("source", updated.alias("score"))
-        if state.agg(F.sum(F.abs(updated - F.col("score")))).first()[0] < tolerance:
-            break
-    return scores.toDF("node", "score")
+    size, hub = max(outgoing.count(), 1), F.lit(None)
+    follows = edges.where(F.col("weight") > 0).join(outgoing, "source")
+    moves = (
+        follows.select("source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("chance"))
+        .union(outgoing.select("source", hub, F.when(F.col("outgoing") > 0, 1 - damping).otherwise(1.0)))
+        # The walk may rest at the hub. Otherwise it would swing back and forth for ever among nodes without a way out.
+        .union(outgoing.select(hub, "source", F.lit(0.75 / size)))
+        .union(outgoing.limit(1).select(hub, hub, F.lit(0.25)))
+    )
+    with Scratch(edges.sparkSession) as scratch:
+        moves = broadcast_if_small(scratch.store(moves))
+        state = scratch.store(outgoing.select(F.col("source").alias("node"), F.lit(1 / size).alias("score")))
+        while True:
+            flows = state.select("node", "score")
+            for _ in range(STEPS_AT_ONCE):
+                walked = sum_per_key(flows, ["node"]).join(moves, F.col("node").eqNullSafe(F.col("source")))
+                flows = walked.select(F.col("target").alias("node"), (F.col("score") * F.col("chance")).alias("score"))
+            both = flows.withColumn("change", F.col("score")).union(state.select("node", F.lit(0.0), -F.col("score")))
+            stepped, totals = scratch.store_and_measure(
+                sum_per_key(both, ["node"]),
+                moved=zero_if_null(F.sum(F.abs("change"))),
+                outside_hub=F.sum(F.when(F.col("node").isNotNull(), F.col("score"))),
+            )
+            scratch.release(state)
+            state = stepped
+            if totals["moved"] < tolerance:
+                score = F.col("score") / (totals["outside_hub"] or 1)
+                return scratch.keep(state).dropna().select("node", score.alias("score"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from postvigil.learning import forecast, neighbors, place_names, risk_model, topics
 from postvigil.operators.risk import latest_labels
+from postvigil.operators.sizing import spread
 from postvigil.plans.archive import Archive
 from postvigil.sources.files import write_files, write_table
 from postvigil.sources.folders import run_folder
@@ -51,11 +52,17 @@ def place_name_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_term_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each watched term, the ten unlisted words used most like it: slang and variants worth adding."""
+    """For each watched term, the ten unlisted words used most like it: slang and variants worth adding.
+
+    Learns from the archive and, if the folder has them, from ``informal_posts``.
+    """
     archive = Archive(spark, data_dir)
     terms = archive.watch_terms
     watched = terms.keyword + terms.high + terms.moderate
-    return neighbors.similar_words(archive.texts(), watched, archive.stop_words.weighting)
+    texts = archive.texts()
+    if archive.has("informal_posts"):
+        texts = texts.union(spread(archive.read("informal_posts"), "informal_id"))
+    return neighbors.similar_words(texts, watched, archive.stop_words.weighting)
 
 
 def daily_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from postvigil.operators.graph import connected_components, page_rank
 from postvigil.operators.sizing import constant_rows
 from postvigil.plans.authors import subreddit_flow_rank
 from postvigil.plans.places import regional_map_centers
-from tests.support import assert_same_rows, by_definition, tuples
+from tests.support import assert_same_rows, by_definition, scratch_tables, tuples
 
 
 def stationary(nodes, moves, damping=0.85):
@@ -29,12 +29,16 @@ def test_long_chains_become_one_component_each(spark):
     assert tuples(connected_components(links)) == [(n, 0 if n < 150 else 150 if n < 199 else 199) for n in range(200)]
 
 
-@pytest.mark.parametrize("max_local_edges", [100, 0])
-def test_page_rank_in_memory_and_by_joins(spark, max_local_edges):
-    moves = {("a", "b"): 3, ("a", "c"): 1, ("b", "a"): 1, ("b", "c"): 1, ("c", "c"): 0, ("d", "d"): 0}
+@pytest.mark.parametrize("moves", [
+    {("a", "b"): 3, ("a", "c"): 1, ("b", "a"): 1, ("b", "c"): 1, ("c", "c"): 0, ("d", "d"): 0},
+    {(node, node): 0 for node in "abcd"},
+])
+def test_page_rank_keeps_only_its_result(spark, moves):
+    before = scratch_tables(spark)
     edges = constant_rows(spark, [(*pair, n) for pair, n in moves.items()], "source string, target string, weight long")
-    scores = dict(tuples(page_rank(edges, tolerance=1e-5, max_local_edges=max_local_edges)))
+    scores = dict(tuples(page_rank(edges, tolerance=1e-5)))
     assert scores == pytest.approx(stationary("abcd", moves), abs=1e-5)
+    assert len(scratch_tables(spark) - before) == 1
 
 
 def test_community_flow(spark, data_dir):

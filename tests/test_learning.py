@@ -1,6 +1,7 @@
 """The learned models, judged on data that they were not shown."""
 
 import random
+import re
 from collections import Counter
 from datetime import timedelta
 
@@ -8,6 +9,7 @@ import numpy as np
 import pytest
 
 from postvigil.functions.labels import RISK_LEVELS
+from postvigil.learning import topics
 from postvigil.plans import learned
 from tests.support import MONDAY, at, by_definition, post, read_table, rows, tuples
 
@@ -37,7 +39,15 @@ def test_risk_model_learns_nothing_from_test_labels(spark, make_tables):
     assert [row["p_high"] for row in scores] == pytest.approx([1 / 3] * 10)
 
 
-def test_topics_follow_the_communities_they_were_never_told(spark, data_dir, tmp_path):
+def test_every_use_of_a_term_takes_part_in_the_topic_fit(spark):
+    posts = spark.range(5000).selectExpr("named_struct('indices', array(int(id % 7), 7), 'values', array(1d, 2d)) AS counts")
+    uses = topics.fit_topics(posts, count=3, terms=8, seed=1).sum(axis=0) - 1
+    assert uses == pytest.approx([715, 715, 714, 714, 714, 714, 714, 10_000], abs=0.01)
+
+
+@pytest.mark.parametrize("scale", [None, "sf0.1"])
+def test_topics_follow_the_communities_they_were_never_told(spark, samples, data_dir, tmp_path, scale):
+    data_dir = str(samples / scale) if scale else data_dir
     posts = rows(learned.post_topics(spark, data_dir, output_dir=str(tmp_path)))
     assigned = [row for row in posts if row["topic"] is not None]
     assert {row["row_id"] for row in assigned} == {row["row_id"] for row in by_definition(data_dir, "tfidf_top_terms")}
@@ -97,6 +107,22 @@ def test_slang_used_like_a_term_is_its_nearest_neighbour(spark, make_tables):
     ]
 
 
+def test_reported_slang_is_among_the_neighbours_of_its_term(spark, samples):
+    reported = {(row["term"], row["word"]) for row in read_table(samples / "sf0.01", "slang_reports")}
+    found = set(tuples(learned.risk_term_neighbors(spark, str(samples / "sf0.01")), "term", "neighbor"))
+    assert len(found & reported) >= 0.65 * len(reported)
+
+
+def test_variants_planted_in_the_archive_reach_the_top_ten(spark, data_dir, make_tables):
+    # Made-up slang takes the place of these terms in every third post.
+    variants = {term: f"zorp{term[::-1]}" for term in ("therapy", "anxiety", "depressed", "hopeless", "suicide", "ptsd")}
+    posts = read_table(data_dir, "posts")
+    for row in posts[::3]:
+        row["content"] = re.sub("|".join(variants), lambda term: variants[term[0]], row["content"] or "")
+    found = set(tuples(learned.risk_term_neighbors(spark, make_tables(posts=posts)), "term", "neighbor"))
+    assert len(found & set(variants.items())) >= 4
+
+
 def test_forecast_beats_repeating_the_last_week(spark, samples):
     days = rows(learned.daily_volume_forecast(spark, str(samples / "sf0.01")))
     actual, baseline, forecast = (np.array([row[name] for row in days]) for name in ("actual", "baseline", "forecast"))
