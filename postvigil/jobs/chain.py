@@ -46,7 +46,7 @@ def collect_classify_geolocate(
 
 def _classify(spark: SparkSession, data_dir: str, source: str, folder: str) -> None:
     posts = read_files(spark, f"{source}/posts.csv", COLLECTED_POSTS, missing_ok=True)
-    write_classification(Tables(spark, data_dir), posts, ["post_id"], folder, "csv")
+    write_classification(Tables(spark, data_dir), posts, folder, "csv")
 
 
 def _geolocate(spark: SparkSession, data_dir: str, source: str, folder: str) -> None:

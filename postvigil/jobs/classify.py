@@ -2,21 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import functools
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postvigil.functions.labels import LEVEL_COLUMNS
 from postvigil.jobs.transfer import load_post_files
 from postvigil.operators import risk
-from postvigil.operators.sizing import materialize, spread
+from postvigil.operators.groups import ALL
+from postvigil.operators.sizing import cached, spread
 from postvigil.sources.files import checked_format, read_posts, write_files, write_reports
 from postvigil.sources.folders import run_folder, run_time
+from postvigil.sources.scratch import Scratch
 from postvigil.sources.tables import Tables
 
 _SHARES = ("pos", "neg", "neu")
 
 
+class Classification(NamedTuple):
+    """What a run wrote: the classified ``posts``, and the four ``statistics`` tables by name."""
+
+    posts: DataFrame
+    statistics: dict[str, DataFrame]
+
+
+def classify_with_statistics(
+    tables: Tables, input_path: str | None = None, file_format: str = "csv", output_dir: str | None = None
+) -> Classification:
+    """Classify the archive, or the CSV, JSON or Parquet posts at ``input_path``, and return all that was written."""
+    file_format, spark = checked_format(file_format), tables.spark
+    with Scratch(spark):
+        posts = read_posts(spark, input_path) if input_path else spread(tables.read("posts"), "row_id")
+        folder = output_dir or run_folder(spark, "classify")
+        return write_classification(tables, posts, folder, file_format, f"_{run_time()}")
+
+
 def classify_posts(
     spark: SparkSession,
     data_dir: str,
@@ -29,10 +51,7 @@ def classify_posts(
 
     Returns the columns that say what was decided; the files have all input columns as well.
     """
-    file_format, tables = checked_format(file_format), Tables(spark, data_dir)
-    posts = read_posts(spark, input_path) if input_path else spread(tables.read("posts"), "row_id")
-    folder = output_dir or run_folder(spark, "classify")
-    return write_classification(tables, posts, ["row_id"], folder, file_format, f"_{run_time()}").select(
+    return classify_with_statistics(Tables(spark, data_dir), input_path, file_format, output_dir).posts.select(
         "row_id", "post_id", "subreddit", "full_text", "compound_score", "sentiment",
         "high_risk_matches", "moderate_concern_matches", "top_terms", "risk_level",
     )
@@ -45,30 +64,57 @@ def classify_post_files(
 
     Unreadable files are listed in ``unreadable_files`` and don't stop the run.
     """
-    folder, keys = output_dir or run_folder(spark, "classify_files"), ["file_id", "record_no"]
-    records = load_post_files(spark, data_dir, landing_dir=landing_dir, output_dir=folder)
-    written = write_classification(Tables(spark, data_dir), records, keys, folder, "json", f"_{run_time()}")
-    return written.select(
-        *keys, F.nullif("post_id", F.lit("")).alias("post_id"), *(f"{share}_score" for share in _SHARES),
-        "compound_score", "sentiment", "top_terms", "risk_level",
+    return _classify_landed(spark, data_dir, landing_dir, output_dir).posts.select(
+        "file_id", "record_no", F.nullif("post_id", F.lit("")).alias("post_id"),
+        *(f"{share}_score" for share in _SHARES), "compound_score", "sentiment", "top_terms", "risk_level",
     )
 
 
-def write_classification(
-    tables: Tables, posts: DataFrame, keys: Sequence[str], folder: str, file_format: str, suffix: str = ""
+def classification_statistics(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    input_path: str | None = None,
+    landing_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Write ``classified_posts`` and three statistics tables, each name with ``suffix``; return the former."""
-    classified = risk.classify(posts, keys, tables.watch_terms, tables.lexicon, tables.stop_words.weighting)
-    path = f"{folder}/classified_posts{suffix}.{file_format}"
-    written = write_files(_flatten(classified, file_format), path, file_format)
-    tallies = materialize(risk.tally(written, "sentiment", "risk_level")).coalesce(1)
-    statistics = {
-        "sentiment_counts": risk.label_counts(tallies, "sentiment"),
-        "risk_counts": risk.with_percent(risk.label_counts(tallies, "risk_level")),
-        "sentiment_risk_crosstab": risk.risk_crosstab(tallies, "sentiment", F.col("count")).orderBy("sentiment"),
+    """Classify the exported files, or the posts at ``input_path``, and return the four statistics tables as one.
+
+    Each row has the ``posts`` of one cell of a ``statistic``. Its ``label`` is a sentiment or a community. Where a
+    table has no label or no ``risk_level``, that column reads ``(all)``.
+    """
+    if input_path:
+        run = classify_with_statistics(Tables(spark, data_dir), input_path, output_dir=output_dir)
+    else:
+        run = _classify_landed(spark, data_dir, landing_dir, output_dir)
+    levels = F.create_map(*(part for level, name in LEVEL_COLUMNS.items() for part in (F.lit(level), F.col(name))))
+    cells = {
+        "sentiment_counts": ["sentiment", F.lit(ALL), "count"],
+        "risk_counts": [F.lit(ALL), "risk_level", "count"],
+        "sentiment_risk_crosstab": ["sentiment", F.explode(levels)],
+        "subreddit_risk_crosstab": ["subreddit", F.explode(levels)],
     }
-    write_reports({f"{folder}/{name}{suffix}.csv": table for name, table in statistics.items()})
-    return written
+    tables = (run.statistics[name].select(F.lit(name), *columns) for name, columns in cells.items())
+    return functools.reduce(DataFrame.union, tables).toDF("statistic", "label", "risk_level", "posts")
+
+
+def write_classification(
+    tables: Tables, posts: DataFrame, folder: str, file_format: str, suffix: str = ""
+) -> Classification:
+    """Write ``classified_posts`` and the four statistics tables, each name with ``suffix``."""
+    classified = risk.classify(posts, tables.watch_terms, tables.lexicon, tables.stop_words.weighting)
+    with cached(_flatten(classified, file_format)) as flat:
+        written = write_files(flat, f"{folder}/classified_posts{suffix}.{file_format}", file_format)
+        with cached(risk.tally(flat, "subreddit", "sentiment", "risk_level").coalesce(1)) as tallies:
+            statistics = risk.run_statistics(tallies)
+            reports = write_reports({f"{folder}/{name}{suffix}.csv": table for name, table in statistics.items()})
+    return Classification(written, dict(zip(statistics, reports)))
+
+
+def _classify_landed(spark: SparkSession, data_dir: str, landing_dir: str | None, output_dir: str | None) -> Classification:
+    folder = output_dir or run_folder(spark, "classify_files")
+    records = load_post_files(spark, data_dir, landing_dir=landing_dir, output_dir=folder)
+    return write_classification(Tables(spark, data_dir), records, folder, "json", f"_{run_time()}")
 
 
 def _flatten(classified: DataFrame, file_format: str) -> DataFrame:

@@ -10,6 +10,7 @@ from postvigil.operators.sizing import materialize
 from postvigil.plans.archive import Archive
 from postvigil.sources.files import read_posts, write_reports
 from postvigil.sources.folders import run_folder
+from postvigil.sources.scratch import Scratch
 
 
 def geolocate_posts(
@@ -28,9 +29,10 @@ def geolocate_posts(
     CSV, the last two to ``chart_path`` and ``report_path`` if given. Outputs without rows are left out.
     The whole input is read before anything is written, so an unreadable one leaves no output behind.
     """
-    archive = Archive(spark, data_dir, read_posts(spark, input_path) if input_path else None)
-    folder = output_dir or run_folder(spark, "geolocate")
-    return write_map(archive, weighted_mentions(archive), folder, top, chart_path, report_path)
+    with Scratch(spark):
+        archive = Archive(spark, data_dir, read_posts(spark, input_path) if input_path else None)
+        mentions = weighted_mentions(archive)
+    return write_map(archive, mentions, output_dir or run_folder(spark, "geolocate"), top, chart_path, report_path)
 
 
 def weighted_mentions(archive: Archive) -> DataFrame:

@@ -48,19 +48,16 @@ def level_posts(texts: DataFrame, terms: WatchTerms, lexicon: DataFrame) -> Data
     return scored.select(*texts.drop("text").columns, level.alias("risk_level"))
 
 
-def classify(
-    posts: DataFrame, keys: Sequence[str], terms: WatchTerms, lexicon: DataFrame, stop_words: Sequence[str]
-) -> DataFrame:
+def classify(posts: DataFrame, terms: WatchTerms, lexicon: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """``posts`` with their full text, sentiment, term matches, top terms and risk level.
 
-    ``keys`` are the columns that identify a post. The term weights are fitted on these posts alone.
+    The term weights are fitted on these posts alone. After that, each post is classified within its own row.
     """
-    texts = posts.select(*keys, full_text().alias("text"))
-    vocabulary = Vocabulary.fit(texts, stop_words)
-    # Packed away, the input's own columns can't clash with the working ones. The whole text is put together
-    # again after the join, so that it isn't shuffled on top of its parts.
-    joined = posts.select(*keys, F.struct("*").alias("post")).join(rate_posts(texts, terms, lexicon), list(keys))
-    rated = vocabulary.with_weights(joined.withColumn("text", full_text("post.title", "post.content")))
+    # Packed away, the input's own columns can't clash with the working ones.
+    texts = posts.select(F.struct("*").alias("post"), full_text().alias("text"))
+    vocabulary = Vocabulary.fit(texts.select("text"), stop_words)
+    rated = rate_posts(texts, terms, lexicon).withColumn("text", full_text("post.title", "post.content"))
+    rated = vocabulary.with_weights(rated)
     added = {
         "full_text": F.col("text"),
         "sentiment_scores": F.struct("neg", "neu", "pos", "compound"),
@@ -110,6 +107,17 @@ def risk_crosstab(rated: DataFrame, column: str, count: Column | int = 1) -> Dat
     return rated.groupBy(column).agg(*cells)
 
 
+def run_statistics(tallies: DataFrame) -> dict[str, DataFrame]:
+    """The four summary tables of a run, by name, from its :func:`tally` by community, sentiment and level."""
+    count = F.col("count")
+    return {
+        "sentiment_counts": label_counts(tallies, "sentiment"),
+        "risk_counts": with_percent(label_counts(tallies, "risk_level")),
+        "sentiment_risk_crosstab": risk_crosstab(tallies, "sentiment", count).orderBy("sentiment"),
+        "subreddit_risk_crosstab": risk_crosstab(tallies.dropna(), "subreddit", count).orderBy("subreddit"),
+    }
+
+
 def dashboard_totals(rated: DataFrame) -> DataFrame:
     """Posts, authors, engagement and mood by community, month, sentiment and risk, with every subtotal.
 

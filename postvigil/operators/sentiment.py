@@ -1,24 +1,20 @@
-"""Lexicon sentiment by the rules of Hutto and Gilbert (ICWSM 2014), as joins and one aggregation.
+"""Lexicon sentiment by the rules of Hutto and Gilbert (ICWSM 2014), worked out inside each post's row.
 
-Each word becomes a row that knows the three words before it. Joins with the lexicon give the word its
-valence and tell what the earlier words do to it. A post's words never leave the task that read the post,
-so all that is shuffled is one row of sums per post.
-
-The functions take a DataFrame with a ``text`` column. Its other columns are carried along, and together
-they must tell the posts apart.
+The lexicon is built into the query as a hash table, so scoring needs no join and no shuffle. The functions take a
+DataFrame with a ``text`` column, and carry its other columns along.
 """
 
 from __future__ import annotations
 
-import itertools
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postvigil.functions.columns import zero_if_null
+from postvigil.functions.columns import let, zero_if_null
 from postvigil.functions.labels import sentiment_label
 from postvigil.functions.text import any_of
-from postvigil.operators.sizing import broadcast_if_small, collect_small, constant_rows
+from postvigil.operators.sizing import collect_small, constant_map
 
 # The published strengths of capitals, boosters one to three words back, negation and contrast.
 SHOUT_PUSH = 0.733
@@ -31,45 +27,44 @@ PER_EXCLAMATION, MAX_EXCLAMATIONS = 0.292, 4
 PER_QUESTION, MANY_QUESTIONS = 0.18, 0.96
 SQUEEZE = 15
 
-# The full rules add idioms, two-word dampers, and the stress of "never so" two or three words back.
-IDIOMS = {
-    "the shit": 3.0, "the bomb": 3.0, "bad ass": 1.5, "yeah right": -2.0, "cut the mustard": 2.0,
-    "kiss of death": -1.5, "hand to mouth": -2.0,
-}
-DAMPERS = {"just enough": -0.293, "kind of": -0.293, "sort of": -0.293}
+# The published stress of a "never" two or three words back that has "so" or "this" after it.
 NEVER_SO = {2: 1.5, 3: 1.25}
 
 _SPACE, _SOLID, _EDGE = r"\p{IsWhite_Space}", r"\P{IsWhite_Space}", r"[^\p{IsWhite_Space}\p{Punct}]"
 # What stands between white space, less its outer punctuation, if two or more characters are left.
 _WORD = f"{_EDGE}{_SOLID}*{_EDGE}"
 
+Lookup = Callable[[Column], Column]
+
 
-def word_valences(texts: DataFrame, lexicon: DataFrame, full_rules: bool = False) -> DataFrame:
+def word_valences(texts: DataFrame, lexicon: DataFrame, phrases: DataFrame | None = None) -> DataFrame:
     """One row per sentiment word: the carried columns, ``pos``, ``word`` and its ``valence`` in context."""
-    rows = _valences(texts, lexicon, full_rules).where(F.col("_weight").isNotNull())
-    named = [F.col(f"_{name}").alias(name) for name in ("pos", "word", "valence")]
-    return rows.select(*_carried(texts), *named)
+    rated = _with_valences(texts, lexicon, phrases)
+    return rated.select(*_carried(texts), F.inline("_valences"))
 
 
-def score_sentiment(texts: DataFrame, lexicon: DataFrame, full_rules: bool = False) -> DataFrame:
+def score_sentiment(texts: DataFrame, lexicon: DataFrame, phrases: DataFrame | None = None) -> DataFrame:
     """One row per post: the carried columns, ``neg``, ``neu``, ``pos``, ``compound`` and ``sentiment``.
 
-    With ``full_rules``, emoticons, idioms and two-word dampers each count as one word of the lexicon,
-    "least" negates except in "at least" and "very least", and "never so" stresses instead of negating.
+    Given ``phrases`` (``phrase``, ``kind``, ``weight``), the full rules apply. Emoticons are words. An idiom gives
+    its valence to its first word and makes its others neutral; where idioms overlap, the earlier and then the
+    longer counts. A damper such as "kind of" acts as a booster in the place of its second word. "Least" negates
+    except in "at least" and "very least", and "never" stresses instead of negating if "so" or "this" follows.
     """
-    carried, valence, emphasis = _carried(texts), F.col("_valence"), F.col("_emphasis")
-
-    def total(value: Column) -> Column:
-        return F.round(zero_if_null(F.sum(value)), 9)
 
-    sums = _valences(texts, lexicon, full_rules).groupBy(*carried).agg(
-        F.max(emphasis).alias("_emphasis"),
-        total(valence).alias("_net"),
-        total(F.when(valence > 0, valence + 1)).alias("_good"),
-        total(F.when(valence < 0, 1 - valence)).alias("_bad"),
-        (F.max("_length") - F.count_if(valence != 0)).alias("_plain"),
+    def total(part: Callable[[Column], Column]) -> Column:
+        parts = F.aggregate("_valences", F.lit(0.0), lambda so_far, word: so_far + part(word["valence"]))
+        return F.round(parts, 9)
+
+    sums = _settle(
+        _with_valences(texts, lexicon, phrases),
+        _emphasis=_emphasis(F.col("text")),
+        _net=total(lambda valence: valence),
+        _good=total(lambda valence: F.when(valence > 0, valence + 1).otherwise(0.0)),
+        _bad=total(lambda valence: F.when(valence < 0, 1 - valence).otherwise(0.0)),
+        _plain=F.size("_words") - F.size(F.filter("_valences", lambda word: word["valence"] != 0)),
     )
-    good, bad = F.col("_good"), F.col("_bad")
+    good, bad, emphasis = F.col("_good"), F.col("_bad"), F.col("_emphasis")
     parts = {
         "neg": F.when(bad > good, bad + emphasis).otherwise(bad),
         "neu": F.col("_plain"),
@@ -78,7 +73,7 @@ def score_sentiment(texts: DataFrame, lexicon: DataFrame, full_rules: bool = Fal
     whole = parts["pos"] + parts["neg"] + parts["neu"]
     net = F.col("_net") + F.signum("_net") * emphasis
     scores = sums.select(
-        *carried,
+        *_carried(texts),
         *(zero_if_null(F.try_divide(part, whole)).alias(name) for name, part in parts.items()),
         F.round(net / F.sqrt(net * net + SQUEEZE), 4).alias("compound"),
     )
@@ -86,94 +81,111 @@ def score_sentiment(texts: DataFrame, lexicon: DataFrame, full_rules: bool = Fal
 
 
 def _carried(texts: DataFrame) -> list[str]:
-    carried = [column for column in texts.columns if column != "text"]
-    if not carried:
-        raise ValueError("Sentiment needs a column beside text that tells the posts apart")
-    return carried
+    return [column for column in texts.columns if column != "text"]
+
+
+def _settle(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are computed once per row. The optimiser doesn't copy a generator into its users."""
+    return df.select("*", F.inline_outer(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
-def _valences(texts: DataFrame, lexicon: DataFrame, full_rules: bool) -> DataFrame:
-    """The sentiment words with their ``_valence``, and one more row per post so that none goes missing."""
-    pattern = _WORD
+def _with_valences(texts: DataFrame, lexicon: DataFrame, phrases: DataFrame | None) -> DataFrame:
+    """Add the post's ``_words``, and ``_valences`` with ``pos``, ``word`` and ``valence`` of its sentiment words."""
+    full_rules, entry_of = phrases is not None, constant_map(lexicon, "token", ["kind", "weight"], "The lexicon")
+    pattern = _keeping_emoticons(lexicon) if full_rules else _WORD
+    posts = _settle(texts, _words=F.regexp_extract_all("text", F.lit(pattern), 0))
+    posts = _settle(posts, _lower=F.transform("_words", lambda word: F.lower(word)))
+    entries = F.transform("_lower", lambda word: entry_of(word))
     if full_rules:
-        lexicon, pattern = _with_expressions(lexicon)
-    lexicon = broadcast_if_small(lexicon.select("token", "kind", "weight"))
-    valences = lexicon.where(F.col("kind") == "valence").toDF("_token", "_kind", "_weight")
-    rows = (
-        _words_in_context(texts, pattern)
-        .join(valences, F.lower("_word") == F.col("_token"), "left")
-        .where(F.col("_weight").isNotNull() | (zero_if_null("_pos") == 0))
-        .withColumn("_valence", _pushed(F.col("_weight"), _shout(F.col("_word"))))
+        entries = _with_phrases(entries, constant_map(phrases, "phrase", ["kind", "weight"], "The list of phrases"))
+    posts = _settle(
+        posts,
+        _entries=entries,
+        _but=F.nullif(F.array_position("_lower", "but"), F.lit(0)) - 1,
+        _mixed_case=F.exists("_words", lambda word: ~_in_capitals(word)),
     )
+
+    def rated(pos: Column) -> Column:
+        valence = _valence_at(pos, full_rules).alias("valence")
+        return F.struct(pos.alias("pos"), F.get("_words", pos).alias("word"), valence)
+
+    positions = F.transform("_entries", lambda entry, pos: F.when(entry["kind"] == "valence", pos).otherwise(-1))
+    return _settle(posts, _valences=F.transform(F.array_remove(positions, -1), rated))
+
+
+def _valence_at(pos: Column, full_rules: bool) -> Column:
+    """The valence of the sentiment word at ``pos``, after capitals, the three words before it, and contrast."""
+    valence = _pushed(F.get("_entries", pos)["weight"], _shout(pos))
     for distance in range(1, len(BOOSTER_DECAY) + 1):
-        entries = lexicon.toDF("_near_token", "_near_kind", "_near_weight")
-        rows = (
-            rows.join(entries, _lower_before(distance) == F.col("_near_token"), "left")
-            .withColumn("_valence", _after_word_before(distance, full_rules))
-            .drop(*entries.columns)
-        )
-    position, turn = F.col("_pos"), F.col("_but")
-    contrast = F.when(position < turn, BEFORE_BUT).when(position > turn, AFTER_BUT).otherwise(1.0)
-    return rows.withColumn("_valence", F.col("_valence") * contrast)
-
-
-def _words_in_context(texts: DataFrame, pattern: str) -> DataFrame:
-    """One row per word, with the words before it and what the rules need to know about its post."""
-    carried, words = _carried(texts), F.col("_words")
-    spellings_of_but = ("".join(letters) for letters in itertools.product("bB", "uU", "tT"))
-    first_but = F.least(*(F.nullif(F.array_position(words, but), F.lit(0)) for but in spellings_of_but))
-    posts = texts.select(
-        *carried,
-        _emphasis(F.col("text")).alias("_emphasis"),
-        F.regexp_extract_all("text", F.lit(pattern), 0).alias("_words"),
-    ).withColumns({
-        "_length": F.size(words),
-        "_but": first_but - 1,
-        "_mixed_case": F.exists(words, lambda word: ~_in_capitals(word)),
-    })
-    before = {f"_before{k}": F.get(words, F.col("_pos") - k) for k in range(1, len(BOOSTER_DECAY) + 1)}
-    exploded = posts.select("*", F.posexplode_outer(words).alias("_pos", "_word"))
-    return exploded.withColumns(before).drop("_words")
-
-
-def _after_word_before(distance: int, full_rules: bool) -> Column:
+        valence = let(valence, lambda so_far: _after_word_before(so_far, pos, distance, full_rules))
+    return valence * F.when(pos < F.col("_but"), BEFORE_BUT).when(pos > F.col("_but"), AFTER_BUT).otherwise(1.0)
+
+
+def _after_word_before(valence: Column, pos: Column, distance: int, full_rules: bool) -> Column:
     """The valence once the word ``distance`` places earlier has had its effect."""
-    valence, kind, word = F.col("_valence"), F.col("_near_kind"), _lower_before(distance)
-    boost = (F.col("_near_weight") + _shout(F.col(f"_before{distance}"))) * BOOSTER_DECAY[distance - 1]
-    negates = (kind == "negator") | word.contains("n't")
-    result = F.when(kind == "valence", valence).when(kind == "booster", _pushed(valence, boost))
+    entry, word = F.get("_entries", pos - distance), F.get("_lower", pos - distance)
+    boost = (entry["weight"] + _shout(pos - distance)) * BOOSTER_DECAY[distance - 1]
+    negates = (entry["kind"] == "negator") | word.contains("n't")
+    result = F.when(entry["kind"].isin("valence", "phrase"), valence).when(entry["kind"] == "booster", _pushed(valence, boost))
     if full_rules and distance in NEVER_SO:
-        stresses = (word == "never") & _lower_before(distance - 1).isin("so", "this")
+        between = F.array(*(F.get("_lower", pos - step) for step in range(1, distance)))
+        stresses = (word == "never") & F.arrays_overlap(between, F.lit(["so", "this"]))
         result = result.when(stresses, valence * NEVER_SO[distance])
     if full_rules and distance == 1:
-        negates |= (word == "least") & ~F.coalesce(_lower_before(2).isin("at", "very"), F.lit(False))
+        negates |= (word == "least") & ~F.coalesce(F.get("_lower", pos - 2).isin("at", "very"), F.lit(False))
     return result.when(negates, valence * NEGATION).otherwise(valence)
 
 
-def _with_expressions(lexicon: DataFrame) -> tuple[DataFrame, str]:
-    """The lexicon with idioms and dampers, and a word pattern that keeps them and its emoticons whole."""
-    emoticons = lexicon.where(~F.col("token").rlike(f"^{_WORD}$") & (F.length("token") > 1))
-    tokens = [*(row.token for row in collect_small(emoticons, "The list of emoticons")), *IDIOMS, *DAMPERS]
-    pattern = rf"(?<!{_EDGE})(?iu:{any_of(tokens)})(?=[\p{{Punct}}\p{{P}}]*+(?:{_SPACE}|$))|{_WORD}"
-    entries = [
-        (token, kind, weight)
-        for kind, table in (("valence", IDIOMS), ("booster", DAMPERS))
-        for token, weight in table.items()
-    ]
-    added = constant_rows(lexicon.sparkSession, entries, "token string, kind string, weight double")
-    return lexicon.where(~F.col("token").isin(*IDIOMS, *DAMPERS)).unionByName(added), pattern
+def _keeping_emoticons(lexicon: DataFrame) -> str:
+    """A word pattern that keeps the emoticons of the lexicon whole."""
+    emoticons = lexicon.where(~F.col("token").rlike(f"^{_WORD}$|{_SPACE}") & (F.length("token") > 1))
+    tokens = [row.token for row in collect_small(emoticons, "The list of emoticons")]
+    return rf"(?<!{_EDGE})(?iu:{any_of(tokens)})(?=[\p{{Punct}}\p{{P}}]*+(?:{_SPACE}|$))|{_WORD}"
+
+
+def _with_phrases(entries: Column, phrase_of: Lookup) -> Column:
+    """The words' lexicon ``entries``, with those inside an idiom or damper replaced by their part in it."""
+
+    def starting_at(_: Column, pos: Column) -> Column:
+        def of(size: int) -> Column:
+            found = phrase_of(F.array_join(F.slice("_lower", pos + 1, size), " "))
+            return F.when(pos + size <= F.size("_lower"), found.withField("size", F.lit(size)))
+
+        return F.coalesce(of(3), of(2))
+
+    def unless_inside_another(found: Column) -> Column:
+        def free(phrase: Column, pos: Column) -> Column:
+            inside = F.get(found, pos - 1).isNotNull() | F.get(found, pos - 2)["size"].eqNullSafe(3)
+            return F.when(~inside, phrase)
+
+        return F.transform(found, free)
+
+    def replaced(found: Column) -> Column:
+        def entry(own: Column, pos: Column) -> Column:
+            here, before, earlier = (F.get(found, pos - distance) for distance in range(3))
+            in_phrase = here.isNotNull() | before.isNotNull() | (earlier["size"] == 3)
+            return (
+                F.when(here["kind"] == "idiom", _entry("valence", here["weight"]))
+                .when(before["kind"] == "damper", _entry("booster", before["weight"]))
+                .when(in_phrase, _entry("phrase", F.lit(0.0)))
+                .otherwise(own)
+            )
+
+        return F.transform(entries, entry)
+
+    return let(let(F.transform("_lower", starting_at), unless_inside_another), replaced)
 
 
-def _lower_before(distance: int) -> Column:
-    return F.lower(f"_before{distance}")
+def _entry(kind: str, weight: Column) -> Column:
+    return F.struct(F.lit(kind).alias("kind"), weight.alias("weight"))
 
 
 def _in_capitals(word: Column) -> Column:
     return word.rlike(r"^(?=\P{Ll}*+$).*\p{Lu}")
 
 
-def _shout(word: Column) -> Column:
-    return F.when(F.col("_mixed_case") & _in_capitals(word), SHOUT_PUSH).otherwise(0.0)
+def _shout(pos: Column) -> Column:
+    return F.when(F.col("_mixed_case") & _in_capitals(F.get("_words", pos)), SHOUT_PUSH).otherwise(0.0)
 
 
 def _pushed(valence: Column, amount: Column) -> Column:

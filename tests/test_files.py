@@ -6,6 +6,7 @@ import json
 import pytest
 
 from postvigil.jobs.transfer import export_posts, load_post_files, read_export
+from postvigil.operators import sizing
 from postvigil.plans.intake import post_file_audit
 from postvigil.sources.files import read_posts
 from postvigil.sources.parsing import split_file
@@ -97,6 +98,17 @@ def test_files_of_other_tools_are_read_by_column_name_in_file_order(spark, tmp_p
     assert posts.columns == ["row_id", *POST_RECORD.names, "flair"]
 
 
+@pytest.mark.parametrize("name", ["large.csv", "large.json"])
+def test_one_file_too_large_to_be_spread_still_gives_many_partitions(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(sizing, "SMALL_SPLIT_BYTES", 1)
+    records = [{"row_id": 7 * number, "content": "some words " * 30} for number in range(5000)]
+    as_csv = "\n".join(["row_id,content", *("{row_id},{content}".format(**record) for record in records)])
+    (tmp_path / name).write_text(as_csv if name.endswith("csv") else json.dumps(records))
+    posts = read_posts(spark, f"{tmp_path}/{name}")
+    assert posts.rdd.getNumPartitions() >= min(spark.sparkContext.defaultParallelism, 16) / 2
+    assert rows(posts.select("row_id", "content").orderBy("row_id")) == records
+
+
 def test_a_landing_folder_loads_like_the_table(spark, make_tables, tmp_path):
     records = write_with_another_tool(tmp_path / "in")
     loaded = load_post_files(spark, make_tables(), landing_dir=f"{tmp_path}/in")

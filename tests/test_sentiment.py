@@ -1,6 +1,7 @@
 """The sentiment rules one by one, with values worked out by hand."""
 
 import math
+import re
 
 import pytest
 
@@ -15,6 +16,10 @@ LEXICON = [
     (":)", "valence", 1.5), (":d", "valence", 2.5), ("very", "booster", 0.293), ("so", "booster", 0.293),
     ("barely", "booster", -0.293), ("not", "negator", 0.0), ("never", "negator", 0.0),
 ]
+PHRASES = [
+    ("kiss of death", "idiom", -1.5), ("death is near", "idiom", -0.5), ("death is", "idiom", 9.0),
+    ("the bomb", "idiom", 3.0), ("kind of", "damper", -0.293),
+]
 
 BASIC_RULES = {
     "(good)": [2],
@@ -42,12 +47,20 @@ FULL_RULES = {
     "at least good": [2],
     "never so good": [2.293 * 1.5],
     "never this much good": [2.5],
+    "never felt so bad": [-2.293 * 1.25],
+    "never felt very bad": [-2.293 * -0.74],
+    "kind \u00a0 of\r\ngood": [2 - 0.293],
+    "Kiss\n\nof  DEATH": [-1.5],
+    "kiss of death is near, very good": [-1.5, 2.293],
+    "death is near": [-0.5],
+    "kiss of": [],
 }
 
 
-def run(spark, operator, texts, **options):
+def run(spark, operator, texts, full_rules=False):
     lexicon = constant_rows(spark, LEXICON, "token string, kind string, weight double")
-    return operator(constant_rows(spark, zip(texts, texts), "id string, text string"), lexicon, **options)
+    phrases = constant_rows(spark, PHRASES, "phrase string, kind string, weight double") if full_rules else None
+    return operator(constant_rows(spark, zip(texts, texts), "id string, text string"), lexicon, phrases)
 
 
 @pytest.mark.parametrize("examples, full_rules", [(BASIC_RULES, False), (BASIC_RULES | FULL_RULES, True)])
@@ -65,6 +78,11 @@ def test_scores(spark):
     assert scores["bad day!!"] == pytest.approx((3.584 / 4.584, 1 / 4.584, 0, compound, "Negative"))
 
 
+def test_the_other_words_of_an_idiom_count_as_neutral(spark):
+    scores = run(spark, score_sentiment, ["my kiss of death"], full_rules=True).first()
+    assert (scores.neg, scores.neu, scores.pos) == pytest.approx((2.5 / 5.5, 3 / 5.5, 0))
+
+
 def test_a_lexicon_can_be_a_text_file_of_valences(spark, tmp_path):
     (tmp_path / "sentiment_lexicon.txt").write_text(':")\t1.0\t0.5\t[1, 1]\ngood\t1.9\t0.9\t[2, 1]\n')
     tables = write_tables(tmp_path, posts=[post(1, "not quite good")])
@@ -72,12 +90,9 @@ def test_a_lexicon_can_be_a_text_file_of_valences(spark, tmp_path):
 
 
 def test_full_rules_change_only_the_posts_they_apply_to(spark, data_dir):
-    triggers = (":", "<3", "least", "never so", "never this", "kind of", "sort of", "just enough", "the bomb",
-                "the shit", "bad ass", "yeah right", "mustard", "kiss of", "to mouth")
-    plain = {
-        row["row_id"] for row in read_table(data_dir, "posts")
-        if not any(trigger in f"{row['title']} {row['content']}".lower() for trigger in triggers)
-    }
+    phrases = [row["phrase"].replace(" ", r"\W+(\w\W+)*") for row in read_table(data_dir, "sentiment_phrases")]
+    trigger = re.compile("|".join([":", "<3", "least", r"never\W+(\S+\s+){0,3}\W*(so|this)", *phrases]), re.IGNORECASE)
+    plain = {row["row_id"] for row in read_table(data_dir, "posts") if not trigger.search(f"{row['title']} {row['content']}")}
     basic = {row["row_id"]: row["compound"] for row in by_definition(data_dir, "sentiment_scores")}
     full = {row["row_id"]: row["compound"] for row in rows(sentiment_full_rules(spark, data_dir))}
     changed = {row_id for row_id in basic if full[row_id] != basic[row_id]}
