@@ -1,7 +1,8 @@
 """Jobs that keep the stored tables sound and current.
 
-The merging jobs work through their input in ``batches`` ranges of its arrival number. Each range is merged
-all or nothing, so after a stop the same call with the same ``output_dir`` does only what is left.
+The merging jobs take up the files that have landed since their last run, in whatever order, and work through them
+in ``batches`` ranges of the arrival number. Each range is merged all or nothing, so after a stop the same call with
+the same ``output_dir`` does only what is left.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from postvigil.jobs import stores
 from postvigil.operators import listings
 from postvigil.sources.files import write_table
 from postvigil.sources.folders import run_folder
+from postvigil.sources.schemas import TABLES
 from postvigil.sources.tables import Tables
 
 BATCHES = 3
@@ -39,7 +41,7 @@ def upsert_post_store(
     """Keep one current row per post: start from the archive, and let each post's latest fetch replace it."""
     tables = Tables(spark, data_dir)
     store = stores.post_store(tables, output_dir or run_folder(spark, "post_store"))
-    store.merge_backlog(tables.read("submissions"), "fetch_id", batches)
+    store.merge_backlog(tables.path("submissions"), TABLES["submissions"], "fetch_id", batches)
     return stores.with_origin(store.read(), "fetched_at")
 
 
@@ -49,7 +51,7 @@ def merge_geocode_cache(
     """Merge the geocoder's newer answers into the stored coordinates. A failed lookup never erases a place."""
     tables = Tables(spark, data_dir)
     cache = stores.geocode_cache(tables, output_dir or run_folder(spark, "geocode_cache"))
-    cache.merge_backlog(tables.read("geocode_responses"), "response_id", batches)
+    cache.merge_backlog(tables.path("geocode_responses"), TABLES["geocode_responses"], "response_id", batches)
     return stores.with_origin(cache.read(), "answered_at")
 
 
@@ -59,5 +61,5 @@ def refresh_term_statistics(
     """Add the posts that arrived since the last run to the stored counts behind term weighting."""
     tables = Tables(spark, data_dir)
     statistics = stores.term_store(tables, output_dir or run_folder(spark, "term_statistics"))
-    statistics.merge_backlog(tables.read("posts"), "row_id", batches)
+    statistics.merge_backlog(tables.path("posts"), TABLES["posts"], "row_id", batches)
     return statistics.read()

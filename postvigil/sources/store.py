@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postvigil.sources.folders import Versions, stored_bytes
+from postvigil.sources.folders import Versions, literal_path, stored_bytes
 
 COMPACT_AFTER = 16
-_COMPACTED, _THROUGH = "compacted_after_", "through_"
+_COMPACTED = "compacted_after_"
+_SMALL_PAGES = {"parquet.page.row.count.limit": 1000}
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -30,6 +32,8 @@ class MergedTable:
     do. Merging a batch then costs one write of the batch's size, not a rewrite of the table: it is stored
     beside the others, and reading combines them. Once there are more than ``compact_after`` parts, the newer
     ones are compacted into one; an old part is rewritten only when as much data has come after it.
+
+    With ``sort_by``, a filter on that column reads only the few Parquet pages that can hold its values.
     """
 
     spark: SparkSession
@@ -38,6 +42,7 @@ class MergedTable:
     combine: Step
     prepare: Step = unchanged
     compact_after: int = COMPACT_AFTER
+    sort_by: str | None = None
 
     def __post_init__(self) -> None:
         self._versions = Versions(self.spark, self.path)
@@ -53,30 +58,36 @@ class MergedTable:
 
     def merge(self, batch: int | str, rows: DataFrame) -> None:
         """Merge ``rows``, all or nothing. A batch whose name was merged before changes nothing."""
-        if self.holds(batch):
-            return
-        self._write(f"batch-{batch}", self.combine(self.prepare(rows)))
-        if len(self._parts()) > self.compact_after:
-            self._compact()
+        if not self.holds(batch):
+            self._add(batch, rows)
 
-    def merge_backlog(self, source: DataFrame, arrival: str, batches: int) -> None:
-        """Merge the rows of ``source`` that arrived since the last call, in ranges of their arrival number.
+    def merge_backlog(self, source: str, schema: T.StructType, arrival: str, batches: int) -> None:
+        """Merge the rows of the Parquet table ``source`` that aren't in yet, in ``batches`` ranges of ``arrival``.
 
-        A batch is named after the last number it covers. That records the progress together with the
-        data, and lets the scan skip everything older.
+        Files may land in any order. One that was merged whole is not read again unless it changes. Each batch
+        also records its arrival numbers, so a row counts once although it comes again or a run was stopped.
         """
         if batches < 1:
             raise ValueError(f"The number of batches must be at least 1, not {batches}")
-        marks = [version.label.partition(_THROUGH)[2] for version in self._versions.finished()]
-        done = max((int(mark) for mark in marks if mark), default=None)
-        pending = source if done is None else source.where(F.col(arrival) > done)
-        low, high = pending.agg(F.min(arrival), F.max(arrival)).first()
-        if low is None:
+        landed = self.spark.read.format("binaryFile").load(source).drop("content")
+        file_lists = Versions(self.spark, f"{self.path}/merged_files")
+        if file_lists.finished():
+            merged = self.spark.read.schema(landed.schema).parquet(*(path for _, path in file_lists.finished()))
+            landed = landed.exceptAll(merged)
+        new_files = landed.toArrow()
+        if not len(new_files):
             return
-        width = (high - low) // batches + 1
-        for start in range(low, high + 1, width):
-            end = min(start + width - 1, high)
-            self.merge(f"{_THROUGH}{end}", source.where(F.col(arrival).between(start, end)))
+        paths = [literal_path(unquote(path)) for path in new_files["path"].to_pylist()]
+        pending = self.spark.read.schema(schema).parquet(*paths)
+        low, high = pending.agg(F.min(arrival), F.max(arrival)).first()
+        if low is not None:
+            pending = self._without_merged_rows(pending, F.col(arrival).between(low, high), arrival)
+            width = (high - low) // batches + 1
+            for start in range(low, high + 1, width):
+                rows = pending.where(F.col(arrival).between(start, min(start + width - 1, high)))
+                self._add(f"from_{start}", rows, rows.select(arrival))
+        with file_lists.attempt("files") as folder:
+            self.spark.createDataFrame(new_files).coalesce(1).write.mode("append").parquet(folder)
 
     def read(self, select_keys: Step = unchanged) -> DataFrame:
         """The current rows. ``select_keys`` narrows them to some keys before anything is shuffled."""
@@ -89,6 +100,25 @@ class MergedTable:
         current = set(self._parts())
         return [version.path for version in self._versions.finished() if version.path not in current]
 
+    def _add(self, batch: int | str, rows: DataFrame, arrivals: DataFrame | None = None) -> None:
+        with self._versions.attempt(f"batch-{batch}") as folder:
+            self._save(self.combine(self.prepare(rows)), folder)
+            if arrivals is not None:
+                arrivals.write.parquet(self._arrivals_of(folder))
+        if len(self._parts()) > self.compact_after:
+            self._compact()
+
+    def _without_merged_rows(self, rows: DataFrame, in_range: Column, arrival: str) -> DataFrame:
+        lists = [self._arrivals_of(path) for label, path in self._versions.finished() if label.startswith("batch-from_")]
+        if not lists:
+            return rows
+        merged = self.spark.read.schema(rows.select(arrival).schema).parquet(*lists).where(in_range)
+        return rows if merged.isEmpty() else rows.join(merged, arrival, "left_anti")
+
+    def _arrivals_of(self, part: str) -> str:
+        """Where a batch's arrival numbers lie. They count once the batch is finished, and outlast its compaction."""
+        return f"{self.path}/arrivals/{part.rpartition('/')[2]}"
+
     def _parts(self) -> list[str]:
         """The current parts, oldest first. A compacted part says in its label how many older ones it left."""
         parts: list[str] = []
@@ -109,4 +139,10 @@ class MergedTable:
 
     def _write(self, label: str, rows: DataFrame) -> None:
         with self._versions.attempt(label) as folder:
+            self._save(rows, folder)
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        if self.sort_by:
+            rows.sortWithinPartitions(self.sort_by).write.options(**_SMALL_PAGES).mode("append").parquet(folder)
+        else:
             rows.write.mode("append").parquet(folder)

@@ -1,19 +1,23 @@
 """Stored tables give the same result however their batches are cut, ordered, repeated or interrupted."""
 
+import os
 from dataclasses import replace
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from postvigil.catalog import entry_points
 from postvigil.jobs import stores
 from postvigil.jobs.maintain import refresh_term_statistics
 from postvigil.operators.groups import sum_per_key
 from postvigil.sources.folders import shared_folder
+from postvigil.sources.schemas import TABLES
 from postvigil.sources.store import MergedTable
 from postvigil.sources.tables import Tables
-from tests.support import assert_same_rows, by_definition, post, tuples
+from tests.support import as_table, assert_same_rows, by_definition, post, read_table, tuples, write_tables
 
 
 def add_up(rows):
@@ -36,6 +40,35 @@ def test_batches_may_come_in_any_order_and_again(spark, data_dir, tmp_path, open
     assert_same_rows(result, by_definition(data_dir, definition))
 
 
+@pytest.mark.parametrize("name, source", [
+    ("upsert_post_store", "submissions"), ("merge_geocode_cache", "geocode_responses"), ("refresh_term_statistics", "posts"),
+])
+def test_files_may_land_in_reverse_order_and_are_read_once(spark, data_dir, tmp_path, name, source):
+    folder = tmp_path / "in 100% (new)"
+    tables = write_tables(folder, **{table: read_table(data_dir, table) for table in TABLES if table != source})
+    arrivals = as_table(source, read_table(data_dir, source)).sort_by(TABLES[source].names[0])
+    (folder / f"{source}.parquet").mkdir()
+    third = len(arrivals) // 3
+    # The files overlap, as they do when a collector delivers some rows again.
+    for number, piece in enumerate([arrivals[2 * third :], arrivals[: third + 9], arrivals[third : 2 * third + 9]]):
+        file = folder / f"{source}.parquet/{number}.parquet"
+        pq.write_table(piece, file)
+        result = entry_points()[name](spark, tables, output_dir=f"{tmp_path}/store", batches=1)
+        # Deliberately corrupted without a trace, so that reading it again would fail.
+        status = file.stat()
+        file.write_bytes(bytes(status.st_size))
+        os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+    assert_same_rows(result, by_definition(data_dir, name))
+
+
+def test_a_stopped_refresh_counts_no_post_twice(spark, make_tables, tmp_path):
+    tables, store = make_tables(posts=[post(row_id, "rain") for row_id in range(9)]), tmp_path / "store"
+    refresh_term_statistics(spark, tables, output_dir=str(store), batches=3)
+    for marker in [*store.glob("merged_files/_finished/*"), *store.glob("_finished/*from_6*")]:
+        marker.unlink()
+    assert tuples(refresh_term_statistics(spark, tables, output_dir=str(store), batches=2), "doc_count") == [(9,)]
+
+
 def test_a_failed_batch_leaves_no_trace(spark, tmp_path):
     table = MergedTable(spark, str(tmp_path), "id long, n long", add_up)
     ones = spark.range(2, numPartitions=2).withColumn("n", F.lit(1))
