@@ -1,4 +1,4 @@
-"""How authors move between risk levels and communities. Results are totals; none gives out a name."""
+"""How authors move between risk levels and communities. The reports are totals, and give out no name."""
 
 from __future__ import annotations
 
@@ -79,7 +79,7 @@ def community_flow(posts: DataFrame) -> DataFrame:
 
 
 def posting_bursts(flagged: DataFrame, gap_seconds: int = BURST_GAP_SECONDS) -> DataFrame:
-    """The runs of two or more posts by one author, each less than ``gap_seconds`` after the one before.
+    """The runs of posts by one ``author``, each less than ``gap_seconds`` after the one before.
 
     Posts in the same time slot of that length always share a burst. So only the slots are put in order,
     and the calendar bounds their number even for a bot that never stops. Slots are salted for the join.
@@ -103,8 +103,7 @@ def posting_bursts(flagged: DataFrame, gap_seconds: int = BURST_GAP_SECONDS) ->
         .agg(*_extent(), F.bool_or("high_risk").alias("high_risk"))
         .groupBy("author", "burst")
         .agg(*_extent(), F.count("*").alias("posts"), F.count_if("high_risk").alias("high_risk_posts"))
-        .where(F.col("posts") > 1)
-        .drop("author", "burst")
+        .drop("burst")
     )
 
 

@@ -13,7 +13,8 @@ from postvigil.operators.groups import latest_per_key, sum_per_key
 from postvigil.operators.listings import FETCH_ORDER, fetch_text
 from postvigil.operators.sizing import cached
 from postvigil.sources import landing
-from postvigil.streaming.runner import StreamRun, with_keys_of
+from postvigil.streaming.latest import replacements
+from postvigil.streaming.runner import StreamRun
 
 
 def stream_collect_posts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -77,7 +78,7 @@ def stream_high_risk_alerts(spark: SparkSession, data_dir: str, **options) -> Da
 def stream_subreddit_totals(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Keep live statistics per community, in which a post's newer fetch withdraws what its older one added.
 
-    The table ``counted`` remembers what each post adds at present, and ``totals`` sums the differences.
+    Keyed state remembers what each post adds at present, and the table ``totals`` sums the differences.
     """
     run = StreamRun(spark, data_dir, "community_totals", **options)
     figures = screening.post_totals()
@@ -85,23 +86,10 @@ def stream_subreddit_totals(spark: SparkSession, data_dir: str, **options) -> Da
         run.source("submissions")
         .withColumnsRenamed({"score": "likes", "num_comments": "comments"})
         .withColumn("relevant", holds_any(fetch_text(), run.tables.watch_terms.keyword))
-        .withColumns({"subreddit": F.lower("subreddit"), **figures})
+        .withColumns({"fetched_at": F.unix_micros("fetched_at"), "subreddit": F.lower("subreddit"), **figures})
         .select("id", *FETCH_ORDER, "subreddit", *figures)
     )
-    counted = run.table("counted", fetches.schema, lambda rows: latest_per_key(rows, ["id"], FETCH_ORDER))
-    sums = fetches.select("subreddit", *figures).schema
-    totals = run.table("totals", sums, lambda rows: sum_per_key(rows, ["subreddit"]))
-
-    def signed(posts: DataFrame, sign: int) -> DataFrame:
-        return posts.select("subreddit", *((sign * F.col(name)).alias(name) for name in figures))
-
-    def store(batch_fetches: DataFrame, batch: int) -> None:
-        with cached(counted.combine(batch_fetches)) as arrived:
-            before = counted.read(with_keys_of(arrived, "id"))
-            after = counted.combine(before.unionByName(arrived))
-            # Totals first: after a stop in between, the differences must not be taken from the new state.
-            totals.merge(batch, signed(after, 1).unionByName(signed(before, -1)))
-            counted.merge(batch, arrived)
-
-    run.for_each_batch(fetches, store)
-    return screening.with_rates(totals.read().where(F.col("total_posts_found") > 0))
+    signed = [(F.col("sign") * F.col(name)).alias(name) for name in figures]
+    differences = replacements(fetches, "id", FETCH_ORDER).select("subreddit", *signed)
+    totals = run.merge(differences, "totals", lambda rows: sum_per_key(rows.drop("batch"), ["subreddit"]))
+    return screening.with_rates(totals.where(F.col("total_posts_found") > 0))

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from postvigil.functions import labels, utc
 from postvigil.functions.engagement import heat_weight
 from postvigil.functions.terms import terms_held
-from postvigil.operators import authors
-from postvigil.operators.groups import latest_per_key, sum_per_key, without_copies
+from postvigil.operators.groups import sum_per_key, without_copies
 from postvigil.operators.risk import rate_posts
-from postvigil.operators.sizing import cached
 from postvigil.plans.archive import Archive
-from postvigil.streaming.runner import StreamRun, with_keys_of
+from postvigil.streaming.bursts import BurstTables
+from postvigil.streaming.runner import StreamRun
 
 
 def stream_daily_risk_counts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -70,32 +69,14 @@ def stream_posting_bursts(spark: SparkSession, data_dir: str, **options) -> Data
     """Keep the bursts of posts by one author, with the crisis posts in them. The result names nobody.
 
     A late post can extend a burst or join two, which session windows allow only up to a watermark. So each
-    batch works out the bursts of its own authors again, and retires the stored ones that no longer exist.
+    batch works out again the bursts around its own posts, and retires the stored ones that no longer exist.
     """
     run = StreamRun(spark, data_dir, "bursts", **options)
     archive = Archive(spark, data_dir, run.source("posts"))
     posts = archive.flagged("post_id", "author", "timestamp").where(labels.has_known_author())
-    activity = run.table("activity", posts.schema)
-    bursts = run.table(
-        "bursts",
-        "first_row_id long, started_at timestamp, ended_at timestamp, posts long, high_risk_posts long, batch long",
-        # A row without posts retires a burst, unless the same batch has found that burst again.
-        lambda rows: latest_per_key(rows, ["first_row_id"], ["batch", "posts"]),
-    )
-
-    def store(batch_posts: DataFrame, batch: int) -> None:
-        with cached(batch_posts) as arrived:
-            activity.merge(batch, arrived)
-            history = activity.read(with_keys_of(arrived, "author"))
-            outdated = history.select(F.col("row_id").alias("first_row_id"))
-            retired = bursts.read(lambda rows: rows.join(outdated, "first_row_id", "left_semi")).dropna()
-            changes = authors.posting_bursts(history).unionByName(
-                retired.select("first_row_id"), allowMissingColumns=True
-            )
-            bursts.merge(batch, changes.withColumn("batch", F.lit(batch).cast("long")))
-
-    run.for_each_batch(posts, store)
-    return bursts.read().dropna().drop("batch")
+    tables = BurstTables(run, posts)
+    run.for_each_batch(posts, tables.merge)
+    return tables.read()
 
 
 def stream_review_deadlines(

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from postvigil.operators.groups import latest_per_key
-from postvigil.operators.sizing import broadcast_if_small, spread
+from postvigil.operators.sizing import spread
 from postvigil.sources.folders import run_folder
 from postvigil.sources.store import MergedTable, Step, unchanged
 from postvigil.sources.tables import Tables
@@ -46,9 +46,11 @@ class StreamRun:
         """An input table as a stream, with its declared schema."""
         return spread(self.tables.stream(table, self._files_per_batch), like=self.tables.read(table))
 
-    def table(self, name: str, schema: T.StructType | str, combine: Step = unchanged) -> MergedTable:
+    def table(
+        self, name: str, schema: T.StructType | str, combine: Step = unchanged, sort_by: str | None = None
+    ) -> MergedTable:
         """An output table in this job's folder."""
-        return MergedTable(self.spark, f"{self.folder}/{name}", schema, combine)
+        return MergedTable(self.spark, f"{self.folder}/{name}", schema, combine, sort_by=sort_by)
 
     def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
         """Run a stateless stream through ``handle``. After a stop, a batch comes again under its number."""
@@ -87,11 +89,3 @@ class StreamRun:
             query.awaitTermination()
         finally:
             query.stop()
-
-
-def with_keys_of(batch: DataFrame, key: str) -> Step:
-    """The step that narrows a stored table to the keys of a cached batch, without a shuffle if that is small."""
-    # Counting fills the cache, after which the batch's true size is known.
-    batch.count()
-    keys = broadcast_if_small(batch.select(key).distinct())
-    return lambda stored: stored.join(keys, key, "left_semi")

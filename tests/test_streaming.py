@@ -9,8 +9,8 @@ import pytest
 from postvigil.catalog import entry_points
 from postvigil.jobs.transfer import load_post_files
 from postvigil.sources.schemas import TABLES
-from postvigil.streaming.monitors import stream_keyword_windows
-from tests.support import as_table, assert_same_rows, by_definition, read_table, rows, write_tables
+from postvigil.streaming.monitors import stream_keyword_windows, stream_posting_bursts
+from tests.support import as_table, assert_same_rows, at, by_definition, fetch, post, read_table, rows, tuples, write_tables
 
 SOURCES = {
     "stream_collect_posts": ["submissions"],
@@ -65,3 +65,46 @@ def test_each_post_comes_from_its_latest_file(spark, data_dir, tmp_path):
 
 def test_a_table_of_one_file_streams_too(spark, data_dir):
     assert_same_rows(stream_keyword_windows(spark, data_dir), by_definition(data_dir, "stream_keyword_windows"))
+
+
+def landing(spark, tmp_path: Path, job, source: str):
+    """A function that lands some rows of ``source`` and lets the stream take them up."""
+    folder = tmp_path / f"{source}.parquet"
+    folder.mkdir(parents=True)
+
+    def land(new_rows):
+        pq.write_table(as_table(source, new_rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+        return job(spark, str(tmp_path), output_dir=f"{tmp_path}/out")
+
+    return land
+
+
+def test_a_late_post_joins_two_long_bursts(spark, tmp_path):
+    def posts(*hours):
+        return [post(hour, author="owl", timestamp=at(hours=hour)) for hour in hours]
+
+    land = landing(spark, tmp_path, stream_posting_bursts, "posts")
+    assert tuples(land(posts(*range(0, 41, 5), *range(50, 91, 5), 96, 97)), "first_row_id", "posts") == [(0, 9), (50, 9), (96, 2)]
+    assert tuples(land(posts(45)), "first_row_id", "ended_at", "posts") == [(0, at(hours=90), 19), (96, at(hours=97), 2)]
+
+
+def records_read(spark) -> dict[int, int]:
+    """How many rows each of the latest stages has read from files and caches."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    store, jvm = context.statusStore(), spark._jvm
+    stages = store.stageList(None, False, False, spark.sparkContext._gateway.new_array(jvm.double, 0), None).take(200)
+    return {stage.stageId(): stage.inputRecords() for stage in jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages)}
+
+
+@pytest.mark.parametrize("name, source", [("stream_posting_bursts", "posts"), ("stream_subreddit_totals", "submissions")])
+def test_a_small_batch_does_not_read_the_history(spark, tmp_path, name, source):
+    def row(number):
+        when = at(minutes=number)
+        return post(number, author=f"a{number % 500}", timestamp=when) if source == "posts" else fetch(number, f"p{number}")
+
+    land, history = landing(spark, tmp_path, entry_points()[name], source), 20_000
+    land(map(row, range(history)))
+    before = records_read(spark)
+    land(map(row, range(2 * history, 2 * history + 10)))
+    assert 0 < sum(count for stage, count in records_read(spark).items() if stage > max(before)) < history / 20
