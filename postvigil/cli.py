@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import os
 import re
 import sys
 from collections.abc import Callable, Sequence
@@ -11,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 
 from postvigil.catalog import entry_points
+from postvigil.jobs.publish import SECRET_VARIABLE
 from postvigil.session import build_session
 from postvigil.streaming.runner import StreamRun
 
@@ -50,6 +52,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = vars(build_parser().parse_args(argv))
     function, path = options.pop("function"), options.pop("save")
+    if "secret" in inspect.signature(function).parameters and not os.environ.get(SECRET_VARIABLE):
+        sys.exit(f"postvigil: set {SECRET_VARIABLE}, so that pseudonyms stay the same from run to run")
     try:
         result = function(build_session(), **options)
         if path:

@@ -20,8 +20,8 @@ def anonymize_posts(
     """Write ``anonymous_posts.parquet``: the archive with pseudonyms, and without direct identifiers.
 
     The same ``secret`` always gives the same pseudonyms. It defaults to the environment variable
-    ``POSTVIGIL_SECRET``. Failing that, it is derived from the columns that the copy withholds, and the
-    pseudonyms then last only as long as the archive stays unchanged.
+    ``POSTVIGIL_SECRET``, which the command line insists on. A call without either derives one from the columns
+    that the copy withholds, and its pseudonyms last only as long as the archive stays unchanged.
     """
     archive = Archive(spark, data_dir)
     if secret is None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import string
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,10 +35,12 @@ def pseudonym(name: Column, secret: str) -> Column:
     """
     key = hashlib.blake2b(secret.encode()).digest()
 
-    def keyed_hash(names):
-        return names.map(lambda value: hashlib.blake2b(value.encode(), key=key, digest_size=16).hexdigest())
+    def keyed_hash(names: pa.Array) -> pa.Array:
+        encoded = names.cast(pa.large_binary()).dictionary_encode()
+        hashes = [hashlib.blake2b(name, key=key, digest_size=16).hexdigest() for name in encoded.dictionary.to_pylist()]
+        return pa.array(hashes, pa.string()).take(encoded.indices)
 
-    return F.pandas_udf(keyed_hash, "string")(name)
+    return F.arrow_udf(keyed_hash, "string")(name)
 
 
 def archive_fingerprint(posts: DataFrame) -> str:

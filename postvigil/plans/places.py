@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from postvigil.functions import utc
 from postvigil.operators import clusters, heat, places, regions
-from postvigil.operators.risk import rate_posts
-from postvigil.plans.archive import Archive
+from postvigil.operators.groups import top_per_key
+from postvigil.operators.outbreaks import scan_outbreaks
+from postvigil.plans.archive import Archive, each_post_once
 
 
 def location_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +91,8 @@ def suspect_geocodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def location_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk levels and mean sentiment of the posts that name each place."""
     archive = Archive(spark, data_dir)
-    texts = archive.texts().join(places.places_per_post(archive.points()), "row_id")
-    return regions.risk_profile(rate_posts(texts, archive.watch_terms, archive.lexicon))
+    rated = archive.rated().select("row_id", "risk_level", "compound")
+    return regions.risk_profile(rated.join(places.places_per_post(archive.points()), "row_id"))
 
 
 def regional_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +114,17 @@ def crisis_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return regions.hotspots(archive.points(archive.high_risk))
 
 
+def crisis_outbreak_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Areas and runs of days with more high-risk posts than the area's usual share and the overall trend explain.
+
+    A post counts once, by its last row, and at the first place it names.
+    """
+    archive = Archive(spark, data_dir)
+    current = each_post_once(archive.read("posts").select("post_id", "row_id"))
+    points = Archive(spark, data_dir, archive.posts.where(archive.high_risk)).points(utc.day().alias("day"))
+    return scan_outbreaks(top_per_key(points, ["row_id"], ["pos"], 1).join(current, "row_id", "left_semi"))
+
+
 def hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places named in high-risk posts, joined into crisis areas of any shape."""
     archive = Archive(spark, data_dir)

@@ -12,6 +12,7 @@ from tests.support import rows, tuples
     "collect_classify_geolocate", "listing_top_posts", "refresh_term_statistics", "engagement_growth", "map_center",
     "hotspot_clusters", "regional_map_centers", "subreddit_flow_rank", "approx_frequent_phrases",
     "posts_resembling_high_risk", "post_topics", "daily_volume_forecast", "stream_subreddit_totals",
+    "stream_posting_bursts", "classification_statistics", "crisis_outbreak_scan", "risk_term_neighbors",
 ])
 def test_no_posts_give_no_rows(spark, make_tables, name):
     assert rows(entry_points()[name](spark, make_tables())) == []

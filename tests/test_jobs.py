@@ -1,26 +1,44 @@
 """What the batch jobs write, refuse and resume. All posts and people here are made up."""
 
 import csv
+import itertools
 import json
 import re
+from collections import Counter
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from postvigil import cli
 from postvigil.catalog import entry_points
+from postvigil.functions.labels import RISK_LEVELS
 from postvigil.jobs import chain
-from postvigil.jobs.classify import classify_post_files, classify_posts
+from postvigil.jobs.classify import classification_statistics, classify_post_files, classify_posts, classify_with_statistics
 from postvigil.jobs.collect import collect_posts, collect_weekly_top_posts, subreddit_statistics
 from postvigil.jobs.geolocate import geolocate_posts
 from postvigil.jobs.maintain import validate_submissions
 from postvigil.jobs.publish import anonymize_posts
+from postvigil.jobs.purge import purge_withdrawn_posts
 from postvigil.jobs.transfer import load_post_files
+from postvigil.sources.tables import Tables
 from postvigil.wordlists import DEFAULT_COMMUNITIES
-from tests.support import as_table, assert_same_rows, by_definition, fetch, post, read_table, rows, tuples, write_tables
+from tests.support import (
+    as_table,
+    assert_same_rows,
+    at,
+    by_definition,
+    fetch,
+    post,
+    read_table,
+    rows,
+    scratch_tables,
+    tuples,
+    write_tables,
+)
 
 
 def read_csv(folder: Path) -> list[dict]:
@@ -146,11 +164,63 @@ def test_mapping_writes_no_empty_output(spark, make_tables, tmp_path, text, outp
     assert names_in(tmp_path / "out") == outputs
 
 
-def test_mapping_stops_without_output_on_unreadable_input(spark, data_dir, tmp_path):
-    (tmp_path / "in.json").write_text('[{"content": "Zor"}, {"cut off')
-    with pytest.raises(Py4JJavaError, match="(?i)malformed"):
-        geolocate_posts(spark, data_dir, input_path=f"{tmp_path}/in.json", output_dir=f"{tmp_path}/out")
-    assert names_in(tmp_path) == ["in.json"]
+@pytest.mark.parametrize("job", [classify_posts, geolocate_posts])
+@pytest.mark.parametrize("name, body", [
+    ("in.json", '[{"content": "Zor"}, {"cut off'),
+    ("in.csv", 'post_id,content\na,Zor\nb,"cut off\nc,Zor\n'),
+    ("in.csv", "post_id,content\na,Zor\nb,Zor,too wide\n"),
+])
+def test_unreadable_input_stops_a_job_without_output(spark, data_dir, tmp_path, job, name, body):
+    (tmp_path / name).write_text(body)
+    with pytest.raises((Py4JJavaError, PySparkException, ValueError), match="(?i)malformed"):
+        job(spark, data_dir, input_path=f"{tmp_path}/{name}", output_dir=f"{tmp_path}/out")
+    assert names_in(tmp_path) == [name]
+
+
+@pytest.mark.parametrize("row_ids", [("1", "", "x7"), ("5", "5", "6")])
+def test_unusable_row_ids_lose_and_double_no_post(spark, make_tables, tmp_path, row_ids):
+    lines = map(",".join, zip(row_ids, "abc", ["fine", "overdose in Zor", "suicide in Zor"]))
+    (tmp_path / "in.csv").write_text("\n".join(["row_id,post_id,content", *lines]))
+    classified = classify_posts(spark, make_tables(), input_path=f"{tmp_path}/in.csv")
+    assert tuples(classified, "row_id", "post_id", "high_risk_matches") == [(0, "a", 0), (1, "b", 1), (2, "c", 1)]
+
+
+def test_one_call_gives_the_posts_and_all_four_tables(spark, make_tables, tmp_path):
+    (tmp_path / "in.csv").write_text("subreddit,content\nCalm,overdose\n Calm,good\nCalm,good\n,good\n")
+    before, out = scratch_tables(spark), tmp_path / "out"
+    run = classify_with_statistics(Tables(spark, make_tables()), f"{tmp_path}/in.csv", output_dir=str(out))
+    assert run.posts.count() == 4 and len(names_in(out)) == 5 and scratch_tables(spark) <= before
+    assert tuples(run.statistics["risk_counts"]) == [("High-Risk", 1, 25), ("Low Concern", 3, 75)]
+    assert tuples(run.statistics["subreddit_risk_crosstab"]) == [(" Calm", 0, 1, 0), ("Calm", 1, 1, 0)]
+
+
+def test_statistics_of_exported_files(spark, data_dir):
+    keys = ["file_id", "record_no"]
+    records = rows(classify_post_files(spark, data_dir).join(load_post_files(spark, data_dir).select(*keys, "subreddit"), keys))
+    expected = Counter()
+    for row in records:
+        expected["sentiment_counts", row["sentiment"], "(all)"] += 1
+        expected["risk_counts", "(all)", row["risk_level"]] += 1
+        for column, level in itertools.product(("sentiment", "subreddit"), RISK_LEVELS):
+            if row[column] is not None:
+                expected[f"{column}_risk_crosstab", row[column], level] += level == row["risk_level"]
+    assert tuples(classification_statistics(spark, data_dir)) == sorted((*cell, n) for cell, n in expected.items())
+
+
+def test_purging_follows_the_current_body_and_leaves_all_else(spark, make_tables, tmp_path):
+    posts = [post(1, "text"), post(2, "[removed]"), post(3, "text"), post(4, "[deleted]", post_id="p3"), post(5, " [deleted]")]
+    fetches = [fetch(1, "p1", "[removed]", fetched_at=at(hours=1))] * 2 + [fetch(2, "p1", "text"), fetch(3, "p2", None)] * 2
+    reviews = [
+        {"review_id": row_id, "row_id": row_id, "reviewer": "r", "reviewed_at": at(), "label": None, "fold": "test"}
+        for row_id in (1, 1, 2, 3, 99, 99)
+    ]
+    out = f"{tmp_path}/out"
+    log = purge_withdrawn_posts(spark, make_tables(posts=posts, submissions=fetches, post_reviews=reviews), output_dir=out)
+    assert tuples(log) == [("p1", "removed", 1, 4, 2), ("p3", "deleted", 2, 0, 1)]
+    assert_same_rows(read_table(out, "posts"), [posts[1], posts[4]])
+    assert_same_rows(read_table(out, "submissions"), fetches[3::2])
+    assert sorted(row["row_id"] for row in read_table(out, "post_reviews")) == [2, 99, 99]
+    assert purge_withdrawn_posts(spark, out).isEmpty()
 
 
 def test_a_stopped_chain_resumes_after_its_last_finished_stage(spark, data_dir, tmp_path, monkeypatch):
@@ -226,3 +296,6 @@ def test_command_line(spark, data_dir, tmp_path, monkeypatch):
         cli.main(["listing_top_posts", data_dir, *options])
     with pytest.raises(SystemExit, match="submissions.parquet does not exist"):
         cli.main(["listing_top_posts", str(tmp_path)])
+    monkeypatch.delenv("POSTVIGIL_SECRET", raising=False)
+    with pytest.raises(SystemExit, match="set POSTVIGIL_SECRET"):
+        cli.main(["anonymize_posts", data_dir])

@@ -6,6 +6,8 @@ import pytest
 
 from postvigil.catalog import entry_points
 from postvigil.operators import sizing
+from postvigil.operators.risk import classify
+from postvigil.sources.tables import Tables
 from tests.support import assert_same_rows, by_definition
 
 
@@ -18,7 +20,7 @@ def plan(spark, data_dir, monkeypatch):
 
 @pytest.mark.parametrize("name, shuffles", [
     ("clean_post_text", 0), ("sentiment_word_valences", 0), ("tfidf_top_terms", 0), ("heat_points", 0),
-    ("risk_term_evidence", 0), ("risk_levels", 1), ("relevant_submissions", 1), ("top_locations", 1),
+    ("risk_term_evidence", 0), ("risk_levels", 0), ("relevant_submissions", 1), ("top_locations", 1),
 ])
 def test_text_work_stays_in_the_jvm_and_in_its_task(plan, name, shuffles):
     text = plan(name)
@@ -26,13 +28,27 @@ def test_text_work_stays_in_the_jvm_and_in_its_task(plan, name, shuffles):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", text)
 
 
+@pytest.mark.parametrize("name", ["top_terms_by_risk", "location_risk_profile"])
+def test_no_shuffle_carries_post_text(spark, data_dir, plan, capsys, name):
+    entry_points()[name](spark, data_dir).explain("formatted")
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not re.search(r"\b(title|content|text|whole)#", " ".join(shuffled))
+
+
+def test_classification_is_a_projection_after_the_fit(spark, data_dir):
+    tables = Tables(spark, data_dir)
+    classified = classify(tables.read("posts"), tables.watch_terms, tables.lexicon, tables.stop_words.weighting)
+    text = classified._jdf.queryExecution().executedPlan().toString()
+    assert text.count("FileScan") == 1 and not re.search("Exchange|Python", text)
+
+
 def test_listings_are_cut_before_the_shuffle_and_read_no_text(plan):
     text = plan("listing_top_posts")
     assert re.search(r"WindowGroupLimit .* Partial", text)
     assert "selftext" not in text
 
 
-@pytest.mark.parametrize("name", ["sentiment_scores", "heat_points"])
+@pytest.mark.parametrize("name", ["purge_withdrawn_posts", "heat_points"])
 def test_lookups_too_large_to_broadcast_are_joined_by_shuffle(spark, data_dir, plan, monkeypatch, request, name):
     monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
