@@ -70,7 +70,7 @@ class Groups:
         bits = max(count - 1, 1).bit_length()
         keys = scramble(*columns) >> bits << bits | np.arange(count, dtype=np.uint64)
         keys.sort()
-        self.order = (keys & (1 << bits) - 1).view(np.int64)
+        self.order = (keys & ((1 << bits) - 1)).view(np.int64)
         keys >>= bits
         heads = changes(*(column[self.order] for column in columns))
         clashes = heads & ~changes(keys)

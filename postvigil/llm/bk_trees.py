@@ -39,7 +39,7 @@ class Forest:
             waiting = waiting[reached[waiting] != waiting]
         return cls(bucket, fingerprint, parent, distance)
 
-    def search(self, bucket: np.ndarray, fingerprint: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def search(self, bucket: np.ndarray, fingerprint: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, ...]]:
         """Lots of (probe, node): each probe with all nodes within ``radius`` in the tree of its bucket.
 
         By the triangle inequality, only edges within ``radius`` of a probe's distance to a node can lead to one.

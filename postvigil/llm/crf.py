@@ -21,8 +21,8 @@ class Features:
     def __init__(self, words: Words):
         groups = Groups(words.keys)
         self._words, self._owners, self._hashes = words, [], []
-        self.numbers = groups.numbers()
-        self.keys, self._starts, self._ends = (values[groups.firsts] for values in (words.keys, words.starts, words.ends))
+        self.keys, self.numbers = words.keys[groups.firsts], groups.numbers()
+        self._starts, self._ends = words.starts[groups.firsts], words.ends[groups.firsts]
         self.add(np.zeros(len(self.keys), np.uint64)).add(self.keys)
 
     def add(self, values: np.ndarray, owners: np.ndarray | None = None) -> Features:
@@ -113,7 +113,8 @@ class Crf:
 
     def _forward_backward(self, chains: Chains) -> tuple[np.ndarray, np.ndarray]:
         """The marginals by step, and the expected number of each transition."""
-        scores = np.array([np.bincount(chains.owners, row[chains.features], chains.different_words) for row in self.weights])
+        per_feature = (row[chains.features] for row in self.weights)
+        scores = np.array([np.bincount(chains.owners, row, chains.different_words) for row in per_feature])
         beliefs = np.exp(scores - scores.max(axis=0)).take(chains.numbers, axis=1)
         moves = np.exp(self.transitions, dtype=np.float64)
         beliefs[:, chains.openings] /= beliefs[:, chains.openings].sum(axis=0)

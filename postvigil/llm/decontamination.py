@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -76,7 +76,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE)
     return docs.drop("leaks").alias("docs").join(leaked, same, "left").select("docs.*", leaks)
 
 
-def _leaks(items: Sequence[dict], min_score: float):
+def _leaks(items: Sequence[dict], min_score: float) -> Column:
     finder = _LeakFinder(items, min_score)
 
     def start():

@@ -6,7 +6,7 @@ puts all the records it has for one bucket into one row, and Spark shuffles and
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from types import SimpleNamespace
 
 import numpy as np
@@ -24,6 +24,7 @@ BUCKET_RECORDS = 1_000_000
 # A task splits its records into no more parcels than this.
 FAN_OUT = 1024
 
+# Records as columns: each attribute is an array with one element per record.
 Records = SimpleNamespace
 
 
@@ -36,17 +37,23 @@ def gathered(pieces: Iterable[Records]) -> Iterator[Records]:
     """Join small lots of records into lots of about ``BUCKET_RECORDS``."""
     held, count = [], 0
     for piece in pieces:
-        held.append(vars(piece))
-        count += len(next(iter(held[-1].values())))
+        held.append(piece)
+        count += len(next(iter(vars(piece).values())))
         if count >= BUCKET_RECORDS:
-            lot, held, count = _joined(held), [], 0
+            lot, held, count = concatenate(held), [], 0
             yield lot
     if count:
-        yield _joined(held)
+        yield concatenate(held)
 
 
-def _joined(pieces: list[dict]) -> Records:
-    return Records(**{name: np.concatenate([piece[name] for piece in pieces]) for name in pieces[0]})
+def concatenate(pieces: Sequence[Records]) -> Records:
+    """The records of all ``pieces``, in order."""
+    return Records(**{name: np.concatenate([getattr(piece, name) for piece in pieces]) for name in vars(pieces[0])})
+
+
+def select(records: Records, rows: np.ndarray) -> Records:
+    """Some of the records, by their numbers or by a mask."""
+    return Records(**{name: values[rows] for name, values in vars(records).items()})
 
 
 class Layout:
@@ -99,7 +106,11 @@ class Route(Layout):
 
     def arrivals(self, parcels: DataFrame) -> GroupedData:
         """The sent ``parcels``, grouped by the bucket they are for."""
-        return self.delivered(parcels).groupBy("bucket")
+        return self.grouped(self.delivered(parcels))
+
+    def grouped(self, rows: DataFrame) -> GroupedData:
+        """Any ``rows`` by their ``bucket``."""
+        return rows.groupBy("bucket")
 
     def delivered(self, parcels: DataFrame) -> DataFrame:
         """The sent records, in parcels whose ``bucket`` is the one they are for."""

@@ -1,20 +1,13 @@
-"""Language-model scoring with a hierarchical Pitman-Yor model of word pairs, learned from the corpus itself.
+"""Language-model scoring: how probable each text is under a hierarchical Pitman-Yor model of the corpus itself.
 
-Each word has a restaurant, whose customers are the words that follow it. Every table in those restaurants is a
-customer of their shared parent, the restaurant of single words, whose own parent is uniform over the vocabulary and
-one unknown word. A Gibbs sweep reseats all dishes of the word restaurants in parallel, and then those of the
-parent. A text's probability uses the predictions averaged over the last sweeps.
-
-Nothing is pruned, so the model grows with the corpus and stays distributed: pairs lie in buckets by their hash, and
-a bucket asks the table of words for what it needs, once per different word. Words are known by a 64-bit hash. A pair
-seen once has a table to itself in every seating; it isn't stored but counted again when texts are scored.
+The seating of the model is sampled by Gibbs sweeps, and a token's probability is averaged over the last of them.
+Tokens travel to the bucket that has their pair, are scored there, and come back as sums per document.
 """
 
 from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
-from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
@@ -22,11 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postvigil.functions.columns import zero_if_null
 from postvigil.llm.arrays import Groups, bucket_of, scramble
-from postvigil.llm.parcels import PARCEL_COLUMNS, Layout, Records, Route, buckets_for, gathered
-from postvigil.llm.seating import PitmanYor
-from postvigil.llm.words import WordReader, lots_of, non_blanks
+from postvigil.llm.franchise import END, Franchise, open_franchise, read_tokens
+from postvigil.llm.parcels import PARCEL_COLUMNS, Records, Route, concatenate, gathered, select
 from postvigil.operators.groups import sum_per_key
 from postvigil.sources.scratch import Scratch
 
@@ -38,14 +29,12 @@ BASELINE_SMOOTHING = 0.1
 # Scoring takes the buckets in this many passes, so that only a part of all tokens is in a shuffle at a time.
 SCORING_PASSES = 2
 
-# The token that ends a text, and the context of a text's first word.
-_END = 0
-
 # A pair with more customers than this, per bucket of the model, is known to every task, and its tokens may go to
 # any bucket. There can be no more such pairs than a bucket has records, divided by this.
 _FREQUENT_PER_BUCKET = 16
 
 _SUMS = {"ends": "i8", "n_tokens": "i8", "n_known": "i8", "base_score": "f8", "score": "f8"}
+_SUM_COLUMNS = "row_key long, ends long, n_tokens long, n_known long, base_score double, score double"
 
 
 def score_texts(
@@ -70,14 +59,14 @@ def score_texts(
     row_key = F.xxhash64("doc_id", "text").alias("row_key")
     texts = docs.select(row_key, F.lit(training).eqNullSafe(True).alias("training"), "text")
     with Scratch(docs.sparkSession) as scratch:
-        model, words, pairs = _count(texts, samples, strength, scratch)
+        model, words, pairs = open_franchise(texts, samples, strength, scratch)
         for sweep in range(burn_in + samples):
-            stale = words, pairs
+            superseded = words, pairs
             pairs = scratch.store(model.reseat_pairs(pairs, words, seed << 16 | sweep))
-            model, words = model.reseat_words(pairs, words, seed << 16 | sweep, scratch)
-            scratch.release(*stale)
-        frequent, passes = model.frequent_pairs(pairs), min(SCORING_PASSES, model.buckets)
-        parts = [scratch.store(model.score(texts, pairs, words, frequent, part, passes)) for part in range(passes)]
+            model, words = model.reseat_root(pairs, words, seed << 16 | sweep, scratch)
+            scratch.release(*superseded)
+        scorer = _Scorer(model, _frequent_pairs(model, pairs))
+        parts = [scratch.store(scorer.sums(texts, pairs, words, turn)) for turn in range(scorer.passes)]
         sums = scratch.keep(scratch.store(sum_per_key(functools.reduce(DataFrame.union, parts), ["row_key"])))
 
     # Repeated rows have one key, so their sums hold as many ends as there are copies.
@@ -94,253 +83,77 @@ def score_texts(
     return scored.select("docs.*", "sums.likelihood")
 
 
-def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
-    """Every token with its context, and with ``row_key`` and ``training`` of its text."""
-    reader = WordReader(non_blanks)
-    for batch in batches:
-        keys, training = batch["row_key"].to_numpy().view(np.uint64), batch["training"].to_numpy(zero_copy_only=False)
-        for rows, texts in lots_of(batch["text"]):
-            words = reader.read(texts)
-            tokens = np.insert(words.keys, words.bounds[1:], _END)
-            yield Records(
-                context=np.roll(tokens, 1),
-                word=tokens,
-                row_key=np.repeat(keys[rows], words.counts + 1),
-                training=np.repeat(training[rows], words.counts + 1),
-            )
-
-
-def _count(texts: DataFrame, samples: int, strength: float, scratch: Scratch) -> tuple[_Model, DataFrame, DataFrame]:
-    """The model with its words and repeated pairs, in the seating where every customer has an own table."""
-
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lot in gathered(Records(word=lot.word, training=lot.training) for lot in _tokens(batches)):
-            groups = Groups(lot.word)
-            counts = groups.reduce(np.add, lot.training.astype(np.int64))
-            yield pa.record_batch({"word": lot.word[groups.firsts].view(np.int64), "count": counts, "uses": groups.sizes})
-
-    counted = sum_per_key(texts.mapInArrow(count_words, "word long, count long, uses long"), ["word"])
-    count = F.col("count")
-    seating = {"tables": count, "root_customers": count, "root_tables": F.least(count, F.lit(1))}
-    words, totals = scratch.store_and_measure(
-        counted.withColumns({name: F.array_repeat(value, samples) for name, value in seating.items()}),
-        uses=zero_if_null(F.sum("uses")),
-        tokens=zero_if_null(F.sum(count)),
-        vocabulary=F.count_if(count > 0),
-        once=F.count_if(count == 1),
-        twice=F.count_if(count == 2),
-    )
-    root = PitmanYor.from_counts(totals["once"], totals["twice"], strength)
-    tokens, vocabulary = totals["tokens"], totals["vocabulary"]
-    model = _Model(buckets_for(totals["uses"]), tokens, vocabulary, root, root, [tokens] * samples, [vocabulary] * samples)
-    route = Route(model.buckets, context="u8", word="u8", customers="i8")
-
-    def offer_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lot in gathered(Records(context=lot.context, word=lot.word) for lot in _tokens(batches)):
-            groups = Groups(lot.context, lot.word)
-            context, word = lot.context[groups.firsts], lot.word[groups.firsts]
-            home = bucket_of(model.buckets, context, word)
-            yield from route.send(home, context=context, word=word, customers=groups.sizes).to_batches()
-
-    def keep_repeated(key: tuple, parcels: pa.Table) -> pa.Table:
-        offered = route.unpack(parcels)
-        groups = Groups(offered.context, offered.word)
-        counts = groups.reduce(np.add, offered.customers)
-        rows, customers = groups.firsts[counts > 1], counts[counts > 1]
-        tables = np.repeat(customers[:, None], samples, axis=1)
-        parcel = model.pairs.pack(context=offered.context[rows], word=offered.word[rows], customers=customers, tables=tables)
-        return pa.table({"bucket": key, "parcel": [parcel], "once": [(counts == 1).sum()], "twice": [(counts == 2).sum()]})
-
-    offers = route.arrivals(texts.where("training").mapInArrow(offer_pairs, PARCEL_COLUMNS))
-    pairs, rare = scratch.store_and_measure(
-        offers.applyInArrow(keep_repeated, f"{PARCEL_COLUMNS}, once long, twice long"),
-        once=zero_if_null(F.sum("once")),
-        twice=zero_if_null(F.sum("twice")),
-    )
-    return replace(model, restaurants=PitmanYor.from_counts(**rare, strength=strength)), words, pairs
-
-
-@dataclass
-class _Model:
-    """The few numbers that every task needs. Lists have one value per kept seating, the latest last.
-
-    In the table of words, ``count`` and ``tables`` are the customers and tables of the word's own restaurant, and
-    ``root_customers`` and ``root_tables`` those of the word as a dish of the parent.
-    """
-
-    buckets: int
-    tokens: int
-    vocabulary: int
-    restaurants: PitmanYor
-    root: PitmanYor
-    root_customers: list[int]
-    root_tables: list[int]
-    pairs: Layout = field(init=False)
-
-    def __post_init__(self):
-        per_seating = f"({len(self.root_tables)},)i8"
-        self.pairs = Layout(context="u8", word="u8", customers="i8", tables=per_seating)
-        self._questions = Route(self.buckets, word="u8", asker="i8", number="i4")
-        self._answers = Route(
-            self.buckets, number="i4", count="i8", tables=per_seating, root_customers=per_seating, root_tables=per_seating
-        )
-
-    def reseat_pairs(self, pairs: DataFrame, words: DataFrame, seed: int) -> DataFrame:
-        """The repeated pairs with a new seating."""
-
-        def reseat(rows: pa.Table, answers: pa.Table) -> pa.Table:
-            own = self.pairs.unpack(rows)
-            known, context, word = self._read_answers(own, answers)
-            other_tables = known.tables[context, -1] - own.tables[:, -1]
-            noise = scramble(own.context, own.word, seed)
-            drawn = self.restaurants.reseat(own.customers, other_tables, self._parent(known, -1)[word], noise)
-            own.tables = np.c_[own.tables[:, 1:], drawn]
-            return pa.table({"bucket": rows["bucket"], "parcel": [self.pairs.pack(**vars(own))]})
-
-        answers = self._look_up(pairs, self.pairs, words).groupBy("bucket")
-        return pairs.groupBy("bucket").cogroup(answers).applyInArrow(reseat, PARCEL_COLUMNS)
-
-    def reseat_words(self, pairs: DataFrame, words: DataFrame, seed: int, scratch: Scratch) -> tuple[_Model, DataFrame]:
-        """Send the pairs' latest tables to the parent as its customers, and seat those."""
-
-        def sharers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for own in gathered(self.pairs.unpack(parcel.as_py()) for batch in batches for parcel in batch["parcel"]):
-                keys, *sides = _vocabulary(own)
-                sums = [np.bincount(side, own.customers - own.tables[:, -1], len(keys)) for side in sides]
-                yield pa.record_batch([keys.view(np.int64), *np.array(sums, np.int64)], ["word", "as_context", "as_dish"])
-
-        @F.arrow_udf("long")
-        def reseat(word: pa.Array, customers: pa.Array, before: pa.Array) -> pa.Array:
-            uniform, noise = np.full(len(word), 1 / (self.vocabulary + 1)), scramble(word.to_numpy(), seed)
-            return pa.array(self.root.reseat(customers.to_numpy(), self.root_tables[-1] - before.to_numpy(), uniform, noise))
-
-        # Every customer who shares a table makes one table less.
-        sharing = sum_per_key(pairs.mapInArrow(sharers, "word long, as_context long, as_dish long"), ["word"])
-        customers = F.col("count") - zero_if_null("as_dish")
-        latest = {
-            "tables": F.col("count") - zero_if_null("as_context"),
-            "root_customers": customers,
-            "root_tables": reseat("word", customers, F.element_at("root_tables", -1)),
-        }
-        kept = [F.slice(F.array_append(name, value), 2, len(self.root_tables)).alias(name) for name, value in latest.items()]
-        reseated, totals = scratch.store_and_measure(
-            words.where(F.col("count") > 0).join(sharing, "word", "left").select("word", "count", *kept),
-            **{name: zero_if_null(F.sum(F.element_at(name, -1))) for name in ("root_customers", "root_tables")},
-        )
-        return replace(self, **{name: [*getattr(self, name)[1:], total] for name, total in totals.items()}), reseated
-
-    def frequent_pairs(self, pairs: DataFrame) -> Records:
-        """The pairs whose tokens would crowd their bucket."""
-
-        def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for own in gathered(self.pairs.unpack(parcel.as_py()) for batch in batches for parcel in batch["parcel"]):
-                if (rows := own.customers > _FREQUENT_PER_BUCKET * self.buckets).any():
-                    yield pa.record_batch({"parcel": [self.pairs.pack(**_rows(own, rows))]})
-
-        return self.pairs.unpack(pairs.mapInArrow(pick, "parcel binary").toArrow())
-
-    def score(self, texts: DataFrame, pairs: DataFrame, words: DataFrame, frequent: Records, part: int, parts: int) -> DataFrame:
-        """Per ``row_key``, the sums over its tokens in the buckets whose number leaves the remainder ``part``."""
-        route = Route(self.buckets, context="u8", word="u8", row_key="u8", training="?")
-        results = Route(self.buckets, row_key="u8", **_SUMS)
-
-        def addressed(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
-            crowding = pd.Index(scramble(frequent.context, frequent.word))
-            for lot in _tokens(batches):
-                lot.destination = bucket_of(self.buckets, lot.context, lot.word)
-                moved = np.flatnonzero(crowding.get_indexer(scramble(lot.context, lot.word)) >= 0)
-                lot.destination[moved] = bucket_of(self.buckets, lot.row_key[moved])
-                yield Records(**_rows(lot, np.flatnonzero(lot.destination % parts == part)))
-
-        def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for lot in gathered(addressed(batches)):
-                yield from route.send(**vars(lot)).to_batches()
-
-        def score_bucket(parcels: pa.Table, model_rows: pa.Table) -> pa.Table:
-            tokens, stored = route.unpack(parcels), model_rows["stored"].to_numpy()
-            sums = self._score(tokens, [self.pairs.unpack(model_rows.filter(stored)), frequent], model_rows.filter(~stored))
-            return results.send(bucket_of(self.buckets, sums["row_key"]), **sums)
-
-        def add_up(parcels: pa.Table) -> pa.Table:
-            sums = _sum_by_row(**vars(results.unpack(parcels)))
-            return pa.table(sums | {"row_key": sums["row_key"].view(np.int64)})
-
-        tokens = route.delivered(texts.mapInArrow(offer, PARCEL_COLUMNS))
-        stored = pairs.where(F.col("bucket") % parts == part).select("bucket", "parcel", F.lit(True).alias("stored"))
-        model_rows = stored.union(self._look_up(tokens, route, words).withColumn("stored", F.lit(False)))
-        scored = tokens.groupBy("bucket").cogroup(model_rows.groupBy("bucket")).applyInArrow(score_bucket, PARCEL_COLUMNS)
-        columns = "row_key long, ends long, n_tokens long, n_known long, base_score double, score double"
-        return results.arrivals(scored).applyInArrow(add_up, columns)
-
-    def _score(self, tokens: Records, repeated: list[Records], answers: pa.Table) -> dict[str, np.ndarray]:
-        known, context, word = self._read_answers(tokens, answers)
-        stored = Records(**{name: np.concatenate([getattr(own, name) for own in repeated]) for name in self.pairs.types})
-        # The stored pairs come first, so each heads the group of its tokens. Any other pair was seen at most once.
-        groups, size = Groups(np.r_[stored.context, tokens.context], np.r_[stored.word, tokens.word]), len(stored.word)
-        seen = groups.reduce(np.logical_or, np.r_[np.zeros(size, bool), tokens.training])
-        pair = groups.spread(np.where(groups.firsts < size, groups.firsts, size + seen))[size:]
-        customers, in_context, probability = np.r_[stored.customers, 0, 1][pair], known.count[context], 0
-        for seating in range(len(self.root_tables)):
-            tables, parent = np.r_[stored.tables[:, seating], 0, 1][pair], self._parent(known, seating)[word]
-            probability += self.restaurants.predict(customers, tables, in_context, known.tables[context, seating], parent)
-        baseline = (known.count + BASELINE_SMOOTHING) / (self.tokens + BASELINE_SMOOTHING * (self.vocabulary + 1))
-        return _sum_by_row(
+def _frequent_pairs(model: Franchise, pairs: DataFrame) -> Records:
+    """The pairs whose tokens would crowd their bucket."""
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for own in model.unpack_pairs(batches):
+            if (rows := own.customers > _FREQUENT_PER_BUCKET * model.buckets).any():
+                yield pa.record_batch({"parcel": [model.pair_layout.pack(**vars(select(own, rows)))]})
+
+    return model.pair_layout.unpack(pairs.mapInArrow(pick, "parcel binary").toArrow())
+
+
+class _Scorer:
+    """Scores tokens under the kept seatings of a model."""
+
+    def __init__(self, model: Franchise, frequent: Records):
+        self.model, self.frequent, self.passes = model, frequent, min(SCORING_PASSES, model.buckets)
+        self.tokens = Route(model.buckets, context="u8", word="u8", row_key="u8", training="?")
+        self.results = Route(model.buckets, row_key="u8", **_SUMS)
+
+    def sums(self, texts: DataFrame, pairs: DataFrame, words: DataFrame, turn: int) -> DataFrame:
+        """Per ``row_key``, the sums over those of its tokens whose bucket has this ``turn``."""
+        tokens = self.tokens.delivered(texts.mapInArrow(lambda batches: self._offer(batches, turn), PARCEL_COLUMNS))
+        stored = pairs.where(F.col("bucket") % self.passes == turn).select("bucket", "parcel", F.lit(True))
+        answers = self.model.look_up(tokens, self.tokens, words).withColumn("stored", F.lit(False))
+        met = self.tokens.grouped(tokens).cogroup(self.tokens.grouped(answers.union(stored)))
+        scored = met.applyInArrow(lambda parcels, model_rows: self._score(parcels, model_rows), PARCEL_COLUMNS)
+        return self.results.arrivals(scored).applyInArrow(lambda parcels: self._add_up(parcels), _SUM_COLUMNS)
+
+    def _offer(self, batches: Iterator[pa.RecordBatch], turn: int) -> Iterator[pa.RecordBatch]:
+        crowding = pd.Index(scramble(self.frequent.context, self.frequent.word))
+
+        def due(lot: Records) -> Records:
+            lot.destination = bucket_of(self.model.buckets, lot.context, lot.word)
+            moved = np.flatnonzero(crowding.get_indexer(scramble(lot.context, lot.word)) >= 0)
+            lot.destination[moved] = bucket_of(self.model.buckets, lot.row_key[moved])
+            return select(lot, np.flatnonzero(lot.destination % self.passes == turn))
+
+        for lot in gathered(map(due, read_tokens(batches))):
+            yield from self.tokens.send(**vars(lot)).to_batches()
+
+    def _score(self, parcels: pa.Table, model_rows: pa.Table) -> pa.Table:
+        model, tokens, is_stored = self.model, self.tokens.unpack(parcels), model_rows["stored"].to_numpy()
+        known, context, word = model.read_answers(tokens, model_rows.filter(~is_stored))
+        stored = concatenate([model.pair_layout.unpack(model_rows.filter(is_stored)), self.frequent])
+        pair = _find_pairs(tokens, stored)
+        customers, all_customers, probability = np.r_[stored.customers, 0, 1][pair], known.count[context], 0
+        for sample in range(model.samples):
+            tables, all_tables = np.r_[stored.tables[:, sample], 0, 1][pair], known.tables[context, sample]
+            parent = model.root_probability(known, sample)[word]
+            probability += model.restaurants.predict(customers, tables, all_customers, all_tables, parent)
+        baseline = (known.count + BASELINE_SMOOTHING) / (model.tokens + BASELINE_SMOOTHING * (model.vocabulary + 1))
+        sums = _sum_by_row(
             tokens.row_key,
-            ends=tokens.word == _END,
+            ends=tokens.word == END,
             n_tokens=np.ones(len(word), bool),
             n_known=(known.count > 0)[word],
             base_score=np.log10(baseline)[word],
-            score=np.log10(probability / len(self.root_tables)),
+            score=np.log10(probability / model.samples),
         )
+        return self.results.send(bucket_of(model.buckets, sums["row_key"]), **sums)
+
+    def _add_up(self, parcels: pa.Table) -> pa.Table:
+        sums = _sum_by_row(**vars(self.results.unpack(parcels)))
+        return pa.table(sums | {"row_key": sums["row_key"].view(np.int64)})
+
 
-    def _parent(self, known: Records, seating: int) -> np.ndarray:
-        totals = self.root_customers[seating], self.root_tables[seating]
-        own = known.root_customers[:, seating], known.root_tables[:, seating]
-        return self.root.predict(*own, *totals, 1 / (self.vocabulary + 1))
-
-    def _look_up(self, parcels: DataFrame, layout: Layout, words: DataFrame) -> DataFrame:
-        """Parcels that tell each bucket of pairs about the known words in it."""
-
-        def ask(key: tuple, rows: pa.Table) -> pa.Table:
-            own = layout.unpack(rows)
-            keys = pd.unique(np.r_[own.context, own.word])
-            keys.sort()
-            asker, number = np.full(len(keys), key[0].as_py()), np.arange(len(keys))
-            return self._questions.send((keys >> 33).view(np.int64) * self.buckets >> 31, word=keys, asker=asker, number=number)
-
-        def answer(rows: pa.Table, questions: pa.Table) -> pa.Table:
-            asked = self._questions.unpack(questions)
-            found = pd.Index(rows["word"].to_numpy()).get_indexer(asked.word.view(np.int64))
-            known, found = found >= 0, found[found >= 0]
-            seatings = {
-                name: rows[name].combine_chunks().flatten().to_numpy().reshape(-1, len(self.root_tables))[found]
-                for name in ("tables", "root_customers", "root_tables")
-            }
-            count = rows["count"].to_numpy()[found]
-            return self._answers.send(asked.asker[known], number=asked.number[known], count=count, **seatings)
-
-        questions = self._questions.arrivals(parcels.groupBy("bucket").applyInArrow(ask, PARCEL_COLUMNS))
-        shelved = words.withColumn("bucket", F.shiftright(F.shiftrightunsigned("word", 33) * self.buckets, 31))
-        return self._answers.delivered(shelved.groupBy("bucket").cogroup(questions).applyInArrow(answer, PARCEL_COLUMNS))
-
-    def _read_answers(self, pairs: Records, answers: pa.Table) -> tuple[Records, np.ndarray, np.ndarray]:
-        """The rows of the different words of ``pairs``, zero for unknown ones, and each pair's two row numbers."""
-        keys, context, word = _vocabulary(pairs)
-        answered, known = self._answers.unpack(answers), {}
-        for name in ("count", "tables", "root_customers", "root_tables"):
-            known[name] = np.zeros(len(keys), self._answers.types[name])
-            known[name][answered.number] = getattr(answered, name)
-        return Records(**known), context, word
-
-
-def _vocabulary(pairs: Records) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted different words of ``pairs``, and the places of each pair's context and word among them."""
-    numbers, keys = pd.factorize(np.r_[pairs.context, pairs.word], sort=True)
-    return keys, numbers[: len(pairs.word)], numbers[len(pairs.word) :]
-
-
-def _rows(records: Records, rows: np.ndarray) -> dict[str, np.ndarray]:
-    return {name: values[rows] for name, values in vars(records).items()}
+def _find_pairs(tokens: Records, stored: Records) -> np.ndarray:
+    """Each token's row in ``stored``. The two rows after those stand for the pairs seen never and once."""
+    groups, size = Groups(np.r_[stored.context, tokens.context], np.r_[stored.word, tokens.word]), len(stored.word)
+    seen = groups.reduce(np.logical_or, np.r_[np.zeros(size, bool), tokens.training])
+    return groups.spread(np.where(groups.firsts < size, groups.firsts, size + seen))[size:]
 
 
 def _sum_by_row(row_key: np.ndarray, **values: np.ndarray) -> dict[str, np.ndarray]:

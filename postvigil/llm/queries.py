@@ -10,6 +10,7 @@ from postvigil.llm import (
     decontamination,
     language_id,
     mixing,
+    multiset_hash,
     perplexity,
     repeats,
     simhash,
@@ -43,9 +44,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's weight and copies in a mixture of half the tokens, with large labels toned down."""
-    text = F.col("text")
-    docs = read_documents(spark, data_dir).withColumns({"topic": mixing.topic_of(text), "n_tokens": mixing.word_count(text)})
-    mixed = mixing.mix(docs.select("doc_id", "source", "lang", "topic", "n_tokens"), tokens=F.col("n_tokens"))
+    topic, n_tokens = mixing.topic_of(F.col("text")).alias("topic"), mixing.word_count(F.col("text")).alias("n_tokens")
+    docs = read_documents(spark, data_dir).select("doc_id", "source", "lang", topic, n_tokens)
+    mixed = mixing.mix(docs, tokens=F.col("n_tokens"))
     return mixed.withColumns({"probability": F.least("weight", F.lit(1.0)), "sampled": F.col("copies") > 0})
 
 
@@ -62,6 +63,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, which is the same for the same paragraphs in any order."""
+    fingerprinted = multiset_hash.with_fingerprints(read_documents(spark, data_dir))
+    return fingerprinted.select("doc_id", multiset_hash.to_hex(F.col("fingerprint")).alias("fingerprint"))
+
+
 def document_tokens(spark: SparkSession, data_dir: str, *, tokenizer_path: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it is too long for a model's context."""
     counted = token_counts.count_tokens(read_documents(spark, data_dir), tokenizer_path)
@@ -72,9 +79,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main language and its spans of each language. A third of the documents is held out."""
     held_out = in_fold(1, 3)
     model = language_id.fit_languages(read_table(spark, data_dir, "documents").where(~held_out))
-    return language_id.identify_languages(read_documents(spark, data_dir), model).select(
-        "doc_id", held_out.alias("held_out"), F.col("language.code").alias("lang_pred"), "language.score", "language.spans"
-    )
+    identified = language_id.identify_languages(read_documents(spark, data_dir), model)
+    return identified.select("doc_id", held_out.alias("held_out"), "language.*").withColumnRenamed("code", "lang_pred")
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:

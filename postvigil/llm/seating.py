@@ -33,13 +33,20 @@ class PitmanYor:
         return cls(min(max((once + 1) / (once + 2 * twice + 2), 0.05), 0.95), strength)
 
     def predict(
-        self, customers: np.ndarray, tables: np.ndarray, all_customers: np.ndarray, all_tables: np.ndarray, parent: np.ndarray
+        self,
+        customers: np.ndarray,
+        tables: np.ndarray,
+        all_customers: np.ndarray,
+        all_tables: np.ndarray,
+        parent: np.ndarray,
     ) -> np.ndarray:
         """The probability that the next customer orders a dish, to which the parent restaurant gives ``parent``."""
         new_table = self.strength + self.discount * all_tables
         return (customers - self.discount * tables + new_table * parent) / (self.strength + all_customers)
 
-    def reseat(self, customers: np.ndarray, other_tables: np.ndarray, parent: np.ndarray, noise: np.ndarray) -> np.ndarray:
+    def reseat(
+        self, customers: np.ndarray, other_tables: np.ndarray, parent: np.ndarray, noise: np.ndarray
+    ) -> np.ndarray:
         """For each dish, draw how many tables its ``customers`` take, with 64 random bits of ``noise``.
 
         A crowd above ``EXACT_CUSTOMERS`` is treated as several of that size, each with its share of the restaurant.

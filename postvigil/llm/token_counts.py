@@ -94,15 +94,15 @@ def _state_maps(transducer: Transducer, chunks: np.ndarray, first_state: int) ->
     with_blanks = np.append(np.flatnonzero((chunks == BLANK).any(axis=1)), len(chunks) - 1)
 
     entries = exits = emitted = np.empty(0, np.int64)
-    wanted, reach = np.arange(len(chunks)) << 32 | np.r_[first_state, likely], 1
+    wanted, reach = _entry(np.arange(len(chunks)), np.r_[first_state, likely]), 1
     while len(wanted):
         left, counts = _run(transducer, wanted & _STATE, chunks[wanted >> 32])
         entries, exits, emitted = np.r_[entries, wanted], np.r_[exits, left], np.r_[emitted, counts]
-        chunk, state = np.divmod(_missing((wanted >> 32) + 1 << 32 | left, entries), 1 << 32)
+        chunk, state = np.divmod(_missing(_entry((wanted >> 32) + 1, left), entries), 1 << 32)
         chunk, state = chunk[chunk < len(chunks)], state[chunk < len(chunks)]
         # In a long periodic word the same few states recur, so each is tried on ever more of the following chunks.
         origin, ahead = unroll(np.minimum(with_blanks[np.searchsorted(with_blanks, chunk)] - chunk + 1, reach))
-        wanted = _missing(chunk[origin] + ahead << 32 | state[origin], entries)
+        wanted = _missing(_entry(chunk[origin] + ahead, state[origin]), entries)
         reach = min(2 * reach, len(chunks) // max(len(chunk), 1) + 1)
 
     order = np.argsort(entries)
@@ -110,11 +110,16 @@ def _state_maps(transducer: Transducer, chunks: np.ndarray, first_state: int) ->
     entry = unroll(np.bincount(chunk))[1]
     last = chunk == len(chunks) - 1
     maps = StateMaps(*np.zeros((2, len(chunks), entry.max() + 1), np.int64), exits[last])
-    maps.next_entry[chunk, entry] = np.where(last, entry, entry.take(np.searchsorted(entries, chunk + 1 << 32 | exits), mode="clip"))
+    following = entry.take(np.searchsorted(entries, _entry(chunk + 1, exits)), mode="clip")
+    maps.next_entry[chunk, entry] = np.where(last, entry, following)
     maps.emitted[chunk, entry] = emitted[order]
     return maps
 
 
+def _entry(chunk: np.ndarray, state: np.ndarray) -> np.ndarray:
+    return chunk << 32 | state
+
+
 def _missing(wanted: np.ndarray, known: np.ndarray) -> np.ndarray:
     known = np.sort(known)
     return np.unique(wanted[known.take(np.searchsorted(known, wanted), mode="clip") != wanted])

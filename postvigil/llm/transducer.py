@@ -31,12 +31,16 @@ MAX_TRANSITIONS = 1_500_000
 # The only way of splitting and normalising that can be compiled, as tokenizer files write it.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
-NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 
 _UNFINISHED_CONTRACTIONS = {word[:length] for word in CONTRACTIONS for length in range(1, len(word))}
 
 # A lone surrogate is in no text, so it can stand for a special token. No token is spelled with the other two.
-_SPECIAL, _WORD_END, _BEYOND = "\ud800", "￾", "￿"
+_SPECIAL, _WORD_END, _BEYOND = "\ud800", "\ufffe", "\uffff"
 _LETTER, _DIGIT, _SIGN, _SPACE = "letter", "digit", "sign", "space"
 
 
@@ -91,8 +95,8 @@ class WordAutomaton:
         key = guess << 16 | ord(unit)
         if key not in self._moves:
             read, options = self._guesses.by_number[guess]
-            origin, first, end = (bisect_left(self._tokens, text) for text in (read, read + unit, read + unit + _BEYOND))
-            options, moves = options >> first - origin & (1 << end - first) - 1, []
+            origin, first, end = (bisect_left(self._tokens, read + more) for more in ("", unit, unit + _BEYOND))
+            options, moves = (options >> (first - origin)) & ((1 << (end - first)) - 1), []
             if options & 1 and self._tokens[first] == read + unit:
                 options -= 1
                 moves.append((self.start[0] if unit == _WORD_END else self._guess_after(first), 1))
@@ -152,8 +156,10 @@ class Transducer:
 
     def prepare(self, text: str) -> str:
         """The text with one character for each special token, and with accents composed."""
-        parts = self._special.split(text)
-        return _SPECIAL.join(p if unicodedata.is_normalized("NFC", p) else self._normalizer.normalize_str(p) for p in parts)
+        return _SPECIAL.join(
+            part if unicodedata.is_normalized("NFC", part) else self._normalizer.normalize_str(part)
+            for part in self._special.split(text)
+        )
 
     def symbols(self, prepared: str) -> np.ndarray:
         """A number for each character. Characters that the tokenizer treats alike share it."""
@@ -175,19 +181,19 @@ class Transducer:
             self._values[slot] = self._compile(*divmod(int(self._keys[slot]), 1 << 21))
         self.transitions += len(new)
         values = self._values.take(slots)
-        return values >> 24, values & (1 << 24) - 1
+        return values >> 24, values & 0xFFFFFF
 
     def _slots(self, keys: np.ndarray) -> tuple[np.ndarray, set[int]]:
         """Each key's slot in the table of transitions, found by linear probing, and the slots that are newly taken."""
         size = len(self._keys)
-        slots, new = (keys.view(np.uint64) * MULTIPLIERS[0] >> 65 - size.bit_length()).view(np.int64), set()
+        slots, new = ((keys.view(np.uint64) * MULTIPLIERS[0]) >> (65 - size.bit_length())).view(np.int64), set()
         astray = np.flatnonzero(self._keys.take(slots) != keys)
         while len(astray):
             if len(free := astray[self._keys[slots[astray]] < 0]):
                 self._keys[slots[free]] = keys[free]
                 new.update(slots[free].tolist())
             astray = astray[self._keys[slots[astray]] != keys[astray]]
-            slots[astray] = slots[astray] + 1 & size - 1
+            slots[astray] = (slots[astray] + 1) & (size - 1)
         return slots, new
 
     def _describe(self, char: str) -> tuple[tuple[str, str], ...]:

@@ -92,7 +92,8 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tole
         )
         moves = scratch.store(salted_lookup(both, both.groupBy(*node).count(), node, ["target"]))
         start = seeds.unpivot("host", list(_SIDES), "side", "visits").where(F.col("visits") > 0)
-        state, seeded = scratch.store_and_measure(start.select(*node, "visits", F.col("visits").alias("arrived")), **totals)
+        start = start.select(*node, "visits", F.col("visits").alias("arrived"))
+        state, seeded = scratch.store_and_measure(start, **totals)
         latest = seeded
         while any(latest[f"{side}_arrived"] > tolerance * seeded[f"{side}_visits"] for side in _SIDES):
             flow = damping * F.col("arrived") / F.col("count")
@@ -116,7 +117,8 @@ def _rules_per_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     rules = rules.select(_lower_ascii(F.col("host")).alias("domain"), "path", "verdict")
     above = hosts.select("host", F.explode(let(F.split("host", r"\."), domains)).alias("domain"))
     name = F.concat("domain", "path")
-    strongest_first = F.sort_array(F.collect_set(F.struct(F.length(name), "verdict", name.alias("rule"), "path")), False)
+    ranked = F.struct(F.length(name).alias("length"), "verdict", name.alias("rule"), "path")
+    strongest_first = F.sort_array(F.collect_set(ranked), asc=False)
     return lookup(above, rules, ["domain"], ["host"]).dropna().groupBy("host").agg(strongest_first.alias("rules"))
 
 

@@ -64,40 +64,44 @@ class Bm25Index:
         too; otherwise the cursors skip to the end of the nearest block.
         """
         cursors = np.sort(queries << 32 | self._rank[self._list_starts[numbers]])
-        cursors = cursors[changes(cursors)]
+        cursors, bar = cursors[changes(cursors)], threshold - _SLACK
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         while len(cursors):
             query, posting = cursors >> 32, self._by_rank[cursors & 0xFFFFFFFF]
-            entry, heads = self._entry[posting], np.flatnonzero(changes(query))
-            sizes = np.diff(heads, append=len(cursors))
-            bounds = np.r_[0, self._list_max[posting].cumsum()]
-            pivots = np.maximum(np.searchsorted(bounds, bounds[heads] + threshold - _SLACK) - 1, heads)
-            hopeful = pivots < heads + sizes
-            pivot_entry = np.repeat(np.where(hopeful, entry.take(pivots, mode="clip"), -1), sizes)
+            entry, pivot_entry = self._entry[posting], self._pivots(query, posting, bar)
             moving = np.flatnonzero(entry <= pivot_entry)
-            if not len(moving):
-                break
-
             starts = np.flatnonzero(changes(query[moving]))
-            counts, pivot = np.diff(starts, append=len(moving)), pivot_entry[moving[starts]]
+            counts, leaders = np.diff(starts, append=len(moving)), moving[starts]
+
             lists = self._key(self._term[posting[moving]], 0)
             sought = lists + pivot_entry[moving]
             blocks = np.searchsorted(self._block_keys, sought)
-            promising = np.add.reduceat(self._block_max[blocks], starts) >= threshold - _SLACK
-            if promising.any():
-                scored = sought[np.repeat(promising, counts)]
-                at = np.searchsorted(self._keys, scored)
-                scores = np.add.reduceat(self._impact[at] * (self._keys[at] == scored), offsets_of(counts[promising])[:-1])
-                hits = np.flatnonzero(promising)[scores >= threshold - _SLACK]
-                found.append((query[moving[starts[hits]]], self._entry_ids[pivot[hits]], scores[scores >= threshold - _SLACK]))
-
-            resting = np.where(counts < sizes[hopeful], entry.take(heads[hopeful] + counts, mode="clip"), self._end)
+            promising = np.add.reduceat(self._block_max[blocks], starts) >= bar
+            scores = self._scores(sought[np.repeat(promising, counts)], counts[promising])
+            hits = leaders[promising][scores >= bar]
+            found.append((query[hits], self._entry_ids[pivot_entry[hits]], scores[scores >= bar]))
+
+            # The next cursor's list may add to any entry from its own on, so no skip goes past it.
+            has_next = np.append(query, -1)[leaders + counts] == query[leaders]
+            resting = np.where(has_next, entry.take(leaders + counts, mode="clip"), self._end)
             past_block = np.minimum(np.minimum.reduceat(self._block_last[blocks], starts) + 1, resting)
-            moved = np.searchsorted(self._keys, lists + np.repeat(np.where(promising, pivot + 1, past_block), counts))
-            cursors[moving] = query[moving] << 32 | self._rank[moved]
-            entry[moving] = self._entry[moved]
+            goals = np.where(promising, pivot_entry[leaders] + 1, past_block)
+            moved = np.searchsorted(self._keys, lists + np.repeat(goals, counts))
+            cursors[moving], entry[moving] = query[moving] << 32 | self._rank[moved], self._entry[moved]
             cursors = np.sort(cursors[(pivot_entry >= 0) & (entry < self._end)])
         return tuple(np.concatenate(column) for column in zip(*found))
 
+    def _pivots(self, query: np.ndarray, posting: np.ndarray, bar: float) -> np.ndarray:
+        """For each of the sorted cursors, the pivot of its query, or -1 if its lists can't reach ``bar`` any more."""
+        heads = np.flatnonzero(changes(query))
+        sizes, bounds = np.diff(heads, append=len(query)), np.r_[0, self._list_max[posting].cumsum()]
+        pivots = np.maximum(np.searchsorted(bounds, bounds[heads] + bar) - 1, heads)
+        return np.repeat(np.where(pivots < heads + sizes, self._entry[posting.take(pivots, mode="clip")], -1), sizes)
+
+    def _scores(self, sought: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The summed impacts of those ``sought`` postings that exist, in groups of ``counts``."""
+        at = np.searchsorted(self._keys, sought)
+        return np.add.reduceat(self._impact[at] * (self._keys[at] == sought), offsets_of(counts)[:-1])
+
     def _key(self, term: np.ndarray, entry: np.ndarray | int) -> np.ndarray:
         return term * (self._end + 1) + entry

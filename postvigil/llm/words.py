@@ -103,8 +103,8 @@ class Words:
 
     def offsets(self, first: np.ndarray, last: np.ndarray) -> dict[str, np.ndarray]:
         """``start`` and ``end``, in their own text, of the spans from the words ``first`` to the words ``last``."""
-        origin = self.text_starts[self.text[first]]
-        return {"start": (self.starts[first] - origin).astype(np.int32), "end": (self.ends[last] - origin).astype(np.int32)}
+        origin, edges = self.text_starts[self.text[first]], {"start": self.starts[first], "end": self.ends[last]}
+        return {name: (edge - origin).astype(np.int32) for name, edge in edges.items()}
 
 
 class WordReader:
@@ -123,9 +123,8 @@ class WordReader:
                 self._folded[code] = ord(self._fold(chr(code)))
             folded = self._folded.take(codes)
         if len(codes) > len(self._powers):
-            self._powers, self._inverse_powers = (
-                np.full(len(codes) * 5 // 4, pow(MULTIPLIERS[0], sign, 1 << 64), np.uint64).cumprod() for sign in (1, -1)
-            )
+            bases, size = (MULTIPLIERS[0], pow(MULTIPLIERS[0], -1, 1 << 64)), len(codes) * 5 // 4
+            self._powers, self._inverse_powers = (np.full(size, base, np.uint64).cumprod() for base in bases)
         sums = np.zeros(len(codes) + 1, np.uint64)
         np.cumsum(np.multiply(folded, self._powers[: len(codes)], out=sums[1:]), out=sums[1:])
         edges = np.flatnonzero(np.diff(folded != _GAP)) + 1

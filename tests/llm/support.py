@@ -23,6 +23,9 @@ SYLLABLES = {
     "cc": "жа ни ко ст пр ов ли да ет мы".split(),
 }
 
+# Made-up insults.
+INSULTS = ["zugwump", "quaffnik", "dweezle", "fnordy"]
+
 ODD_TEXTS = [
     None, "", " ", "\n\n\t", "?!", "12 34", "a", "two words", "İSTANBUL ΟΔΟΣ Straße", "e\u0301 \u00a0 \x00 \x1c 😀 日本語",
     "line one\r\nline two\n\nline one", "x" * 3000, "ab " * 40_000,
@@ -35,6 +38,14 @@ def prose(seed: object, words: int = 80, language: str = "aa") -> str:
     return " ".join("".join(chance.choices(SYLLABLES[language], k=chance.randint(1, 4))) for _ in range(words))
 
 
+def abusive(seed: int) -> str:
+    """Invented words with three of the insults among them."""
+    words, chance = prose(seed).split(), random.Random(seed)
+    for insult in chance.sample(INSULTS, 3):
+        words.insert(chance.randrange(len(words)), insult)
+    return " ".join(words)
+
+
 def frame(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
     """The rows, in three partitions."""
     return spark.createDataFrame(_table(rows, columns)).repartition(3)

@@ -55,18 +55,24 @@ def test_planted_leaks_and_odd_rows(spark, monkeypatch, index_bytes):
     items = [(1, question, answer)] * 2 + [(2, essay, None), (3, None, None), (4, "ab", "ab"), (None, "", "")]
     items += [(item_id, prose(item_id, 20), prose(-item_id, 5)) for item_id in range(10, 20)]
     edited = ["changed" if place % 9 == 4 else word for place, word in enumerate(f"{question} {answer}".split())]
-    docs = [(shift, f"{prose('before', shift)} {question}? {answer}. {prose('after', 99)}") for shift in range(0, 200, 7)]
+    docs = [
+        (shift, f"{prose('before', shift)} {question}? {answer}. {prose('after', 99)}") for shift in range(0, 200, 7)
+    ]
     docs += [(201, f"Q: {question.upper()}"), (202, ",\n".join(edited)), (203, f"{prose('long', 30_000)} {essay}")]
     clean = [(301, " ".join(sorted(f"{question} {answer}".split()))), (302, essay[:200]), *odd_rows()]
 
     names = ["id", "text_key", "leak", "docs"]
-    searched = find_leaks(with_clashing_columns(documents(spark, docs + clean), *names, "leaks"), frame(spark, items, ITEM_COLUMNS))
+    searched = find_leaks(
+        with_clashing_columns(documents(spark, docs + clean), *names, "leaks"), frame(spark, items, ITEM_COLUMNS)
+    )
     found = {row["doc_id"]: row["leaks"] for row in rows(searched) if row["leaks"]}
     assert {doc_id: [leak["item_id"] for leak in leaks] for doc_id, leaks in found.items()} == {
         doc_id: [2 if doc_id == 203 else 1] for doc_id, _ in docs
     }
     assert dict(docs)[63][found[63][0]["start"] : found[63][0]["end"]] == f"{question}? {answer}"
-    assert [(found[i][0]["question_overlap"], found[i][0]["answer_overlap"]) for i in (0, 201, 203)] == [(1, 1), (1, 0), (1, None)]
+    assert [(found[i][0]["question_overlap"], found[i][0]["answer_overlap"]) for i in (0, 201, 203)] == [
+        (1, 1), (1, 0), (1, None)
+    ]
     assert searched.count() == len(docs + clean)
     assert_passed_through(searched, *names)
 

@@ -25,14 +25,17 @@ def test_raking_matches_a_direct_fit(spark):
     labels = list(itertools.product(*TARGETS.values()))
     cells = [(*cell, count) for cell, count in zip(labels, tokens.ravel().tolist())]
     raked = rake(frame(spark, cells, "source string, lang string, topic string, tokens long"), TARGETS, 0.4, 1e-7)
-    assert {row[:3]: row[4] for row in tuples(raked)} == pytest.approx(dict(zip(labels, (fitted / tokens).ravel())), rel=1e-5)
+    assert {row[:3]: row[4] for row in tuples(raked)} == pytest.approx(
+        dict(zip(labels, (fitted / tokens).ravel())), rel=1e-5
+    )
 
 
 @pytest.mark.parametrize("broadcast_bytes", [sizing.MAX_BROADCAST_BYTES, 0])
 def test_the_drawn_tokens_meet_all_targets(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", broadcast_bytes)
     docs = spark.range(40_000).selectExpr(
-        "id AS doc_id", "CASE WHEN id % 10 = 0 THEN 'a' WHEN id % 10 < 8 THEN 'b' WHEN id % 20 = 8 THEN 'c' END AS source",
+        "id AS doc_id",
+        "CASE WHEN id % 10 = 0 THEN 'a' WHEN id % 10 < 8 THEN 'b' WHEN id % 20 = 8 THEN 'c' END AS source",
         "IF(id % 7 < 2, 'x', 'y') AS lang", "IF(id % 3 = 0, 'p', 'q') AS topic", "id % 11 AS size",
     )
     mixed = pd.DataFrame(rows(mix(docs, TARGETS, 0.5, F.col("size")))).fillna({"source": "null"})
@@ -54,7 +57,9 @@ def test_sample_documents_are_toned_down_without_python(spark, samples):
 def test_odd_rows(spark):
     names = ["cell", "row", "tokens", "label0"]
     docs = with_clashing_columns(documents(spark, odd_rows()), *names, "weight")
-    mixed = mix(docs.withColumn("source", F.expr("IF(doc_id < 1004, 'blank', NULL)")), {"source": 1.0, "odd.name": 0.0}, 1.0)
+    mixed = mix(
+        docs.withColumn("source", F.expr("IF(doc_id < 1004, 'blank', NULL)")), {"source": 1.0, "odd.name": 0.0}, 1.0
+    )
     assert sorted(tuples(mixed, "doc_id", "weight", "copies"), key=repr) == sorted(
         ((doc_id, 0.0, 0) if doc_id in range(1004) else (doc_id, 1.0, 1) for doc_id, _ in odd_rows()), key=repr
     )
@@ -69,7 +74,9 @@ def test_contradictory_targets_end_with_the_last_met(spark):
 
 def test_topics(spark):
     docs = documents(spark, enumerate(["x = 1, see LICENSE", "x = 1", "plain", None]))
-    assert tuples(docs.withColumn("text", topic_of(F.col("text")))) == list(enumerate(["legal", "technical", "general", "general"]))
+    assert tuples(docs.withColumn("text", topic_of(F.col("text")))) == list(
+        enumerate(["legal", "technical", "general", "general"])
+    )
 
 
 def test_no_documents(spark, tmp_path):

@@ -6,7 +6,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from postvigil.llm.multiset_hash import combine, delete, fingerprint, from_hex, insert, likeness, to_hex, with_fingerprints
+from postvigil.llm.multiset_hash import (
+    combine,
+    delete,
+    fingerprint,
+    from_hex,
+    insert,
+    likeness,
+    to_hex,
+    with_fingerprints,
+)
 from tests.llm.support import assert_passed_through, documents, odd_rows, with_clashing_columns
 from tests.support import rows, tuples
 
@@ -43,7 +52,9 @@ def test_order_does_not_matter_but_number_does(spark):
 
 def test_a_stored_fingerprint_follows_edits(spark):
     stored = from_hex(to_hex(of("a\nb\nb\nc")))
-    edited, emptied = values(spark, insert(delete(stored, F.lit("b\nc")), F.lit("d")), delete(stored, F.lit("c\nb\nb\na")))
+    edited, emptied = values(
+        spark, insert(delete(stored, F.lit("b\nc")), F.lit("d")), delete(stored, F.lit("c\nb\nb\na"))
+    )
     assert (edited, emptied) == (summed("a\nb\nd"), summed(""))
 
 
@@ -53,6 +64,8 @@ def test_likeness_follows_the_shared_paragraphs(spark):
 
 
 def test_corpora_are_compared_however_their_paragraphs_are_spread(spark):
-    docs = with_fingerprints(documents(spark, [(1, "a\nb"), (1, "c\na"), (2, "a\na\nc"), (2, None), (2, "b"), (3, "a")]))
+    docs = with_fingerprints(
+        documents(spark, [(1, "a\nb"), (1, "c\na"), (2, "a\na\nc"), (2, None), (2, "b"), (3, "a")])
+    )
     assert tuples(combine(docs, ["doc_id"])) == [(1, summed("a\na\nb\nc")), (2, summed("a\na\nb\nc")), (3, summed("a"))]
     assert combine(with_fingerprints(documents(spark, []))).count() == 0

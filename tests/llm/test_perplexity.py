@@ -9,15 +9,28 @@ from pyspark.sql import functions as F
 
 from postvigil.llm import parcels, seating
 from postvigil.llm.arrays import scramble
+from postvigil.llm.franchise import open_franchise
+from postvigil.llm.parcels import Records
 from postvigil.llm.perplexity import score_texts
 from postvigil.llm.queries import document_likelihoods
 from postvigil.llm.seating import PitmanYor
-from tests.llm.support import assert_passed_through, by_sql, documents, odd_rows, prose, with_clashing_columns, write_corpus
+from postvigil.sources.scratch import Scratch
+from tests.llm.support import (
+    assert_passed_through,
+    by_sql,
+    documents,
+    odd_rows,
+    prose,
+    with_clashing_columns,
+    write_corpus,
+)
 from tests.support import assert_same_rows, read_table, rows, tuples
 
 
 def draw(process, customers, other_tables, parent, times=20_000):
-    return process.reseat(*(np.full(times, value) for value in (customers, other_tables, parent)), scramble(np.arange(times)))
+    return process.reseat(
+        *(np.full(times, value) for value in (customers, other_tables, parent)), scramble(np.arange(times))
+    )
 
 
 def test_tables_are_drawn_with_the_probability_of_all_their_seatings():
@@ -37,7 +50,8 @@ def test_a_large_crowd_takes_about_as_many_tables_as_in_an_exact_draw(monkeypatc
     scaled = draw(PitmanYor(0.7, 1.0), 2000, 5000, 0.02, 2000)
     monkeypatch.setattr(seating, "EXACT_CUSTOMERS", 2000)
     exact = draw(PitmanYor(0.7, 1.0), 2000, 5000, 0.02, 2000)
-    assert scaled.mean() == pytest.approx(exact.mean(), rel=0.02) and scaled.std() == pytest.approx(exact.std(), rel=0.1)
+    assert scaled.mean() == pytest.approx(exact.mean(), rel=0.02)
+    assert scaled.std() == pytest.approx(exact.std(), rel=0.1)
 
 
 def test_sample_documents_and_odd_rows(spark, samples, tmp_path):
@@ -63,27 +77,33 @@ def test_without_repeats_the_one_possible_seating_gives_the_score(spark):
     assert_passed_through(scored, *names)
 
 
-def test_scores_are_probabilities_however_the_model_is_split(spark, monkeypatch):
-    words = "abcde"
+def chatter(count):
+    """Texts in which one pair of words is a third of all pairs."""
     chance = np.random.default_rng(0)
-    training = [(-1 - i, " ".join(chance.choice([*words, "a a a a", prose(i, 1)], 12))) for i in range(80)]
-    vocabulary = sorted({word for _, text in training for word in text.split()})
-    # Whatever follows an unknown word is scored alike, so these texts differ only in what follows "a".
-    probes = ["a ? ?", "a", "? ?", "?", *(f"{start} {word} ?" for start in "a?" for word in vocabulary)]
-    docs = documents(spark, training + list(enumerate(probes)))
+    return [(doc_id, " ".join(chance.choice([*"abcde", "a a a a", prose(doc_id, 1)], 12))) for doc_id in range(count)]
 
-    def scores(rows):
-        return dict(tuples(score_texts(rows, F.col("doc_id") < 0, burn_in=0, samples=2), "text", "likelihood.score"))
 
-    whole = scores(docs)
+def test_every_table_of_a_word_is_a_customer_of_the_root(spark):
+    texts = documents(spark, chatter(80)).selectExpr("doc_id AS row_key", "true AS training", "text")
+    with Scratch(spark) as scratch:
+        model, words, pairs = open_franchise(texts, 1, 1.0, scratch)
+        model, words = model.reseat_root(model.reseat_pairs(pairs, words, seed=1), words, 1, scratch)
+        seated = words.selectExpr("count", "tables[0]", "root_customers[0]", "root_tables[0]")
+        count, tables, root_customers, root_tables = np.array(tuples(seated)).T
+    assert tables.sum() == root_customers.sum() == model.root_customers[0] < count.sum() == model.tokens
+    assert ((1 <= root_tables) & (root_tables <= root_customers) & (root_customers <= count) & (tables <= count)).all()
+    every_word = Records(root_customers=np.c_[[*root_customers, 0]], root_tables=np.c_[[*root_tables, 0]])
+    assert model.root_probability(every_word, 0).sum() == pytest.approx(1)
+
+
+def test_scores_are_the_same_however_the_model_is_split(spark, monkeypatch):
+    def scores(docs):
+        return dict(tuples(score_texts(docs, F.col("doc_id") < 80, burn_in=0, samples=2), "doc_id", "likelihood.score"))
+
+    whole = scores(documents(spark, chatter(110)))
     monkeypatch.setattr(parcels, "BUCKET_RECORDS", 400)
     monkeypatch.setattr(parcels, "FAN_OUT", 4)
-    assert scores(docs.repartition(2)) == pytest.approx(whole)
-
-    p = {text: 10**score for text, score in whole.items()}
-    unknown = p["? ?"] / p["?"]
-    assert p["a a ?"] / p["? a ?"] > p["a b ?"] / p["? b ?"] and 0 < unknown < 0.1
-    assert sum(p.values()) < 1
+    assert scores(documents(spark, chatter(110)).repartition(2)) == pytest.approx(whole)
 
 
 def test_no_documents_or_no_training(spark):

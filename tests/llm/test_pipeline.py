@@ -1,18 +1,16 @@
 """Each stage of the pipeline removes what was planted for it, and nothing else."""
 
-from pathlib import Path
-
 import corpus_pipeline
 from postvigil.llm.corpus import read_table
-from postvigil.sources.folders import shared_folder
-from tests.llm.support import ODD_TEXTS, assert_passed_through, prose, with_clashing_columns, write_corpus
-from tests.llm.test_taggers import abusive
-from tests.support import tuples
+from tests.llm.support import ODD_TEXTS, abusive, assert_passed_through, prose, with_clashing_columns, write_corpus
+from tests.support import scratch_tables, tuples
 
 
 def test_planted_cases_stage_by_stage(spark, tmp_path):
     passage, item = prose("passage", 60), prose("item", 30)
-    texts = {doc_id: prose(doc_id, 120) for doc_id in range(100)} | {doc_id: abusive(doc_id) for doc_id in range(100, 130)}
+    texts = {doc_id: prose(doc_id, 120) for doc_id in range(100)} | {
+        doc_id: abusive(doc_id) for doc_id in range(100, 130)
+    }
     texts |= {200: prose("long", 3000), 201: prose("long", 3000) + " more", 202: texts[5]}
     texts |= {300: f"{prose(300, 200)} {passage}", 301: f"{passage}|{prose(301, 200)}", 302: texts[7][:200]}
     texts |= {400: f"{prose(400)} {item}"} | dict(enumerate(ODD_TEXTS, 500))
@@ -23,7 +21,8 @@ def test_planted_cases_stage_by_stage(spark, tmp_path):
     names = ["toxicity", "repeats", "leaks", "rest", "fingerprint"]
     current = with_clashing_columns(read_table(spark, corpus, "documents"), *names)
     columns, left = current.dtypes, set(texts)
-    for (name, stage), planted in zip(corpus_pipeline.STAGES, [range(100, 130), [201, 202, 501, 502, 503], [302], [400]]):
+    to_remove = [range(100, 130), [201, 202, 501, 502, 503], [302], [400]]
+    for (name, stage), planted in zip(corpus_pipeline.STAGES, to_remove):
         stage(spark, current, corpus).write.parquet(f"{tmp_path}/{name}")
         current, left = spark.read.parquet(f"{tmp_path}/{name}"), left - set(planted)
         assert {doc_id for doc_id, in tuples(current, "doc_id")} == left and current.dtypes == columns, name
@@ -36,7 +35,6 @@ def test_planted_cases_stage_by_stage(spark, tmp_path):
 
 
 def test_an_empty_corpus_stays_empty_and_only_the_result_is_kept(spark, tmp_path):
-    scratch = Path(shared_folder(spark).removeprefix("file:"))
-    before = set(scratch.rglob("scratch_*"))
+    before = scratch_tables(spark)
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).count() == 0
-    assert len(set(scratch.rglob("scratch_*")) - before) == 1
+    assert len(scratch_tables(spark) - before) == 1

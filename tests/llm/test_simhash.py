@@ -13,7 +13,15 @@ from postvigil.llm.components import components
 from postvigil.llm.queries import near_duplicates
 from postvigil.operators import sizing
 from postvigil.sources.scratch import Scratch
-from tests.llm.support import assert_passed_through, documents, frame, odd_rows, prose, with_clashing_columns, write_corpus
+from tests.llm.support import (
+    assert_passed_through,
+    documents,
+    frame,
+    odd_rows,
+    prose,
+    with_clashing_columns,
+    write_corpus,
+)
 from tests.support import read_table, tuples
 
 
@@ -31,7 +39,9 @@ def least_reachable(fingerprints: dict, radius: int = 3) -> dict:
         while waiting:
             if (doc_id := waiting.pop()) not in least:
                 least[doc_id] = start
-                waiting += [k for k, value in fingerprints.items() if (value ^ fingerprints[doc_id]).bit_count() <= radius]
+                waiting += [
+                    k for k, value in fingerprints.items() if (value ^ fingerprints[doc_id]).bit_count() <= radius
+                ]
     return least
 
 
@@ -56,7 +66,9 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch, broadcast_bytes):
     chance = random.Random(1)
     values = family(chance, 300, 20) + [value for _ in range(60) for value in family(chance, 4, 9)] + [7] * 200
     chance.shuffle(values)
-    signed = frame(spark, enumerate(np.array(values, np.uint64).view(np.int64).tolist()), "doc_id long, fingerprint long")
+    signed = frame(
+        spark, enumerate(np.array(values, np.uint64).view(np.int64).tolist()), "doc_id long, fingerprint long"
+    )
     expected = least_reachable(dict(enumerate(values)))
     assert dict(tuples(simhash.link_fingerprints(signed), "doc_id", "component_id")) == expected
 
@@ -92,7 +104,9 @@ def test_long_chains_and_a_hub_across_buckets(spark, monkeypatch):
 
 def test_one_document_of_each_group_stays(spark):
     text, names = prose("long", 3000), ["fingerprint", "component_id", "node"]
-    docs = [(3, text), (1, text.upper()), (1, text.upper()), (2, text + " extra"), (4, prose("own")), (5, None), (6, "")]
+    docs = [
+        (3, text), (1, text.upper()), (1, text.upper()), (2, text + " extra"), (4, prose("own")), (5, None), (6, "")
+    ]
     kept = simhash.drop_near_duplicates(with_clashing_columns(documents(spark, docs), *names))
     assert tuples(kept, "doc_id") == [(1,), (4,), (5,)]
     assert_passed_through(kept, *names)

@@ -1,7 +1,6 @@
 """The conditional random field against enumeration, and its two taggers on held-out texts."""
 
 import itertools
-import random
 import zlib
 
 import numpy as np
@@ -15,6 +14,7 @@ from postvigil.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 from postvigil.llm.words import WordReader, letters
 from tests.llm.support import (
     SYLLABLES,
+    abusive,
     assert_passed_through,
     documents,
     frame,
@@ -25,16 +25,6 @@ from tests.llm.support import (
 )
 from tests.support import read_table, rows, tuples
 
-# Made-up insults.
-INSULTS = ["zugwump", "quaffnik", "dweezle", "fnordy"]
-
-
-def abusive(seed):
-    words, chance = prose(seed).split(), random.Random(seed)
-    for insult in chance.sample(INSULTS, 3):
-        words.insert(chance.randrange(len(words)), insult)
-    return " ".join(words)
-
 
 def test_marginals_and_gradient_match_a_sum_over_all_labellings():
     words = WordReader(letters).read(["one two one three", "", "two", "three one"])
@@ -44,7 +34,9 @@ def test_marginals_and_gradient_match_a_sum_over_all_labellings():
     labellings = np.array(list(itertools.product(range(3), repeat=7)))
 
     def probabilities():
-        emissions = [crf.weights[:, chains.features[chains.owners == n]].sum(axis=1) for n in chains.numbers[chains.places]]
+        emissions = [
+            crf.weights[:, chains.features[chains.owners == n]].sum(axis=1) for n in chains.numbers[chains.places]
+        ]
         scores = sum(emission[labellings[:, word]] for word, emission in enumerate(emissions))
         scores += sum(crf.transitions[labellings[:, word], labellings[:, word + 1]] for word in (0, 1, 2, 5))
         return np.exp(scores) / np.exp(scores).sum()
@@ -59,7 +51,9 @@ def test_marginals_and_gradient_match_a_sum_over_all_labellings():
 
 def test_the_training_sample_keeps_its_bounds_and_its_rare_labels(spark):
     docs = documents(spark, [(doc_id, prose(doc_id, 10)) for doc_id in range(600)] + [(600, "x" * 9000), (601, None)])
-    labels = frame(spark, [(doc_id, "rare" if doc_id > 580 else "usual") for doc_id in range(602)], "doc_id long, label string")
+    labels = frame(
+        spark, [(doc_id, "rare" if doc_id > 580 else "usual") for doc_id in range(602)], "doc_id long, label string"
+    )
     sample = labelled_sample(docs, labels, max_documents=50, max_chars=2000)
     assert 1800 < sum(len(row["text"]) for row in sample) <= 2000
     assert sum(row["label"] == "rare" for row in sample) >= len(sample) / 4
@@ -72,7 +66,9 @@ def test_toxicity_on_held_out_sample_documents(spark, samples):
     scored = rows(toxicity_scores(spark, samples / "sf0.01"))
     assert all(row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2) for row in scored)
     assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.3) for row in scored)
-    outcomes = [(truth[row["doc_id"]], row["predicted"]) for row in scored if row["held_out"] and row["doc_id"] in truth]
+    outcomes = [
+        (truth[row["doc_id"]], row["predicted"]) for row in scored if row["held_out"] and row["doc_id"] in truth
+    ]
     assert 2 * outcomes.count((1, 1)) / np.sum(outcomes) >= 0.9
 
 
@@ -90,11 +86,15 @@ def test_offending_offsets_and_odd_rows(spark):
     training = [(doc_id, abusive(doc_id) if doc_id % 5 == 0 else prose(doc_id)) for doc_id in range(200)]
     # The harmless rare word of a much-copied abusive text must not be learned.
     training += [(doc_id, f"{abusive(-1)} marigold {doc_id}") for doc_id in range(200, 400, 5)]
-    labels = [(doc_id, int(doc_id % 5 == 0)) for doc_id, _ in training] + [(1000, 1), (1001, 0), (1002, None), (None, 1)]
+    labels = [(doc_id, int(doc_id % 5 == 0)) for doc_id, _ in training] + [
+        (1000, 1), (1001, 0), (1002, None), (None, 1)
+    ]
     model = fit_toxicity(documents(spark, training + odd_rows()), frame(spark, labels * 2, "doc_id long, toxic int"))
 
     far_in = f"{prose('long', 5000)} " + "quaffnik lo dweezle " * 8
-    texts = [(1, "😀 İ bala, Zugwump fnordy! lo dweezle"), (2, far_in), (3, "marigold mi marigold marigold"), *odd_rows()]
+    texts = [
+        (1, "😀 İ bala, Zugwump fnordy! lo dweezle"), (2, far_in), (3, "marigold mi marigold marigold"), *odd_rows()
+    ]
     scored = score_toxicity(with_clashing_columns(documents(spark, texts), "score", "spans", "toxicity"), model)
     found = {row["doc_id"]: row["toxicity"] for row in rows(scored)}
     assert [texts[0][1][span["start"] : span["end"]] for span in found[1]["spans"]] == ["Zugwump fnordy", "dweezle"]

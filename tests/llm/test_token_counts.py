@@ -17,8 +17,10 @@ from tests.llm.support import assert_passed_through, documents, odd_rows, with_c
 from tests.support import read_table, tuples
 
 TRICKY_PIECES = [
-    "'", "'s", "'re", "'ll", "'V", "l", "e", "r", "t", " ", "\n", "\x1c", "\x85", "\u2000", "!", "...", "7", "²", "İ", "Σ",
-    "ß", "\u0301", "\u0338", "ᄀ", "ᅡ", "😀", "日本", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|", "</w>", "the",
+    "'", "'s", "'re", "'ll", "'V", "l", "e", "r", "t", " ", "\n", "\x1c",
+    "\x85", "\u2000", "!", "...", "7", "²", "İ", "Σ",
+    "ß", "\u0301", "\u0338", "ᄀ", "ᅡ", "😀", "日本", "<|endoftext|>",
+    "<|startoftext|>", "<|ENDOFTEXT|>", "<|", "</w>", "the",
 ]
 
 
@@ -39,7 +41,11 @@ def transducer(description):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(TRICKY_PIECES) | st.text(max_size=4), max_size=90).map("".join), min_size=1, max_size=4))
+@given(
+    st.lists(
+        st.lists(st.sampled_from(TRICKY_PIECES) | st.text(max_size=4), max_size=90).map("".join), min_size=1, max_size=4
+    )
+)
 def test_any_text(transducer, by_library, texts):
     assert count_texts(transducer, texts).tolist() == by_library(texts)
 
@@ -54,7 +60,9 @@ def test_every_word_of_the_vocabulary_alone_and_joined(description, transducer,
 
 def test_words_that_span_many_chunks_and_scans(transducer, by_library, monkeypatch):
     monkeypatch.setattr(token_counts, "CHUNKS_AT_ONCE", 50)
-    texts = [start + unit * (9000 // len(unit)) for start in ("", "b", "xyz") for unit in ("a", "ha", "abc", "!", "-", "😂")]
+    texts = [
+        start + unit * (9000 // len(unit)) for start in ("", "b", "xyz") for unit in ("a", "ha", "abc", "!", "-", "😂")
+    ]
     assert count_texts(transducer, texts).tolist() == by_library(texts)
 
 
@@ -62,7 +70,9 @@ def test_sample_documents_and_odd_rows(spark, samples, tmp_path, by_library):
     docs = [(row["doc_id"], row["text"]) for row in read_table(samples / "sf0.001", "documents")]
     docs += [*odd_rows(), (2048, "a " * 2048), (2049, "a " * 2049)]
     counts = by_library([text for _, text in docs])
-    expected = [(doc_id, len((text or "").encode()), count, count > 2048) for (doc_id, text), count in zip(docs, counts)]
+    expected = [
+        (doc_id, len((text or "").encode()), count, count > 2048) for (doc_id, text), count in zip(docs, counts)
+    ]
     found = tuples(document_tokens(spark, write_corpus(tmp_path, documents=docs)))
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 

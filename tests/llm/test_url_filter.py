@@ -64,7 +64,9 @@ def test_hosts_without_a_rule_are_judged_by_their_links(spark, monkeypatch, broa
     }
     names = ["page", "rules", "fitting", "target"]
     pages = frame(spark, [(f"http://{host}/", body) for host, body in html.items()], "url string, html string")
-    rules = [("allow", "GOOD.test", None), ("block", "spam.test", "/"), ("allow", "spam.test", "/"), (None, "test", "/")]
+    rules = [
+        ("allow", "GOOD.test", None), ("block", "spam.test", "/"), ("allow", "spam.test", "/"), (None, "test", "/")
+    ]
     judged = filter_urls(with_clashing_columns(pages, *names, "host"), frame(spark, rules, RULE_COLUMNS))
     assert tuples(judged.where("verdict = 'block'"), "host") == [("farm.test",), ("feeder.test",), ("spam.test",)]
     assert judged.count() == len(html)
