@@ -5,7 +5,8 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,11 +15,15 @@ from postvigil import jobs, plans, streaming
 
 def entry_points() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of ``jobs``, ``plans`` and ``streaming`` that takes ``(spark, data_dir)``."""
-    modules = [
+    return entry_points_in(
         importlib.import_module(found.name)
         for package in (jobs, plans, streaming)
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
-    ]
+    )
+
+
+def entry_points_in(modules: Iterable[ModuleType]) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of ``modules`` that takes ``(spark, data_dir)``."""
     return {
         name: function
         for module in modules

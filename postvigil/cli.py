@@ -7,7 +7,7 @@ import inspect
 import os
 import re
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 
@@ -26,11 +26,11 @@ _PATH_ERRORS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per entry point."""
+def build_parser(functions: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    """A parser with one command per function."""
     parser = argparse.ArgumentParser(prog="postvigil", description="Crisis-signal analytics over community posts.")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
-    for name, function in entry_points().items():
+    for name, function in functions.items():
         description = re.sub(r":func:|`", "", inspect.getdoc(function))
         command = commands.add_parser(
             name,
@@ -48,9 +48,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command."""
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, commands: Mapping[str, Callable] | None = None) -> None:
+    """Run one of ``commands``, which are all entry points unless given."""
+    options = vars(build_parser(commands or entry_points()).parse_args(argv))
     function, path = options.pop("function"), options.pop("save")
     if "secret" in inspect.signature(function).parameters and not os.environ.get(SECRET_VARIABLE):
         sys.exit(f"postvigil: set {SECRET_VARIABLE}, so that pseudonyms stay the same from run to run")

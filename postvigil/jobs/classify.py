@@ -111,7 +111,9 @@ def write_classification(
     return Classification(written, dict(zip(statistics, reports)))
 
 
-def _classify_landed(spark: SparkSession, data_dir: str, landing_dir: str | None, output_dir: str | None) -> Classification:
+def _classify_landed(
+    spark: SparkSession, data_dir: str, landing_dir: str | None, output_dir: str | None
+) -> Classification:
     folder = output_dir or run_folder(spark, "classify_files")
     records = load_post_files(spark, data_dir, landing_dir=landing_dir, output_dir=folder)
     return write_classification(Tables(spark, data_dir), records, folder, "json", f"_{run_time()}")

@@ -29,7 +29,7 @@ def similar_words(
     is_watched = F.col("word").isin(*terms)
     with Scratch(texts.sparkSession) as scratch:
         vectors = word_vectors(texts, terms, stop_words, min_occurrences, scratch)
-        watched = scratch.store(vectors.where(is_watched).select("word", "context", "weight").toDF("term", "context", "own"))
+        watched = scratch.store(vectors.where(is_watched).drop("occurrences").toDF("term", "context", "own"))
         similarities = (
             lookup(vectors.where(~is_watched), watched, ["context"], ["word"])
             .dropna()
@@ -65,9 +65,8 @@ def word_vectors(
 
     expected = F.col("occurrences") * len(CONTEXT_STEPS) * F.col("mass") / (totals["mass"] or 1)
     counted = lookup(lookup(pairs, words, ["word"], ["context"]), contexts, ["context"], ["word"])
-    informative = scratch.store(
-        counted.select("word", "context", "occurrences", F.log(together / expected).alias("pmi")).where(F.col("pmi") > 0)
-    )
+    weighed = counted.select("word", "context", "occurrences", F.log(together / expected).alias("pmi"))
+    informative = scratch.store(weighed.where(F.col("pmi") > 0))
     lengths = scratch.store(informative.groupBy("word").agg(F.sqrt(F.sum(F.pow("pmi", 2))).alias("length")))
     return lookup(informative, lengths, ["word"], ["context"]).select(
         "word", "context", (F.col("pmi") / F.col("length")).alias("weight"), "occurrences"

@@ -1,8 +1,8 @@
-"""A place-name recogniser trained on the archive itself.
+"""A place-name recogniser, trained on hand-marked posts or on the archive's own gazetteer matches.
 
-The gazetteer supplies the labels (distant supervision): a word begins a place name, continues one, or does
-neither, as in the names of people and organisations and in ordinary capitalised words. The model sees only
-a word's ending, shape and surroundings, so what it learns carries over to names the gazetteer lacks.
+Either gives each word one of three labels: it begins a place name, continues one, or does neither, as in the names
+of people and organisations and in ordinary capitalised words. The model sees a word's ending, shape and
+surroundings, so what it learns carries over to names the gazetteer lacks.
 """
 
 from __future__ import annotations
@@ -34,23 +34,27 @@ def tag_words(texts: DataFrame, gazetteer: DataFrame) -> DataFrame:
 
     Returns ``row_id``, ``pos``, ``word``, whether it lies in a ``listed`` name, and the ``chances`` of the tags.
     """
-    name_words = broadcast_if_small(gazetteer).select(F.explode(F.split("alias", " ")).alias("name_word")).distinct()
-    in_some_name = F.col("name_word").isNotNull()
-    candidates = (
-        explode_words(texts.withColumn("gaps", F.split("text", f"{WORD_CHARACTER}+")))
-        .withColumns({"gap_before": F.get("gaps", "pos"), "gap_after": F.get("gaps", F.col("pos") + 1)})
-        .drop("gaps")
-        .join(name_words, F.col("word") == F.col("name_word"), "left")
-        .where(is_capitalised(F.col("word")) | in_some_name)
-    )
     name = longest_covering_name()
     tag = F.when(name["kind"].isin(*PLACE_KINDS), F.when(name["back"] == 0, BEGINS).otherwise(CONTINUES))
-    examples = materialize(with_covering_names(candidates, gazetteer, only=in_some_name).select(
-        "row_id", "pos", "word", name.isNotNull().alias("listed"), tag.otherwise(OUTSIDE).alias("label"),
-        _clues().alias("clues"),
-    ))
-    chances = vector_to_array(F.col("probability")).alias("chances")
-    return _train(examples).transform(examples).select("row_id", "pos", "word", "listed", chances)
+    words = materialize(_candidate_words(texts, gazetteer, _clues(), tag.otherwise(OUTSIDE).alias("label")))
+    return _with_chances(_train(words), words)
+
+
+def tag_words_like(marked: DataFrame, texts: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Like :func:`tag_words`, but trained on ``marked`` posts, whose ``places`` people pointed out.
+
+    The gazetteer is then one more clue instead of the truth, so the model also learns when a listed name is a
+    person or a common word.
+    """
+    pos, name = F.col("pos"), longest_covering_name()
+    tag = (
+        F.when(F.exists("places", lambda mark: mark["pos"] == pos), BEGINS)
+        .when(F.exists("places", lambda mark: (pos - mark["pos"]).between(1, mark["words"] - 1)), CONTINUES)
+        .otherwise(OUTSIDE)
+    )
+    clues = F.array_append(_clues(), F.hash(F.lit("listed"), name["kind"], name["back"]))
+    examples = _candidate_words(marked, gazetteer, clues, tag.alias("label"))
+    return _with_chances(_train(examples), _candidate_words(texts, gazetteer, clues))
 
 
 def recognise_places(tagged: DataFrame) -> DataFrame:
@@ -90,6 +94,26 @@ def gazetteer_candidates(tagged: DataFrame, geocodes: DataFrame, min_occurrences
     return known.select("word", "occurrences", F.col("location").isNotNull().alias("geocoded"), "score")
 
 
+def _candidate_words(texts: DataFrame, gazetteer: DataFrame, clues: Column, *columns: Column) -> DataFrame:
+    name_words = broadcast_if_small(gazetteer).select(F.explode(F.split("alias", " ")).alias("name_word")).distinct()
+    in_some_name = F.col("name_word").isNotNull()
+    candidates = (
+        explode_words(texts.withColumn("gaps", F.split("text", f"{WORD_CHARACTER}+")))
+        .withColumns({"gap_before": F.get("gaps", "pos"), "gap_after": F.get("gaps", F.col("pos") + 1)})
+        .drop("gaps")
+        .join(name_words, F.col("word") == F.col("name_word"), "left")
+        .where(is_capitalised(F.col("word")) | in_some_name)
+    )
+    return with_covering_names(candidates, gazetteer, only=in_some_name).select(
+        "row_id", "pos", "word", longest_covering_name().isNotNull().alias("listed"), clues.alias("clues"), *columns
+    )
+
+
+def _with_chances(model: PipelineModel, words: DataFrame) -> DataFrame:
+    chances = vector_to_array(F.col("probability")).alias("chances")
+    return model.transform(words).select("row_id", "pos", "word", "listed", chances)
+
+
 def _train(examples: DataFrame) -> PipelineModel:
     """Logistic regression from ``clues`` to ``label``. Equal examples become one, weighted by their number."""
     # One example without clues per tag keeps the model defined when the archive lacks a tag altogether.

@@ -41,8 +41,8 @@ def discover_topics(texts: DataFrame, vocabulary: Vocabulary, count: int = TOPIC
 
     The three are null for a post without vocabulary terms.
     """
-    sparse = F.unwrap_udt("counts")
-    posts = materialize(vocabulary.with_counts(texts).drop("text").withColumn("counts", sparse.dropFields("type", "size")))
+    sparse = F.unwrap_udt("counts").dropFields("type", "size")
+    posts = materialize(vocabulary.with_counts(texts).drop("text").withColumn("counts", sparse))
     model = fit_topics(posts.select("counts"), count, len(vocabulary.terms), seed)
     terms, affinities = _telling_terms(model, vocabulary), _typical_shares(model, axis=1)
 

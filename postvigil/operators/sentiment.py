@@ -124,9 +124,9 @@ def _valence_at(pos: Column, full_rules: bool) -> Column:
 def _after_word_before(valence: Column, pos: Column, distance: int, full_rules: bool) -> Column:
     """The valence once the word ``distance`` places earlier has had its effect."""
     entry, word = F.get("_entries", pos - distance), F.get("_lower", pos - distance)
-    boost = (entry["weight"] + _shout(pos - distance)) * BOOSTER_DECAY[distance - 1]
-    negates = (entry["kind"] == "negator") | word.contains("n't")
-    result = F.when(entry["kind"].isin("valence", "phrase"), valence).when(entry["kind"] == "booster", _pushed(valence, boost))
+    kind, boost = entry["kind"], (entry["weight"] + _shout(pos - distance)) * BOOSTER_DECAY[distance - 1]
+    negates = (kind == "negator") | word.contains("n't")
+    result = F.when(kind.isin("valence", "phrase"), valence).when(kind == "booster", _pushed(valence, boost))
     if full_rules and distance in NEVER_SO:
         between = F.array(*(F.get("_lower", pos - step) for step in range(1, distance)))
         stresses = (word == "never") & F.arrays_overlap(between, F.lit(["so", "this"]))

@@ -39,9 +39,18 @@ def post_topics(spark: SparkSession, data_dir: str, *, output_dir: str | None =
 
 
 def statistical_place_recognition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place names that a trained recogniser finds by their context, listed in the gazetteer or not."""
+    """The place names that a trained recogniser finds by their context, listed in the gazetteer or not.
+
+    It learns from the ``train`` fold of ``marked_posts``, or without any from the archive's gazetteer matches.
+    """
     archive = Archive(spark, data_dir)
-    return place_names.recognise_places(place_names.tag_words(archive.texts(), archive.read("gazetteer")))
+    texts, gazetteer = archive.texts(), archive.read("gazetteer")
+    if archive.has("marked_posts"):
+        marked = archive.read("marked_posts").where(F.col("fold") == "train").dropna()
+        if not marked.isEmpty():
+            marked = spread(marked.withColumnRenamed("marked_id", "row_id"), "row_id")
+            return place_names.recognise_places(place_names.tag_words_like(marked, texts, gazetteer))
+    return place_names.recognise_places(place_names.tag_words(texts, gazetteer))
 
 
 def place_name_discovery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -144,7 +144,8 @@ def _read_csv_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _read_json_text(spark: SparkSession, path: str) -> DataFrame:
-    opening = "".join(row.value + "}" for row in spark.read.text(path, lineSep="}").take(_OPENING_BRACES)).lstrip("\ufeff \t\r\n")
+    pieces = spark.read.text(path, lineSep="}").take(_OPENING_BRACES)
+    opening = "".join(piece.value + "}" for piece in pieces).lstrip("\ufeff \t\r\n")
     try:
         first_record = json.JSONDecoder().raw_decode(opening, opening.index("{"))[0]
     except ValueError:

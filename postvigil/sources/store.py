@@ -109,7 +109,8 @@ class MergedTable:
             self._compact()
 
     def _without_merged_rows(self, rows: DataFrame, in_range: Column, arrival: str) -> DataFrame:
-        lists = [self._arrivals_of(path) for label, path in self._versions.finished() if label.startswith("batch-from_")]
+        finished = self._versions.finished()
+        lists = [self._arrivals_of(path) for label, path in finished if label.startswith("batch-from_")]
         if not lists:
             return rows
         merged = self.spark.read.schema(rows.select(arrival).schema).parquet(*lists).where(in_range)

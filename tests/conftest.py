@@ -13,7 +13,8 @@ from tests.awkward import ADDED
 from tests.support import read_table, write_tables
 
 LOOKUPS = (
-    "requested_subreddits", "watch_terms", "stop_words", "sentiment_lexicon", "sentiment_phrases", "gazetteer", "geocodes",
+    "requested_subreddits", "watch_terms", "stop_words", "sentiment_lexicon",
+    "sentiment_phrases", "gazetteer", "geocodes",
 )
 
 

@@ -17,7 +17,12 @@ from postvigil import cli
 from postvigil.catalog import entry_points
 from postvigil.functions.labels import RISK_LEVELS
 from postvigil.jobs import chain
-from postvigil.jobs.classify import classification_statistics, classify_post_files, classify_posts, classify_with_statistics
+from postvigil.jobs.classify import (
+    classification_statistics,
+    classify_post_files,
+    classify_posts,
+    classify_with_statistics,
+)
 from postvigil.jobs.collect import collect_posts, collect_weekly_top_posts, subreddit_statistics
 from postvigil.jobs.geolocate import geolocate_posts
 from postvigil.jobs.maintain import validate_submissions
@@ -196,7 +201,9 @@ def test_one_call_gives_the_posts_and_all_four_tables(spark, make_tables, tmp_pa
 
 def test_statistics_of_exported_files(spark, data_dir):
     keys = ["file_id", "record_no"]
-    records = rows(classify_post_files(spark, data_dir).join(load_post_files(spark, data_dir).select(*keys, "subreddit"), keys))
+    records = rows(
+        classify_post_files(spark, data_dir).join(load_post_files(spark, data_dir).select(*keys, "subreddit"), keys)
+    )
     expected = Counter()
     for row in records:
         expected["sentiment_counts", row["sentiment"], "(all)"] += 1
@@ -208,14 +215,22 @@ def test_statistics_of_exported_files(spark, data_dir):
 
 
 def test_purging_follows_the_current_body_and_leaves_all_else(spark, make_tables, tmp_path):
-    posts = [post(1, "text"), post(2, "[removed]"), post(3, "text"), post(4, "[deleted]", post_id="p3"), post(5, " [deleted]")]
-    fetches = [fetch(1, "p1", "[removed]", fetched_at=at(hours=1))] * 2 + [fetch(2, "p1", "text"), fetch(3, "p2", None)] * 2
+    posts = [
+        post(1, "text"), post(2, "[removed]"), post(3, "text"), post(
+            4, "[deleted]", post_id="p3"
+        ), post(5, " [deleted]")
+    ]
+    fetches = [fetch(1, "p1", "[removed]", fetched_at=at(hours=1))] * 2 + [
+        fetch(2, "p1", "text"), fetch(3, "p2", None)
+    ] * 2
     reviews = [
         {"review_id": row_id, "row_id": row_id, "reviewer": "r", "reviewed_at": at(), "label": None, "fold": "test"}
         for row_id in (1, 1, 2, 3, 99, 99)
     ]
     out = f"{tmp_path}/out"
-    log = purge_withdrawn_posts(spark, make_tables(posts=posts, submissions=fetches, post_reviews=reviews), output_dir=out)
+    log = purge_withdrawn_posts(
+        spark, make_tables(posts=posts, submissions=fetches, post_reviews=reviews), output_dir=out
+    )
     assert tuples(log) == [("p1", "removed", 1, 4, 2), ("p3", "deleted", 2, 0, 1)]
     assert_same_rows(read_table(out, "posts"), [posts[1], posts[4]])
     assert_same_rows(read_table(out, "submissions"), fetches[3::2])

@@ -40,7 +40,9 @@ def test_risk_model_learns_nothing_from_test_labels(spark, make_tables):
 
 
 def test_every_use_of_a_term_takes_part_in_the_topic_fit(spark):
-    posts = spark.range(5000).selectExpr("named_struct('indices', array(int(id % 7), 7), 'values', array(1d, 2d)) AS counts")
+    posts = spark.range(5000).selectExpr(
+        "named_struct('indices', array(int(id % 7), 7), 'values', array(1d, 2d)) AS counts"
+    )
     uses = topics.fit_topics(posts, count=3, terms=8, seed=1).sum(axis=0) - 1
     assert uses == pytest.approx([715, 715, 714, 714, 714, 714, 714, 10_000], abs=0.01)
 
@@ -77,6 +79,20 @@ def test_recogniser_finds_places_hidden_from_the_gazetteer(spark, data_dir, make
     assert len(found & truth) >= 0.8 * len(found)
 
 
+def test_recogniser_beats_the_gazetteer_on_held_out_marks(spark, data_dir, make_tables):
+    marked = read_table(data_dir, "marked_posts")
+    held_out = [row for row in marked if row["fold"] == "test" and row["places"] is not None]
+    truth = {(row["marked_id"], mark["pos"], mark["words"]) for row in held_out for mark in row["places"]}
+    tables = make_tables(posts=[post(row["marked_id"], row["text"]) for row in held_out], marked_posts=marked)
+
+    def f1(mentions):
+        found = {(row["row_id"], row["pos"], len(row["location"].split())) for row in mentions}
+        return 2 * len(found & truth) / (len(found) + len(truth))
+
+    recognised = f1(rows(learned.statistical_place_recognition(spark, tables)))
+    assert recognised >= max(0.8, f1(by_definition(tables, "location_mentions")) + 0.1)
+
+
 def test_discovered_names_are_the_ones_the_geocoder_knows(spark, data_dir):
     covered = {
         (match["row_id"], pos)
@@ -115,7 +131,9 @@ def test_reported_slang_is_among_the_neighbours_of_its_term(spark, samples):
 
 def test_variants_planted_in_the_archive_reach_the_top_ten(spark, data_dir, make_tables):
     # Made-up slang takes the place of these terms in every third post.
-    variants = {term: f"zorp{term[::-1]}" for term in ("therapy", "anxiety", "depressed", "hopeless", "suicide", "ptsd")}
+    variants = {
+        term: f"zorp{term[::-1]}" for term in ("therapy", "anxiety", "depressed", "hopeless", "suicide", "ptsd")
+    }
     posts = read_table(data_dir, "posts")
     for row in posts[::3]:
         row["content"] = re.sub("|".join(variants), lambda term: variants[term[0]], row["content"] or "")

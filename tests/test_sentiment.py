@@ -92,7 +92,9 @@ def test_a_lexicon_can_be_a_text_file_of_valences(spark, tmp_path):
 def test_full_rules_change_only_the_posts_they_apply_to(spark, data_dir):
     phrases = [row["phrase"].replace(" ", r"\W+(\w\W+)*") for row in read_table(data_dir, "sentiment_phrases")]
     trigger = re.compile("|".join([":", "<3", "least", r"never\W+(\S+\s+){0,3}\W*(so|this)", *phrases]), re.IGNORECASE)
-    plain = {row["row_id"] for row in read_table(data_dir, "posts") if not trigger.search(f"{row['title']} {row['content']}")}
+    plain = {
+        row["row_id"] for row in read_table(data_dir, "posts") if not trigger.search(f"{row['title']} {row['content']}")
+    }
     basic = {row["row_id"]: row["compound"] for row in by_definition(data_dir, "sentiment_scores")}
     full = {row["row_id"]: row["compound"] for row in rows(sentiment_full_rules(spark, data_dir))}
     changed = {row_id for row_id in basic if full[row_id] != basic[row_id]}

@@ -41,7 +41,8 @@ def test_batches_may_come_in_any_order_and_again(spark, data_dir, tmp_path, open
 
 
 @pytest.mark.parametrize("name, source", [
-    ("upsert_post_store", "submissions"), ("merge_geocode_cache", "geocode_responses"), ("refresh_term_statistics", "posts"),
+    ("upsert_post_store", "submissions"), ("merge_geocode_cache", "geocode_responses"),
+    ("refresh_term_statistics", "posts"),
 ])
 def test_files_may_land_in_reverse_order_and_are_read_once(spark, data_dir, tmp_path, name, source):
     folder = tmp_path / "in 100% (new)"

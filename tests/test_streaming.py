@@ -10,7 +10,18 @@ from postvigil.catalog import entry_points
 from postvigil.jobs.transfer import load_post_files
 from postvigil.sources.schemas import TABLES
 from postvigil.streaming.monitors import stream_keyword_windows, stream_posting_bursts
-from tests.support import as_table, assert_same_rows, at, by_definition, fetch, post, read_table, rows, tuples, write_tables
+from tests.support import (
+    as_table,
+    assert_same_rows,
+    at,
+    by_definition,
+    fetch,
+    post,
+    read_table,
+    rows,
+    tuples,
+    write_tables,
+)
 
 SOURCES = {
     "stream_collect_posts": ["submissions"],
@@ -84,8 +95,12 @@ def test_a_late_post_joins_two_long_bursts(spark, tmp_path):
         return [post(hour, author="owl", timestamp=at(hours=hour)) for hour in hours]
 
     land = landing(spark, tmp_path, stream_posting_bursts, "posts")
-    assert tuples(land(posts(*range(0, 41, 5), *range(50, 91, 5), 96, 97)), "first_row_id", "posts") == [(0, 9), (50, 9), (96, 2)]
-    assert tuples(land(posts(45)), "first_row_id", "ended_at", "posts") == [(0, at(hours=90), 19), (96, at(hours=97), 2)]
+    assert tuples(land(posts(*range(0, 41, 5), *range(50, 91, 5), 96, 97)), "first_row_id", "posts") == [
+        (0, 9), (50, 9), (96, 2)
+    ]
+    assert tuples(land(posts(45)), "first_row_id", "ended_at", "posts") == [
+        (0, at(hours=90), 19), (96, at(hours=97), 2)
+    ]
 
 
 def records_read(spark) -> dict[int, int]:
@@ -94,14 +109,20 @@ def records_read(spark) -> dict[int, int]:
     context.listenerBus().waitUntilEmpty()
     store, jvm = context.statusStore(), spark._jvm
     stages = store.stageList(None, False, False, spark.sparkContext._gateway.new_array(jvm.double, 0), None).take(200)
-    return {stage.stageId(): stage.inputRecords() for stage in jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages)}
+    return {
+        stage.stageId(): stage.inputRecords() for stage in jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages)
+    }
 
 
-@pytest.mark.parametrize("name, source", [("stream_posting_bursts", "posts"), ("stream_subreddit_totals", "submissions")])
+@pytest.mark.parametrize(
+    "name, source", [("stream_posting_bursts", "posts"), ("stream_subreddit_totals", "submissions")]
+)
 def test_a_small_batch_does_not_read_the_history(spark, tmp_path, name, source):
     def row(number):
         when = at(minutes=number)
-        return post(number, author=f"a{number % 500}", timestamp=when) if source == "posts" else fetch(number, f"p{number}")
+        return post(number, author=f"a{number % 500}", timestamp=when) if source == "posts" else fetch(
+            number, f"p{number}"
+        )
 
     land, history = landing(spark, tmp_path, entry_points()[name], source), 20_000
     land(map(row, range(history)))

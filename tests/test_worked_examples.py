@@ -83,7 +83,9 @@ def test_a_point_at_the_pole_reaches_two_whole_rows_of_the_grid(check):
     def density(degrees):
         return (1 - (6371 * math.radians(degrees) / 100) ** 2) ** 2
 
-    expected = [(row, column, 1, density(degrees)) for row, degrees in ((358, 0.75), (359, 0.25)) for column in range(720)]
+    expected = [
+        (row, column, 1, density(degrees)) for row, degrees in ((358, 0.75), (359, 0.25)) for column in range(720)
+    ]
     check(places.heat_density, expected, posts=[post(1, "Northcap")])
 
 
@@ -113,7 +115,11 @@ def test_regions_skip_postcodes_and_count_a_post_once(check):
 def test_a_country_trend_forgets_after_four_weeks(check):
     posts = numbered((1, "suicide in Zor"), (1, "Zor", on(6)), (1, "no place", on(28)))
     figures = [(2, 1, None, 0.5), (0, 0, -1, 0.5), (0, 0, 0, 0.5), (0, 0, 0, 0.5), (0, 0, 0, None)]
-    check(places.weekly_country_trends, [("Zorland", day(7 * week), *row) for week, row in enumerate(figures)], posts=posts)
+    check(
+        places.weekly_country_trends, [
+            ("Zorland", day(7 * week), *row) for week, row in enumerate(figures)
+        ], posts=posts
+    )
 
 
 def test_a_spike_needs_four_weeks_of_history_and_three_deviations(check):
@@ -126,22 +132,32 @@ def test_a_spike_needs_four_weeks_of_history_and_three_deviations(check):
 
 def test_a_change_point_needs_ten_posts_on_each_side(check):
     small = {"subreddit": "Small"}
-    posts = numbered((10, "fine"), (5, "suicide", on(3)), (5, "fine", on(4)), (9, "fine", small), (30, "suicide", on(3, **small)))
+    posts = numbered(
+        (10, "fine"), (5, "suicide", on(3)), (5, "fine", on(4)), (9, "fine", small), (30, "suicide", on(3, **small))
+    )
     check(trends.risk_change_points, [("Calm", day(3), 10, 10, 0.0, 0.5, 0.5 * math.sqrt(5))], posts=posts)
 
 
 def test_days_hours_and_weeks_without_posts(check):
     posts = numbered((1, "xoverdose ptsd"), (1, "xx"), (2, "xptsd", {"timestamp": at(days=13, hours=23.9)}))
-    expected = [("Calm", day(0), 2, 1, 0, 0.0, 0.5), ("Calm", day(6), 0, 0, 0, None, 0.5), ("Calm", day(7), 0, 0, 0, None, None)]
+    expected = [
+        ("Calm", day(0), 2, 1, 0, 0.0, 0.5), ("Calm", day(6), 0, 0, 0, None, 0.5), ("Calm", day(7), 0, 0, 0, None, None)
+    ]
     check(trends.daily_risk_trend, expected, "day(day) IN (4, 10, 11)", posts=posts, sentiment_lexicon=[])
     expected = [(1, 0, 2, 1, 0.5, 2.0), (1, 23, 0, 0, None, None), (7, 0, 0, 0, None, None), (7, 23, 2, 0, 0.0, 0.0)]
     check(trends.hour_of_week_profile, expected, "weekday IN (1, 7) AND hour IN (0, 23)", posts=posts)
-    check(trends.keyword_weekly_trends, [("ptsd", day(0), 1, 0.5, None), ("ptsd", day(7), 2, 1.0, 1.0)], "term = 'ptsd'", posts=posts)
+    check(
+        trends.keyword_weekly_trends, [
+            ("ptsd", day(0), 1, 0.5, None), ("ptsd", day(7), 2, 1.0, 1.0)
+        ], "term = 'ptsd'", posts=posts
+    )
 
 
 def test_a_term_emerges_from_three_posts_and_the_fifth_week_on(check):
     posts = numbered((1, "rain"), (3, "hail", on(27)), (3, "rain snow snow", on(28)), (2, "fog", on(34)))
-    check(text.emerging_terms, [(day(28), 1, "snow", 3, 0, 4 * 5 / 6), (day(28), 2, "rain", 3, 1, 2 * 5 / 6)], posts=posts)
+    check(
+        text.emerging_terms, [(day(28), 1, "snow", 3, 0, 4 * 5 / 6), (day(28), 2, "rain", 3, 1, 2 * 5 / 6)], posts=posts
+    )
 
 
 def test_vocabulary_and_terms_held_together(check):
@@ -153,7 +169,9 @@ def test_vocabulary_and_terms_held_together(check):
 def test_reports_on_human_labels(check):
     tables = {
         "posts": numbered((3, "grey cloud"), (1, "lone pair"), (2, "overdose"), (1, "overdose suicide grey cloud")),
-        "post_reviews": reviews((0, HIGH), (1, LOW), (1, HIGH), (1, None), (2, LOW), (3, HIGH), (4, LOW), (6, HIGH), (99, LOW)),
+        "post_reviews": reviews(
+            (0, HIGH), (1, LOW), (1, HIGH), (1, None), (2, LOW), (3, HIGH), (4, LOW), (6, HIGH), (99, LOW)
+        ),
         "sentiment_lexicon": [],
     }
     check(text.risk_phrase_candidates, [(1, "grey cloud", 2, 1, 1.5)], **tables)
@@ -191,7 +209,9 @@ def test_a_record_gets_defaults_for_all_it_lacks(check):
 
 
 def test_screening_reports_follow_the_latest_fetch(check):
-    fetches = [fetch(1, "a", "overdose ptsd"), fetch(2, "a", "overdose"), fetch(3, "b", "overdose ptsd ptsd", subreddit="CALM")]
+    fetches = [
+        fetch(1, "a", "overdose ptsd"), fetch(2, "a", "overdose"), fetch(3, "b", "overdose ptsd ptsd", subreddit="CALM")
+    ]
     fetches += [fetch(4, "c", "ptsd", subreddit="Elsewhere")] * 2
     expected = [("calm", "ptsd", 1, 0.5, True), ("elsewhere", "ptsd", 1, 1.0, False)]
     check(intake.keyword_counts_by_subreddit, expected, submissions=fetches)
