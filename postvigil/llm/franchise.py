@@ -4,12 +4,12 @@ Each word has a restaurant, whose customers are the words that follow it. Every
 customer of their shared parent, the root, whose own parent is uniform over the vocabulary and one unknown word. A
 Gibbs sweep reseats all dishes of the word restaurants in parallel, and then those of the root.
 
-Nothing is pruned, so the model grows with the corpus and stays distributed:
+Nothing is pruned, so the model grows with the corpus and stays distributed. Both tables have a parcel per bucket:
 
-* ``words`` has a row per word, known by a 64-bit hash. ``count`` and ``tables`` are the customers and tables of its
-  own restaurant, and ``root_customers`` and ``root_tables`` those of the word as a dish of the root.
-* ``pairs`` has a parcel per bucket, with ``customers`` and ``tables`` of the pairs that hash to it. A pair seen once
-  has a table to itself in every seating, so it isn't stored but counted again when texts are scored.
+* ``words`` has every word of the training texts, known by a 64-bit hash. ``count`` and ``tables`` are the customers
+  and tables of its own restaurant, and ``root_customers`` and ``root_tables`` those of it as a dish of the root.
+* ``pairs`` has ``customers`` and ``tables`` of each pair. One that was seen once has a table to itself in every
+  seating, so it isn't stored but counted again when texts are scored.
 
 Whatever depends on the seating is a list with one value per kept sweep, the latest last.
 """
@@ -38,13 +38,17 @@ END = 0
 
 _SEATING = ("tables", "root_customers", "root_tables")
 
+# The usual size of a word with its space, from which the number of buckets is chosen.
+_TOKEN_BYTES = 6
+_LOT_BYTES = 1 << 18
+
 
 def read_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
     """Every token of ``text`` as a ``word`` with its ``context``, and with ``row_key`` and ``training`` of its row."""
     reader = WordReader(non_blanks)
     for batch in batches:
         keys, training = batch["row_key"].to_numpy().view(np.uint64), batch["training"].to_numpy(zero_copy_only=False)
-        for rows, texts in lots_of(batch["text"]):
+        for rows, texts in lots_of(batch["text"], _LOT_BYTES):
             words = reader.read(texts)
             tokens = np.insert(words.keys, words.bounds[1:], END)
             yield Records(
@@ -59,19 +63,10 @@ def open_franchise(
     texts: DataFrame, samples: int, strength: float, scratch: Scratch
 ) -> tuple[Franchise, DataFrame, DataFrame]:
     """The franchise of the training texts with its ``words`` and ``pairs``, every customer at a table of their own."""
-    count = F.col("count")
-    seating = dict(zip(_SEATING, (count, count, F.least(count, F.lit(1)))))
-    words, totals = scratch.store_and_measure(
-        _count_words(texts).withColumns({name: F.array_repeat(value, samples) for name, value in seating.items()}),
-        uses=zero_if_null(F.sum("uses")),
-        tokens=zero_if_null(F.sum(count)),
-        vocabulary=F.count_if(count > 0),
-        once=F.count_if(count == 1),
-        twice=F.count_if(count == 2),
-    )
-    buckets = buckets_for(totals["uses"])
-    rare_pairs = {name: zero_if_null(F.sum(name)) for name in ("once", "twice")}
-    pairs, rare = scratch.store_and_measure(_count_pairs(texts.where("training"), buckets, samples), **rare_pairs)
+    size = texts.agg(F.sum(zero_if_null(F.octet_length("text")) + _TOKEN_BYTES)).first()[0] or 0
+    buckets, training = buckets_for(size // _TOKEN_BYTES), texts.where("training")
+    words, totals = _store(_count_words(training, buckets, samples), scratch)
+    pairs, rare = _store(_count_pairs(training, buckets, samples), scratch)
     franchise = Franchise(
         buckets=buckets,
         tokens=totals["tokens"],
@@ -101,6 +96,11 @@ class Franchise:
         """How many seatings are kept."""
         return len(self.root_tables)
 
+    @property
+    def word_layout(self) -> Layout:
+        """The records in the parcels of ``words``."""
+        return _word_layout(self.samples)
+
     @property
     def pair_layout(self) -> Layout:
         """The records in the parcels of ``pairs``."""
@@ -120,7 +120,7 @@ class Franchise:
             other_tables, parent = known.tables[context, -1] - own.tables[:, -1], self.root_probability(known, -1)[word]
             drawn = self.restaurants.reseat(own.customers, other_tables, parent, scramble(own.context, own.word, seed))
             own.tables = np.c_[own.tables[:, 1:], drawn]
-            return pa.table({"bucket": rows["bucket"], "parcel": [self.pair_layout.pack(**vars(own))]})
+            return _row(rows["bucket"][0], self.pair_layout.pack(**vars(own)))
 
         by_bucket = self._answers.grouped
         answers = self.look_up(pairs, self.pair_layout, words)
@@ -130,21 +130,34 @@ class Franchise:
         self, pairs: DataFrame, words: DataFrame, seed: int, scratch: Scratch
     ) -> tuple[Franchise, DataFrame]:
         """Send the latest tables of ``pairs`` to the root as its customers, seat those, and store the new ``words``."""
+        route = Route(self.buckets, word="u8", as_context="i8", as_dish="i8")
 
-        @F.arrow_udf("long")
-        def reseat(word: pa.Array, customers: pa.Array, own_tables: pa.Array) -> pa.Array:
-            other_tables = self.root_tables[-1] - own_tables.to_numpy()
-            uniform, noise = np.full(len(word), 1 / (self.vocabulary + 1)), scramble(word.to_numpy(), seed)
-            return pa.array(self.root.reseat(customers.to_numpy(), other_tables, uniform, noise))
-
-        tables, customers = (F.col("count") - zero_if_null(side) for side in ("as_context", "as_dish"))
-        latest = tables, customers, reseat("word", customers, F.element_at("root_tables", -1))
-        kept = {name: F.slice(F.array_append(name, value), 2, self.samples) for name, value in zip(_SEATING, latest)}
-        joined = words.where(F.col("count") > 0).join(self._table_sharers(pairs), "word", "left")
-        reseated, totals = scratch.store_and_measure(
-            joined.withColumns(kept).select("word", "count", *_SEATING),
-            **{name: zero_if_null(F.sum(F.element_at(name, -1))) for name in ("root_customers", "root_tables")},
-        )
+        def send_sharers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """Per word, how many customers of its restaurant, and how many of its dish, opened no table."""
+            for own in self.unpack_pairs(batches):
+                (keys, *sides), sharing = _vocabulary(own), own.customers - own.tables[:, -1]
+                as_context, as_dish = (np.bincount(side, sharing, len(keys)) for side in sides)
+                shelves = _shelf(keys, self.buckets)
+                yield from route.send(shelves, word=keys, as_context=as_context, as_dish=as_dish).to_batches()
+
+        def reseat(rows: pa.Table, arrived: pa.Table) -> pa.Table:
+            own, sharers = self.word_layout.unpack(rows), route.unpack(arrived)
+            found = np.searchsorted(own.word, sharers.word)
+            tables, customers = (
+                own.count - np.bincount(found, side, len(own.word)).astype(np.int64)
+                for side in (sharers.as_context, sharers.as_dish)
+            )
+            other_tables = self.root_tables[-1] - own.root_tables[:, -1]
+            uniform = np.full(len(own.word), 1 / (self.vocabulary + 1))
+            drawn = self.root.reseat(customers, other_tables, uniform, scramble(own.word, seed))
+            for name, latest in zip(_SEATING, (tables, customers, drawn)):
+                setattr(own, name, np.c_[getattr(own, name)[:, 1:], latest])
+            parcel = self.word_layout.pack(**vars(own))
+            return _row(rows["bucket"][0], parcel, root_customers=customers.sum(), root_tables=drawn.sum())
+
+        met = route.grouped(words).cogroup(route.arrivals(pairs.mapInArrow(send_sharers, PARCEL_COLUMNS)))
+        columns = f"{PARCEL_COLUMNS}, root_customers long, root_tables long"
+        reseated, totals = _store(met.applyInArrow(reseat, columns), scratch)
         return replace(self, **{name: [*getattr(self, name)[1:], total] for name, total in totals.items()}), reseated
 
     def look_up(self, parcels: DataFrame, layout: Layout, words: DataFrame) -> DataFrame:
@@ -154,22 +167,16 @@ class Franchise:
             own = layout.unpack(rows)
             keys = np.sort(pd.unique(np.r_[own.context, own.word]))
             asker, number = np.full(len(keys), key[0].as_py()), np.arange(len(keys))
-            shelf = (keys >> 33).view(np.int64) * self.buckets >> 31
-            return self._questions.send(shelf, word=keys, asker=asker, number=number)
+            return self._questions.send(_shelf(keys, self.buckets), word=keys, asker=asker, number=number)
 
         def answer(rows: pa.Table, questions: pa.Table) -> pa.Table:
-            asked = self._questions.unpack(questions)
-            found = pd.Index(rows["word"].to_numpy()).get_indexer(asked.word.view(np.int64))
-            known, found = found >= 0, found[found >= 0]
-            values = {name: rows[name].combine_chunks().flatten().to_numpy() for name in _SEATING}
-            seatings = {name: flat.reshape(-1, self.samples)[found] for name, flat in values.items()}
-            count = rows["count"].to_numpy()[found]
-            return self._answers.send(asked.asker[known], number=asked.number[known], count=count, **seatings)
-
-        # Words are shelved by ranges of their hash, so a bucket's questions to one shelf have consecutive numbers.
-        shelved = words.withColumn("bucket", F.shiftright(F.shiftrightunsigned("word", 33) * self.buckets, 31))
+            own, asked = self.word_layout.unpack(rows), self._questions.unpack(questions)
+            found = pd.Index(own.word).get_indexer(asked.word)
+            known = select(asked, found >= 0)
+            return self._answers.send(known.asker, number=known.number, **vars(select(own, found[found >= 0])))
+
         questions = self._questions.arrivals(self._questions.grouped(parcels).applyInArrow(ask, PARCEL_COLUMNS))
-        answers = self._questions.grouped(shelved).cogroup(questions).applyInArrow(answer, PARCEL_COLUMNS)
+        answers = self._questions.grouped(words).cogroup(questions).applyInArrow(answer, PARCEL_COLUMNS)
         return self._answers.delivered(answers)
 
     def read_answers(self, pairs: Records, answers: pa.Table) -> tuple[Records, np.ndarray, np.ndarray]:
@@ -193,32 +200,49 @@ class Franchise:
     def _answers(self) -> Route:
         return Route(self.buckets, number="i4", count="i8", **dict.fromkeys(_SEATING, f"({self.samples},)i8"))
 
-    def _table_sharers(self, pairs: DataFrame) -> DataFrame:
-        """Per word, how many customers of its restaurant and of its dish opened no table in the latest seating."""
 
-        def sharers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for own in self.unpack_pairs(batches):
-                keys, *sides = _vocabulary(own)
-                sums = np.array([np.bincount(side, own.customers - own.tables[:, -1], len(keys)) for side in sides])
-                yield pa.record_batch([keys.view(np.int64), *sums.astype(np.int64)], ["word", "as_context", "as_dish"])
-
-        return sum_per_key(pairs.mapInArrow(sharers, "word long, as_context long, as_dish long"), ["word"])
+def _word_layout(samples: int) -> Layout:
+    return Layout(word="u8", count="i8", **dict.fromkeys(_SEATING, f"({samples},)i8"))
 
 
 def _pair_layout(samples: int) -> Layout:
     return Layout(context="u8", word="u8", customers="i8", tables=f"({samples},)i8")
 
 
-def _count_words(texts: DataFrame) -> DataFrame:
-    """Each word's ``count`` in the training texts and its ``uses`` in all."""
+def _shelf(words: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each word. Buckets are ranges of hashes, so sorted words go to each in one stretch."""
+    return (words >> 33).view(np.int64) * buckets >> 31
+
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lot in gathered(Records(word=lot.word, training=lot.training) for lot in read_tokens(batches)):
-            groups = Groups(lot.word)
-            words, counts = lot.word[groups.firsts].view(np.int64), groups.reduce(np.add, lot.training.astype(np.int64))
-            yield pa.record_batch({"word": words, "count": counts, "uses": groups.sizes})
+def _row(bucket: pa.Scalar, parcel: bytes, **figures: int) -> pa.Table:
+    return pa.Table.from_pylist([{"bucket": bucket.as_py(), "parcel": parcel, **figures}])
 
-    return sum_per_key(texts.mapInArrow(count, "word long, count long, uses long"), ["word"])
+
+def _store(rows: DataFrame, scratch: Scratch) -> tuple[DataFrame, dict[str, int]]:
+    """The stored parcels, and the totals of the figures beside them."""
+    return scratch.store_and_measure(rows, **{name: zero_if_null(F.sum(name)) for name in rows.columns[2:]})
+
+
+def _count_words(texts: DataFrame, buckets: int, samples: int) -> DataFrame:
+    """Per bucket, the parcel of its sorted words, their ``tokens`` and number, and how many occur once and twice."""
+    route = Route(buckets, word="u8", count="i8")
+
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lot in gathered(Records(word=lot.word) for lot in read_tokens(batches)):
+            words, counts = np.unique(lot.word, return_counts=True)
+            yield from route.send(_shelf(words, buckets), word=words, count=counts).to_batches()
+
+    def add_up(key: tuple, parcels: pa.Table) -> pa.Table:
+        offered = route.unpack(parcels)
+        words, numbers = np.unique(offered.word, return_inverse=True)
+        counts = np.bincount(numbers, offered.count).astype(np.int64)
+        seating = np.repeat([counts, counts, np.ones_like(counts)], samples, axis=1)
+        parcel = _word_layout(samples).pack(word=words, count=counts, **dict(zip(_SEATING, seating)))
+        once, twice = (counts == 1).sum(), (counts == 2).sum()
+        return _row(key[0], parcel, tokens=counts.sum(), vocabulary=len(words), once=once, twice=twice)
+
+    offers = route.arrivals(texts.mapInArrow(offer, PARCEL_COLUMNS))
+    return offers.applyInArrow(add_up, f"{PARCEL_COLUMNS}, tokens long, vocabulary long, once long, twice long")
 
 
 def _count_pairs(texts: DataFrame, buckets: int, samples: int) -> DataFrame:
@@ -239,8 +263,7 @@ def _count_pairs(texts: DataFrame, buckets: int, samples: int) -> DataFrame:
         repeated = select(offered, groups.firsts[counts > 1])
         repeated.customers = counts[counts > 1]
         parcel = _pair_layout(samples).pack(**vars(repeated), tables=np.repeat(repeated.customers, samples))
-        once, twice = ([(counts == times).sum()] for times in (1, 2))
-        return pa.table({"bucket": key, "parcel": [parcel], "once": once, "twice": twice})
+        return _row(key[0], parcel, once=(counts == 1).sum(), twice=(counts == 2).sum())
 
     offers = route.arrivals(texts.mapInArrow(offer, PARCEL_COLUMNS))
     return offers.applyInArrow(keep_repeated, f"{PARCEL_COLUMNS}, once long, twice long")

@@ -61,31 +61,35 @@ class Layout:
 
     def __init__(self, **types: str):
         self.types = {name: np.dtype(kind) for name, kind in types.items()}
+        self._width = sum(kind.itemsize for kind in self.types.values())
 
     def pack(self, **columns: np.ndarray) -> bytes:
         """The records as one parcel."""
-        count, parts = len(next(iter(columns.values()))), []
-        for name, kind in self.types.items():
-            raw = np.ascontiguousarray(columns[name], kind.base).view(np.uint8).reshape(count, kind.itemsize)
-            # Counts and positions have high bytes that hardly vary, and compress best when those lie together.
-            parts.append((raw.T if kind.base.kind == "i" else raw).tobytes())
-        return count.to_bytes(4, "little") + pa.compress(b"".join(parts), "zstd", asbytes=True)
+        count = len(next(iter(columns.values())))
+        data = np.empty(count * self._width, np.uint8)
+        for name, field in self._fields(data, count):
+            field[:] = np.ascontiguousarray(columns[name], self.types[name].base).view(np.uint8).reshape(field.shape)
+        return count.to_bytes(4, "little") + pa.compress(data, "zstd", asbytes=True)
 
     def unpack(self, parcels: pa.Table | bytes) -> Records:
         """The records of one parcel, or of all in the column ``parcel``."""
         parcels = [parcels] if isinstance(parcels, bytes) else parcels["parcel"].to_pylist()
         counts = [int.from_bytes(parcel[:4], "little") for parcel in parcels]
-        columns = {name: np.empty(sum(counts), kind) for name, kind in self.types.items()}
-        width, done = sum(kind.itemsize for kind in self.types.values()), 0
+        columns, done = {name: np.empty(sum(counts), kind) for name, kind in self.types.items()}, 0
         for parcel, count in zip(parcels, counts):
-            rest = np.frombuffer(pa.decompress(parcel[4:], count * width, "zstd", asbytes=True), np.uint8)
-            for name, kind in self.types.items():
-                raw, rest = rest[: count * kind.itemsize], rest[count * kind.itemsize :]
-                target = columns[name][done : done + count].view(np.uint8).reshape(count, kind.itemsize)
-                target[:] = raw.reshape(target.shape, order="F" if kind.base.kind == "i" else "C")
+            data = np.frombuffer(pa.decompress(parcel[4:], count * self._width, "zstd", asbytes=True), np.uint8)
+            for name, field in self._fields(data, count):
+                columns[name][done : done + count].view(np.uint8).reshape(field.shape)[:] = field
             done += count
         return Records(**columns)
 
+    def _fields(self, data: np.ndarray, count: int) -> Iterator[tuple[str, np.ndarray]]:
+        """Each field's part of a parcel's ``data``, seen as ``[record, byte]``."""
+        for name, kind in self.types.items():
+            field, data = data[: count * kind.itemsize], data[count * kind.itemsize :]
+            # Counts and positions have high bytes that hardly vary, and compress best when those lie together.
+            yield name, field.reshape((count, kind.itemsize), order="F" if kind.base.kind == "i" else "C")
+
 
 class Route(Layout):
     """Records on their way to ``buckets`` numbered buckets.
@@ -133,8 +137,9 @@ class Route(Layout):
         leading = columns["destination"] // span
         order = np.argsort((leading % self.fan_out).astype(np.uint16), kind="stable")
         starts = np.flatnonzero(changes(leading[order]))
+        ordered = {name: columns[name].take(order, axis=0) for name in self.types}
         parcels = [
-            self.pack(**{name: columns[name][order[start:end]] for name in self.types})
+            self.pack(**{name: values[start:end] for name, values in ordered.items()})
             for start, end in zip(starts, [*starts[1:], len(order)])
         ]
         stops = leading[order[starts]] * span + sender % span

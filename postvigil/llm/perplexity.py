@@ -30,7 +30,7 @@ BASELINE_SMOOTHING = 0.1
 SCORING_PASSES = 2
 
 # A pair with more customers than this, per bucket of the model, is known to every task, and its tokens may go to
-# any bucket. There can be no more such pairs than a bucket has records, divided by this.
+# any bucket. There can be no more such pairs than a bucket has tokens, divided by this.
 _FREQUENT_PER_BUCKET = 16
 
 _SUMS = {"ends": "i8", "n_tokens": "i8", "n_known": "i8", "base_score": "f8", "score": "f8"}

@@ -88,8 +88,8 @@ def test_every_table_of_a_word_is_a_customer_of_the_root(spark):
     with Scratch(spark) as scratch:
         model, words, pairs = open_franchise(texts, 1, 1.0, scratch)
         model, words = model.reseat_root(model.reseat_pairs(pairs, words, seed=1), words, 1, scratch)
-        seated = words.selectExpr("count", "tables[0]", "root_customers[0]", "root_tables[0]")
-        count, tables, root_customers, root_tables = np.array(tuples(seated)).T
+        seated = model.word_layout.unpack(words.toArrow())
+    _, count, tables, root_customers, root_tables = map(np.ravel, vars(seated).values())
     assert tables.sum() == root_customers.sum() == model.root_customers[0] < count.sum() == model.tokens
     assert ((1 <= root_tables) & (root_tables <= root_customers) & (root_customers <= count) & (tables <= count)).all()
     every_word = Records(root_customers=np.c_[[*root_customers, 0]], root_tables=np.c_[[*root_tables, 0]])
