@@ -1,6 +1,6 @@
 """Connected components of a graph of ids, in which one component may hold a large part of all nodes.
 
-Nodes are hashed into buckets. In a round, each bucket joins up all links that touch its nodes and rewrites them
+Nodes are hashed into buckets. In a pass, each bucket joins up all links that touch its nodes and rewrites them
 as shallow trees: a node points to the least connected node of its own bucket, and that one to the least of all. So
 no node gathers more links than its bucket has nodes, plus one per bucket.
 """
