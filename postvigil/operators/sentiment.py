@@ -185,7 +185,10 @@ def _in_capitals(word: Column) -> Column:
 
 
 def _shout(pos: Column) -> Column:
-    return F.when(F.col("_mixed_case") & _in_capitals(F.get("_words", pos)), SHOUT_PUSH).otherwise(0.0)
+    word = F.get("_words", pos)
+    # Nearly every word begins with a small letter, which spares it the pattern.
+    shouted = ~F.ascii(word).between(ord("a"), ord("z")) & F.col("_mixed_case") & _in_capitals(word)
+    return F.when(shouted, SHOUT_PUSH).otherwise(0.0)
 
 
 def _pushed(valence: Column, amount: Column) -> Column:
