@@ -2,6 +2,7 @@
 
 Documents are counted into cells, one per combination of labels. Raking scales the cells' token weights to each
 dimension's targets in turn until all hold together. Each document is then drawn with its cell's weight.
+The fit shuffles only cells, so a source with a third of all documents costs it no more than any other.
 """
 
 from __future__ import annotations
