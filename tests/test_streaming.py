@@ -1,5 +1,6 @@
 """Streams give the batch answer although rows arrive shuffled, in several batches, and across a crash."""
 
+import json
 import random
 from pathlib import Path
 
@@ -103,15 +104,24 @@ def test_a_late_post_joins_two_long_bursts(spark, tmp_path):
     ]
 
 
-def records_read(spark) -> dict[int, int]:
-    """How many rows each of the latest stages has read from files and caches."""
-    context = spark.sparkContext._jsc.sc()
+def records_read(spark, folder: Path, action) -> int:
+    """How many rows the tasks of ``action`` read from files and caches, by an event log written to ``folder``."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain, context.hadoopConfiguration()
+    )
+    log.start()
     context.listenerBus().waitUntilEmpty()
-    store, jvm = context.statusStore(), spark._jvm
-    stages = store.stageList(None, False, False, spark.sparkContext._gateway.new_array(jvm.double, 0), None).take(200)
-    return {
-        stage.stageId(): stage.inputRecords() for stage in jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages)
-    }
+    context.addSparkListener(log)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "events").read_bytes().splitlines())
+    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
 
 
 @pytest.mark.parametrize(
@@ -126,6 +136,5 @@ def test_a_small_batch_does_not_read_the_history(spark, tmp_path, name, source):
 
     land, history = landing(spark, tmp_path, entry_points()[name], source), 20_000
     land(map(row, range(history)))
-    before = records_read(spark)
-    land(map(row, range(2 * history, 2 * history + 10)))
-    assert 0 < sum(count for stage, count in records_read(spark).items() if stage > max(before)) < history / 20
+    small_batch = map(row, range(2 * history, 2 * history + 10))
+    assert 0 < records_read(spark, tmp_path, lambda: land(small_batch)) < history / 20
