@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +14,13 @@ from postvigil.llm.words import Words
 # A text is tagged as consecutive chains of this many words, so that all chains of a lot advance together.
 CHAIN_WORDS = 128
 
+LEARNING_RATE = 0.3
+
+
+def in_passes(lots: Sequence, min_steps: int) -> Iterator:
+    """``lots`` of examples twice over, or as often as it takes to make ``min_steps``."""
+    return itertools.islice(itertools.cycle(lots), max(2 * len(lots), min_steps))
+
 
 class Features:
     """The features of each different word in a lot of texts."""
@@ -89,16 +96,14 @@ class Crf:
         return self._forward_backward(chains)[0].take(chains.places, axis=1)
 
     @classmethod
-    def fit(
-        cls, batches: Sequence[tuple[Chains, np.ndarray]], labels: int, bits: int, *, rate: float, min_updates: int
-    ) -> Crf:
-        """Raise the likelihood of each batch's word labels by AdaGrad, in two passes or ``min_updates`` steps."""
+    def fit(cls, batches: Iterable[tuple[Chains, np.ndarray]], labels: int, bits: int) -> Crf:
+        """Raise the likelihood of the word labels by AdaGrad, with one step for each of ``batches``."""
         crf = cls(np.zeros((labels, 1 << bits), np.float32), np.zeros((labels, labels), np.float32))
         squares = [np.ones_like(crf.weights), np.ones_like(crf.transitions)]
-        for chains, truth in itertools.islice(itertools.cycle(batches), max(2 * len(batches), min_updates)):
+        for chains, truth in batches:
             for values, square, slope in zip((crf.weights, crf.transitions), squares, crf.gradient(chains, truth)):
                 square += slope * slope
-                values += rate * slope / np.sqrt(square)
+                values += LEARNING_RATE * slope / np.sqrt(square)
         return crf
 
     def gradient(self, chains: Chains, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

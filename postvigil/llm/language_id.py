@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postvigil.llm.arrays import Groups, changes, scramble
-from postvigil.llm.crf import Chains, Crf, Features
+from postvigil.llm.crf import Chains, Crf, Features, in_passes
 from postvigil.llm.sampling import labelled_sample
 from postvigil.llm.words import WordReader, Words, letters, nested, per_text, record
 
@@ -103,7 +103,7 @@ def fit_languages(
         words = reader.read(parts)
         chains = Chains(lexicons.features(words), words.bounds[-1:], _FEATURE_BITS)
         batches.append((chains, np.repeat(labels, words.counts)))
-    return LanguageModel(codes, lexicons, Crf.fit(batches, len(codes), _FEATURE_BITS, rate=0.3, min_updates=40))
+    return LanguageModel(codes, lexicons, Crf.fit(in_passes(batches, min_steps=40), len(codes), _FEATURE_BITS))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -32,5 +32,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     texts = texts.where(F.length("text").between(1, max_chars // 4)).dropDuplicates(["doc_id", "label", "text"])
     so_far = F.sum(F.length("text")).over(Window.orderBy("turn", "label", "text"))
-    sample = texts.withColumn("so_far", so_far).where(F.col("so_far") <= max_chars).toArrow()
-    return sample.sort_by("so_far").drop_columns(["doc_id", "turn", "so_far"]).to_pylist()[:max_documents]
+    sample = texts.withColumn("so_far", so_far).where(F.col("so_far") <= max_chars).drop("doc_id", "turn").collect()
+    return [row.asDict(recursive=True) for row in sorted(sample, key=lambda row: row.so_far)[:max_documents]]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postvigil.llm.arrays import Groups, changes, scramble, slices_up_to
-from postvigil.llm.crf import Chains, Crf, Features
+from postvigil.llm.crf import Chains, Crf, Features, in_passes
 from postvigil.llm.sampling import labelled_sample
 from postvigil.llm.words import WordReader, Words, letters_and_digits, nested, per_text, record
 
@@ -72,11 +72,12 @@ def fit_toxicity(
     examples = _without_near_copies(labelled_sample(docs, marks, max_documents, max_chars))
     truth = np.array([example["label"] for example in examples], bool)
     if truth.all() or not truth.any():
-        return ToxicityModel(Crf.fit([], 2, _FEATURE_BITS, rate=0, min_updates=0), np.array([-np.inf, 0, 0, 0]))
+        return ToxicityModel(Crf.fit([], 2, _FEATURE_BITS), np.array([-np.inf, 0, 0, 0]))
     cues = _find_cues(examples)
-    batches = [(_chains(words), _label_words(lot, words, cues)) for lot, words in _read(examples)]
-    crf = Crf.fit(batches, 2, _FEATURE_BITS, rate=0.3, min_updates=60)
-    evidence = [_evidence(words, crf.marginals(chains)[1]) for (_, words), (chains, _) in zip(_read(examples), batches)]
+    # Features take many times the memory of their texts, so each batch gets them only when its turn comes.
+    lots = _read(in_passes(_lots(examples), min_steps=60))
+    crf = Crf.fit(((_chains(words), _label_words(lot, words, cues)) for lot, words in lots), 2, _FEATURE_BITS)
+    evidence = [_evidence(words, crf.marginals(_chains(words))[1]) for _, words in _read(_lots(examples))]
     return ToxicityModel(crf, _calibrate(np.concatenate(evidence), truth))
 
 
@@ -98,10 +99,14 @@ def _chains(words: Words) -> Chains:
     return Chains(Features(words).add_affixes(_PREFIXES, _SUFFIXES), words.counts, _FEATURE_BITS)
 
 
-def _read(examples: Sequence[dict]) -> Iterator[tuple[Sequence[dict], Words]]:
+def _lots(examples: Sequence[dict]) -> list[Sequence[dict]]:
+    sizes = np.array([len(example["text"]) for example in examples], np.int64)
+    return [examples[rows] for rows in slices_up_to(sizes, _BATCH_CHARS)]
+
+
+def _read(lots: Iterable[Sequence[dict]]) -> Iterator[tuple[Sequence[dict], Words]]:
     reader = WordReader(letters_and_digits)
-    for rows in slices_up_to(np.array([len(example["text"]) for example in examples], np.int64), _BATCH_CHARS):
-        yield examples[rows], reader.read([example["text"] for example in examples[rows]])
+    return ((lot, reader.read([example["text"] for example in lot])) for lot in lots)
 
 
 def _without_near_copies(examples: Sequence[dict]) -> list[dict]:
@@ -110,7 +115,7 @@ def _without_near_copies(examples: Sequence[dict]) -> list[dict]:
     Otherwise every rare word of a much-copied toxic document would look toxic.
     """
     kept, holders = [], {}
-    for lot, words in _read(examples):
+    for lot, words in _read(_lots(examples)):
         pairs = scramble(words.keys[:-1], words.keys[1:])
         for example, start, end in zip(lot, words.bounds, words.bounds[1:]):
             sketch = [(example["label"], key) for key in np.unique(pairs[start : max(start, end - 1)])[:8].tolist()]
@@ -136,7 +141,7 @@ def _find_cues(examples: Sequence[dict]) -> np.ndarray:
     unexplained, cues = [example for example in examples if example["label"]], np.empty(0, np.uint64)
     while unexplained and len(found := np.setdiff1d(_telling(_count_uses(unexplained), clean), cues)):
         cues = np.r_[cues, found]
-        hits = [np.bincount(words.text, _has_cue(words, cues), len(lot)) for lot, words in _read(unexplained)]
+        hits = [np.bincount(words.text, _has_cue(words, cues), len(lot)) for lot, words in _read(_lots(unexplained))]
         unexplained = [example for example, count in zip(unexplained, np.concatenate(hits)) if count < 2]
     return cues
 
@@ -158,7 +163,7 @@ def _telling(in_toxic: pd.Series, in_clean: pd.Series) -> np.ndarray:
 def _count_uses(examples: Sequence[dict]) -> pd.Series:
     """How often each possible cue is used. A text counts a few times at most, and its repeated lines once."""
     tallies = []
-    for _, words in _read(examples):
+    for _, words in _read(_lots(examples)):
         fresh = Groups(words.text, words.keys, np.roll(words.keys, 1)).firsts
         possible = _possible_cues(words)[:, fresh]
         in_text = Groups(possible.ravel(), np.tile(words.text[fresh], len(possible)))
