@@ -30,7 +30,6 @@ from postvigil.llm.arrays import Groups, bucket_of, scramble
 from postvigil.llm.parcels import PARCEL_COLUMNS, Layout, Records, Route, buckets_for, gathered, select
 from postvigil.llm.seating import PitmanYor
 from postvigil.llm.words import WordReader, lots_of, non_blanks
-from postvigil.operators.groups import sum_per_key
 from postvigil.sources.scratch import Scratch
 
 # The token that ends a text, and the context of a text's first word.
@@ -122,9 +121,8 @@ class Franchise:
             own.tables = np.c_[own.tables[:, 1:], drawn]
             return _row(rows["bucket"][0], self.pair_layout.pack(**vars(own)))
 
-        by_bucket = self._answers.grouped
         answers = self.look_up(pairs, self.pair_layout, words)
-        return by_bucket(pairs).cogroup(by_bucket(answers)).applyInArrow(reseat, PARCEL_COLUMNS)
+        return pairs.groupBy("bucket").cogroup(answers.groupBy("bucket")).applyInArrow(reseat, PARCEL_COLUMNS)
 
     def reseat_root(
         self, pairs: DataFrame, words: DataFrame, seed: int, scratch: Scratch
@@ -155,7 +153,7 @@ class Franchise:
             parcel = self.word_layout.pack(**vars(own))
             return _row(rows["bucket"][0], parcel, root_customers=customers.sum(), root_tables=drawn.sum())
 
-        met = route.grouped(words).cogroup(route.arrivals(pairs.mapInArrow(send_sharers, PARCEL_COLUMNS)))
+        met = words.groupBy("bucket").cogroup(route.arrivals(pairs.mapInArrow(send_sharers, PARCEL_COLUMNS)))
         columns = f"{PARCEL_COLUMNS}, root_customers long, root_tables long"
         reseated, totals = _store(met.applyInArrow(reseat, columns), scratch)
         return replace(self, **{name: [*getattr(self, name)[1:], total] for name, total in totals.items()}), reseated
@@ -175,8 +173,8 @@ class Franchise:
             known = select(asked, found >= 0)
             return self._answers.send(known.asker, number=known.number, **vars(select(own, found[found >= 0])))
 
-        questions = self._questions.arrivals(self._questions.grouped(parcels).applyInArrow(ask, PARCEL_COLUMNS))
-        answers = self._questions.grouped(words).cogroup(questions).applyInArrow(answer, PARCEL_COLUMNS)
+        questions = self._questions.arrivals(parcels.groupBy("bucket").applyInArrow(ask, PARCEL_COLUMNS))
+        answers = words.groupBy("bucket").cogroup(questions).applyInArrow(answer, PARCEL_COLUMNS)
         return self._answers.delivered(answers)
 
     def read_answers(self, pairs: Records, answers: pa.Table) -> tuple[Records, np.ndarray, np.ndarray]:

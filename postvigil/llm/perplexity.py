@@ -107,7 +107,7 @@ class _Scorer:
         tokens = self.tokens.delivered(texts.mapInArrow(lambda batches: self._offer(batches, turn), PARCEL_COLUMNS))
         stored = pairs.where(F.col("bucket") % self.passes == turn).select("bucket", "parcel", F.lit(True))
         answers = self.model.look_up(tokens, self.tokens, words).withColumn("stored", F.lit(False))
-        met = self.tokens.grouped(tokens).cogroup(self.tokens.grouped(answers.union(stored)))
+        met = tokens.groupBy("bucket").cogroup(answers.union(stored).groupBy("bucket"))
         scored = met.applyInArrow(lambda parcels, model_rows: self._score(parcels, model_rows), PARCEL_COLUMNS)
         return self.results.arrivals(scored).applyInArrow(lambda parcels: self._add_up(parcels), _SUM_COLUMNS)
 
