@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postvigil.functions.columns import zero_if_null
-from postvigil.llm.arrays import Groups, bucket_of, scramble
+from postvigil.llm.arrays import Groups, bucket_of, changes, scramble
 from postvigil.llm.parcels import PARCEL_COLUMNS, Layout, Records, Route, buckets_for, gathered, select
 from postvigil.llm.seating import PitmanYor
 from postvigil.llm.words import WordReader, lots_of, non_blanks
@@ -163,7 +163,8 @@ class Franchise:
 
         def ask(key: tuple, rows: pa.Table) -> pa.Table:
             own = layout.unpack(rows)
-            keys = np.sort(pd.unique(np.r_[own.context, own.word]))
+            keys = np.sort(np.r_[own.context, own.word])
+            keys = keys[changes(keys)]
             asker, number = np.full(len(keys), key[0].as_py()), np.arange(len(keys))
             return self._questions.send(_shelf(keys, self.buckets), word=keys, asker=asker, number=number)
 

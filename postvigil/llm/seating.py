@@ -7,17 +7,16 @@ Stirling numbers are those totals (Teh, 2006).
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 
-from postvigil.llm.arrays import Groups
-
 # The draw is exact for up to this many customers of one dish in one restaurant.
 EXACT_CUSTOMERS = 256
 
-_CHOICES_AT_ONCE = 1 << 19
+_SIZE_CLASSES, _CHOICES_AT_ONCE = 20, 1 << 15
 
 
 @dataclass
@@ -52,20 +51,21 @@ class PitmanYor:
         A crowd above ``EXACT_CUSTOMERS`` is treated as several of that size, each with its share of the restaurant.
         Their tables beyond the first add up, so one draw is scaled to the mean and variance of the sum.
         """
-        seated = np.minimum(customers, EXACT_CUSTOMERS)
-        tables, by_size = np.minimum(customers, 1), Groups(seated)
-        for start, count in zip(by_size.starts, by_size.sizes):
-            size = seated[by_size.order[start]]
-            if size < 2:
-                continue
-            for rows in np.array_split(by_size.order[start : start + count], count * size // _CHOICES_AT_ONCE + 1):
-                crowds, choices = customers[rows] / size, np.arange(1, size + 1)[:, None]
-                opening = (self.strength + self.discount * other_tables[rows]) / crowds + self.discount * (choices - 1)
-                weights = self._log_stirling[size, choices] + np.log(opening * parent[rows]).cumsum(axis=0)
-                weights = np.exp(weights - weights.max(axis=0))
+        seated, tables = np.minimum(customers, EXACT_CUSTOMERS), np.minimum(customers, 1)
+        # Dishes of similar size are drawn together. Numbers of tables beyond a dish's customers have no weight.
+        widths = np.unique(np.geomspace(1, EXACT_CUSTOMERS, _SIZE_CLASSES).round().astype(int))
+        for smaller, width in itertools.pairwise(widths):
+            alike, choices = np.flatnonzero((seated > smaller) & (seated <= width)), np.arange(1, width + 1)
+            for rows in np.array_split(alike, len(alike) * width // _CHOICES_AT_ONCE + 1):
+                crowds = customers[rows] / seated[rows]
+                first_table = (self.strength + self.discount * other_tables[rows]) / crowds
+                opening = (first_table + self.discount * (choices[:, None] - 1)) * parent[rows]
+                weights = self._log_stirling[seated[rows], 1 : width + 1].T + np.log(opening).cumsum(axis=0)
+                # Without the floor, most terms would underflow, which is many times slower.
+                weights = np.exp((weights - weights.max(axis=0)).clip(-100))
                 weights /= weights.sum(axis=0)
                 drawn = 1 + (weights.cumsum(axis=0)[:-1] < noise[rows] / 2.0**64).sum(axis=0)
-                mean = (weights * choices).sum(axis=0)
+                mean = (weights * choices[:, None]).sum(axis=0)
                 total = 1 + crowds * (mean - 1) + np.sqrt(crowds) * (drawn - mean)
                 tables[rows] = np.rint(total).clip(1, customers[rows])
         return tables
