@@ -1,4 +1,9 @@
-"""A linear-chain conditional random field over words, with hashed features and learned transitions."""
+"""A linear-chain conditional random field over words, with hashed features and learned transitions.
+
+A whole text is one chain. It is cut into segments only so that all segments of a lot can advance together. Each sweep
+hands its messages across the seams to the next, until they have settled. That takes at most one sweep per segment,
+and usually two in all, because a chain soon forgets how it was entered.
+"""
 
 from __future__ import annotations
 
@@ -11,8 +16,10 @@ import numpy as np
 from postvigil.llm.arrays import Groups, offsets_of, scramble, unroll
 from postvigil.llm.words import Words
 
-# A text is tagged as consecutive chains of this many words, so that all chains of a lot advance together.
-CHAIN_WORDS = 128
+SEGMENT_WORDS = 128
+
+# A message across a seam has settled once a sweep changes it by less than this share.
+SEAM_TOLERANCE = 1e-10
 
 LEARNING_RATE = 0.3
 
@@ -60,12 +67,12 @@ class Features:
 
 
 class Chains:
-    """Sequences of ``counts`` words, laid out by step: first all first words of a chain, longest chain first."""
+    """Sequences of ``counts`` words, laid out by step: first all first words of a segment, longest segment first."""
 
     def __init__(self, features: Features, counts: np.ndarray, bits: int):
         self.owners, self.features = features.hashed(bits)
         self.different_words = len(features.keys)
-        steps = unroll(counts)[1] % CHAIN_WORDS
+        segments, steps = np.divmod(unroll(counts)[1], SEGMENT_WORDS)
         lengths = np.diff(np.flatnonzero(steps == 0), append=len(steps))
         bounds = offsets_of(np.bincount(steps, minlength=1))
         self.places = bounds[steps] + np.repeat(np.argsort(np.argsort(-lengths, kind="stable")), lengths)
@@ -76,6 +83,10 @@ class Chains:
             (slice(earlier, earlier + end - start), slice(start, end))
             for earlier, start, end in zip(bounds.tolist(), bounds[1:].tolist(), bounds[2:].tolist())
         ]
+        # The same for the words that open a further segment of their chain.
+        resumed = np.flatnonzero((steps == 0) & (segments > 0))
+        self.seams = self.places[resumed - 1], self.places[resumed]
+        self.most_segments = segments.max(initial=0) + 1
 
     def by_step(self, values: np.ndarray) -> np.ndarray:
         """Values given in text order, in this layout."""
@@ -111,7 +122,7 @@ class Crf:
         labels, size = self.weights.shape
         marginals, expected_moves = self._forward_backward(chains)
         observed = np.eye(labels)[:, chains.by_step(truth)]
-        moves = sum(observed[:, before] @ observed[:, now].T for before, now in chains.steps)
+        moves = sum(observed[:, before] @ observed[:, now].T for before, now in [*chains.steps, chains.seams])
         per_word = (np.bincount(chains.numbers, row, chains.different_words) for row in observed - marginals)
         per_feature = [np.bincount(chains.features, row[chains.owners], size) for row in per_word]
         return np.array(per_feature, np.float32), (moves - expected_moves).astype(np.float32)
@@ -120,15 +131,41 @@ class Crf:
         """The marginals by step, and the expected number of each transition."""
         per_feature = (row[chains.features] for row in self.weights)
         scores = np.array([np.bincount(chains.owners, row, chains.different_words) for row in per_feature])
-        beliefs = np.exp(scores - scores.max(axis=0)).take(chains.numbers, axis=1)
+        emissions = np.exp(scores - scores.max(axis=0)).take(chains.numbers, axis=1)
         moves = np.exp(self.transitions, dtype=np.float64)
+        return _backward(chains, _forward(chains, emissions, moves), moves)
+
+
+def _forward(chains: Chains, emissions: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """The probability of each label at each word, given the words up to it."""
+    closing, opening = chains.seams
+    beliefs, entering = np.empty_like(emissions), np.ones((len(moves), len(opening)))
+    for _ in range(chains.most_segments):
+        beliefs[:] = emissions
+        beliefs[:, opening] *= entering
         beliefs[:, chains.openings] /= beliefs[:, chains.openings].sum(axis=0)
         for before, now in chains.steps:
             beliefs[:, now] *= moves.T @ beliefs[:, before]
             beliefs[:, now] /= beliefs[:, now].sum(axis=0)
-        expected = np.zeros_like(moves)
+        assumed, entering = entering, moves.T @ beliefs[:, closing]
+        if np.allclose(assumed, entering, SEAM_TOLERANCE, atol=0):
+            break
+    return beliefs
+
+
+def _backward(chains: Chains, forward: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``forward`` probabilities given the later words as well, and the expected number of each transition."""
+    closing, opening = chains.seams
+    beliefs, returning = np.empty_like(forward), np.ones((len(moves), len(closing)))
+    for _ in range(chains.most_segments):
+        beliefs[:], expected = forward, np.zeros_like(moves)
+        beliefs[:, closing] *= returning
         for before, now in reversed(chains.steps):
-            message = beliefs[:, now] / (moves.T @ beliefs[:, before])
-            expected += beliefs[:, before] @ message.T
+            message = beliefs[:, now] / (moves.T @ forward[:, before])
+            expected += forward[:, before] @ message.T
             beliefs[:, before] *= moves @ message
-        return beliefs, expected * moves
+        across = beliefs[:, opening] / (moves.T @ forward[:, closing])
+        assumed, returning = returning, moves @ across
+        if np.allclose(assumed, returning, SEAM_TOLERANCE, atol=0):
+            break
+    return beliefs, (expected + forward[:, closing] @ across.T) * moves

@@ -26,7 +26,9 @@ from tests.llm.support import (
 from tests.support import read_table, rows, tuples
 
 
-def test_marginals_and_gradient_match_a_sum_over_all_labellings():
+@pytest.mark.parametrize("segment_words", [1, 2, 3, 128])
+def test_marginals_and_gradient_match_a_sum_over_all_labellings(monkeypatch, segment_words):
+    monkeypatch.setattr("postvigil.llm.crf.SEGMENT_WORDS", segment_words)
     words = WordReader(letters).read(["one two one three", "", "two", "three one"])
     chains = Chains(Features(words).add_affixes([1], [2]), words.counts, bits=5)
     chance, truth = np.random.default_rng(0), np.array([0, 2, 1, 1, 0, 2, 2])
@@ -49,6 +51,17 @@ def test_marginals_and_gradient_match_a_sum_over_all_labellings():
         assert np.log(probabilities()[is_truth] / before)[0] == pytest.approx((step * slope).sum(), rel=1e-3)
 
 
+@pytest.mark.parametrize("place", [0, 500, 999])
+def test_one_word_bears_on_the_far_ends_of_a_long_text_but_not_on_the_next(place):
+    words = WordReader(letters).read([" ".join("cue" if n == place else "filler" for n in range(1000)), "filler"])
+    chains, switch = Chains(Features(words), words.counts, bits=12), 1e-3
+    crf = Crf(np.zeros((2, 1 << 12)), np.log([[1 - switch, switch], [switch, 1 - switch]]))
+    of_cue = chains.owners == chains.numbers[chains.places[place]]
+    crf.weights[1, np.setdiff1d(chains.features[of_cue], chains.features[~of_cue])] = 50
+    same_label = (1 + (1 - 2 * switch) ** abs(np.arange(1000) - place)) / 2
+    assert crf.marginals(chains)[1] == pytest.approx([*same_label, 0.5])
+
+
 def test_the_training_sample_keeps_its_bounds_and_its_rare_labels(spark):
     docs = documents(spark, [(doc_id, prose(doc_id, 10)) for doc_id in range(600)] + [(600, "x" * 9000), (601, None)])
     labels = frame(
