@@ -1,7 +1,8 @@
 """URL filtering: explicit rules first, and for all other pages the reputation of their host in the link graph.
 
 The rules also give the seeds. Trust spreads from allowed hosts along their links, by personalised PageRank.
-Distrust spreads from blocked hosts against the links, to the hosts that point at them.
+Distrust spreads from blocked hosts against the links, to the hosts that point at them. A crawler usually stays away
+from blocked hosts, so a host that is only linked to is a seed as well.
 """
 
 from __future__ import annotations
@@ -39,7 +40,8 @@ def filter_urls(
 
     ``rules`` has ``RULE_COLUMNS``. A rule fits its host and all subdomains if the page's path starts with its own.
     The longest wins, and among equally long ones a block. Without a fitting rule, ``rule`` is null and the host's
-    scores decide; a host that nothing speaks against is allowed.
+    scores decide; a host that nothing speaks against is allowed. A host is a seed with the share of its pages that
+    the rules allow or block; one without pages is judged by its path ``/``.
 
     A null URL, or one without ``://``, has an empty host and path and is allowed. Null HTML has no links. A rule
     without a host or verdict is ignored, and one without a path fits any. Repeated pages are each returned.
@@ -48,13 +50,14 @@ def filter_urls(
     host, path = _lower_ascii(F.regexp_extract(url, _URL, 1)), F.regexp_extract(url, _URL, 2)
     located = pages.select(host.alias("host"), path.alias("path"), F.struct("*").alias("page"))
     with Scratch(pages.sparkSession) as scratch:
-        applying = scratch.keep(scratch.store(_rules_per_host(located.select("host").distinct(), rules)))
-    fitting = F.get(F.filter("rules", lambda rule: F.col("path").startswith(rule["path"])), 0)
-    ruled = lookup(located, applying, ["host"], ["path"]).withColumn("fitting", fitting)
-    shares = [F.avg(F.col("fitting.verdict").eqNullSafe(verdict).cast("int")) for verdict in _SIDES.values()]
-    seeds = ruled.groupBy("host").agg(*shares).toDF("host", *_SIDES)
-    scores = propagate(host_links(located.select("host", "page.html")), seeds, damping, tolerance)
-
+        links = scratch.store(host_links(located.select("host", "page.html")))
+        mentioned = located.select("host", F.lit(True).alias("crawled")).union(links.select("target", F.lit(False)))
+        hosts = scratch.store(mentioned.groupBy("host").agg(F.bool_or("crawled").alias("crawled")))
+        applying = scratch.keep(scratch.store(_rules_per_host(hosts, rules)))
+        addresses = located.select("host", "path").union(hosts.where(~F.col("crawled")).select("host", F.lit("/")))
+        scores = scratch.keep(propagate(links, _seeds(_with_fitting_rule(addresses, applying)), damping, tolerance))
+
+    ruled = _with_fitting_rule(located, applying)
     judged = lookup(ruled, scores, ["host"], ["path"]).fillna(dict.fromkeys(_SIDES, 0.0))
     distrusted = (F.col("distrust") > F.col("trust")) & (F.col("distrust") >= min_distrust)
     verdict = F.coalesce("fitting.verdict", F.when(distrusted, BLOCK).otherwise(ALLOW)).alias("verdict")
@@ -75,7 +78,7 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tole
 
     Each is the personalised PageRank of a walk that restarts at the seeds, also from a host without a way on, scaled
     so that it adds up to what the seeds do. A step passes on only what arrived in the step before, and the steps end
-    when that is less than ``tolerance`` of the seeds.
+    when that is less than ``tolerance`` of the seeds. ``links`` is read more than once.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be at least 0 and below 1, and tolerance above 0")
@@ -86,9 +89,8 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tole
         for column in ("visits", "arrived")
     }
     with Scratch(links.sparkSession) as scratch:
-        forward = scratch.store(links.select("host", "target"))
-        both = forward.select(F.lit("trust").alias("side"), "host", "target").union(
-            forward.select(F.lit("distrust"), "target", "host")
+        both = links.select(F.lit("trust").alias("side"), "host", "target").union(
+            links.select(F.lit("distrust"), "target", "host")
         )
         moves = scratch.store(salted_lookup(both, both.groupBy(*node).count(), node, ["target"]))
         start = seeds.unpivot("host", list(_SIDES), "side", "visits").where(F.col("visits") > 0)
@@ -107,6 +109,17 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tole
         return scratch.keep(scratch.store(state.groupBy("host").agg(*scores)))
 
 
+def _with_fitting_rule(addresses: DataFrame, applying: DataFrame) -> DataFrame:
+    """Add ``fitting``, the strongest of the host's rules that fits the ``path``, or null."""
+    fitting = F.get(F.filter("rules", lambda rule: F.col("path").startswith(rule["path"])), 0)
+    return lookup(addresses, applying, ["host"], ["path"]).withColumn("fitting", fitting)
+
+
+def _seeds(ruled: DataFrame) -> DataFrame:
+    shares = [F.avg(F.col("fitting.verdict").eqNullSafe(verdict).cast("int")) for verdict in _SIDES.values()]
+    return ruled.groupBy("host").agg(*shares).toDF("host", *_SIDES)
+
+
 def _rules_per_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     """The ``rules`` of each host and of the domains above it, the strongest first."""
 

@@ -73,5 +73,15 @@ def test_hosts_without_a_rule_are_judged_by_their_links(spark, monkeypatch, broa
     assert_passed_through(judged, *names)
 
 
+def test_a_blocked_host_that_was_never_crawled_still_spreads_distrust(spark):
+    targets = {"feeder.test": "www.spam.test", "farm.test": "feeder.test", "fair.test": "forum.test"}
+    pages = [(f"http://{host}/", f'<a href="http://{target}/page">') for host, target in targets.items()]
+    rules = frame(spark, [("block", "spam.test", "/"), ("block", "forum.test", "/ads/")], RULE_COLUMNS)
+    judged = filter_urls(frame(spark, pages, "url string, html string"), rules)
+    assert dict(tuples(judged, "host", "verdict")) == {
+        "feeder.test": "block", "farm.test": "block", "fair.test": "allow",
+    }
+
+
 def test_no_pages(spark, tmp_path):
     assert url_verdicts(spark, write_corpus(tmp_path)).count() == 0
