@@ -12,7 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postvigil.functions.columns import let, zero_if_null
+from postvigil.functions.columns import column_named, let, zero_if_null
 from postvigil.operators.groups import lookup, salted_lookup, sum_per_key
 from postvigil.sources.scratch import Scratch
 
@@ -48,17 +48,20 @@ def filter_urls(
     """
     url = F.coalesce("url", F.lit(""))
     host, path = _lower_ascii(F.regexp_extract(url, _URL, 1)), F.regexp_extract(url, _URL, 2)
-    located = pages.select(host.alias("host"), path.alias("path"), F.struct("*").alias("page"))
+    # Very many pages may have one URL, or none, so their other columns help to split a hot host.
+    row_key = F.hash(F.struct(*map(column_named, pages.drop("html").columns)).cast("string")).alias("row_key")
+    located = pages.select(host.alias("host"), path.alias("path"), row_key, F.struct("*").alias("page"))
     with Scratch(pages.sparkSession) as scratch:
         links = scratch.store(host_links(located.select("host", "page.html")))
         mentioned = located.select("host", F.lit(True).alias("crawled")).union(links.select("target", F.lit(False)))
         hosts = scratch.store(mentioned.groupBy("host").agg(F.bool_or("crawled").alias("crawled")))
         applying = scratch.keep(scratch.store(_rules_per_host(hosts, rules)))
-        addresses = located.select("host", "path").union(hosts.where(~F.col("crawled")).select("host", F.lit("/")))
+        front_pages = hosts.where(~F.col("crawled")).select("host", F.lit("/"), F.lit(0))
+        addresses = located.drop("page").union(front_pages)
         scores = scratch.keep(propagate(links, _seeds(_with_fitting_rule(addresses, applying)), damping, tolerance))
 
     ruled = _with_fitting_rule(located, applying)
-    judged = lookup(ruled, scores, ["host"], ["path"]).fillna(dict.fromkeys(_SIDES, 0.0))
+    judged = lookup(ruled, scores, ["host"], ["row_key"]).fillna(dict.fromkeys(_SIDES, 0.0))
     distrusted = (F.col("distrust") > F.col("trust")) & (F.col("distrust") >= min_distrust)
     verdict = F.coalesce("fitting.verdict", F.when(distrusted, BLOCK).otherwise(ALLOW)).alias("verdict")
     added = ["host", "path", "rule", "verdict", *_SIDES]
@@ -112,7 +115,7 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tole
 def _with_fitting_rule(addresses: DataFrame, applying: DataFrame) -> DataFrame:
     """Add ``fitting``, the strongest of the host's rules that fits the ``path``, or null."""
     fitting = F.get(F.filter("rules", lambda rule: F.col("path").startswith(rule["path"])), 0)
-    return lookup(addresses, applying, ["host"], ["path"]).withColumn("fitting", fitting)
+    return lookup(addresses, applying, ["host"], ["row_key"]).withColumn("fitting", fitting)
 
 
 def _seeds(ruled: DataFrame) -> DataFrame:

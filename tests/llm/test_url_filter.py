@@ -62,7 +62,7 @@ def test_hosts_without_a_rule_are_judged_by_their_links(spark, monkeypatch, broa
         "feeder.test": '<a href="http://spam.test/"> <a href="/own">', "farm.test": '<a href="http://feeder.test#x">',
         "victim.test": None, "quoter.test": "http://spam.test/ is no link",
     }
-    names = ["page", "rules", "fitting", "target"]
+    names = ["page", "rules", "fitting", "target", "row_key", "crawled"]
     pages = frame(spark, [(f"http://{host}/", body) for host, body in html.items()], "url string, html string")
     rules = [
         ("allow", "GOOD.test", None), ("block", "spam.test", "/"), ("allow", "spam.test", "/"), (None, "test", "/")
