@@ -64,10 +64,12 @@ def fit_toxicity(
 
     ``labels`` may have ``spans``, a list of the ``start`` and ``end`` of each toxic stretch in code points. Where
     it doesn't, the words of a toxic document are labelled by cues: words and word beginnings that are all but
-    confined to toxic documents. Copies and near copies in the sample count once, and null labels not at all.
-    Without both toxic and clean examples, the model scores every text 0.
+    confined to toxic documents. Copies and near copies in the sample count once, and null labels not at all. A span
+    that is null, empty or lacks an end marks nothing. Without both toxic and clean examples, the model scores every
+    text 0.
     """
-    spans = ["spans"] if "spans" in labels.columns else []
+    proper_spans = F.filter("spans", lambda span: span["start"] < span["end"]).alias("spans")
+    spans = [proper_spans] if "spans" in labels.columns else []
     marks = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("label"), *spans)
     examples = _without_near_copies(labelled_sample(docs, marks, max_documents, max_chars))
     truth = np.array([example["label"] for example in examples], bool)

@@ -117,9 +117,10 @@ def test_offending_offsets_and_odd_rows(spark):
     assert_passed_through(scored, "score", "spans")
 
 
-def test_marked_spans_are_learned_in_place_of_cues(spark):
+@pytest.mark.parametrize("broken", [[], [None, {"start": 8, "end": None}, {"start": 10, "end": 10}]])
+def test_marked_spans_are_learned_in_place_of_cues(spark, broken):
     texts = [f"zugwump fnordy {prose(doc_id)}" if doc_id % 2 else prose(doc_id) for doc_id in range(40)]
-    marks = [(doc_id, doc_id % 2, [{"start": 0, "end": 7}] * (doc_id % 2)) for doc_id in range(40)]
+    marks = [(doc_id, doc_id % 2, [{"start": 0, "end": 7}, *broken] * (doc_id % 2)) for doc_id in range(40)]
     labels = frame(spark, marks, "doc_id long, toxic int, spans array<struct<start:int,end:int>>")
     model = fit_toxicity(documents(spark, enumerate(texts)), labels)
     spans = score_toxicity(documents(spark, [(1, "fnordy la zugwump")]), model).first().toxicity.spans
