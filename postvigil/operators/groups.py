@@ -13,6 +13,9 @@ from postvigil.operators.sizing import is_small
 
 SALTS = 256
 
+# How many copies of a large fixed table share the rows of a hot key.
+REPLICAS = 64
+
 # What a column reads in the rows that sum over it.
 ALL = "(all)"
 
@@ -39,6 +42,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Se
     return salted_lookup(rows, table, keys, spread_by)
 
 
+def join_fixed_table(rows: DataFrame, table: DataFrame, key: str, how: str, spread_by: Sequence[str]) -> DataFrame:
+    """Join ``rows`` with a ``table`` that doesn't grow with them, such as a gazetteer. Not for right or full joins.
+
+    A table too large to broadcast is copied ``REPLICAS`` times, and ``spread_by`` picks each row's copy. Unlike
+    :func:`salted_lookup`, this reads ``rows`` once, so it can be chained and works on streams.
+    """
+    if is_small(table):
+        return rows.join(F.broadcast(table), key, how)
+    copies = table.withColumn("_replica", F.explode(F.sequence(F.lit(0), F.lit(REPLICAS - 1))))
+    dealt = rows.withColumn("_replica", salt(*spread_by) % REPLICAS)
+    return dealt.join(copies, [key, "_replica"], how).drop("_replica")
+
+
 def without_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Any one row per key.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from postvigil.functions.columns import join_in_order
 from postvigil.functions.sphere import distance_km
 from postvigil.functions.text import words
-from postvigil.operators.groups import top_rows
+from postvigil.operators.groups import join_fixed_table, top_rows
 from postvigil.operators.sizing import broadcast_if_small
 
 # The kinds of gazetteer entries that are places: countries, regions and towns, and other locations.
@@ -70,13 +70,14 @@ def with_covering_names(word_rows: DataFrame, gazetteer: DataFrame, only: Column
     Each stretch is one equi-join, so a word learns about the longer names around it without a window
     over its post. That needs no shuffle, and works on streams too.
     """
-    entries = broadcast_if_small(gazetteer.select("alias", "kind"))
+    entries = gazetteer.select("alias", "kind")
     # Building the stretches in a lambda ends the stage of generated code. Together with all the joins,
     # the loop over every word of every post would be too long for the JVM to compile.
     stretches = F.transform(F.array("around"), lambda around: F.struct(*(span.text(around) for span in _SPANS)))
     rows = word_rows.select("*", F.inline_outer(F.when(F.lit(only), stretches)))
     for span in _SPANS:
-        rows = rows.join(entries.toDF(f"text_{span}", f"kind_{span}"), f"text_{span}", "left")
+        names = entries.toDF(f"text_{span}", f"kind_{span}")
+        rows = join_fixed_table(rows, names, f"text_{span}", "left", word_rows.columns)
     return rows
 
 
@@ -90,9 +91,10 @@ def find_mentions(texts: DataFrame, gazetteer: DataFrame) -> DataFrame:
 
     A name wholly inside a longer name of any kind is no mention; names that only overlap both are.
     """
-    places = broadcast_if_small(gazetteer).where(F.col("kind").isin(*PLACE_KINDS))
+    places = gazetteer.where(F.col("kind").isin(*PLACE_KINDS))
     openers = places.select(F.substring_index("alias", " ", 1).alias("word"))
-    rows = with_covering_names(explode_words(texts).join(openers, "word", "left_semi"), gazetteer)
+    word_rows = explode_words(texts)
+    rows = with_covering_names(join_fixed_table(word_rows, openers, "word", "left_semi", word_rows.columns), gazetteer)
 
     own = F.coalesce(*(span.entry() for span in _SPANS if span.back == 0))
     # How many words from here on are taken by a name that began earlier.
@@ -112,7 +114,7 @@ def is_generic(generic_words: Sequence[str]) -> Column:
 
 def locate(named: DataFrame, geocodes: DataFrame, generic_words: Sequence[str], how: str = "inner") -> DataFrame:
     """Add coordinates and address to each ``location`` that has some and is not a generic word."""
-    return named.join(broadcast_if_small(geocodes).where(~is_generic(generic_words)), "location", how)
+    return join_fixed_table(named, geocodes.where(~is_generic(generic_words)), "location", how, named.columns)
 
 
 def list_per_post(posts: DataFrame, mentions: DataFrame, *more: Column) -> DataFrame:

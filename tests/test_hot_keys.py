@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from postvigil.catalog import entry_points
-from postvigil.operators import ordered
-from postvigil.operators.groups import count_together, top_per_key
+from postvigil.operators import ordered, sizing
+from postvigil.operators.groups import count_together, join_fixed_table, top_per_key
 from postvigil.operators.ordered import OrderedGroups, exact_medians
 from postvigil.operators.sizing import constant_rows
+from postvigil.session import temporarily
 from tests.support import assert_same_rows, by_definition, read_table, tuples
 
 
@@ -58,6 +59,21 @@ def test_top_per_key(spark, skewed, count):
     assert tuples(top) == [(*row, rank) for _, group in groups for rank, row in enumerate(group, 1) if rank <= count]
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_large_fixed_table_shares_a_hot_key_among_tasks(spark, skewed, monkeypatch, how):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", -1)
+    rows = constant_rows(spark, skewed, "key int, i int, value int").repartition(3)
+    table = constant_rows(spark, [(key, str(key)) for key in range(0, 99, 2)], "key int, name string")
+    joined = join_fixed_table(rows, table, "key", how, ["i"])
+    with (
+        temporarily(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        temporarily(spark, "spark.sql.adaptive.enabled", "false"),
+    ):
+        found = tuples(joined.withColumn("task", F.spark_partition_id()))
+    assert [row[:-1] for row in found] == tuples(rows.join(table, "key", how))
+    assert max(Counter(row[-1] for row in found).values()) < len(found) / 4
+
+
 def test_count_together(spark):
     sets = constant_rows(spark, zip([["c", "a", "b"], ["b", "c"], ["b", "c"], ["a"], []]), "members array<string>")
     assert tuples(count_together(sets, "members"), "a", "b", "with_a", "with_b", "both") == [
