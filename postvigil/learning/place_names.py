@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from postvigil.functions.columns import join_in_order
 from postvigil.functions.text import WORD_CHARACTER
+from postvigil.operators.groups import join_fixed_table
 from postvigil.operators.places import PLACE_KINDS, explode_words, longest_covering_name, with_covering_names, word_at
 from postvigil.operators.sizing import broadcast_if_small, constant_rows, materialize
 
@@ -95,15 +96,15 @@ def gazetteer_candidates(tagged: DataFrame, geocodes: DataFrame, min_occurrences
 
 
 def _candidate_words(texts: DataFrame, gazetteer: DataFrame, clues: Column, *columns: Column) -> DataFrame:
-    name_words = broadcast_if_small(gazetteer).select(F.explode(F.split("alias", " ")).alias("name_word")).distinct()
+    name_words = gazetteer.select(F.explode(F.split("alias", " ")).alias("word"), F.lit(True).alias("name_word"))
     in_some_name = F.col("name_word").isNotNull()
-    candidates = (
+    word_rows = (
         explode_words(texts.withColumn("gaps", F.split("text", f"{WORD_CHARACTER}+")))
         .withColumns({"gap_before": F.get("gaps", "pos"), "gap_after": F.get("gaps", F.col("pos") + 1)})
         .drop("gaps")
-        .join(name_words, F.col("word") == F.col("name_word"), "left")
-        .where(is_capitalised(F.col("word")) | in_some_name)
     )
+    marked = join_fixed_table(word_rows, name_words.distinct(), "word", "left", ["row_id", "pos"])
+    candidates = marked.where(is_capitalised(F.col("word")) | in_some_name)
     return with_covering_names(candidates, gazetteer, only=in_some_name).select(
         "row_id", "pos", "word", longest_covering_name().isNotNull().alias("listed"), clues.alias("clues"), *columns
     )
