@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from postvigil.functions.columns import zero_if_null
 from postvigil.llm import (
     decontamination,
+    importance,
     language_id,
+    lexical_search,
     mixing,
     multiset_hash,
     perplexity,
+    pii,
     repeats,
     simhash,
     token_counts,
@@ -107,5 +110,30 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document's words look like the benchmark's, and the ranks of the tenth that is drawn by that."""
+    return importance.draw(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str, *, hits: int = lexical_search.HITS) -> DataFrame:
+    """For each benchmark item, the documents with the highest BM25 scores."""
+    return lexical_search.search(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"), hits)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with the counts and a digest of those that have a checkable form."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(checked, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    checked = F.filter("pii", lambda span: span.by_pattern)
+    found = pii.find_pii(read_documents(spark, data_dir), pii.fit_pii(read_table(spark, data_dir, "documents")))
+    digest = F.sha2(listed(checked), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, pii.PATTERN_KINDS), digest, listed(F.col("pii")).alias("spans"))
+
+
 def _n_bytes() -> Column:
     return zero_if_null(F.octet_length("text")).cast("long").alias("n_bytes")

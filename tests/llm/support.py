@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -46,6 +47,11 @@ def abusive(seed: int) -> str:
     return " ".join(words)
 
 
+def plain_words(text: str | None) -> list[str]:
+    """The runs of ASCII letters, ASCII digits and characters outside ASCII, with A-Z lower-cased."""
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+
+
 def frame(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
     """The rows, in three partitions."""
     return spark.createDataFrame(_table(rows, columns)).repartition(3)
