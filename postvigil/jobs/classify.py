@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postvigil.functions.labels import LEVEL_COLUMNS
-from postvigil.jobs.transfer import load_post_files
+from postvigil.jobs.transfer import load_landed
 from postvigil.operators import risk
 from postvigil.operators.groups import ALL
 from postvigil.operators.sizing import cached, spread
-from postvigil.sources.files import checked_format, read_posts, write_files, write_reports
+from postvigil.sources.files import checked_format, write_files, write_reports
 from postvigil.sources.folders import run_folder, run_time
+from postvigil.sources.posts import load_posts, no_unreadable_files, refuse_unreadable
 from postvigil.sources.scratch import Scratch
 from postvigil.sources.tables import Tables
 
@@ -22,21 +23,37 @@ _SHARES = ("pos", "neg", "neu")
 
 
 class Classification(NamedTuple):
-    """What a run wrote: the classified ``posts``, and the four ``statistics`` tables by name."""
+    """What a run wrote: the classified ``posts``, the four ``statistics`` tables by name, the ``unreadable`` files."""
 
     posts: DataFrame
     statistics: dict[str, DataFrame]
+    unreadable: DataFrame
 
 
 def classify_with_statistics(
-    tables: Tables, input_path: str | None = None, file_format: str = "csv", output_dir: str | None = None
+    tables: Tables,
+    input_path: str | None = None,
+    file_format: str = "csv",
+    output_dir: str | None = None,
+    strict: bool = False,
 ) -> Classification:
-    """Classify the archive, or the CSV, JSON or Parquet posts at ``input_path``, and return all that was written."""
+    """Classify the archive, or any file or folder of posts at ``input_path``, and return all that was written.
+
+    Files that can't be read are listed in ``unreadable_files`` and the run goes on. With ``strict``, they stop it
+    before anything is written.
+    """
     file_format, spark = checked_format(file_format), tables.spark
+    folder, suffix = output_dir or run_folder(spark, "classify"), f"_{run_time()}"
+    if not input_path:
+        return write_classification(tables, spread(tables.read("posts"), "row_id"), folder, file_format, suffix)
     with Scratch(spark):
-        posts = read_posts(spark, input_path) if input_path else spread(tables.read("posts"), "row_id")
-        folder = output_dir or run_folder(spark, "classify")
-        return write_classification(tables, posts, folder, file_format, f"_{run_time()}")
+        posts, unreadable = load_posts(spark, input_path)
+        if strict:
+            refuse_unreadable(unreadable)
+        run = write_classification(tables, posts, folder, file_format, suffix)
+        if unreadable.isEmpty():
+            return run
+        return run._replace(unreadable=write_files(unreadable, f"{folder}/unreadable_files{suffix}.csv"))
 
 
 def classify_posts(
@@ -49,9 +66,11 @@ def classify_posts(
 ) -> DataFrame:
     """Classify the archive, or the posts at ``input_path``, and write them with their statistics.
 
-    Returns the columns that say what was decided; the files have all input columns as well.
+    Returns the columns that say what was decided; the files have all input columns as well. Input with a broken file
+    is refused as a whole.
     """
-    return classify_with_statistics(Tables(spark, data_dir), input_path, file_format, output_dir).posts.select(
+    run = classify_with_statistics(Tables(spark, data_dir), input_path, file_format, output_dir, strict=True)
+    return run.posts.select(
         "row_id", "post_id", "subreddit", "full_text", "compound_score", "sentiment",
         "high_risk_matches", "moderate_concern_matches", "top_terms", "risk_level",
     )
@@ -81,7 +100,8 @@ def classification_statistics(
     """Classify the exported files, or the posts at ``input_path``, and return the four statistics tables as one.
 
     Each row has the ``posts`` of one cell of a ``statistic``. Its ``label`` is a sentiment or a community. Where a
-    table has no label or no ``risk_level``, that column reads ``(all)``.
+    table has no label or no ``risk_level``, that column reads ``(all)``. Unreadable files are listed in
+    ``unreadable_files`` and don't stop the run.
     """
     if input_path:
         run = classify_with_statistics(Tables(spark, data_dir), input_path, output_dir=output_dir)
@@ -108,15 +128,15 @@ def write_classification(
         with cached(risk.tally(flat, "subreddit", "sentiment", "risk_level").coalesce(1)) as tallies:
             statistics = risk.run_statistics(tallies)
             reports = write_reports({f"{folder}/{name}{suffix}.csv": table for name, table in statistics.items()})
-    return Classification(written, dict(zip(statistics, reports)))
+    return Classification(written, dict(zip(statistics, reports)), no_unreadable_files(tables.spark))
 
 
 def _classify_landed(
     spark: SparkSession, data_dir: str, landing_dir: str | None, output_dir: str | None
 ) -> Classification:
-    folder = output_dir or run_folder(spark, "classify_files")
-    records = load_post_files(spark, data_dir, landing_dir=landing_dir, output_dir=folder)
-    return write_classification(Tables(spark, data_dir), records, folder, "json", f"_{run_time()}")
+    tables, folder = Tables(spark, data_dir), output_dir or run_folder(spark, "classify_files")
+    records, unreadable = load_landed(tables, landing_dir, folder)
+    return write_classification(tables, records, folder, "json", f"_{run_time()}")._replace(unreadable=unreadable)
 
 
 def _flatten(classified: DataFrame, file_format: str) -> DataFrame:

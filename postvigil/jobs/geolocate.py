@@ -8,8 +8,9 @@ from postvigil.functions.engagement import heat_units
 from postvigil.operators import heat, places
 from postvigil.operators.sizing import materialize
 from postvigil.plans.archive import Archive
-from postvigil.sources.files import read_posts, write_reports
+from postvigil.sources.files import write_reports
 from postvigil.sources.folders import run_folder
+from postvigil.sources.posts import read_posts
 from postvigil.sources.scratch import Scratch
 
 

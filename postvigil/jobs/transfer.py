@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from postvigil.operators.sizing import cached, spread
 from postvigil.sources import landing
 from postvigil.sources.files import FORMATS, read_files, write_files, write_table
-from postvigil.sources.folders import Versions, run_folder
-from postvigil.sources.schemas import POSTS
+from postvigil.sources.folders import Versions, is_folder, literal_path, run_folder
+from postvigil.sources.open_records import field_report, open_bodies, open_path
+from postvigil.sources.posts import LoadedPosts, refuse_unreadable, text_fields, typed_fields
+from postvigil.sources.schemas import POST_RECORD, POSTS
+from postvigil.sources.scratch import Scratch
 from postvigil.sources.tables import Tables
 
 
@@ -22,13 +25,59 @@ def load_post_files(
 
     Writes ``records.parquet``, and ``unreadable_files.parquet`` with the files set aside and why.
     """
-    folder = output_dir or run_folder(spark, "load")
-    tables = Tables(spark, data_dir)
-    files = landing.read_landing_folder(spark, landing_dir) if landing_dir else tables.read("post_files")
-    with cached(landing.parse_files(spread(files, "file_id"))) as parsed:
-        records = write_table(landing.records(parsed), f"{folder}/records.parquet")
-        write_table(landing.unreadable(parsed), f"{folder}/unreadable_files.parquet")
-    return records
+    return load_landed(Tables(spark, data_dir), landing_dir, output_dir or run_folder(spark, "load")).posts
+
+
+def load_landed(tables: Tables, landing_dir: str | None, folder: str) -> LoadedPosts:
+    """Write both outputs of :func:`load_post_files` into ``folder``, and return them."""
+
+    def write(records: DataFrame, unreadable: DataFrame) -> LoadedPosts:
+        posts = write_table(records.fillna("", ["title", "content"]), f"{folder}/records.parquet")
+        return LoadedPosts(posts, write_table(unreadable, f"{folder}/unreadable_files.parquet"))
+
+    if landing_dir:
+        with Scratch(tables.spark) as scratch:
+            opened = open_path(tables.spark, landing_dir, scratch)
+            return write(opened.records.select("file_id", "record_no", *typed_fields(POST_RECORD)), opened.unreadable())
+    with cached(landing.parse_files(spread(tables.read("post_files"), "file_id"))) as parsed:
+        return write(landing.records(parsed), landing.unreadable(parsed))
+
+
+def consolidate_post_files(
+    spark: SparkSession, data_dir: str, *, landing_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Merge exported files of any shape into one table that loses no field, and report each field's types.
+
+    Reads the ``post_files`` table, or the CSV and JSON files in ``landing_dir``. In ``records.parquet``, any field is
+    read by its exact name, as in ``fields['flair']::string``. ``field_report.parquet`` shows when an exporter added a
+    field or changed its type, and ``unreadable_files.parquet`` which files were set aside and why.
+    """
+    folder = output_dir or run_folder(spark, "consolidate")
+    with Scratch(spark) as scratch:
+        if landing_dir:
+            opened = open_path(spark, landing_dir, scratch)
+        else:
+            opened = open_bodies(Tables(spark, data_dir).read("post_files"), scratch)
+        records = write_table(opened.records, f"{folder}/records.parquet")
+        write_table(opened.unreadable(), f"{folder}/unreadable_files.parquet")
+    return write_table(field_report(records), f"{folder}/field_report.parquet")
+
+
+def import_file(spark: SparkSession, input_path: str, *, output_dir: str | None = None) -> DataFrame:
+    """Turn one CSV or JSON file, however large, into the typed table ``posts.parquet``. Many tasks share the file.
+
+    Each post has its ``record_no`` and the ``byte_offset`` at which it begins, both from 0, so it can be traced back.
+    Columns are found by name, and unknown ones follow as text. Missing text reads as empty. A file that is cut off,
+    or has a record wider than its header, is refused before anything is written.
+    """
+    if is_folder(spark, input_path):
+        raise ValueError(f"{input_path} is a folder; load or consolidate its files instead")
+    with Scratch(spark) as scratch:
+        opened, origin = open_path(spark, literal_path(input_path), scratch), ["record_no", "byte_offset"]
+        refuse_unreadable(opened.unreadable())
+        others = [value for name, value in text_fields(opened.records, origin).items() if name not in POSTS.names]
+        posts = opened.records.select(*origin, *typed_fields(POSTS), *others).fillna("")
+        return write_table(posts, f"{output_dir or run_folder(spark, 'import')}/posts.parquet")
 
 
 def export_posts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -11,12 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postvigil.functions.columns import column_named
-from postvigil.operators.sizing import deal_out, spread
 from postvigil.session import temporarily
 from postvigil.sources.folders import exists
-from postvigil.sources.schemas import POST_RECORD, POSTS
-from postvigil.sources.scratch import Scratch
 
 FORMATS = ("csv", "json")
 
@@ -29,11 +24,6 @@ _WRITING = {
 }
 _READING = {"csv": {**_CSV, "multiLine": True, "enforceSchema": False}, "json": {**_TIMES, "mode": "FAILFAST"}}
 
-_FILE_ORDER, _SURPLUS = "_file_order", "_surplus_field"
-
-# The first JSON record is looked for up to this many closing braces.
-_OPENING_BRACES = 200
-
 
 def checked_format(file_format: str) -> str:
     """The format's name in lower case. Anything but CSV and JSON is refused."""
@@ -70,11 +60,11 @@ def read_files(
     return spark.read.format(file_format).options(**_READING[file_format]).schema(schema).load(path).fillna("")
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as a new Parquet table and return a reader of it."""
+def write_table(df: DataFrame, path: str, partition_by: str | None = None, **options: int | str) -> DataFrame:
+    """Write ``df`` as a new Parquet table, with the writer's ``options``, and return a reader of it."""
     # Spark's default is a legacy type, which other tools don't read as an instant.
     with temporarily(df.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
-        df.write.parquet(path)
+        df.write.options(**options).parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -86,71 +76,3 @@ def parse_field(text: Column, kind: T.DataType) -> Column:
     if isinstance(kind, T.IntegralType):
         return F.regexp_extract(text, r"\A([+-]?\d+)(?:\.\d+)?\z", 1).try_cast(kind)
     return F.nullif(text, F.lit("")).try_cast(kind)
-
-
-def read_posts(spark: SparkSession, path: str) -> DataFrame:
-    """Posts from a ``.csv``, ``.json`` or ``.parquet`` file or folder, whichever tool wrote it.
-
-    Columns are found by name and given their declared types. Missing ones read as null, and any others, which
-    JSON must have in its first record, follow as they were read. Unless every row has a ``row_id`` of its own,
-    the rows are numbered in file order, and what the file had is kept as ``given_row_id``.
-
-    CSV and JSON are parsed once and stored in many parts, since a single such file can't be split. Input that is
-    cut off, or has a record wider than its header, is refused.
-    """
-    readers = {"csv": _read_csv_text, "json": _read_json_text, "parquet": lambda s, p: s.read.parquet(p)}
-    extension = path.rstrip("/").rpartition(".")[2]
-    if extension not in readers:
-        raise ValueError(f"Cannot read {path}: its name must end in .csv, .json or .parquet")
-    found, is_text = readers[extension](spark, path), extension != "parquet"
-    names = found.columns
-
-    def declared(field: T.StructField) -> Column:
-        value = F.col(field.name) if field.name in names else F.lit(None)
-        typed = parse_field(value.cast("string"), field.dataType) if is_text else value.try_cast(field.dataType)
-        return typed.alias(field.name)
-
-    def identifies_rows(rows: DataFrame) -> bool:
-        return "row_id" in names and rows.agg(F.count("*") == F.count_distinct(declared(POSTS["row_id"]))).first()[0]
-
-    columns = [*map(declared, POSTS), *(column_named(name) for name in names if name not in POSTS.names)]
-    if not is_text and identifies_rows(found):
-        return spread(found.select(*columns), "row_id")
-    # Stored, the numbers stay the same however often and wherever the rows are read.
-    with Scratch(spark) as scratch:
-        numbered = found.withColumn(_FILE_ORDER, F.monotonically_increasing_id())
-        stored = scratch.keep(scratch.store(deal_out(numbered, _FILE_ORDER)))
-    if identifies_rows(stored):
-        return stored.select(*columns)
-    given = [F.col("row_id").alias("given_row_id")] if "row_id" in names and "given_row_id" not in names else []
-    return stored.select(F.col(_FILE_ORDER).alias("row_id"), *columns[1:], *given)
-
-
-def _read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    # Spark's parser lets an open quote run on to the end of the file. In RFC 4180, quotes come in pairs.
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    per_file = spark.read.text(path).groupBy("_metadata.file_path").agg(F.sum(quotes).alias("quotes"))
-    if cut_off := per_file.where(F.col("quotes") % 2 == 1).first():
-        raise ValueError(f"{cut_off.file_path} is malformed: a quoted field never closes")
-
-    options = _READING["csv"] | {"enforceSchema": True}
-    header = spark.read.options(**options).csv(path).schema
-    if header.names and header.names[-1].endswith("\r"):
-        options |= {"lineSep": "\r\n"}
-        header = spark.read.options(**options).csv(path).schema
-    fields = spark.read.options(**options).schema(T.StructType([*header]).add(_SURPLUS, "string")).csv(path)
-    fits = F.assert_true(F.col(_SURPLUS).isNull(), f"{path} is malformed: a record has more fields than the header")
-    return fields.where(fits.isNull()).drop(_SURPLUS)
-
-
-def _read_json_text(spark: SparkSession, path: str) -> DataFrame:
-    pieces = spark.read.text(path, lineSep="}").take(_OPENING_BRACES)
-    opening = "".join(piece.value + "}" for piece in pieces).lstrip("\ufeff \t\r\n")
-    try:
-        first_record = json.JSONDecoder().raw_decode(opening, opening.index("{"))[0]
-    except ValueError:
-        # The reader below judges the input. Without a first record, only the declared columns are read.
-        first_record = {}
-    others = [name for name in first_record if name.lower() not in POST_RECORD.names]
-    schema = T.StructType([T.StructField(name, T.StringType()) for name in POST_RECORD.names + others])
-    return spark.read.options(**_READING["json"], multiLine=opening.startswith("[")).schema(schema).json(path)

@@ -22,12 +22,14 @@ class Scratch:
     """Stores DataFrames as tables in new folders of its own, and removes those folders again.
 
     Leaving the ``with`` block removes every table that was not passed to :meth:`keep`. Inside another such block,
-    a kept table becomes that block's to remove.
+    a kept table becomes that block's to remove. So a caller who runs queries and uses their results inside
+    ``with Scratch(spark):`` is left with no intermediate table at all.
     """
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self._tables: list[tuple[DataFrame, str]] = []
+        self._folders: list[str] = []
         self._outer = _innermost.get()
 
     def __enter__(self) -> Scratch:
@@ -37,13 +39,21 @@ class Scratch:
     def __exit__(self, *error: object) -> None:
         _innermost.set(self._outer)
         self.release(*(table for table, _ in self._tables))
+        for path in self._folders:
+            self._remove(path)
+
+    def folder(self) -> str:
+        """An unused path for files of any kind, which go when the block is left."""
+        self._folders.append(run_folder(self.spark, "scratch"))
+        return self._folders[-1]
 
     def store(self, df: DataFrame) -> DataFrame:
         """Compute ``df`` once, cut its lineage and free its shuffle files. The optimiser sees the table's true size."""
-        path = run_folder(self.spark, "scratch")
+        path = self.folder()
         with temporarily(self.spark, _FREE_SHUFFLE_FILES, "true"):
             df.write.options(**_WRITE_OPTIONS).parquet(path)
         table = self.spark.read.schema(df.schema).parquet(path)
+        self._folders.remove(path)
         self._tables.append((table, path))
         return table
 
@@ -63,8 +73,11 @@ class Scratch:
     def release(self, *tables: DataFrame) -> None:
         """Remove those of ``tables`` that were stored here. Nothing may read them afterwards."""
         for _, path in self._take_out(tables):
-            file_system, location = locate(self.spark, path)
-            file_system.delete(location, True)
+            self._remove(path)
+
+    def _remove(self, path: str) -> None:
+        file_system, location = locate(self.spark, path)
+        file_system.delete(location, True)
 
     def _take_out(self, tables: Sequence[DataFrame]) -> list[tuple[DataFrame, str]]:
         wanted = {id(table) for table in tables}

@@ -8,8 +8,8 @@ import pytest
 from postvigil.jobs.transfer import export_posts, load_post_files, read_export
 from postvigil.operators import sizing
 from postvigil.plans.intake import post_file_audit
-from postvigil.sources.files import read_posts
 from postvigil.sources.parsing import split_file
+from postvigil.sources.posts import read_posts
 from postvigil.sources.schemas import POST_RECORD
 from tests.awkward import TEXTS
 from tests.support import MONDAY, at, post, rows, tuples, write_tables
