@@ -48,12 +48,17 @@ def latest_fetches(submissions: DataFrame, *columns: Column | str) -> DataFrame:
     return latest_per_key(submissions.select("id", *FETCH_ORDER, *columns), ["id"], FETCH_ORDER)
 
 
+def created_second() -> Column:
+    """The whole second since 1970 in which a post was written; null unless that lies in the years 1 to 9999."""
+    first, last = _DATABLE_SECONDS
+    return F.when((F.col("created_utc") >= first) & (F.col("created_utc") < last + 1), F.floor("created_utc"))
+
+
 def post_columns() -> list[Column]:
     """A listing record in the shape of a post, with a default for every missing value."""
-    created = F.when(F.col("created_utc").between(*_DATABLE_SECONDS), F.floor("created_utc"))
     return [
         F.col("id").alias("post_id"),
-        F.timestamp_seconds(F.coalesce(created, F.unix_seconds("fetched_at"))).alias("timestamp"),
+        F.timestamp_seconds(F.coalesce(created_second(), F.unix_seconds("fetched_at"))).alias("timestamp"),
         F.coalesce("title", F.lit(UNKNOWN)).alias("title"),
         or_empty("selftext").alias("content"),
         zero_if_null("score").alias("likes"),
@@ -75,6 +80,20 @@ def faults() -> Column:
     return F.array_compact(F.array(*(F.when(failed, name) for name, failed in checks.items())))
 
 
+def latest_instant(rows: DataFrame, column: str) -> int:
+    """The greatest value of a time ``column`` in microseconds since 1970, or 0 without any."""
+    return rows.agg(zero_if_null(F.unix_micros(F.max(column)))).first()[0]
+
+
+def is_within(horizon: str, now: int, created: str = "created_utc") -> Column:
+    """Whether the seconds in ``created`` lie within a horizon, counted back from a :func:`latest_instant`."""
+    if horizon not in HORIZONS:
+        raise ValueError(f"Unknown horizon {horizon!r}; choose from {', '.join(HORIZONS)}")
+    if HORIZONS[horizon] is None:
+        return F.lit(True)
+    return F.col(created) >= (now - HORIZONS[horizon] * utc.MICROS) / utc.MICROS
+
+
 def top_listings(
     submissions: DataFrame, horizons: Sequence[str] = tuple(HORIZONS), limit: int = LISTING_LIMIT
 ) -> DataFrame:
@@ -82,25 +101,22 @@ def top_listings(
 
     Returns ``horizon``, the lower-cased ``subreddit``, ``rank``, ``id``, ``likes`` and ``fetch_id``.
     """
-    for horizon in horizons:
-        if horizon not in HORIZONS:
-            raise ValueError(f"Unknown horizon {horizon!r}; choose from {', '.join(HORIZONS)}")
-    if limit < 1:
-        raise ValueError(f"A listing needs a limit of at least 1, not {limit}")
-    now = submissions.agg(zero_if_null(F.unix_micros(F.max("fetched_at")))).first()[0]
+    posts = latest_fetches(submissions, "subreddit", "score", "created_utc")
+    return rank_posts(posts, latest_instant(submissions, "fetched_at"), horizons, limit).drop("created_utc")
 
-    def reached(horizon: str) -> Column:
-        if HORIZONS[horizon] is None:
-            return F.lit(horizon)
-        return F.when(F.col("created_utc") >= (now - HORIZONS[horizon] * utc.MICROS) / utc.MICROS, horizon)
 
-    community, likes = F.lower("subreddit").alias("subreddit"), zero_if_null("score").alias("likes")
-    posts = latest_fetches(submissions, community, likes, "created_utc")
-    listed = posts.withColumn("horizon", F.explode(F.array(*map(reached, dict.fromkeys(horizons)))))
+def rank_posts(posts: DataFrame, now: int, horizons: Sequence[str], limit: int) -> DataFrame:
+    """The rows of :func:`top_listings` and their ``created_utc``, from one fetch per post."""
+    if limit < 1:
+        raise ValueError(f"A listing needs a limit of at least 1, not {limit}")
+    reached = F.array(*(F.when(is_within(horizon, now), horizon) for horizon in dict.fromkeys(horizons)))
+    listed = posts.withColumns({"subreddit": F.lower("subreddit"), "likes": zero_if_null("score")})
+    listed = listed.withColumn("horizon", F.explode(reached)).dropna(subset="horizon")
     ranked = top_per_key(
-        listed.dropna(subset="horizon"), ["horizon", "subreddit"], [F.desc("likes"), "id"], limit
+        listed.select("horizon", "subreddit", "id", "likes", "fetch_id", "created_utc"),
+        ["horizon", "subreddit"], [F.desc("likes"), "id"], limit,
     )
-    return ranked.select("horizon", "subreddit", "rank", "id", "likes", "fetch_id")
+    return ranked.select("horizon", "subreddit", "rank", "id", "likes", "fetch_id", "created_utc")
 
 
 def edit_history(submissions: DataFrame) -> DataFrame:

@@ -30,9 +30,12 @@ def is_small(df: DataFrame) -> bool:
     return estimated_bytes(df) <= MAX_BROADCAST_BYTES
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Broadcast a lookup table if it is known to be small. Any other is left to a shuffle join."""
-    return F.broadcast(lookup) if is_small(lookup) else lookup
+def broadcast_if_small(lookup: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Broadcast a lookup table if it is known to be small. Any other is left to a shuffle join.
+
+    A computed table may be judged ``like`` a stored one that it can't outgrow.
+    """
+    return F.broadcast(lookup) if is_small(lookup if like is None else like) else lookup
 
 
 def collect_small(df: DataFrame, what: str, max_rows: int = MAX_COLLECTED_ROWS) -> list[Row]:
