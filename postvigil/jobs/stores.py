@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,17 +26,18 @@ def post_store(tables: Tables, path: str) -> MergedTable:
 
 def geocode_cache(tables: Tables, path: str) -> MergedTable:
     """Coordinates per name. It starts as the stored geocodes and takes batches of the geocoder's responses."""
-    is_place = ~is_generic(tables.watch_terms.generic)
-
-    def usable_answers(responses: DataFrame) -> DataFrame:
-        answers = responses.where(is_place & (F.col("status") == "ok")).select(
-            "location", "answer.latitude", "answer.longitude", F.col("answer.address").alias("full_address"),
-            *_update_row("answered_at", "response_id"),
-        )
-        return answers.dropna(subset=["latitude", "longitude"])
-
-    stored = tables.read("geocodes").where(is_place).select("*", *_starting_row("answered_at", F.lit(0)))
-    return _latest_wins(stored, path, "location", "answered_at", usable_answers)
+    generic = tables.watch_terms.generic
+    stored = tables.read("geocodes").where(~is_generic(generic)).select("*", *_starting_row("answered_at", F.lit(0)))
+    return _latest_wins(stored, path, "location", "answered_at", lambda responses: usable_answers(responses, generic))
+
+
+def usable_answers(responses: DataFrame, generic_words: Sequence[str]) -> DataFrame:
+    """The geocoder's responses that give a place both its coordinates, as rows of the cache."""
+    answers = responses.where(~is_generic(generic_words) & (F.col("status") == "ok")).select(
+        "location", "answer.latitude", "answer.longitude", F.col("answer.address").alias("full_address"),
+        *_update_row("answered_at", "response_id"),
+    )
+    return answers.dropna(subset=["latitude", "longitude"])
 
 
 def term_store(tables: Tables, path: str) -> MergedTable:

@@ -12,11 +12,14 @@ from postvigil.functions.columns import join_in_order
 from postvigil.functions.sphere import distance_km
 from postvigil.functions.text import words
 from postvigil.operators.groups import join_fixed_table, top_rows
+from postvigil.operators.name_trie import NameTrie, word_count
 from postvigil.operators.sizing import broadcast_if_small
 
 # The kinds of gazetteer entries that are places: countries, regions and towns, and other locations.
 PLACE_KINDS = ("GPE", "LOC")
-LONGEST_NAME = 3
+
+# Names of up to this many words are found from the words right around each word. Longer ones take a trie.
+SHORT_NAME = 3
 
 # How many places the chart shows and the map marks, and the popup of a marker with its name and mentions.
 TOP_PLACES, MARKED_PLACES = 5, 10
@@ -48,20 +51,20 @@ class _Span(NamedTuple):
 
 
 # Every stretch that contains the current word, longest first.
-_SPANS = [_Span(back, length) for length in range(LONGEST_NAME, 0, -1) for back in range(length)]
+_SPANS = [_Span(back, length) for length in range(SHORT_NAME, 0, -1) for back in range(length)]
 
 
 def explode_words(texts: DataFrame) -> DataFrame:
     """One row per ``word`` of ``text``, with its ``pos`` and the words around it (see :func:`word_at`)."""
     rows = texts.withColumn("words", words("text")).drop("text")
     rows = rows.select("*", F.posexplode_outer("words").alias("pos", "word"))
-    around = [F.get("words", F.col("pos") + step) for step in range(1 - LONGEST_NAME, LONGEST_NAME)]
+    around = [F.get("words", F.col("pos") + step) for step in range(1 - SHORT_NAME, SHORT_NAME)]
     return rows.withColumn("around", F.array(*around)).drop("words").where(F.col("word").isNotNull())
 
 
 def word_at(step: int, around: Column | str = "around") -> Column:
     """In a row of :func:`explode_words`, the word ``step`` places further; null beyond the text."""
-    return F.get(around, step + LONGEST_NAME - 1)
+    return F.get(around, step + SHORT_NAME - 1)
 
 
 def with_covering_names(word_rows: DataFrame, gazetteer: DataFrame, only: Column | bool = True) -> DataFrame:
@@ -90,7 +93,15 @@ def find_mentions(texts: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """One row per place named in ``text``: the other columns, ``pos``, ``location`` and ``kind``.
 
     A name wholly inside a longer name of any kind is no mention; names that only overlap both are.
+    Names may have any number of words. If all are short, nothing is shuffled, and ``texts`` may be a stream.
     """
+    if gazetteer.where(word_count("alias") > SHORT_NAME).isEmpty():
+        return _find_short_names(texts, gazetteer)
+    found = NameTrie(gazetteer.select(F.col("alias").alias("name"), "kind")).find(texts)
+    return found.where(F.col("kind").isin(*PLACE_KINDS)).drop("words").withColumnRenamed("name", "location")
+
+
+def _find_short_names(texts: DataFrame, gazetteer: DataFrame) -> DataFrame:
     places = gazetteer.where(F.col("kind").isin(*PLACE_KINDS))
     openers = places.select(F.substring_index("alias", " ", 1).alias("word"))
     word_rows = explode_words(texts)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postvigil.functions import utc
-from postvigil.operators import clusters, heat, places, regions
+from postvigil.operators import clusters, heat, places, regions, spelling
 from postvigil.operators.groups import top_per_key
+from postvigil.operators.name_trie import NameTrie, address_names, listed_names
 from postvigil.operators.outbreaks import scan_outbreaks
 from postvigil.plans.archive import Archive, each_post_once
 
@@ -29,6 +30,25 @@ def geocode_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.lookup_status(archive.mentions(), archive.read("geocodes"), archive.watch_terms.generic)
 
 
+def address_mentions(spark: SparkSession, data_dir: str, *, names_path: str | None = None) -> DataFrame:
+    """Places that posts name by address, such as a town with its region, in any number of words and any case.
+
+    The names come from the stored addresses, so no geocoder is needed. With ``names_path``, they are those of the
+    ``name`` column of that Parquet table, and ``listed_as`` has the first of its spellings there.
+    """
+    archive = Archive(spark, data_dir)
+    names = listed_names(spark.read.parquet(names_path)) if names_path else address_names(archive.read("geocodes"))
+    return NameTrie(names).find(archive.texts(), ignore_case=True)
+
+
+def inexact_place_lookup(spark: SparkSession, data_dir: str, *, max_edits: int = spelling.MAX_EDITS) -> DataFrame:
+    """For each name without coordinates, every known place that is spelled almost like it, closest first."""
+    archive = Archive(spark, data_dir)
+    geocodes = archive.read("geocodes")
+    unknown = spelling.unknown_names(archive.mentions(), archive.read("geocode_responses"), geocodes)
+    return spelling.near_places(unknown, geocodes, archive.watch_terms.generic, max_edits)
+
+
 def geocode_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mentioned names to send to the rate-limited geocoder next, with their mentions to set priorities."""
     archive = Archive(spark, data_dir)

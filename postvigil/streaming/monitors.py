@@ -11,6 +11,7 @@ from postvigil.functions.terms import terms_held
 from postvigil.operators.groups import sum_per_key, without_copies
 from postvigil.operators.risk import rate_posts
 from postvigil.plans.archive import Archive
+from postvigil.sources.scratch import Scratch
 from postvigil.streaming.bursts import BurstTables
 from postvigil.streaming.runner import StreamRun
 
@@ -57,12 +58,20 @@ def stream_keyword_windows(
 def stream_location_heat(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Keep a live heat map: mentions and engagement weight per day and place."""
     run = StreamRun(spark, data_dir, "location_heat", **options)
-    points = Archive(spark, data_dir, run.source("posts")).points(utc.day().alias("day"))
     keys = ["day", "location", "latitude", "longitude"]
-    heat = points.groupBy(*keys).agg(
-        F.count("*").alias("mentions"), heat_weight(F.sum("heat_units")).alias("heat_weight")
+    heat = run.table(
+        "heat",
+        "day date, location string, latitude double, longitude double, mentions long, heat_units long",
+        lambda rows: sum_per_key(rows, keys),
     )
-    return run.upsert(heat, "heat", keys)
+
+    def store(posts: DataFrame, batch: int) -> None:
+        with Scratch(spark):
+            points = Archive(spark, data_dir, posts).points(utc.day().alias("day"))
+            heat.merge(batch, points.select(*keys, F.lit(1).alias("mentions"), "heat_units"))
+
+    run.for_each_batch(run.source("posts"), store)
+    return heat.read().select(*keys, "mentions", heat_weight(F.col("heat_units")).alias("heat_weight"))
 
 
 def stream_posting_bursts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
