@@ -25,6 +25,7 @@ class StreamRun:
     * ``interval``, such as ``"1 minute"``, keeps the job running. Without it, the job takes up the files
       that have landed so far and returns.
     * ``files_per_batch`` limits how many new files one batch reads.
+    * ``landing_dir`` holds the tables that are streamed, if they don't lie with the lookup tables.
     """
 
     def __init__(
@@ -36,15 +37,16 @@ class StreamRun:
         output_dir: str | None = None,
         interval: str | None = None,
         files_per_batch: int | None = None,
+        landing_dir: str | None = None,
     ):
-        self.spark, self.tables = spark, Tables(spark, data_dir)
+        self.spark, self.tables, self._landed = spark, Tables(spark, data_dir), Tables(spark, landing_dir or data_dir)
         self.folder = output_dir or run_folder(spark, name)
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
         self._files_per_batch = files_per_batch
 
     def source(self, table: str) -> DataFrame:
         """An input table as a stream, with its declared schema."""
-        return spread(self.tables.stream(table, self._files_per_batch), like=self.tables.read(table))
+        return spread(self._landed.stream(table, self._files_per_batch), like=self._landed.read(table))
 
     def table(
         self, name: str, schema: T.StructType | str, combine: Step = unchanged, sort_by: str | None = None
