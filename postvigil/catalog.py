@@ -11,6 +11,8 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from postvigil import jobs, plans, streaming
+from postvigil.jobs.shelve import stored_listing
+from postvigil.jobs.transfer import import_file
 
 
 def entry_points() -> dict[str, Callable[..., DataFrame]]:
@@ -22,6 +24,11 @@ def entry_points() -> dict[str, Callable[..., DataFrame]]:
     )
 
 
+def commands() -> dict[str, Callable[..., DataFrame]]:
+    """The entry points, and the jobs that take a file or a store in place of a folder of tables."""
+    return entry_points() | {job.__name__: job for job in (import_file, stored_listing)}
+
+
 def entry_points_in(modules: Iterable[ModuleType]) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of ``modules`` that takes ``(spark, data_dir)``."""
     return {

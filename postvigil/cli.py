@@ -11,14 +11,20 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 
-from postvigil.catalog import entry_points
+from postvigil import catalog
 from postvigil.jobs.publish import SECRET_VARIABLE
 from postvigil.session import build_session
+from postvigil.sources.scratch import Scratch
 from postvigil.streaming.runner import StreamRun
 
 # A command line can be read by other users of the machine, so a secret comes from the environment.
 _NO_OPTION = {"secret"}
 
+_SOURCES = {
+    "data_dir": "the folder with the input and lookup tables",
+    "input_path": "the file to read",
+    "store_dir": "the folder of the listing store",
+}
 _OPTION_KINDS = {"bool": {"action": "store_true"}, "int": {"type": int}, "Sequence[str]": {"nargs": "+"}, "str": {}}
 _PATH_ERRORS = {
     "PATH_NOT_FOUND": "{path} does not exist",
@@ -39,7 +45,8 @@ def build_parser(functions: Mapping[str, Callable]) -> argparse.ArgumentParser:
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.set_defaults(function=function)
-        command.add_argument("data_dir", help="the folder with the input and lookup tables")
+        source = list(inspect.signature(function).parameters)[1]
+        command.add_argument(source, help=_SOURCES[source])
         command.add_argument("--save", metavar="PATH", help="write the result as Parquet instead of showing its start")
         for option in _keyword_parameters(function):
             kind = _OPTION_KINDS[option.annotation.removesuffix(" | None")]
@@ -49,17 +56,18 @@ def build_parser(functions: Mapping[str, Callable]) -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, commands: Mapping[str, Callable] | None = None) -> None:
-    """Run one of ``commands``, which are all entry points unless given."""
-    options = vars(build_parser(commands or entry_points()).parse_args(argv))
+    """Run one of ``commands``, which are those of the catalogue unless given. It leaves no intermediate tables."""
+    options = vars(build_parser(commands or catalog.commands()).parse_args(argv))
     function, path = options.pop("function"), options.pop("save")
     if "secret" in inspect.signature(function).parameters and not os.environ.get(SECRET_VARIABLE):
         sys.exit(f"postvigil: set {SECRET_VARIABLE}, so that pseudonyms stay the same from run to run")
     try:
-        result = function(build_session(), **options)
-        if path:
-            result.write.parquet(path)
-        else:
-            result.show(truncate=60)
+        with Scratch(build_session()) as scratch:
+            result = function(scratch.spark, **options)
+            if path:
+                result.write.parquet(path)
+            else:
+                result.show(truncate=60)
     except ValueError as error:
         sys.exit(f"postvigil: {error}")
     except AnalysisException as error:
