@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postvigil.functions.columns import zero_if_null
 from postvigil.llm.byte_words import read_words
 from postvigil.llm.span_crc import crc32_of_spans
 from postvigil.llm.words import record
@@ -28,7 +29,7 @@ PERCENT, MIN_WORDS, SEED = 10, 20, 2024
 # The gains of all buckets travel with each task.
 MAX_BUCKETS = 1 << 22
 
-_UNITS = 1000
+_UNITS, _QUANTILE_ACCURACY = 1000, 1000
 
 
 @dataclass(frozen=True)
@@ -114,12 +115,16 @@ def draw(
     weighed = weigh(docs.select("doc_id", "text"), fit_gains(docs, target, features), features)
     scored = weighed.select("doc_id", "importance.*").withColumn("score", F.col("weight") + _gumbel_noise(seed))
     eligible = (F.col("n_words") >= min_words) & F.col("score").isNotNull()
+    # Only the scores above an estimated quantile are sorted. It is set so low that its error can't lose a winner.
+    share_below = max(1 - percent / 100 - 10 / _QUANTILE_ACCURACY, 0.0)
+    cutoff = F.percentile_approx(F.when(eligible, F.col("score")), share_below, _QUANTILE_ACCURACY)
     with Scratch(docs.sparkSession) as scratch:
-        scored, totals = scratch.store_and_measure(scored, eligible=F.count_if(eligible))
-        ranked = _ranked(scored.where(eligible), [F.desc("score"), F.asc("doc_id")], scratch)
-        rank = F.when(F.col("rank") <= totals["eligible"] * percent // 100, F.col("rank")).alias("rank")
-        everything = ranked.unionByName(scored.where(~eligible), allowMissingColumns=True)
-        return scratch.keep(scratch.store(everything.select("doc_id", "n_features", "weight", "score", rank)))
+        scored, totals = scratch.store_and_measure(scored, eligible=F.count_if(eligible), cutoff=zero_if_null(cutoff))
+        contends = eligible & (F.col("score") >= totals["cutoff"])
+        ranked = _ranked(scored.where(contends), [F.desc("score"), F.asc("doc_id")], scratch)
+        everything = ranked.unionByName(scratch.keep(scored).where(~contends), allowMissingColumns=True)
+    rank = F.when(F.col("rank") <= totals["eligible"] * percent // 100, F.col("rank")).alias("rank")
+    return everything.select("doc_id", "n_features", "weight", "score", rank)
 
 
 def keep_drawn(docs: DataFrame, drawn: DataFrame) -> DataFrame:
@@ -145,4 +150,4 @@ def _ranked(rows: DataFrame, order: list[Column], scratch: Scratch) -> DataFrame
     ranges = numbered.groupBy("range").agg(F.count("*").alias("size"), F.max("place").alias("last"))
     shifts = ranges.select("range", (F.sum("size").over(Window.orderBy("range")) - F.col("last")).alias("shift"))
     rank = (F.col("place") + F.col("shift")).alias("rank")
-    return numbered.join(F.broadcast(shifts), "range").select(*rows.columns, rank)
+    return scratch.keep(numbered).join(F.broadcast(shifts), "range").select(*rows.columns, rank)
