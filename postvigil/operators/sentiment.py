@@ -6,19 +6,20 @@ DataFrame with a ``text`` column, and carry its other columns along.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postvigil.functions.columns import let, zero_if_null
 from postvigil.functions.labels import sentiment_label
-from postvigil.functions.text import any_of
-from postvigil.operators.sizing import collect_small, constant_map
+from postvigil.operators.sizing import constant_map
 
 # The published strengths of capitals, boosters one to three words back, negation and contrast.
 SHOUT_PUSH = 0.733
-BOOSTER_DECAY = (1.0, 0.95, 0.9)
+BOOSTER_DECAY = [1.0, 0.95, 0.9]
 NEGATION = -0.74
 BEFORE_BUT, AFTER_BUT = 0.5, 1.5
 
@@ -27,10 +28,10 @@ PER_EXCLAMATION, MAX_EXCLAMATIONS = 0.292, 4
 PER_QUESTION, MANY_QUESTIONS = 0.18, 0.96
 SQUEEZE = 15
 
-# The published stress of a "never" two or three words back that has "so" or "this" after it.
-NEVER_SO = {2: 1.5, 3: 1.25}
+# The published stress of a "never" one to three words back that has "so" or "this" after it.
+NEVER_SO = [1.0, 1.5, 1.25]
 
-_SPACE, _SOLID, _EDGE = r"\p{IsWhite_Space}", r"\P{IsWhite_Space}", r"[^\p{IsWhite_Space}\p{Punct}]"
+_SOLID, _EDGE = r"\P{IsWhite_Space}", r"[^\p{IsWhite_Space}\p{Punct}]"
 # What stands between white space, less its outer punctuation, if two or more characters are left.
 _WORD = f"{_EDGE}{_SOLID}*{_EDGE}"
 
@@ -39,43 +40,55 @@ Lookup = Callable[[Column], Column]
 
 def word_valences(texts: DataFrame, lexicon: DataFrame, phrases: DataFrame | None = None) -> DataFrame:
     """One row per sentiment word: the carried columns, ``pos``, ``word`` and its ``valence`` in context."""
-    rated = _with_valences(texts, lexicon, phrases)
-    return rated.select(*_carried(texts), F.inline("_valences"))
+    rules = _Rules(lexicon, phrases)
+
+    def rated(words: Column) -> Column:
+        def described(valence: Column, pos: Column) -> Column:
+            fields = pos.alias("pos"), words[pos].alias("word"), valence.alias("valence")
+            return F.when(valence.isNotNull(), F.struct(*fields))
+
+        return F.array_compact(F.transform(rules.valences(words), described))
+
+    return texts.select(*_carried(texts), F.inline(let(rules.words("text"), rated)))
 
 
 def score_sentiment(texts: DataFrame, lexicon: DataFrame, phrases: DataFrame | None = None) -> DataFrame:
     """One row per post: the carried columns, ``neg``, ``neu``, ``pos``, ``compound`` and ``sentiment``.
 
-    Given ``phrases`` (``phrase``, ``kind``, ``weight``), the full rules apply. Emoticons are words. An idiom gives
-    its valence to its first word and makes its others neutral; where idioms overlap, the earlier and then the
-    longer counts. A damper such as "kind of" acts as a booster in the place of its second word. "Least" negates
-    except in "at least" and "very least", and "never" stresses instead of negating if "so" or "this" follows.
+    Given ``phrases`` (``phrase``, ``kind``, ``weight``), the full rules apply. What the lexicon has with its
+    punctuation, such as an emoticon, keeps it. Idioms are chosen from the left, the longest first and without
+    overlap, and then dampers in what is left. An idiom gives its valence to its first word, a damper such as "kind
+    of" is a booster in the place of its second, and their other words are neutral. "Least" negates except in "at
+    least" and "very least", and "never" stresses instead of negating if "so" or "this" follows.
     """
-
-    def total(part: Callable[[Column], Column]) -> Column:
-        parts = F.aggregate("_valences", F.lit(0.0), lambda so_far, word: so_far + part(word["valence"]))
-        return F.round(parts, 9)
-
-    sums = _settle(
-        _with_valences(texts, lexicon, phrases),
-        _emphasis=_emphasis(F.col("text")),
-        _net=total(lambda valence: valence),
-        _good=total(lambda valence: F.when(valence > 0, valence + 1).otherwise(0.0)),
-        _bad=total(lambda valence: F.when(valence < 0, 1 - valence).otherwise(0.0)),
-        _plain=F.size("_words") - F.size(F.filter("_valences", lambda word: word["valence"] != 0)),
-    )
-    good, bad, emphasis = F.col("_good"), F.col("_bad"), F.col("_emphasis")
+    rules = _Rules(lexicon, phrases)
+
+    def add(so_far: Column, valence: Column) -> Column:
+        return _sums(
+            so_far["net"] + valence,
+            so_far["good"] + F.when(valence > 0, valence + 1).otherwise(0.0),
+            so_far["bad"] + F.when(valence < 0, 1 - valence).otherwise(0.0),
+            so_far["plain"] - 1,
+        )
+
+    def summed(words: Column) -> Column:
+        felt, zero = F.array_remove(rules.valences(words, neutral=0.0), 0.0), F.lit(0.0)
+        return F.aggregate(felt, _sums(zero, zero, zero, F.size(words)), add)
+
+    # The optimiser doesn't copy a generator into its users, so each text is read once.
+    totals = F.struct(let(rules.words("text"), summed).alias("_sums"), _emphasis(F.col("text")).alias("_emphasis"))
+    sums = texts.select(*_carried(texts), F.inline_outer(F.array(totals)))
+    (net, good, bad), emphasis = (F.round(f"_sums.{name}", 9) for name in ("net", "good", "bad")), F.col("_emphasis")
     parts = {
         "neg": F.when(bad > good, bad + emphasis).otherwise(bad),
-        "neu": F.col("_plain"),
+        "neu": F.col("_sums.plain"),
         "pos": F.when(good > bad, good + emphasis).otherwise(good),
     }
-    whole = parts["pos"] + parts["neg"] + parts["neu"]
-    net = F.col("_net") + F.signum("_net") * emphasis
+    whole, stressed = parts["pos"] + parts["neg"] + parts["neu"], net + F.signum(net) * emphasis
     scores = sums.select(
         *_carried(texts),
         *(zero_if_null(F.try_divide(part, whole)).alias(name) for name, part in parts.items()),
-        F.round(net / F.sqrt(net * net + SQUEEZE), 4).alias("compound"),
+        F.round(stressed / F.sqrt(stressed * stressed + SQUEEZE), 4).alias("compound"),
     )
     return scores.withColumn("sentiment", sentiment_label(F.col("compound")))
 
@@ -84,121 +97,133 @@ def _carried(texts: DataFrame) -> list[str]:
     return [column for column in texts.columns if column != "text"]
 
 
-def _settle(df: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns that are computed once per row. The optimiser doesn't copy a generator into its users."""
-    return df.select("*", F.inline_outer(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
-
-
-def _with_valences(texts: DataFrame, lexicon: DataFrame, phrases: DataFrame | None) -> DataFrame:
-    """Add the post's ``_words``, and ``_valences`` with ``pos``, ``word`` and ``valence`` of its sentiment words."""
-    full_rules, entry_of = phrases is not None, constant_map(lexicon, "token", ["kind", "weight"], "The lexicon")
-    pattern = _keeping_emoticons(lexicon) if full_rules else _WORD
-    posts = _settle(texts, _words=F.regexp_extract_all("text", F.lit(pattern), 0))
-    posts = _settle(posts, _lower=F.transform("_words", lambda word: F.lower(word)))
-    entries = F.transform("_lower", lambda word: entry_of(word))
-    if full_rules:
-        entries = _with_phrases(entries, constant_map(phrases, "phrase", ["kind", "weight"], "The list of phrases"))
-    posts = _settle(
-        posts,
-        _entries=entries,
-        _but=F.nullif(F.array_position("_lower", "but"), F.lit(0)) - 1,
-        _mixed_case=F.exists("_words", lambda word: ~_in_capitals(word)),
-    )
-
-    def rated(pos: Column) -> Column:
-        valence = _valence_at(pos, full_rules).alias("valence")
-        return F.struct(pos.alias("pos"), F.get("_words", pos).alias("word"), valence)
-
-    positions = F.transform("_entries", lambda entry, pos: F.when(entry["kind"] == "valence", pos).otherwise(-1))
-    return _settle(posts, _valences=F.transform(F.array_remove(positions, -1), rated))
-
-
-def _valence_at(pos: Column, full_rules: bool) -> Column:
-    """The valence of the sentiment word at ``pos``, after capitals, the three words before it, and contrast."""
-    valence = _pushed(F.get("_entries", pos)["weight"], _shout(pos))
-    for distance in range(1, len(BOOSTER_DECAY) + 1):
-        valence = let(valence, lambda so_far: _after_word_before(so_far, pos, distance, full_rules))
-    return valence * F.when(pos < F.col("_but"), BEFORE_BUT).when(pos > F.col("_but"), AFTER_BUT).otherwise(1.0)
-
-
-def _after_word_before(valence: Column, pos: Column, distance: int, full_rules: bool) -> Column:
-    """The valence once the word ``distance`` places earlier has had its effect."""
-    entry, word = F.get("_entries", pos - distance), F.get("_lower", pos - distance)
-    kind, boost = entry["kind"], (entry["weight"] + _shout(pos - distance)) * BOOSTER_DECAY[distance - 1]
-    negates = (kind == "negator") | word.contains("n't")
-    result = F.when(kind.isin("valence", "phrase"), valence).when(kind == "booster", _pushed(valence, boost))
-    if full_rules and distance in NEVER_SO:
-        between = F.array(*(F.get("_lower", pos - step) for step in range(1, distance)))
-        stresses = (word == "never") & F.arrays_overlap(between, F.lit(["so", "this"]))
-        result = result.when(stresses, valence * NEVER_SO[distance])
-    if full_rules and distance == 1:
-        negates |= (word == "least") & ~F.coalesce(F.get("_lower", pos - 2).isin("at", "very"), F.lit(False))
-    return result.when(negates, valence * NEGATION).otherwise(valence)
-
-
-def _keeping_emoticons(lexicon: DataFrame) -> str:
-    """A word pattern that keeps the emoticons of the lexicon whole."""
-    emoticons = lexicon.where(~F.col("token").rlike(f"^{_WORD}$|{_SPACE}") & (F.length("token") > 1))
-    tokens = [row.token for row in collect_small(emoticons, "The list of emoticons")]
-    return rf"(?<!{_EDGE})(?iu:{any_of(tokens)})(?=[\p{{Punct}}\p{{P}}]*+(?:{_SPACE}|$))|{_WORD}"
-
-
-def _with_phrases(entries: Column, phrase_of: Lookup) -> Column:
-    """The words' lexicon ``entries``, with those inside an idiom or damper replaced by their part in it."""
+def _sums(net: Column, good: Column, bad: Column, plain: Column) -> Column:
+    return F.struct(net.alias("net"), good.alias("good"), bad.alias("bad"), plain.alias("plain"))
+
+
+class _Rules:
+    """The lexicon, and under the full rules the phrases."""
+
+    def __init__(self, lexicon: DataFrame, phrases: DataFrame | None):
+        self._entry_of = constant_map(lexicon, "token", ["kind", "weight"], "The lexicon")
+        self._full = phrases is not None
+        if self._full:
+            self._phrase_of = constant_map(phrases, "phrase", ["kind", "weight"], "The list of phrases")
+
+    def words(self, text: str) -> Column:
+        """The words of ``text``, in their own case."""
+        if not self._full:
+            return F.regexp_extract_all(text, F.lit(_WORD), 0)
+
+        def stripped(piece: Column) -> Column:
+            is_token = self._entry_of(F.lower(piece)).isNotNull()
+            return F.when(is_token, piece).otherwise(F.btrim(piece, F.lit(string.punctuation)))
+
+        pieces = F.regexp_extract_all(text, F.lit(f"{_SOLID}+"), 0)
+        return F.filter(F.transform(pieces, stripped), lambda word: F.length(word) > 1)
+
+    def valences(self, words: Column, neutral: float | None = None) -> Column:
+        """For each of ``words`` its valence in context, or ``neutral`` if it is no sentiment word."""
+
+        def of_lowered(lower: Column) -> Column:
+            def rate(found: Column) -> Column:
+                post = _Post(words, lower, found["entries"], found["but"], found["mixed_case"], self._full)
+                return F.transform(post.entries, lambda entry, pos: F.when(
+                    entry["kind"] == "valence", post.valence_at(pos, entry["weight"])
+                ).otherwise(neutral))
+
+            entries = F.transform(lower, lambda word: self._entry_of(word))
+            return let(F.struct(
+                (_with_phrases(entries, lower, self._phrase_of) if self._full else entries).alias("entries"),
+                (F.array_position(lower, "but") - 1).alias("but"),
+                F.exists(words, lambda word: ~_in_capitals(word)).alias("mixed_case"),
+            ), rate)
+
+        return let(F.transform(words, lambda word: F.lower(word)), of_lowered)
+
+
+@dataclass
+class _Post:
+    """A post's words as written and in ``lower`` case, their lexicon ``entries``, and its first ``but`` or -1."""
+
+    words: Column
+    lower: Column
+    entries: Column
+    but: Column
+    mixed_case: Column
+    full_rules: bool
+
+    def valence_at(self, pos: Column, weight: Column) -> Column:
+        """The valence of the sentiment word at ``pos``, after capitals, the three words before it, and contrast."""
+        gaps, own = F.lit(list(range(len(BOOSTER_DECAY)))), _pushed(weight, self._shout(pos))
+        valence = F.aggregate(gaps, own, lambda so_far, gap: self._after_word(so_far, pos - 1 - gap, gap))
+        if self.full_rules:
+            is_least = (F.get(self.lower, pos - 1) == "least") & F.get(self.entries, pos - 1).isNull()
+            is_set_phrase = F.get(self.lower, pos - 2).isin("at", "very").eqNullSafe(True)
+            valence *= F.when(is_least & ~is_set_phrase, NEGATION).otherwise(1.0)
+        return valence * F.when(pos < self.but, BEFORE_BUT).when(self.but.between(0, pos - 1), AFTER_BUT).otherwise(1.0)
+
+    def _after_word(self, valence: Column, place: Column, gap: Column) -> Column:
+        """The valence once the word at ``place``, with ``gap`` words between, has had its effect."""
+        entry, word = F.get(self.entries, place), F.get(self.lower, place)
+        kind, boost = entry["kind"], (entry["weight"] + self._shout(place)) * F.lit(BOOSTER_DECAY)[gap]
+        negated = valence * NEGATION
+        result = F.when(entry.isNull(), F.when(word.contains("n't"), negated).otherwise(valence))
+        result = result.when(kind == "booster", _pushed(valence, boost)).when(kind != "negator", valence)
+        if self.full_rules:
+            stresses = (word == "never") & F.arrays_overlap(F.slice(self.lower, place + 2, gap), F.lit(["so", "this"]))
+            result = result.when(stresses, valence * F.lit(NEVER_SO)[gap])
+        return result.otherwise(negated)
+
+    def _shout(self, pos: Column) -> Column:
+        word = self.words[pos]
+        # Nearly every word begins with a small letter, which spares it the pattern.
+        shouted = ~word.between("a", "zz") & self.mixed_case & _in_capitals(word)
+        return F.when(shouted, SHOUT_PUSH).otherwise(0.0)
+
+
+def _with_phrases(entries: Column, lower: Column, phrase_of: Lookup) -> Column:
+    """The words' lexicon ``entries``, with those inside a chosen idiom or damper replaced by their part in it."""
 
     def starting_at(_: Column, pos: Column) -> Column:
         def of(size: int) -> Column:
-            found = phrase_of(F.array_join(F.slice("_lower", pos + 1, size), " "))
-            return F.when(pos + size <= F.size("_lower"), found.withField("size", F.lit(size)))
+            found, last = phrase_of(F.array_join(F.slice(lower, pos + 1, size), " ")), pos + (size - 1)
+            placed = found.withField("places", F.sequence(pos, last))
+            return F.when((last < F.size(lower)) & found.isNotNull(), placed)
 
-        return F.coalesce(of(3), of(2))
+        return F.array(of(3), of(2))
 
-    def unless_inside_another(found: Column) -> Column:
-        def free(phrase: Column, pos: Column) -> Column:
-            inside = F.get(found, pos - 1).isNotNull() | F.get(found, pos - 2)["size"].eqNullSafe(3)
-            return F.when(~inside, phrase)
+    def choose(parts: Column, phrase: Column) -> Column:
+        def part(_: Column, number: Column) -> Column:
+            kind = F.when((phrase["kind"] == "idiom") & (number == 0), "valence")
+            kind = kind.when((phrase["kind"] == "damper") & (number == 1), "booster").otherwise("phrase")
+            return F.struct(kind.alias("kind"), phrase["weight"].alias("weight"))
 
-        return F.transform(found, free)
+        places = phrase["places"]
+        added = F.map_concat(parts, F.map_from_arrays(places, F.transform(places, part)))
+        return F.when(F.arrays_overlap(F.map_keys(parts), places), parts).otherwise(added)
 
-    def replaced(found: Column) -> Column:
-        def entry(own: Column, pos: Column) -> Column:
-            here, before, earlier = (F.get(found, pos - distance) for distance in range(3))
-            in_phrase = here.isNotNull() | before.isNotNull() | (earlier["size"] == 3)
-            return (
-                F.when(here["kind"] == "idiom", _entry("valence", here["weight"]))
-                .when(before["kind"] == "damper", _entry("booster", before["weight"]))
-                .when(in_phrase, _entry("phrase", F.lit(0.0)))
-                .otherwise(own)
-            )
+    def chosen(found: Column) -> Column:
+        idioms_first = (F.filter(found, lambda phrase: phrase["kind"] == kind) for kind in ("idiom", "damper"))
+        none_yet = F.create_map().cast("map<int,struct<kind:string,weight:double>>")
+        return F.aggregate(F.concat(*idioms_first), none_yet, choose)
 
-        return F.transform(entries, entry)
-
-    return let(let(F.transform("_lower", starting_at), unless_inside_another), replaced)
-
-
-def _entry(kind: str, weight: Column) -> Column:
-    return F.struct(F.lit(kind).alias("kind"), weight.alias("weight"))
+    by_place = let(F.array_compact(F.flatten(F.transform(lower, starting_at))), chosen)
+    return let(by_place, lambda parts: F.transform(entries, lambda own, pos: F.coalesce(parts[pos], own)))
 
 
 def _in_capitals(word: Column) -> Column:
     return word.rlike(r"^(?=\P{Ll}*+$).*\p{Lu}")
 
 
-def _shout(pos: Column) -> Column:
-    word = F.get("_words", pos)
-    # Nearly every word begins with a small letter, which spares it the pattern.
-    shouted = ~F.ascii(word).between(ord("a"), ord("z")) & F.col("_mixed_case") & _in_capitals(word)
-    return F.when(shouted, SHOUT_PUSH).otherwise(0.0)
-
-
 def _pushed(valence: Column, amount: Column) -> Column:
-    return valence + F.when(valence < 0, -1).otherwise(1) * amount
+    return valence + F.when(valence < 0, -1.0).otherwise(1.0) * amount
 
 
 def _emphasis(text: Column) -> Column:
     def count(mark: str) -> Column:
         return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(mark)))
 
-    questions = count("?")
-    asked = F.when(questions < 2, 0.0).when(questions < 4, questions * PER_QUESTION).otherwise(MANY_QUESTIONS)
+    by_questions = [0.0, 0.0, 2 * PER_QUESTION, 3 * PER_QUESTION, MANY_QUESTIONS]
+    asked = F.lit(by_questions)[F.least(count("?"), F.lit(len(by_questions) - 1))]
     return F.least(count("!"), F.lit(MAX_EXCLAMATIONS)) * PER_EXCLAMATION + asked

@@ -18,7 +18,8 @@ LEXICON = [
 ]
 PHRASES = [
     ("kiss of death", "idiom", -1.5), ("death is near", "idiom", -0.5), ("death is", "idiom", 9.0),
-    ("the bomb", "idiom", 3.0), ("kind of", "damper", -0.293),
+    ("the bomb", "idiom", 3.0), ("kind of", "damper", -0.293), ("of course", "idiom", 0.5),
+    ("aa bb", "idiom", 1.0), ("bb cc", "idiom", 2.0), ("cc dd", "idiom", 3.0),
 ]
 
 BASIC_RULES = {
@@ -37,7 +38,11 @@ BASIC_RULES = {
     "good BUT bad but good": [1, -3, 3],
 }
 FULL_RULES = {
-    "good :) :D. x:)": [2, 1.5, 2.5 + 0.733],
+    "good :) :D x:) :).": [2, 1.5, 2.5 + 0.733],
+    "aa bb cc dd": [1, 3],
+    "bb cc dd aa bb cc": [2, 1],
+    "kind of course": [1, 0.5],
+    "barely least good": [(2 - 0.293 * 0.95) * -0.74],
     "kind of good": [2 - 0.293],
     "kind offer": [1],
     "a kiss of death!": [-1.5],
