@@ -9,11 +9,11 @@ from postvigil.functions.columns import literal_array
 from postvigil.functions.terms import holds_any, terms_held
 from postvigil.functions.text import cleaned_content, full_text
 from postvigil.operators import listings, screening
-from postvigil.operators.groups import latest_per_key, sum_per_key
+from postvigil.operators.groups import latest_per_key
 from postvigil.operators.listings import FETCH_ORDER, fetch_text
 from postvigil.operators.sizing import cached
 from postvigil.sources import landing
-from postvigil.streaming.latest import replacements
+from postvigil.streaming.latest import sum_latest
 from postvigil.streaming.runner import StreamRun
 
 
@@ -76,20 +76,15 @@ def stream_high_risk_alerts(spark: SparkSession, data_dir: str, **options) -> Da
 
 
 def stream_subreddit_totals(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Keep live statistics per community, in which a post's newer fetch withdraws what its older one added.
-
-    Keyed state remembers what each post adds at present, and the table ``totals`` sums the differences.
-    """
+    """Keep live statistics per community, in which a post's newer fetch withdraws what its older one added."""
     run = StreamRun(spark, data_dir, "community_totals", **options)
     figures = screening.post_totals()
     fetches = (
         run.source("submissions")
         .withColumnsRenamed({"score": "likes", "num_comments": "comments"})
         .withColumn("relevant", holds_any(fetch_text(), run.tables.watch_terms.keyword))
-        .withColumns({"fetched_at": F.unix_micros("fetched_at"), "subreddit": F.lower("subreddit"), **figures})
+        .withColumns({"subreddit": F.lower("subreddit"), **figures})
         .select("id", *FETCH_ORDER, "subreddit", *figures)
     )
-    signed = [(F.col("sign") * F.col(name)).alias(name) for name in figures]
-    differences = replacements(fetches, "id", FETCH_ORDER).select("subreddit", *signed)
-    totals = run.merge(differences, "totals", lambda rows: sum_per_key(rows.drop("batch"), ["subreddit"]))
+    totals = sum_latest(run, fetches, "id", FETCH_ORDER, "subreddit")
     return screening.with_rates(totals.where(F.col("total_posts_found") > 0))

@@ -1,35 +1,47 @@
-"""Following the latest version of each key in a stream, as changes that can be summed."""
+"""Sums over the latest version of each key in a stream, where a newer version withdraws what the older one added."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import functions as F
 
+from postvigil.operators.groups import latest_per_key, sum_per_key
+from postvigil.operators.sizing import broadcast_if_small
+from postvigil.sources.scratch import Scratch
+from postvigil.streaming.runner import StreamRun
 
-def replacements(stream: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Whenever a key gets a later row by ``order``: that row with ``sign`` 1, and the one it replaces with -1.
 
-    The keyed state holds one row per key, so a batch costs its own size however long the stream has run. An older or
-    redelivered row changes nothing. No column may be null.
+def sum_latest(run: StreamRun, stream: DataFrame, key: str, order: Sequence[str], group: str) -> DataFrame:
+    """Keep the table ``totals``: per ``group``, the sums of all other columns over each key's last row by ``order``.
+
+    The last of ``order`` is the row's arrival number. Keyed state has the latest row of each key, and the range of
+    its arrival numbers. The table ``counted`` has what each key adds at present, sorted by that number. So a batch
+    reads only as far back as its own keys have been seen before, and shuffles only their rows.
     """
-    columns = [*order, *(name for name in stream.columns if name != key and name not in order)]
-    version = stream.select(*columns).schema
-
-    def thin_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.sort_values(list(order)).drop_duplicates(key, keep="last")
-
-    def replace(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        latest = max(row for batch in batches for row in zip(*(batch[name].tolist() for name in columns)))
-        before = [tuple(state.get)] if state.exists else []
-        if all(latest[: len(order)] > old[: len(order)] for old in before):
-            state.update(latest)
-            yield pd.DataFrame([(*latest, 1), *((*old, -1) for old in before)], columns=[*columns, "sign"])
-
-    # Each task thins out its own rows first, so that a hot key doesn't swamp the task that owns it.
-    return stream.mapInPandas(thin_out, stream.schema).groupBy(key).applyInPandasWithState(
-        replace, f"{version.toDDL()}, sign int", version, "append", GroupStateTimeout.NoTimeout
+    arrival, figures = order[-1], [name for name in stream.columns if name not in (key, group, *order)]
+
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.select(group, *((sign * F.col(name).cast("long")).alias(name) for name in figures))
+
+    totals = run.table("totals", signed(stream, 1).schema, lambda rows: sum_per_key(rows, [group]))
+    counted = run.table("counted", stream.schema, lambda rows: latest_per_key(rows, [key], order), sort_by=arrival)
+
+    def store(touched: DataFrame, batch: int) -> None:
+        with Scratch(run.spark) as scratch:
+            touched, reach = scratch.store_and_measure(touched, low=F.min("low"), high=F.max("high"))
+            latest, keys = touched.select("latest.*"), broadcast_if_small(touched.select(key))
+            in_reach = F.col(arrival).between(F.lit(reach["low"]), F.lit(reach["high"]))
+            withdrawn = counted.read(lambda rows: rows.where(in_reach).join(keys, key, "left_semi"))
+            # In this order, a batch that comes again after a stop never meets its own rows.
+            totals.merge(batch, signed(latest, 1).union(signed(withdrawn, -1)))
+            counted.merge(batch, latest)
+
+    state = stream.groupBy(key).agg(
+        F.max_by(F.struct(*stream.columns), F.struct(*order)).alias("latest"),
+        F.min(arrival).alias("low"),
+        F.max(arrival).alias("high"),
     )
+    run.for_each_batch(state, store, "update")
+    return totals.read()

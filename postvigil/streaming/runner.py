@@ -54,9 +54,12 @@ class StreamRun:
         """An output table in this job's folder."""
         return MergedTable(self.spark, f"{self.folder}/{name}", schema, combine, sort_by=sort_by)
 
-    def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
-        """Run a stateless stream through ``handle``. After a stop, a batch comes again under its number."""
-        self._run(stream.writeStream.foreachBatch(handle))
+    def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+        """Run a stream through ``handle``. After a stop, a batch comes again under its number.
+
+        If the stream has state, ``handle`` must read every batch whole, or the state isn't saved.
+        """
+        self._run(stream.writeStream.outputMode(mode).foreachBatch(handle))
 
     def append(self, stream: DataFrame, name: str) -> DataFrame:
         """Run ``stream`` into a Parquet folder, and return all that the folder holds."""
@@ -78,7 +81,7 @@ class StreamRun:
                 rows.write.format("noop").mode("append").save()
             table.merge(batch, numbered(rows, batch))
 
-        self._run(stream.writeStream.outputMode(mode).foreachBatch(store))
+        self.for_each_batch(stream, store, mode)
         return table.read().drop("batch")
 
     def upsert(self, aggregate: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:

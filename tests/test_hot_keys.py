@@ -83,7 +83,7 @@ def test_count_together(spark):
 
 @pytest.mark.parametrize("name", [
     "post_edit_history", "engagement_growth", "author_risk_transitions", "unanswered_high_risk_queue",
-    "stream_posting_bursts",
+    "stream_posting_bursts", "stream_subreddit_totals",
 ])
 def test_queries_stay_exact_when_one_key_holds_a_third(spark, data_dir, make_tables, monkeypatch, name):
     def heated(table, arrival, **hot):
