@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from postvigil.operators import similarity
+from postvigil.operators import path_search, similarity
 from postvigil.plans.authors import approx_distinct_authors
 from postvigil.plans.risk import approx_engagement_quantiles
 from postvigil.plans.text import approx_frequent_phrases, posts_resembling_high_risk
@@ -73,7 +73,22 @@ def test_resembling_posts(spark, data_dir):
     assert recall_of_true_matches(spark, data_dir) >= 0.9
 
 
-def test_resembling_posts_among_ten_times_as_many(spark, samples):
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_every_size_shuffles_the_same_few_rows_per_post(spark, samples, monkeypatch, scale):
+    deal, shuffled = similarity.deal_into_cells, []
+
+    def counting(*arguments):
+        cells, stated = deal(*arguments)
+        shuffled.extend([cells.count(), stated])
+        return cells, stated
+
+    monkeypatch.setattr(similarity, "deal_into_cells", counting)
+    assert recall_of_true_matches(spark, str(samples / scale)) >= 0.9
+    assert shuffled[0] == shuffled[1] <= 16 * len(read_table(samples / scale, "posts"))
+
+
+def test_recall_holds_on_paths_as_long_as_a_far_larger_archive_takes(spark, samples, monkeypatch):
+    monkeypatch.setattr(path_search, "DIRECT_PAIRS", 0)
     assert recall_of_true_matches(spark, str(samples / "sf0.1")) >= 0.9
 
 
@@ -82,10 +97,10 @@ def wording(pair: int, side: str) -> str:
     return " ".join([f"heavy{pair}{side}{k}" for k in range(6)] * 2 + [f"light{pair}x{k}" for k in range(40)])
 
 
-def test_matches_through_light_terms_copies_and_several_waves(spark, make_tables, monkeypatch):
+def test_matches_through_light_terms_copies_and_groups_too_large_for_a_task(spark, make_tables, monkeypatch):
     posts = [post(i, wording(i, "q")) for i in range(40)]
     posts += [post(100 + i, wording(i, "t") + " suicide") for i in range(40)]
     posts += [post(200 + i, f"rain rain rain rain own{i}" + " suicide" * (i % 3 == 0)) for i in range(90)]
     posts += [post(300 + i, "rain rain own0") for i in range(20)]
-    monkeypatch.setattr(similarity, "FIRST_WAVE", 5)
+    monkeypatch.setattr(similarity, "CELL_POSTS", 4)
     assert recall_of_true_matches(spark, make_tables(posts=posts)) >= 0.98
