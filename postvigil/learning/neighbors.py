@@ -8,66 +8,114 @@ and has no model that must fit on one machine. Common words are hot keys in ever
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postvigil.functions.text import WORD_CHARACTER, any_of
-from postvigil.operators.groups import lookup, top_per_key
+from postvigil.functions.columns import literal_array
+from postvigil.functions.text import or_empty, words
+from postvigil.operators.groups import join_fixed_table, lookup, top_per_key
+from postvigil.operators.sizing import constant_rows
 from postvigil.sources.scratch import Scratch
 
 CONTEXT_STEPS = (-2, -1, 1, 2)
+MIN_OCCURRENCES = 5
 
 # Flattening the distribution of contexts keeps the rare ones from dominating.
 CONTEXT_SMOOTHING = 0.75
 
 
+class Suggestions(NamedTuple):
+    """The ranked ``neighbors`` of the terms, and each ``word`` or term that was frequent enough to take part."""
+
+    neighbors: DataFrame
+    vocabulary: DataFrame
+
+
 def similar_words(
-    texts: DataFrame, terms: Sequence[str], stop_words: Sequence[str], count: int = 10, min_occurrences: int = 3
-) -> DataFrame:
-    """Per watched ``term``, the ``count`` words that are used most like it and are on no list yet."""
+    texts: DataFrame,
+    terms: Sequence[str],
+    excluded: Sequence[str],
+    count: int = 10,
+    min_occurrences: int = MIN_OCCURRENCES,
+) -> Suggestions:
+    """Per watched ``term``, the ``count`` words that are used most like it, other than terms and ``excluded`` ones.
+
+    Terms and neighbours need ``min_occurrences``. If too few words share any context with a term, the most frequent
+    ones fill its list, with similarity 0.
+    """
     is_watched = F.col("word").isin(*terms)
     with Scratch(texts.sparkSession) as scratch:
-        vectors = word_vectors(texts, terms, stop_words, min_occurrences, scratch)
+        pairs = scratch.store(count_contexts(texts, terms, excluded))
+        uses = pairs.groupBy("word").agg((F.sum("count") / len(CONTEXT_STEPS)).cast("long").alias("occurrences"))
+        vocabulary = scratch.store(uses.where(F.col("occurrences") >= min_occurrences))
+        vectors = word_vectors(pairs, vocabulary, scratch)
         watched = scratch.store(vectors.where(is_watched).drop("occurrences").toDF("term", "context", "own"))
+        products = lookup(vectors.where(~is_watched), watched, ["context"], ["word"]).dropna()
+        fillers = (
+            vocabulary.where(~is_watched).orderBy(F.desc("occurrences"), "word").limit(count)
+            .withColumn("term", F.explode(literal_array(terms)))
+            .join(vocabulary.where(is_watched).select(F.col("word").alias("term")), "term")
+        )
+        cosine = F.least(F.coalesce(F.sum(F.col("own") * F.col("weight")), F.lit(0.0)), F.lit(1.0))
         similarities = (
-            lookup(vectors.where(~is_watched), watched, ["context"], ["word"])
-            .dropna()
+            products.unionByName(fillers, allowMissingColumns=True)
             .groupBy("term", F.col("word").alias("neighbor"), "occurrences")
-            .agg(F.sum(F.col("own") * F.col("weight")).alias("similarity"))
+            .agg(cosine.alias("similarity"))
         )
         ranked = top_per_key(similarities, ["term"], [F.round("similarity", 9).desc(), "neighbor"], count)
-        return scratch.keep(scratch.store(ranked.select("term", "rank", "neighbor", "similarity", "occurrences")))
+        ranked = ranked.select("term", "rank", "neighbor", F.round("similarity", 9).alias("similarity"), "occurrences")
+        return Suggestions(scratch.keep(scratch.store(ranked)), scratch.keep(vocabulary))
 
 
-def word_vectors(
-    texts: DataFrame, expressions: Sequence[str], stop_words: Sequence[str], min_occurrences: int, scratch: Scratch
-) -> DataFrame:
-    """Unit vectors as rows of ``word``, ``context`` and ``weight``, with the word's ``occurrences``.
+def count_contexts(texts: DataFrame, terms: Sequence[str], excluded: Sequence[str]) -> DataFrame:
+    """How often each ``word`` has each ``context`` word beside it; beyond the ends of a text, that is empty.
 
-    Each of ``expressions`` counts as one word. Stop words and numbers serve as context but get no vector.
+    Each of ``terms`` counts as a word too, wherever its own words follow each other. Single characters and
+    ``excluded`` words serve only as context.
     """
-    compounds = any_of(term for term in expressions if not term.isalnum())
-    pattern = f"(?:{compounds})(?!{WORD_CHARACTER})|{WORD_CHARACTER}+"
-    word, together = F.col("word"), F.col("count")
-    pairs = scratch.store(
-        texts.select(F.regexp_extract_all(F.lower("text"), F.lit(pattern), 0).alias("words"))
-        .select("words", F.posexplode_outer("words").alias("pos", "word"))
-        .where((F.length(word) > 1) & ~word.isin(*stop_words) & (F.ltrim(word, F.lit("0123456789")) != ""))
+    listed = constant_rows(texts.sparkSession, zip(terms), "word string").withColumn("parts", words("word"))
+    opener = F.get("parts", 0).alias("opener")
+    # The first word of a term also stands for itself.
+    units = listed.union(listed.select(opener, F.array(opener))).distinct().select(opener, "word", "parts")
+
+    tokens = texts.select(words(F.lower("text")).alias("words"))
+    tokens = tokens.select("words", F.posexplode_outer("words").alias("pos", "opener"))
+    pos, step, word = F.col("pos"), F.col("step"), F.coalesce("word", "opener")
+    size = F.when(F.isnull("parts"), 1).otherwise(F.size("parts"))
+    return (
+        join_fixed_table(tokens, units, "opener", "left", ["words", "pos"])
+        .where((size == 1) | (F.slice("words", pos + 1, size) == F.col("parts")))
+        .where(word.isin(*terms) | ((F.length(word) > 1) & ~word.isin(*excluded)))
         .withColumn("step", F.explode(F.lit(list(CONTEXT_STEPS))))
-        .groupBy("word", F.coalesce(F.get("words", F.col("pos") + F.col("step")), F.lit("")).alias("context"))
+        .withColumn("context", or_empty(F.get("words", pos + F.when(step < 0, step).otherwise(size - 1 + step))))
+        .groupBy(word.alias("word"), "context")
         .count()
     )
-    uses = pairs.groupBy("word").agg((F.sum(together) / len(CONTEXT_STEPS)).cast("long").alias("occurrences"))
-    words = scratch.store(uses.where(F.col("occurrences") >= min_occurrences))
+
+
+def word_vectors(pairs: DataFrame, vocabulary: DataFrame, scratch: Scratch) -> DataFrame:
+    """From :func:`count_contexts`, unit vectors as rows of ``word``, ``context``, ``weight`` and ``occurrences``."""
+    together = F.col("count")
     masses = pairs.groupBy("context").agg(F.pow(F.sum(together), CONTEXT_SMOOTHING).alias("mass"))
     contexts, totals = scratch.store_and_measure(masses, mass=F.sum("mass"))
 
     expected = F.col("occurrences") * len(CONTEXT_STEPS) * F.col("mass") / (totals["mass"] or 1)
-    counted = lookup(lookup(pairs, words, ["word"], ["context"]), contexts, ["context"], ["word"])
+    counted = lookup(lookup(pairs, vocabulary, ["word"], ["context"]), contexts, ["context"], ["word"])
     weighed = counted.select("word", "context", "occurrences", F.log(together / expected).alias("pmi"))
     informative = scratch.store(weighed.where(F.col("pmi") > 0))
     lengths = scratch.store(informative.groupBy("word").agg(F.sqrt(F.sum(F.pow("pmi", 2))).alias("length")))
     return lookup(informative, lengths, ["word"], ["context"]).select(
         "word", "context", (F.col("pmi") / F.col("length")).alias("weight"), "occurrences"
     )
+
+
+def share_found(found: Suggestions, reports: DataFrame) -> DataFrame:
+    """One row: the different ``reported`` pairs of ``term`` and ``word`` that could be found, and how many were."""
+    terms = found.neighbors.select("term").distinct()
+    candidates = found.vocabulary.join(terms.toDF("word"), "word", "left_anti")
+    findable = reports.select("term", "word").distinct().join(terms, "term").join(candidates, "word")
+    outcomes = findable.join(found.neighbors.withColumnRenamed("neighbor", "word"), ["term", "word"], "left")
+    reported, hits = F.count("*"), F.count("rank")
+    return outcomes.agg(reported.alias("reported"), hits.alias("found"), F.try_divide(hits, reported).alias("share"))

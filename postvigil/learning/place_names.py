@@ -35,49 +35,72 @@ def tag_words(texts: DataFrame, gazetteer: DataFrame) -> DataFrame:
 
     Returns ``row_id``, ``pos``, ``word``, whether it lies in a ``listed`` name, and the ``chances`` of the tags.
     """
-    name = longest_covering_name()
-    tag = F.when(name["kind"].isin(*PLACE_KINDS), F.when(name["back"] == 0, BEGINS).otherwise(CONTINUES))
-    words = materialize(_candidate_words(texts, gazetteer, _clues(), tag.otherwise(OUTSIDE).alias("label")))
-    return _with_chances(_train(words), words)
+    words = materialize(_labelled_by_gazetteer(texts, gazetteer))
+    return _with_chances(_train(words, "clues"), words)
+
 
+def train_on_matches(texts: DataFrame, gazetteer: DataFrame) -> PipelineModel:
+    """A recogniser that takes the gazetteer's matches in ``texts`` for the truth."""
+    return _train(_labelled_by_gazetteer(texts, gazetteer), "clues")
 
-def tag_words_like(marked: DataFrame, texts: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """Like :func:`tag_words`, but trained on ``marked`` posts, whose ``places`` people pointed out.
+
+def train_on_marks(marked: DataFrame, gazetteer: DataFrame) -> PipelineModel:
+    """A recogniser trained on ``marked`` posts, whose ``places`` people pointed out.
 
     The gazetteer is then one more clue instead of the truth, so the model also learns when a listed name is a
     person or a common word.
     """
-    pos, name = F.col("pos"), longest_covering_name()
+    pos = F.col("pos")
     tag = (
         F.when(F.exists("places", lambda mark: mark["pos"] == pos), BEGINS)
         .when(F.exists("places", lambda mark: (pos - mark["pos"]).between(1, mark["words"] - 1)), CONTINUES)
         .otherwise(OUTSIDE)
     )
-    clues = F.array_append(_clues(), F.hash(F.lit("listed"), name["kind"], name["back"]))
-    examples = _candidate_words(marked, gazetteer, clues, tag.alias("label"))
-    return _with_chances(_train(examples), _candidate_words(texts, gazetteer, clues))
+    return _train(_candidate_words(marked, gazetteer, tag.alias("label")), "clues_and_listing")
 
 
-def recognise_places(tagged: DataFrame) -> DataFrame:
-    """Join the words of :func:`tag_words` that are more likely than not part of a place into mentions.
+def recognise_places(model: PipelineModel, texts: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """One row per run of words that are more likely than not one place name: ``row_id``, ``pos`` and ``words``.
 
-    ``confidence`` is that of the least certain word, and ``listed`` tells whether the gazetteer covers all.
+    ``location`` joins them, ``confidence`` is that of the least certain, and ``listed`` tells whether the gazetteer
+    has this very name as a place. Names never overlap, and depend on nothing but their own text.
     """
     chances, in_post = F.col("chances"), Window.partitionBy("row_id").orderBy("pos")
     goes_on = (chances[CONTINUES] > chances[BEGINS]) & F.lag("pos").over(in_post).eqNullSafe(F.col("pos") - 1)
-    return (
-        tagged.where(chances[OUTSIDE] < 0.5)
+    names = (
+        _with_chances(model, _candidate_words(texts, gazetteer))
+        .where(chances[OUTSIDE] < 0.5)
         .withColumn("opens", ~goes_on)
         .withColumn("mention", F.count_if("opens").over(in_post))
         .groupBy("row_id", "mention")
         .agg(
             F.min("pos").alias("pos"),
+            F.count("*").cast("int").alias("words"),
             join_in_order("word", "pos", " ").alias("location"),
             F.min(1 - chances[OUTSIDE]).alias("confidence"),
-            F.bool_and("listed").alias("listed"),
         )
         .drop("mention")
     )
+    places = gazetteer.where(F.col("kind").isin(*PLACE_KINDS)).select(F.col("alias").alias("location"), "kind")
+    known = join_fixed_table(names, places, "location", "left", ["row_id", "pos"])
+    return known.select(*names.columns, F.col("kind").isNotNull().alias("listed"))
+
+
+def evaluate(found: DataFrame, marked: DataFrame) -> DataFrame:
+    """One row that holds the names ``found`` in ``marked`` posts against their ``places``. Both ends must agree."""
+    span = ["row_id", "pos", "words"]
+    marks = marked.select("row_id", F.inline("places")).dropna().distinct().withColumn("marked", F.lit(True))
+    names = found.join(marked, "row_id", "left_semi").select(*span, F.lit(True).alias("recognised"))
+    right, recognised, wanted = F.col("right"), F.col("recognised"), F.col("marked")
+    counts = names.join(marks, span, "full").agg(
+        F.count_if(recognised & wanted).alias("right"), F.count(recognised).alias("recognised"),
+        F.count(wanted).alias("marked"),
+    )
+    return counts.withColumns({
+        "precision": F.try_divide(right, recognised),
+        "recall": F.try_divide(right, wanted),
+        "f1": F.try_divide(2 * right, recognised + wanted),
+    })
 
 
 def gazetteer_candidates(tagged: DataFrame, geocodes: DataFrame, min_occurrences: int = 2) -> DataFrame:
@@ -95,7 +118,13 @@ def gazetteer_candidates(tagged: DataFrame, geocodes: DataFrame, min_occurrences
     return known.select("word", "occurrences", F.col("location").isNotNull().alias("geocoded"), "score")
 
 
-def _candidate_words(texts: DataFrame, gazetteer: DataFrame, clues: Column, *columns: Column) -> DataFrame:
+def _labelled_by_gazetteer(texts: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    name = longest_covering_name()
+    tag = F.when(name["kind"].isin(*PLACE_KINDS), F.when(name["back"] == 0, BEGINS).otherwise(CONTINUES))
+    return _candidate_words(texts, gazetteer, tag.otherwise(OUTSIDE).alias("label")).drop("clues_and_listing")
+
+
+def _candidate_words(texts: DataFrame, gazetteer: DataFrame, *columns: Column) -> DataFrame:
     name_words = gazetteer.select(F.explode(F.split("alias", " ")).alias("word"), F.lit(True).alias("name_word"))
     in_some_name = F.col("name_word").isNotNull()
     word_rows = (
@@ -105,8 +134,10 @@ def _candidate_words(texts: DataFrame, gazetteer: DataFrame, clues: Column, *col
     )
     marked = join_fixed_table(word_rows, name_words.distinct(), "word", "left", ["row_id", "pos"])
     candidates = marked.where(is_capitalised(F.col("word")) | in_some_name)
+    name, clues = longest_covering_name(), _clues()
+    with_listing = F.array_append(clues, F.hash(F.lit("listed"), name["kind"], name["back"])).alias("clues_and_listing")
     return with_covering_names(candidates, gazetteer, only=in_some_name).select(
-        "row_id", "pos", "word", longest_covering_name().isNotNull().alias("listed"), clues.alias("clues"), *columns
+        "row_id", "pos", "word", name.isNotNull().alias("listed"), clues.alias("clues"), with_listing, *columns
     )
 
 
@@ -115,13 +146,13 @@ def _with_chances(model: PipelineModel, words: DataFrame) -> DataFrame:
     return model.transform(words).select("row_id", "pos", "word", "listed", chances)
 
 
-def _train(examples: DataFrame) -> PipelineModel:
-    """Logistic regression from ``clues`` to ``label``. Equal examples become one, weighted by their number."""
+def _train(examples: DataFrame, clues: str) -> PipelineModel:
+    """Logistic regression from the column ``clues`` to ``label``. Equal examples become one, weighted by their number."""
     # One example without clues per tag keeps the model defined when the archive lacks a tag altogether.
     priors = constant_rows(examples.sparkSession, [(tag, []) for tag in TAGS], "label int, clues array<int>")
-    weighted = materialize(examples.select("label", "clues").union(priors).groupBy("label", "clues").count())
+    weighted = materialize(examples.select("label", clues).union(priors).groupBy("label", clues).count())
     return Pipeline(stages=[
-        HashingTF(inputCol="clues", outputCol="features", numFeatures=FEATURES),
+        HashingTF(inputCol=clues, outputCol="features", numFeatures=FEATURES),
         LogisticRegression(weightCol="count", maxIter=ITERATIONS, regParam=PENALTY, standardization=False),
     ]).fit(weighted)
 

@@ -12,6 +12,7 @@ from postvigil.operators.sizing import spread
 from postvigil.plans.archive import Archive
 from postvigil.sources.files import write_files, write_table
 from postvigil.sources.folders import run_folder
+from postvigil.sources.scratch import Scratch
 from postvigil.sources.tables import Tables
 
 
@@ -38,19 +39,31 @@ def post_topics(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     return found.posts
 
 
-def statistical_place_recognition(spark: SparkSession, data_dir: str) -> DataFrame:
+def statistical_place_recognition(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """The place names that a trained recogniser finds by their context, listed in the gazetteer or not.
 
     It learns from the ``train`` fold of ``marked_posts``, or without any from the archive's gazetteer matches.
+    Writes the ``model``, the ``places.parquet`` that the saved model finds in the archive and in the ``test`` fold,
+    and ``evaluation.csv`` with precision, recall and F1 on that fold.
     """
-    archive = Archive(spark, data_dir)
-    texts, gazetteer = archive.texts(), archive.read("gazetteer")
-    if archive.has("marked_posts"):
-        marked = archive.read("marked_posts").where(F.col("fold") == "train").dropna()
-        if not marked.isEmpty():
-            marked = spread(marked.withColumnRenamed("marked_id", "row_id"), "row_id")
-            return place_names.recognise_places(place_names.tag_words_like(marked, texts, gazetteer))
-    return place_names.recognise_places(place_names.tag_words(texts, gazetteer))
+    archive, folder = Archive(spark, data_dir), output_dir or run_folder(spark, "place_model")
+    gazetteer = archive.read("gazetteer")
+    marked = spread(archive.read_optional("marked_posts").withColumnRenamed("marked_id", "row_id"), "row_id")
+    training, test = marked.where(F.col("fold") == "train").dropna(), marked.where(F.col("fold") == "test")
+    if training.isEmpty():
+        place_names.train_on_matches(archive.texts(), gazetteer).save(f"{folder}/model")
+    else:
+        place_names.train_on_marks(training, gazetteer).save(f"{folder}/model")
+
+    def keyed(source: str, texts: DataFrame) -> DataFrame:
+        return texts.select(F.struct(F.lit(source).alias("source"), "row_id").alias("row_id"), "text")
+
+    texts = keyed("posts", archive.texts()).union(keyed("marked_posts", test))
+    names = place_names.recognise_places(PipelineModel.load(f"{folder}/model"), texts, gazetteer)
+    found = write_table(names.select("row_id.*", *names.columns[1:]), f"{folder}/places.parquet")
+    scores = place_names.evaluate(found.where(F.col("source") == "marked_posts"), test.dropna(subset="places"))
+    write_files(scores, f"{folder}/evaluation.csv")
+    return found
 
 
 def place_name_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,18 +73,27 @@ def place_name_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return place_names.gazetteer_candidates(tagged, archive.read("geocodes"))
 
 
-def risk_term_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_term_neighbors(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    min_occurrences: int = neighbors.MIN_OCCURRENCES,
+) -> DataFrame:
     """For each watched term, the ten unlisted words used most like it: slang and variants worth adding.
 
-    Learns from the archive and, if the folder has them, from ``informal_posts``.
+    Learns from the archive and, if the folder has them, from ``informal_posts``. Writes ``reported_slang.csv`` with
+    the share of the moderators' ``slang_reports`` that is among the suggestions; they have no other part in it.
     """
-    archive = Archive(spark, data_dir)
+    archive, folder = Archive(spark, data_dir), output_dir or run_folder(spark, "neighbors")
     terms = archive.watch_terms
-    watched = terms.keyword + terms.high + terms.moderate
-    texts = archive.texts()
-    if archive.has("informal_posts"):
-        texts = texts.union(spread(archive.read("informal_posts"), "informal_id"))
-    return neighbors.similar_words(texts, watched, archive.stop_words.weighting)
+    watched, excluded = terms.keyword + terms.high + terms.moderate, archive.stop_words.weighting + terms.generic
+    texts = archive.texts().union(spread(archive.read_optional("informal_posts"), "informal_id"))
+    with Scratch(spark) as scratch:
+        found = neighbors.similar_words(texts, watched, excluded, min_occurrences=min_occurrences)
+        share = neighbors.share_found(found, archive.read_optional("slang_reports"))
+        write_files(share, f"{folder}/reported_slang.csv")
+        return scratch.keep(found.neighbors)
 
 
 def daily_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

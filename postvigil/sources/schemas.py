@@ -43,6 +43,7 @@ TABLES = {
     ),
     "informal_posts": _columns(informal_id=LONG, text=TEXT),
     "marked_posts": _columns(marked_id=LONG, text=TEXT, fold=TEXT, places=T.ArrayType(_columns(pos=INT, words=INT))),
+    "slang_reports": _columns(report_id=LONG, word=TEXT, term=TEXT),
     "requested_subreddits": _columns(ord=LONG, subreddit=TEXT),
     "watch_terms": _columns(ord=LONG, list_name=TEXT, term=TEXT),
     "stop_words": _columns(word=TEXT, list_name=TEXT),

@@ -35,6 +35,10 @@ class Tables:
         """The table. A declared column that the files lack reads as null."""
         return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
 
+    def read_optional(self, name: str) -> DataFrame:
+        """The table, or no rows if the folder lacks it."""
+        return self.read(name) if self.has(name) else constant_rows(self.spark, [], TABLES[name].toDDL())
+
     def read_complete(self, name: str) -> DataFrame:
         """The table, refused if its files lack a declared column."""
         present = self.spark.read.parquet(self.path(name)).columns

@@ -79,18 +79,43 @@ def test_recogniser_finds_places_hidden_from_the_gazetteer(spark, data_dir, make
     assert len(found & truth) >= 0.8 * len(found)
 
 
-def test_recogniser_beats_the_gazetteer_on_held_out_marks(spark, data_dir, make_tables):
+def test_recogniser_beats_the_gazetteer_on_held_out_marks(spark, data_dir, make_tables, tmp_path):
     marked = read_table(data_dir, "marked_posts")
-    held_out = [row for row in marked if row["fold"] == "test" and row["places"] is not None]
-    truth = {(row["marked_id"], mark["pos"], mark["words"]) for row in held_out for mark in row["places"]}
-    tables = make_tables(posts=[post(row["marked_id"], row["text"]) for row in held_out], marked_posts=marked)
+    held_out = {row["marked_id"]: row for row in marked if row["fold"] == "test" and row["places"] is not None}
+    truth = {(row_id, mark["pos"], mark["words"]) for row_id, row in held_out.items() for mark in row["places"]}
+    tables = make_tables(posts=[post(row_id, row["text"]) for row_id, row in held_out.items()], marked_posts=marked)
 
     def f1(mentions):
         found = {(row["row_id"], row["pos"], len(row["location"].split())) for row in mentions}
         return 2 * len(found & truth) / (len(found) + len(truth))
 
-    recognised = f1(rows(learned.statistical_place_recognition(spark, tables)))
-    assert recognised >= max(0.8, f1(by_definition(tables, "location_mentions")) + 0.1)
+    names = rows(learned.statistical_place_recognition(spark, tables, output_dir=f"{tmp_path}/out"))
+    scores = {
+        source: f1([row for row in names if row["source"] == source and row["row_id"] in held_out])
+        for source in ("posts", "marked_posts")
+    }
+    assert min(scores.values()) >= max(0.8, f1(by_definition(tables, "location_mentions")) + 0.1)
+    reported = spark.read.csv(f"{tmp_path}/out/evaluation.csv", header=True).first()
+    assert float(reported.f1) == pytest.approx(scores["marked_posts"])
+
+    places = {row["alias"] for row in read_table(tables, "gazetteer") if row["kind"] in ("GPE", "LOC")}
+    for row in names:
+        assert row["words"] == len(row["location"].split()) and row["listed"] == (row["location"] in places)
+        assert 0 <= row["confidence"] <= 1
+    taken = Counter((row["source"], row["row_id"], row["pos"] + k) for row in names for k in range(row["words"]))
+    assert max(taken.values()) == 1
+
+
+def test_recogniser_ignores_test_marks_and_finds_most_listed_mentions(spark, data_dir, make_tables):
+    marked = [row | {"places": []} if row["fold"] == "test" else row for row in read_table(data_dir, "marked_posts")]
+    unmarked = make_tables(posts=read_table(data_dir, "posts"), marked_posts=marked)
+    found, without_marks = (
+        tuples(learned.statistical_place_recognition(spark, tables), "source", "row_id", "pos", "location")
+        for tables in (data_dir, unmarked)
+    )
+    listed = by_definition(data_dir, "location_mentions")
+    assert found == without_marks
+    assert len({("posts", row["row_id"], row["pos"], row["location"]) for row in listed} & {*found}) > 0.6 * len(listed)
 
 
 def test_discovered_names_are_the_ones_the_geocoder_knows(spark, data_dir):
@@ -116,17 +141,52 @@ def test_slang_used_like_a_term_is_its_nearest_neighbour(spark, make_tables):
         "another {} kept me awake": ["panic attack", "zorping"], "booked more {} sessions today": ["therapy", "blorp"],
         "we ate {} for lunch": ["soup", "rice"],
     }
-    texts = [frame.format(word) for frame, words in frames.items() for word in words] * 3 + [None, ""]
+    texts = [frame.format(word) for frame, words in frames.items() for word in words] * 5 + [None, ""]
     found = learned.risk_term_neighbors(spark, make_tables(posts=[post(i, text) for i, text in enumerate(texts)]))
     assert tuples(found.where("rank = 1"), "term", "neighbor", "occurrences") == [
-        ("panic attack", "zorping", 3), ("therapy", "blorp", 3),
+        ("panic attack", "zorping", 5), ("therapy", "blorp", 5),
     ]
 
 
 def test_reported_slang_is_among_the_neighbours_of_its_term(spark, samples):
     reported = {(row["term"], row["word"]) for row in read_table(samples / "sf0.01", "slang_reports")}
-    found = set(tuples(learned.risk_term_neighbors(spark, str(samples / "sf0.01")), "term", "neighbor"))
-    assert len(found & reported) >= 0.65 * len(reported)
+    found = learned.risk_term_neighbors(spark, str(samples / "sf0.01"), min_occurrences=3)
+    assert len(set(tuples(found, "term", "neighbor")) & reported) >= 0.65 * len(reported)
+
+
+def test_neighbours_and_the_share_of_reported_slang_match_plain_counts(spark, samples, tmp_path):
+    folder = samples / "sf0.01"
+    reported = {(row["term"], row["word"]) for row in read_table(folder, "slang_reports")}
+    ranked = tuples(learned.risk_term_neighbors(spark, str(folder), output_dir=str(tmp_path)))
+    found = {(term, neighbor) for term, _, neighbor, _, _ in ranked}
+
+    texts = [f"{row['title'] or ''} {row['content'] or ''}" for row in read_table(folder, "posts")]
+    texts += [row["text"] or "" for row in read_table(folder, "informal_posts")]
+    split = [re.findall(r"\w+", text.lower()) for text in texts]
+    runs = Counter(run for own in split for size in range(1, 7) for run in zip(*(own[k:] for k in range(size))))
+
+    def uses_of(term):
+        return runs[tuple(re.findall(r"\w+", term))]
+
+    terms = read_table(folder, "watch_terms")
+    frequent = {t["term"] for t in terms if t["list_name"] != "generic" and uses_of(t["term"]) >= 5}
+    barred = {row["word"] for row in read_table(folder, "stop_words") if row["list_name"] == "weighting"}
+    barred |= {row["term"] for row in terms}
+    candidates = {run[0] for run, n in runs.items() if len(run) == 1 and len(run[0]) > 1 and n >= 5} - barred
+    assert [row[:2] for row in ranked] == [(term, rank) for term in sorted(frequent) for rank in range(1, 11)]
+    assert all(word in candidates and uses == uses_of(word) for _, _, word, _, uses in ranked)
+
+    findable = {(term, word) for term, word in reported if term in frequent and word in candidates}
+    share = spark.read.csv(f"{tmp_path}/reported_slang.csv", header=True).first().share
+    assert 0.65 <= float(share) == pytest.approx(len(found & findable) / len(findable))
+
+
+def test_a_term_is_found_whatever_parts_its_words_and_gets_a_full_list(spark, make_tables):
+    texts = ["Self-harm", "self, harm", "self\nharm", "self harm", "SELF harm"] + ["red green blue 42"] * 5
+    found = learned.risk_term_neighbors(spark, make_tables(posts=[post(i, text) for i, text in enumerate(texts)]))
+    assert tuples(found, "term", "neighbor", "occurrences") == [
+        (term, word, 5) for term in ("self harm", "self-harm") for word in "42 blue green harm red self".split()
+    ]
 
 
 def test_variants_planted_in_the_archive_reach_the_top_ten(spark, data_dir, make_tables):
