@@ -37,6 +37,20 @@ def index_of_max(values: Column) -> Column:
     return (F.array_position(values, F.array_max(values)) - 1).cast("int")
 
 
+def histogram(values: Column, size: int) -> Column:
+    """How often an array of whole numbers below ``size`` has each of them, from 0 on."""
+
+    def run_starts(ordered: Column) -> Column:
+        places = F.transform(ordered, lambda value, i: F.when(value == F.get(ordered, i - 1), -1).otherwise(i))
+        return F.array_remove(places, -1)
+
+    def lengths(starts: Column) -> Column:
+        return F.transform(F.slice(starts, 2, size), lambda end, i: end - starts[i] - 1)
+
+    # With every number added once, the sorted array has a run for each.
+    return let(let(F.sort_array(F.concat(values, F.sequence(F.lit(0), F.lit(size)))), run_starts), lengths)
+
+
 def join_in_order(value: str, order: str, separator: str = ", ") -> Column:
     """Aggregate the values of a small group into one text, sorted by the column ``order``."""
     return F.array_join(F.sort_array(F.collect_list(F.struct(order, value)))[value], separator)
