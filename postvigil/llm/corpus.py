@@ -9,15 +9,22 @@ from postvigil.operators.sizing import spread
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, toxic int",
+    "labels": "doc_id long, toxic int, spans array<struct<start:long,end:long>>",
     "benchmark": "item_id long, text string",
     "pages": "page_id long, url string, html string",
 }
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` with its declared columns."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
+    """The table ``name`` with its declared columns. One that the files lack reads as null."""
+    return spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name))
+
+
+def read_with_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, with their ``topic`` if the files have that column."""
+    path = _path(data_dir, "documents")
+    topic = ", topic string" if "topic" in spark.read.parquet(path).columns else ""
+    return spark.read.schema(SCHEMAS["documents"] + topic).parquet(path)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,3 +35,7 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, written as text, leaves the remainder ``fold``. False without an id."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def _path(data_dir: str, name: str) -> str:
+    return f"{str(data_dir).rstrip('/')}/{name}.parquet"

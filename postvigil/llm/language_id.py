@@ -111,7 +111,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The score is the mean probability of that code over all words; a tie goes to the first code in sorted order.
     Spans run from ``start`` to ``end`` in code points. A null text, or one without a letter, is ``und`` with score
-    0. Only the text is read, so repeated rows get the same result.
+    0. Only the text is read, so repeated rows get the same result. A text is one chain however long it is, and
+    needs about 50 bytes of memory per character.
     """
 
     def start():

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,9 @@ _USES_PER_TEXT = 5
 # A word's marginal counts towards the score only above this.
 _FAINT = 0.2
 
+# A text is at least as toxic as its worst passage of this many words would be on its own.
+PASSAGE_WORDS = 200
+
 _PREFIXES, _SUFFIXES = (3, 4, 5, 6, 7), (4,)
 _FEATURE_BITS, _BATCH_CHARS = 19, 200_000
 _RESULT = "struct<score:double,spans:array<struct<start:int,end:int,probability:double>>>"
@@ -40,18 +44,30 @@ class ToxicityModel:
     crf: Crf
     calibration: np.ndarray
 
-    def judge(self, words: Words) -> pa.StructArray:
+    def judge(self, texts: Sequence[str], reader: WordReader) -> pa.StructArray:
         """Each text's score, and its runs of words that are more likely toxic than not."""
-        toxic = self.crf.marginals(_chains(words))[1]
-        tagged = np.flatnonzero(toxic > 0.5)
-        heads = changes(tagged - np.arange(len(tagged)), words.text[tagged])
+        found = _find_suspects(self.crf, texts, reader)
+        tagged = np.flatnonzero(found.probability > 0.5)
+        heads = changes(found.place[tagged] - np.arange(len(tagged)))
         first, last = tagged[heads], tagged[np.roll(heads, -1)]
         spans = nested(
-            np.bincount(words.text[first], minlength=len(words.counts)),
-            **words.offsets(first, last),
-            probability=np.maximum.reduceat(toxic[tagged], np.flatnonzero(heads)),
+            np.bincount(found.text[first], minlength=len(texts)),
+            start=found.start[first].astype(np.int32),
+            end=found.end[last].astype(np.int32),
+            probability=np.maximum.reduceat(found.probability[tagged], np.flatnonzero(heads)),
         )
-        return record(score=_logistic(_evidence(words, toxic) @ self.calibration) * (words.counts > 0), spans=spans)
+        return record(score=_logistic(_evidence(found) @ self.calibration) * (found.counts > 0), spans=spans)
+
+
+class _Suspects(NamedTuple):
+    """The word ``counts`` of some texts, and their words that may be toxic. Texts lie a passage apart in ``place``."""
+
+    counts: np.ndarray
+    text: np.ndarray
+    place: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    probability: np.ndarray
 
 
 def fit_toxicity(
@@ -63,7 +79,7 @@ def fit_toxicity(
     """Learn from a sample, within the two bounds, of the documents that ``labels`` marks as ``toxic`` 1 or 0.
 
     ``labels`` may have ``spans``, a list of the ``start`` and ``end`` of each toxic stretch in code points. Where
-    it doesn't, the words of a toxic document are labelled by cues: words and word beginnings that are all but
+    there is none, the words of a toxic document are labelled by cues: words and word beginnings that are all but
     confined to toxic documents. Copies and near copies in the sample count once, and null labels not at all. A span
     that is null, empty or lacks an end marks nothing. Without both toxic and clean examples, the model scores every
     text 0.
@@ -79,7 +95,8 @@ def fit_toxicity(
     # Features take many times the memory of their texts, so each batch gets them only when its turn comes.
     lots = _read(in_passes(_lots(examples), min_steps=60))
     crf = Crf.fit(((_chains(words), _label_words(lot, words, cues)) for lot, words in lots), 2, _FEATURE_BITS)
-    evidence = [_evidence(words, crf.marginals(_chains(words))[1]) for _, words in _read(_lots(examples))]
+    reader, texts = WordReader(letters_and_digits), ([example["text"] for example in lot] for lot in _lots(examples))
+    evidence = [_evidence(_find_suspects(crf, lot, reader)) for lot in texts]
     return ToxicityModel(crf, _calibrate(np.concatenate(evidence), truth))
 
 
@@ -87,12 +104,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``toxicity``, with a ``score`` from 0 to 1 and the offending ``spans``, from the whole text alone.
 
     A span has ``start`` and ``end`` in code points, and the ``probability`` of its most toxic word. A null text, or
-    one without words, scores 0. Every row is scored on its own, so repeated rows get the same result.
+    one without words, scores 0. Every row is scored on its own, so repeated rows get the same result. A very long
+    text is tagged in overlapping pieces, so the tagger's memory doesn't grow with it, and length never hides abuse.
     """
 
     def start():
         reader = WordReader(letters_and_digits)
-        return lambda texts: model.judge(reader.read(texts))
+        return lambda texts: model.judge(texts, reader)
 
     return docs.withColumn("toxicity", per_text(start, _RESULT))
 
@@ -101,6 +119,17 @@ def _chains(words: Words) -> Chains:
     return Chains(Features(words).add_affixes(_PREFIXES, _SUFFIXES), words.counts, _FEATURE_BITS)
 
 
+def _find_suspects(crf: Crf, texts: Sequence[str], reader: WordReader) -> _Suspects:
+    counts, found = np.zeros(len(texts), np.int64), []
+    for pieces in reader.read_in_pieces(texts):
+        toxic = crf.marginals(_chains(pieces.words))[1, pieces.own]
+        kept = np.flatnonzero(toxic > _FAINT)
+        place = counts.sum() + kept + pieces.text[kept] * PASSAGE_WORDS
+        found.append((pieces.text[kept], place, pieces.starts[kept], pieces.ends[kept], toxic[kept]))
+        counts += np.bincount(pieces.text, minlength=len(texts))
+    return _Suspects(counts, *map(np.concatenate, zip(*found)))
+
+
 def _lots(examples: Sequence[dict]) -> list[Sequence[dict]]:
     sizes = np.array([len(example["text"]) for example in examples], np.int64)
     return [examples[rows] for rows in slices_up_to(sizes, _BATCH_CHARS)]
@@ -197,13 +226,21 @@ def _label_words(examples: Sequence[dict], words: Words, cues: np.ndarray) -> np
     return toxic.astype(np.int8)
 
 
-def _evidence(words: Words, toxic: np.ndarray) -> np.ndarray:
+def _evidence(found: _Suspects) -> np.ndarray:
     """Per text: a constant, and how far its expected number of toxic words has come towards one, two and many.
 
     Faint doubts about thousands of harmless words must not add up, and a long text is allowed a few chance hits.
+    The number is that of the whole text or that of its worst passage, whichever weighs more.
     """
-    beyond_doubt = (toxic - _FAINT).clip(0) / (1 - _FAINT)
-    expected = np.bincount(words.text, beyond_doubt, len(words.counts)) / np.sqrt(1 + words.counts / 200)
+
+    def for_length(toxic_words: np.ndarray, words: np.ndarray) -> np.ndarray:
+        return toxic_words / np.sqrt(1 + words / PASSAGE_WORDS)
+
+    beyond_doubt = (found.probability - _FAINT) / (1 - _FAINT)
+    expected = for_length(np.bincount(found.text, beyond_doubt, len(found.counts)), found.counts)
+    so_far = np.r_[0, beyond_doubt.cumsum()]
+    in_passage = so_far[np.searchsorted(found.place, found.place + PASSAGE_WORDS)] - so_far[:-1]
+    np.maximum.at(expected, found.text, for_length(in_passage.round(9), PASSAGE_WORDS))
     second = 2 * np.tanh(2 * (expected - 0.75).clip(0))
     return np.c_[np.ones(len(expected)), np.tanh(expected), second, np.log1p(expected)]
 

@@ -14,19 +14,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from postvigil.llm.arrays import MULTIPLIERS, offsets_of, scramble, slices_up_to
+from postvigil.llm.arrays import MULTIPLIERS, offsets_of, scramble, slices_up_to, unroll
 
 # Texts are taken in lots of this size. A longer text is a lot of its own, so memory follows the longest text.
 LOT_BYTES = 1 << 20
 
+# Where a text is read in pieces, each has this many characters of its own, and a margin of context on both sides.
+PIECE_CHARS, MARGIN_CHARS = 1 << 19, 1 << 12
+
 _GAP, _UNSEEN = ord(" "), sys.maxunicode + 1
 
 
-def lots_of(texts: pa.Array, size: int = LOT_BYTES) -> Iterator[tuple[slice, list[str]]]:
-    """The rows and texts of each lot. Null reads as empty, and a byte that is not UTF-8 as U+FFFD."""
+def lots_of(texts: pa.Array, size: int = LOT_BYTES) -> Iterator[list[str]]:
+    """The texts of each lot. Null reads as empty, and a byte that is not UTF-8 as U+FFFD."""
     data = pc.fill_null(texts.cast(pa.large_binary()), b"")
     for rows in slices_up_to(pc.binary_length(data).to_numpy(), size):
-        yield rows, [text.decode(errors="replace") for text in data[rows].to_pylist()]
+        yield [text.decode(errors="replace") for text in data[rows].to_pylist()]
 
 
 def per_text(start: Callable[[], Callable[[list[str]], pa.Array]], returns: str) -> Column:
@@ -35,7 +38,7 @@ def per_text(start: Callable[[], Callable[[list[str]], pa.Array]], returns: str)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = start()
         for batch in batches:
-            for _, texts in lots_of(batch):
+            for texts in lots_of(batch):
                 yield work(texts)
 
     # Without the mark, a filter on the result would be given its own copy of the computation.
@@ -62,11 +65,6 @@ def letters(char: str) -> str:
     return char.lower()[0] if char.isalpha() else " "
 
 
-def non_blanks(char: str) -> str:
-    """Reads words as runs of anything but ASCII white space, with A-Z in any case."""
-    return " " if "\t" <= char <= "\r" else char.lower() if char.isascii() else char
-
-
 @dataclass
 class Words:
     """The words of some texts, in order. Positions count code points in the texts joined by spaces."""
@@ -107,6 +105,17 @@ class Words:
         return {name: (edge - origin).astype(np.int32) for name, edge in edges.items()}
 
 
+@dataclass
+class Pieces:
+    """The ``words`` of some pieces of texts. The ``own`` ones are in no margin, and have their place in a ``text``."""
+
+    words: Words
+    own: np.ndarray
+    text: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+
 class WordReader:
     """Splits texts into :class:`Words`. ``fold`` maps each character to the one it counts as, or to a space."""
 
@@ -130,3 +139,16 @@ class WordReader:
         edges = np.flatnonzero(np.diff(folded != _GAP)) + 1
         text_starts = offsets_of(np.array([len(text) + 1 for text in texts], np.int64)) + 1
         return Words(text_starts, edges[::2].copy(), edges[1::2].copy(), sums, self._inverse_powers)
+
+    def read_in_pieces(self, texts: Sequence[str]) -> Iterator[Pieces]:
+        """All words of ``texts`` in order, in lots whose size doesn't depend on that of a text."""
+        lengths = np.array([len(text) for text in texts], np.int64)
+        text, number = unroll(lengths // PIECE_CHARS + 1)
+        begin = (number * PIECE_CHARS - MARGIN_CHARS).clip(0)
+        end = np.minimum((number + 1) * PIECE_CHARS + MARGIN_CHARS, lengths[text])
+        for some in slices_up_to(end - begin, LOT_BYTES):
+            words = self.read([texts[row][low:high] for row, low, high in zip(text[some], begin[some], end[some])])
+            shift = np.repeat(begin[some] - words.text_starts[:-1], words.counts)
+            starts, ends = words.starts + shift, words.ends + shift
+            own = np.flatnonzero(starts // PIECE_CHARS == np.repeat(number[some], words.counts))
+            yield Pieces(words, own, text[some][words.text[own]], starts[own], ends[own])

@@ -1,6 +1,7 @@
 """The conditional random field against enumeration, and its two taggers on held-out texts."""
 
 import itertools
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -11,7 +12,7 @@ from postvigil.llm.language_id import fit_languages, identify_languages
 from postvigil.llm.queries import document_languages, toxicity_scores
 from postvigil.llm.sampling import labelled_sample
 from postvigil.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
-from postvigil.llm.words import WordReader, letters
+from postvigil.llm.words import WordReader, letters, letters_and_digits
 from tests.llm.support import (
     SYLLABLES,
     abusive,
@@ -117,6 +118,48 @@ def test_offending_offsets_and_odd_rows(spark):
     assert_passed_through(scored, "score", "spans")
 
 
+def test_abuse_stays_flagged_among_ten_thousand_clean_words(spark, samples):
+    docs, labels = (spark.read.parquet(f"{samples}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    model = fit_toxicity(docs, labels.where("doc_id % 4 != 0"))
+    held_out = tuples(docs.join(labels, "doc_id").where("doc_id % 4 = 0"), "doc_id", "text", "toxic")
+    clean = " ".join(text for _, text, toxic in held_out if not toxic).split()
+    fillers = [" ".join(clean[start : start + 10_000]) for start in range(0, 200_000, 10_000)]
+
+    def flagged(texts):
+        return set(tuples(score_toxicity(documents(spark, texts), model).where("toxicity.score >= 0.3"), "doc_id"))
+
+    abuse = [(doc_id, text) for doc_id, text, toxic in held_out if toxic]
+    alone, padded = flagged(abuse), flagged([(doc_id, f"{text} {fillers[0]}") for doc_id, text in abuse])
+    assert len(alone & padded) >= 0.95 * len(alone) > 80 and not flagged(enumerate(fillers))
+
+
+def test_a_text_of_twenty_megabytes_is_tagged_whole_in_little_memory(spark, monkeypatch):
+    training = [(doc_id, abusive(doc_id) if doc_id % 5 == 0 else prose(doc_id)) for doc_id in range(200)]
+    labels = frame(spark, [(doc_id, int(doc_id % 5 == 0)) for doc_id in range(200)], "doc_id long, toxic int")
+    model, reader = fit_toxicity(documents(spark, training), labels), WordReader(letters_and_digits)
+
+    text = f"{prose('long', 20_000)} " * 175 + "zugwump lo fnordy la dweezle"
+    tracemalloc.start()
+    [judged] = model.judge([text], reader).to_pylist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(text) > 20e6 and peak < 80e6 and judged["score"] >= THRESHOLD
+    assert [text[span["start"] : span["end"]] for span in judged["spans"]] == ["zugwump", "fnordy", "dweezle"]
+
+    texts = ["", " ".join(map(abusive, range(30))), "zugwump " * 99, prose(1)]
+    whole = model.judge(texts, reader).to_pylist()
+    monkeypatch.setattr("postvigil.llm.words.PIECE_CHARS", 101)
+    for own, cut in zip(whole, model.judge(texts, reader).to_pylist(), strict=True):
+        assert cut == {"score": pytest.approx(own["score"]), "spans": [pytest.approx(span) for span in own["spans"]]}
+
+
+def test_the_query_learns_from_the_spans_of_its_labels(spark, tmp_path):
+    texts = [f"zugwump fnordy {prose(doc_id)}" if doc_id % 2 else prose(doc_id) for doc_id in range(60)]
+    marks = [(doc_id, doc_id % 2, [{"start": 0, "end": 7}] * (doc_id % 2)) for doc_id in range(60)]
+    for row in rows(toxicity_scores(spark, write_corpus(tmp_path, documents=enumerate(texts), labels=marks))):
+        assert [(span["start"], span["end"]) for span in row["spans"]] == [(0, 7)] * (row["doc_id"] % 2)
+
+
 @pytest.mark.parametrize("broken", [[], [None, {"start": 8, "end": None}, {"start": 10, "end": 10}]])
 def test_marked_spans_are_learned_in_place_of_cues(spark, broken):
     texts = [f"zugwump fnordy {prose(doc_id)}" if doc_id % 2 else prose(doc_id) for doc_id in range(40)]
