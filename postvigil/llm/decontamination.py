@@ -1,24 +1,25 @@
 """Benchmark decontamination: every passage of every document is a query against a BM25 index of the test items.
 
-Items are indexed in pieces of at most ``STRIDE_WORDS``. Passages are twice that long and overlap by half, so a
-leaked piece lies wholly in one of them. BM25 ignores word order, so each match is then verified by the runs of words
-that the document shares with the item's question and with its answer.
+Questions and answers are indexed apart, in pieces of at most ``STRIDE_WORDS``. Passages are twice that long and
+overlap by half, so a leaked piece lies wholly in one of them. BM25 ignores word order, so each match is then verified
+by the runs of words that the document shares with the item's question and with its answer.
 """
 
 from __future__ import annotations
 
 import functools
-from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from postvigil.functions.columns import zero_if_null
 from postvigil.llm.arrays import offsets_of, scramble, unroll
-from postvigil.llm.wand import Bm25Index
-from postvigil.llm.words import WordReader, Words, letters_and_digits, per_text
+from postvigil.llm.wand import Bm25Index, Collection
+from postvigil.llm.words import WordReader, Words, letters_and_digits, nested, per_text
 from postvigil.operators.sizing import broadcast_if_small
 from postvigil.sources.scratch import Scratch
 
@@ -32,8 +33,12 @@ MIN_SCORE = 0.5
 RUN_WORDS, MIN_WORDS = 3, 8
 MIN_OVERLAP, MIN_LONE_OVERLAP = 0.5, 0.8
 
-# About how much text one index holds. A larger benchmark takes one pass over the documents per index.
-INDEX_BYTES = 16 << 20
+# The shorter part of an item matters only if it has leaked nearly whole, so its matches count for this much less.
+SHORTER_PART_SCALE = 0.7
+
+# About how many words one index holds. A larger benchmark takes one pass over the documents per index, with the
+# same statistics and so the same result.
+INDEX_WORDS = 1 << 21
 
 _LEAKS = pa.list_(pa.struct({
     "score": pa.float64(), "item_id": pa.int64(), "question_overlap": pa.float64(), "answer_overlap": pa.float64(),
@@ -54,19 +59,25 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE)
 
     A leak has its BM25 ``score``, the ``item_id``, ``question_overlap`` and ``answer_overlap`` (null for a part
     without words), and ``start`` and ``end`` in code points. Case and punctuation are ignored. Null texts, questions
-    and answers count as empty, and an item of fewer than ``RUN_WORDS`` words is never found. Repeated items count
-    once; repeated documents are each returned.
+    and answers count as empty. An item of fewer than ``RUN_WORDS`` words must occur whole, and one without words is
+    in no text. Repeated items count once; repeated documents are each returned. A text is searched in one go, and
+    needs about 40 bytes of memory per character.
     """
-    items = items.select(F.col("item_id").cast("long"), "question", "answer").fillna("").distinct()
-    size = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 16)).first()[0] or 0
-    shards = size // INDEX_BYTES + 1
     identity = [F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_key")]
     with Scratch(docs.sparkSession) as scratch:
-        found = []
+        sizes = {"pieces": F.size("pieces"), "words": F.size(F.flatten("pieces.words"))}
+        entries, totals = scratch.store_and_measure(
+            _with_pieces(items), **{name: zero_if_null(F.sum(size)) for name, size in sizes.items()}
+        )
+        shards, mean_length = totals["words"] // INDEX_WORDS + 1, totals["words"] / max(totals["pieces"], 1)
+        entries = entries.withColumn("shard", F.pmod(F.xxhash64("item_id", "words"), F.lit(shards)))
+        holders, found = scratch.store(_count_holders(entries)), []
         for shard in range(shards):
-            own = items.where(F.pmod(F.xxhash64("*"), F.lit(shards)) == shard).toArrow()
-            leaks = _leaks(own.sort_by([(name, "ascending") for name in own.column_names]).to_pylist(), min_score)
-            found.append(scratch.store(docs.select(*identity, F.explode(leaks).alias("leak"))))
+            own = holders.where(F.array_contains("shards", shard)).drop("shards").toArrow()
+            by_term = pd.Series(own["holders"].to_numpy(), own["term"].to_numpy().view(np.uint64))
+            collection = Collection(totals["pieces"], mean_length, by_term)
+            finder = _LeakFinder(entries.where(F.col("shard") == shard).toArrow(), collection, min_score)
+            found.append(scratch.store(docs.select(*identity, F.explode(_leaks(finder)).alias("leak"))))
         best_first = F.sort_array(F.collect_set("leak"), asc=False).alias("leaks")
         by_document = functools.reduce(DataFrame.union, found).groupBy("id", "text_key").agg(best_first)
         leaked = broadcast_if_small(scratch.keep(scratch.store(by_document))).alias("leaked")
@@ -76,9 +87,52 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE)
     return docs.drop("leaks").alias("docs").join(leaked, same, "left").select("docs.*", leaks)
 
 
-def _leaks(items: Sequence[dict], min_score: float) -> Column:
-    finder = _LeakFinder(items, min_score)
+def _with_pieces(items: DataFrame) -> DataFrame:
+    """Each different item's hashed ``words``, how many of them are ``asked``, and its ``pieces`` for the index."""
+
+    def start():
+        reader = WordReader(letters_and_digits)
+
+        def hashed(texts: list[str]) -> pa.Array:
+            words = reader.read(texts)
+            return nested(words.counts, key=words.keys.view(np.int64))
+
+        return hashed
+
+    def cut(words: Column, scale: float) -> Column:
+        size = F.size(words)
+        count = F.ceil(size / STRIDE_WORDS)
+
+        def piece(_: Column, number: Column) -> Column:
+            begin, end = ((size.cast("long") * edge / count).cast("int") for edge in (number, number + 1))
+            return F.struct(F.slice(words, begin + 1, end - begin).alias("words"), F.lit(scale).alias("scale"))
+
+        return F.transform(F.slice(words, 1, count.cast("int")), piece)
+
+    parts = items.select(F.col("item_id").cast("long"), "question", "answer")
+    for part in ("question", "answer"):
+        keys = per_text(start, "array<struct<key:long>>")["key"]
+        parts = parts.withColumn("text", F.col(part)).withColumn(part, keys)
+    question, answer, words = F.col("question"), F.col("answer"), F.concat("question", "answer")
+    asks_more = F.size(question) >= F.size(answer)
+    longer, shorter = F.when(asks_more, question).otherwise(answer), F.when(asks_more, answer).otherwise(question)
+    # A part that is too short to leak alone needs no entry. If both are, they share one.
+    sorted_parts = parts.drop("text").distinct().withColumns({
+        "longer": F.when(F.size(longer) >= MIN_WORDS, longer).otherwise(words),
+        "shorter": F.when(F.size(shorter) >= MIN_WORDS, shorter).otherwise(F.array()),
+    })
+    pieces = F.concat(cut(F.col("longer"), 1.0), cut(F.col("shorter"), SHORTER_PART_SCALE))
+    return sorted_parts.select("item_id", words.alias("words"), F.size(question).alias("asked"), pieces.alias("pieces"))
+
+
+def _count_holders(entries: DataFrame) -> DataFrame:
+    """Per ``term``, how many pieces of all items are its ``holders``, and the ``shards`` that those are in."""
+    pieces = entries.select("shard", F.explode("pieces.words").alias("piece"))
+    postings = pieces.select("shard", F.explode(F.array_distinct("piece")).alias("term"))
+    return postings.groupBy("term").agg(F.count("*").alias("holders"), F.collect_set("shard").alias("shards"))
+
 
+def _leaks(finder: _LeakFinder) -> Column:
     def start():
         reader = WordReader(letters_and_digits)
         return lambda texts: pa.array(finder.leaks(reader.read(texts)), _LEAKS)
@@ -87,25 +141,24 @@ def _leaks(items: Sequence[dict], min_score: float) -> Column:
 
 
 class _LeakFinder:
-    """The index of some items, and their words for verification."""
-
-    def __init__(self, items: Sequence[dict], min_score: float):
-        words = WordReader(letters_and_digits).read([item[part] for item in items for part in ("question", "answer")])
-        self.ids, self.min_score = [item["item_id"] for item in items], min_score
-        self.keys, self.bounds = words.keys, words.bounds
-        lengths = np.diff(words.bounds[::2])
-        pieces = -(-lengths // STRIDE_WORDS)
-        item, place = unroll(lengths)
-        self.item_of_piece = unroll(pieces)[0]
-        piece = offsets_of(pieces)[item] + place * pieces[item] // lengths[item]
-        self.index = Bm25Index(piece, words.keys) if len(piece) else None
+    """The index of some rows of :func:`_with_pieces`, and their words for verification."""
+
+    def __init__(self, items: pa.Table, collection: Collection, min_score: float):
+        words, pieces = (items[name].combine_chunks() for name in ("words", "pieces"))
+        self.ids, self.asked, self.min_score = items["item_id"].to_pylist(), items["asked"].to_numpy(), min_score
+        self.keys = words.flatten().to_numpy().view(np.uint64)
+        self.bounds = offsets_of(words.value_lengths().to_numpy())
+        self.item_of_piece = pieces.value_parent_indices().to_numpy()
+        terms, self.scales = pieces.flatten().field("words"), pieces.flatten().field("scale").to_numpy()
+        postings = terms.value_parent_indices().to_numpy(), terms.flatten().to_numpy().view(np.uint64)
+        self.index = Bm25Index(*postings, collection, self.scales) if len(terms) else None
 
     def leaks(self, words: Words) -> list[list[dict]]:
         """For each text, its best verified match with each item."""
         best = [{} for _ in words.counts]
         for score, item, text, first in self._matches(words) if self.index else ():
             if item not in best[text] and (leak := self._verify(words, item, text, first)):
-                best[text][item] = leak | {"score": min(score, 1.0), "item_id": self.ids[item]}
+                best[text][item] = leak | {"score": score, "item_id": self.ids[item]}
         return [list(leaks.values()) for leaks in best]
 
     def _matches(self, words: Words) -> list[tuple]:
@@ -118,19 +171,20 @@ class _LeakFinder:
         queries = np.r_[base + np.maximum(stride - 1, 0), base + np.minimum(stride, passages[text] - 1)]
         query, piece, score = self.index.search(queries, np.tile(numbers[known], 2), self.min_score)
         text, stride = (values[query] for values in unroll(passages))
+        score = (score / self.scales[piece]).round(9)
         columns = score, self.item_of_piece[piece], text, words.bounds[text] + stride * STRIDE_WORDS
         return sorted(zip(*(column.tolist() for column in columns)), key=lambda match: (-match[0], match[3]))
 
     def _verify(self, words: Words, item: int, text: int, first: int) -> dict | None:
-        begin, middle, end = self.bounds[2 * item : 2 * item + 3].tolist()
-        start = max(first - (end - begin), words.bounds[text])
+        begin, end = self.bounds[item : item + 2].tolist()
+        start, run_words = max(first - (end - begin), words.bounds[text]), min(RUN_WORDS, end - begin)
         around = words.keys[start : min(first + 2 * STRIDE_WORDS + end - begin, words.bounds[text + 1])]
-        wanted, present = _runs(self.keys[begin:end]), _runs(around)
+        wanted, present = _runs(self.keys[begin:end], run_words), _runs(around, run_words)
         shared = set(wanted).intersection(present)
         if not shared:
             return None
-        covered = np.convolve([run in shared for run in wanted], np.ones(RUN_WORDS)) > 0
-        question, answer = covered[: middle - begin], covered[middle - begin :]
+        covered = np.convolve([run in shared for run in wanted], np.ones(run_words)) > 0
+        question, answer = covered[: self.asked[item]], covered[self.asked[item] :]
         parts, enough = [part for part in (question, answer) if len(part)], min(MIN_WORDS, len(covered))
         together = covered.sum() >= enough and all(part.mean() >= MIN_OVERLAP for part in parts)
         if not together and not any(part.sum() >= enough and part.mean() >= MIN_LONE_OVERLAP for part in parts):
@@ -139,10 +193,10 @@ class _LeakFinder:
         return {
             "question_overlap": question.mean() if len(question) else None,
             "answer_overlap": answer.mean() if len(answer) else None,
-            **words.offsets(places[0], places[-1] + RUN_WORDS - 1),
+            **words.offsets(places[0], places[-1] + run_words - 1),
         }
 
 
-def _runs(keys: np.ndarray) -> list[int]:
-    count = max(len(keys) - RUN_WORDS + 1, 0)
-    return scramble(*(keys[start : start + count] for start in range(RUN_WORDS))).tolist()
+def _runs(keys: np.ndarray, length: int) -> list[int]:
+    count = max(len(keys) - length + 1, 0)
+    return scramble(*(keys[start : start + count] for start in range(length))).tolist()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 
@@ -16,14 +18,29 @@ BLOCK_POSTINGS = 8
 _SLACK = 1e-6
 
 
+class Collection(NamedTuple):
+    """The number and mean length of all entries, and by term how many are its ``holders``."""
+
+    entries: int
+    mean_length: float
+    holders: pd.Series
+
+
 class Bm25Index:
     """Posting lists over entries, each given by its words: ``terms[i]`` is a word of the entry ``entries[i]``.
 
     A query is a set of terms. Its score for an entry is BM25, divided by the score that the entry's own terms
-    would get, so that one threshold from 0 to 1 suits short and long entries.
+    would get, so that one threshold from 0 to 1 suits short and long entries. It is then multiplied by the
+    entry's one of ``scales``. An index of some entries of a larger ``collection`` scores as one of all would.
     """
 
-    def __init__(self, entries: np.ndarray, terms: np.ndarray):
+    def __init__(
+        self,
+        entries: np.ndarray,
+        terms: np.ndarray,
+        collection: Collection | None = None,
+        scales: np.ndarray | None = None,
+    ):
         self.terms, numbers = np.unique(terms, return_inverse=True)
         lengths = np.bincount(entries)
         self._end = len(lengths)
@@ -32,10 +49,12 @@ class Bm25Index:
         keys, counts = np.unique(self._key(numbers, np.argsort(self._entry_ids)[entries]), return_counts=True)
         term, entry = np.divmod(keys, self._end + 1)
         frequency = np.bincount(term)
-        idf = np.log1p((len(lengths) - frequency + 0.5) / (frequency + 0.5))
-        relative_length = lengths[self._entry_ids[entry]] / lengths.mean()
+        total, mean_length, by_term = collection or (len(lengths), lengths.mean(), pd.Series(frequency, self.terms))
+        holders = by_term.loc[self.terms].to_numpy()
+        idf = np.log1p((total - holders + 0.5) / (holders + 0.5))
+        relative_length = lengths[self._entry_ids[entry]] / mean_length
         weight = idf[term] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * relative_length))
-        impact = weight / np.bincount(entry, weight)[entry]
+        impact = weight / np.bincount(entry, weight)[entry] * (1 if scales is None else scales[self._entry_ids[entry]])
 
         # Each list closes with a posting for the entry `_end`, which is a block of its own.
         closings = offsets_of(frequency)[1:]

@@ -1,6 +1,8 @@
 """Block-max WAND against scoring every entry, and planted leaks."""
 
 import math
+import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -48,9 +50,9 @@ def test_sample_documents(spark, samples):
     assert len(found) == len(docs) and all(row["contaminated"] == bool(row["leaks"]) for row in found)
 
 
-@pytest.mark.parametrize("index_bytes", [decontamination.INDEX_BYTES, 2000])
-def test_planted_leaks_and_odd_rows(spark, monkeypatch, index_bytes):
-    monkeypatch.setattr(decontamination, "INDEX_BYTES", index_bytes)
+@pytest.mark.parametrize("index_words", [decontamination.INDEX_WORDS, 300])
+def test_planted_leaks_and_odd_rows(spark, monkeypatch, index_words):
+    monkeypatch.setattr(decontamination, "INDEX_WORDS", index_words)
     question, answer, essay = prose("question", 40), prose("answer", 10), prose("essay", 400)
     items = [(1, question, answer)] * 2 + [(2, essay, None), (3, None, None), (4, "ab", "ab"), (None, "", "")]
     items += [(item_id, prose(item_id, 20), prose(-item_id, 5)) for item_id in range(10, 20)]
@@ -58,7 +60,7 @@ def test_planted_leaks_and_odd_rows(spark, monkeypatch, index_bytes):
     docs = [
         (shift, f"{prose('before', shift)} {question}? {answer}. {prose('after', 99)}") for shift in range(0, 200, 7)
     ]
-    docs += [(201, f"Q: {question.upper()}"), (202, ",\n".join(edited)), (203, f"{prose('long', 30_000)} {essay}")]
+    docs += [(201, f"Q: {question.upper()}"), (202, ",\n".join(edited)), (203, f"{prose('long', 400_000)} {essay}")]
     clean = [(301, " ".join(sorted(f"{question} {answer}".split()))), (302, essay[:200]), *odd_rows()]
 
     names = ["id", "text_key", "leak", "docs"]
@@ -68,7 +70,7 @@ def test_planted_leaks_and_odd_rows(spark, monkeypatch, index_bytes):
     found = {row["doc_id"]: row["leaks"] for row in rows(searched) if row["leaks"]}
     assert {doc_id: [leak["item_id"] for leak in leaks] for doc_id, leaks in found.items()} == {
         doc_id: [2 if doc_id == 203 else 1] for doc_id, _ in docs
-    }
+    } | {doc_id: [4] for doc_id, text in odd_rows() if "ab ab" in (text or "")}
     assert dict(docs)[63][found[63][0]["start"] : found[63][0]["end"]] == f"{question}? {answer}"
     assert [(found[i][0]["question_overlap"], found[i][0]["answer_overlap"]) for i in (0, 201, 203)] == [
         (1, 1), (1, 0), (1, None)
@@ -77,6 +79,46 @@ def test_planted_leaks_and_odd_rows(spark, monkeypatch, index_bytes):
     assert_passed_through(searched, *names)
 
 
+def runs_of(text):
+    words = re.findall(r"[^\W_]+", (text or "").lower())
+    return len(words), list(zip(words, words[1:], words[2:]))
+
+
+def leaks_by_the_rule(docs, items):
+    """Every item verified against every document."""
+    present, leaked = {doc_id: set(runs_of(text)[1]) for doc_id, text in docs}, set()
+    for item_id, question, answer in items:
+        asked, (size, runs) = runs_of(question)[0], runs_of(f"{question} {answer or ''}")
+        for doc_id in (doc_id for doc_id, own in present.items() if not own.isdisjoint(runs)):
+            covered = {place + k for place, run in enumerate(runs) if run in present[doc_id] for k in range(3)}
+            parts = [(len(covered & set(part)), len(part)) for part in (range(asked), range(asked, size)) if part]
+            together = len(covered) >= min(8, size) and all(own >= 0.5 * whole for own, whole in parts)
+            if together or any(own >= min(8, size) and own / whole >= 0.8 for own, whole in parts):
+                leaked.add((doc_id, item_id))
+    return leaked
+
+
+def test_lone_parts_and_edited_items_against_verifying_everything(spark, samples, monkeypatch):
+    benchmark = [(row["item_id"], row["text"]) for row in read_table(samples / "sf0.1", "benchmark")]
+    split = split_questions(frame(spark, benchmark, "item_id long, text string")).drop("text")
+    items, chance = tuples(split), random.Random(0)
+    verbatim = [part for _, *parts in items for part in parts if part]
+    edited = [" ".join("x" if chance.random() < 0.2 else word for word in text.split()) for _, text in benchmark]
+    docs = [(i, f"{prose(i, i % 90)} {text} {prose(-i, 70)}") for i, text in enumerate(verbatim + edited)]
+
+    def search():
+        return tuples(find_leaks(documents(spark, docs), split).selectExpr("doc_id", "inline(leaks)"))
+
+    leaks, expected = search(), leaks_by_the_rule(docs, items)
+    found = {(doc_id, item_id) for doc_id, _, item_id, *_ in leaks}
+    of_edited = {(doc_id, item_id) for doc_id, item_id in expected if doc_id >= len(verbatim)}
+    assert expected - of_edited <= found <= expected and len(expected - of_edited) > 250
+    assert len(found & of_edited) >= 0.95 * len(of_edited) > 100
+
+    monkeypatch.setattr(decontamination, "INDEX_WORDS", sum(runs_of(text)[0] for _, text in benchmark) // 4)
+    assert search() == leaks
+
+
 def test_the_last_sentence_of_a_text_is_its_answer(spark):
     items = documents(spark, enumerate(["One. Two? Three.", "Only this.", None]))
     assert tuples(split_questions(items), "doc_id", "question", "answer") == [
