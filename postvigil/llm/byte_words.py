@@ -1,6 +1,6 @@
 """Reading many texts as the UTF-8 bytes of their words, inside a task.
 
-A word is a run of ASCII letters, ASCII digits and characters outside ASCII. Only A-Z are lower-cased.
+By default, a word is a run of ASCII letters, ASCII digits and characters outside ASCII. Only A-Z are lower-cased.
 """
 
 from __future__ import annotations
@@ -15,13 +15,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from postvigil.llm.arrays import offsets_of, slices_up_to
+from postvigil.llm.arrays import offsets_of, scramble, slices_up_to, unroll
 
 # Words are handed on in lots of about this size, also those of one long text.
 LOT_BYTES = 1 << 18
 
 _SPACE = ord(" ")
-_FOLDED = bytes(code if code > 127 or chr(code).isalnum() else _SPACE for code in range(256)).lower()
+
+# What each byte counts as, for the usual words and for those that only ASCII white space ends.
+ALPHANUMERIC = bytes(code if code > 127 or chr(code).isalnum() else _SPACE for code in range(256)).lower()
+BETWEEN_BLANKS = bytes(_SPACE if chr(code) in string.whitespace else code for code in range(256)).lower()
 
 
 @dataclass
@@ -43,6 +46,15 @@ class ByteWords:
         words = pa.Array.from_buffers(pa.large_binary(), len(self.row), buffers)
         return pc.index_in(words, vocabulary).fill_null(-1).to_numpy()
 
+    def keys(self) -> np.ndarray:
+        """A 64-bit hash of each word. Every eight bytes are scrambled together with their distance from the end."""
+        sizes = np.diff(self.offsets) - 1
+        word, chunk = unroll(-(-sizes // 8))
+        left, padded = sizes[word] - 8 * chunk, self.data.tobytes() + bytes(8)
+        values = np.ndarray(len(self.data), "<u8", padded, strides=(1,))[self.offsets[word] + 8 * chunk]
+        values <<= (64 - 8 * np.minimum(left, 8)).view(np.uint64)
+        return np.add.reduceat(scramble(values, left), np.flatnonzero(chunk == 0))
+
 
 def words_of(text: Column | str) -> Column:
     """The same words as :func:`read_words` finds, as a column."""
@@ -55,12 +67,12 @@ def vocabulary_of(words: list[str]) -> pa.Array:
     return pa.array([f"{word} ".encode() for word in words], pa.large_binary())
 
 
-def read_words(texts: pa.Array, overlap: int = 0) -> Iterator[ByteWords]:
+def read_words(texts: pa.Array, overlap: int = 0, folding: bytes = ALPHANUMERIC) -> Iterator[ByteWords]:
     """All words of ``texts``, in order. Where a text goes on in the next lot, ``overlap`` words come again."""
     data = pc.fill_null(texts.cast(pa.large_binary()), b"")
     sizes = pc.binary_length(data).to_numpy() + 1
     for rows in slices_up_to(sizes, LOT_BYTES):
-        folded = b" ".join([*data[rows].to_pylist(), b""]).translate(_FOLDED)
+        folded = b" ".join([*data[rows].to_pylist(), b""]).translate(folding)
         text_starts, begin, end, repeated = offsets_of(sizes[rows]), 0, 0, 0
         while end < len(folded):
             end = folded.index(b" ", min(end + LOT_BYTES, len(folded) - 1)) + 1

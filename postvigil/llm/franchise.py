@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 
 from postvigil.functions.columns import zero_if_null
 from postvigil.llm.arrays import Groups, bucket_of, changes, scramble
+from postvigil.llm.byte_words import BETWEEN_BLANKS, read_words
 from postvigil.llm.parcels import PARCEL_COLUMNS, Layout, Records, Route, buckets_for, gathered, select
 from postvigil.llm.seating import PitmanYor
-from postvigil.llm.words import WordReader, lots_of, non_blanks
 from postvigil.sources.scratch import Scratch
 
 # The token that ends a text, and the context of a text's first word.
@@ -39,23 +39,27 @@ _SEATING = ("tables", "root_customers", "root_tables")
 
 # The usual size of a word with its space, from which the number of buckets is chosen.
 _TOKEN_BYTES = 6
-_LOT_BYTES = 1 << 18
 
 
 def read_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
     """Every token of ``text`` as a ``word`` with its ``context``, and with ``row_key`` and ``training`` of its row."""
-    reader = WordReader(non_blanks)
-    for batch in batches:
+    last = END
+    for batch in filter(len, batches):
         keys, training = batch["row_key"].to_numpy().view(np.uint64), batch["training"].to_numpy(zero_copy_only=False)
-        for rows, texts in lots_of(batch["text"], _LOT_BYTES):
-            words = reader.read(texts)
-            tokens = np.insert(words.keys, words.bounds[1:], END)
-            yield Records(
-                context=np.roll(tokens, 1),
-                word=tokens,
-                row_key=np.repeat(keys[rows], words.counts + 1),
-                training=np.repeat(training[rows], words.counts + 1),
-            )
+        for tokens, rows in _with_ends(batch["text"]):
+            context, last = np.insert(tokens[:-1], 0, last), tokens[-1]
+            yield Records(context=context, word=tokens, row_key=keys[rows], training=training[rows])
+
+
+def _with_ends(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Bounded lots of tokens and their rows. A text is ended once a later one has a word, or none is left."""
+    ended = 0
+    for words in read_words(texts, folding=BETWEEN_BLANKS):
+        if len(words.row):
+            ending, ended = np.arange(ended, words.row[-1]), words.row[-1]
+            places = np.searchsorted(words.row, ending, "right")
+            yield np.insert(words.keys(), places, END), np.insert(words.row, places, ending)
+    yield np.full(len(texts) - ended, END, np.uint64), np.arange(ended, len(texts))
 
 
 def open_franchise(

@@ -51,8 +51,9 @@ def score_texts(
     the baseline; ``n_tokens``, of which ``n_known`` occur in training; and ``train_tokens``. Tokens are the words
     between ASCII white space, with A-Z lower-cased, and one for the end.
 
-    A null or empty text is just that end. Repeated rows are learned from as often as they occur, and score the
-    same. Without training rows every token has probability 1. The result depends on ``seed``, not on partitioning.
+    A null or empty text is just that end, and a text of any length is read in bounded lots. Repeated rows are learned
+    from as often as they occur, and score the same. Without training rows every token has probability 1. The result
+    depends on ``seed``, not on partitioning.
     """
     if burn_in < 0 or samples < 1 or strength <= 0:
         raise ValueError("burn_in must not be negative, and samples and strength must be positive")

@@ -8,13 +8,16 @@ Stirling numbers are those totals (Teh, 2006).
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 
-# The draw is exact for up to this many customers of one dish in one restaurant.
-EXACT_CUSTOMERS = 256
+from postvigil.llm.stirling import table_weights
+
+# Up to this many customers, the Stirling numbers are looked up. For more, the same numbers come from an integral.
+TABULATED_CUSTOMERS = 256
 
 _SIZE_CLASSES, _CHOICES_AT_ONCE = 20, 1 << 15
 
@@ -46,36 +49,34 @@ class PitmanYor:
     def reseat(
         self, customers: np.ndarray, other_tables: np.ndarray, parent: np.ndarray, noise: np.ndarray
     ) -> np.ndarray:
-        """For each dish, draw how many tables its ``customers`` take, with 64 random bits of ``noise``.
+        """For each dish, draw how many tables its ``customers`` take, with 64 random bits of ``noise``."""
+        tables, first_table = np.minimum(customers, 1), self.strength + self.discount * other_tables
+        for rows, least, weights in self.weigh_tables(customers, first_table, parent):
+            so_far = weights.cumsum(axis=0)
+            tables[rows] = least + (so_far[:-1] < noise[rows] / 2.0**64 * so_far[-1]).sum(axis=0)
+        return tables
 
-        A crowd above ``EXACT_CUSTOMERS`` is treated as several of that size, each with its share of the restaurant.
-        Their tables beyond the first add up, so one draw is scaled to the mean and variance of the sum.
-        """
-        seated, tables = np.minimum(customers, EXACT_CUSTOMERS), np.minimum(customers, 1)
-        # Dishes of similar size are drawn together. Numbers of tables beyond a dish's customers have no weight.
-        widths = np.unique(np.geomspace(1, EXACT_CUSTOMERS, _SIZE_CLASSES).round().astype(int))
+    def weigh_tables(self, customers: np.ndarray, first_table: np.ndarray, parent: np.ndarray) -> Iterator[tuple]:
+        """Like :func:`table_weights`, for all dishes with several customers."""
+        # Dishes of similar size are weighed together. Numbers of tables beyond a dish's customers have no weight.
+        widths = np.unique(np.geomspace(1, TABULATED_CUSTOMERS, _SIZE_CLASSES).round().astype(int))
         for smaller, width in itertools.pairwise(widths):
-            alike, choices = np.flatnonzero((seated > smaller) & (seated <= width)), np.arange(1, width + 1)
+            alike = np.flatnonzero((customers > smaller) & (customers <= width))
             for rows in np.array_split(alike, len(alike) * width // _CHOICES_AT_ONCE + 1):
-                crowds = customers[rows] / seated[rows]
-                first_table = (self.strength + self.discount * other_tables[rows]) / crowds
-                opening = (first_table + self.discount * (choices[:, None] - 1)) * parent[rows]
-                weights = self._log_stirling[seated[rows], 1 : width + 1].T + np.log(opening).cumsum(axis=0)
+                opening = (first_table[rows] + self.discount * np.arange(width)[:, None]) * parent[rows]
+                weights = self._log_stirling[customers[rows], 1 : width + 1].T + np.log(opening).cumsum(axis=0)
                 # Without the floor, most terms would underflow, which is many times slower.
-                weights = np.exp((weights - weights.max(axis=0)).clip(-100))
-                weights /= weights.sum(axis=0)
-                drawn = 1 + (weights.cumsum(axis=0)[:-1] < noise[rows] / 2.0**64).sum(axis=0)
-                mean = (weights * choices[:, None]).sum(axis=0)
-                total = 1 + crowds * (mean - 1) + np.sqrt(crowds) * (drawn - mean)
-                tables[rows] = np.rint(total).clip(1, customers[rows])
-        return tables
+                yield rows, 1, np.exp((weights - weights.max(axis=0)).clip(-100))
+        crowds = np.flatnonzero(customers > TABULATED_CUSTOMERS)
+        for rows, *weighed in table_weights(self.discount, customers[crowds], first_table[crowds], parent[crowds]):
+            yield crowds[rows], *weighed
 
     @cached_property
     def _log_stirling(self) -> np.ndarray:
         """``[customers, tables]``: the log of the summed weights of all such seatings."""
-        table = np.full((EXACT_CUSTOMERS + 1, EXACT_CUSTOMERS + 1), -np.inf)
+        table = np.full((TABULATED_CUSTOMERS + 1, TABULATED_CUSTOMERS + 1), -np.inf)
         table[1, 1] = 0
-        for before in range(1, EXACT_CUSTOMERS):
+        for before in range(1, TABULATED_CUSTOMERS):
             used = np.arange(1, before + 1)
             table[before + 1, used] = table[before, used] + np.log(before - self.discount * used)
             table[before + 1, used + 1] = np.logaddexp(table[before + 1, used + 1], table[before, used])

@@ -1,7 +1,9 @@
 """The Pitman-Yor model against enumerated seatings, and as a distribution."""
 
+import itertools
 import math
-from collections import Counter
+import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -46,12 +48,33 @@ def test_tables_are_drawn_with_the_probability_of_all_their_seatings():
     assert np.bincount(draw(PitmanYor(0.6, 1.5), 6, 4, 0.2)) / 20_000 == pytest.approx(exact, abs=0.01)
 
 
-def test_a_large_crowd_takes_about_as_many_tables_as_in_an_exact_draw(monkeypatch):
-    scaled = draw(PitmanYor(0.7, 1.0), 2000, 5000, 0.02, 2000)
-    monkeypatch.setattr(seating, "EXACT_CUSTOMERS", 2000)
-    exact = draw(PitmanYor(0.7, 1.0), 2000, 5000, 0.02, 2000)
-    assert scaled.mean() == pytest.approx(exact.mean(), rel=0.02)
-    assert scaled.std() == pytest.approx(exact.std(), rel=0.1)
+def chances(process, *dishes):
+    """For each dish, the probability of each number of tables."""
+    found = {}
+    for dish_rows, least, weights in process.weigh_tables(*map(np.array, zip(*dishes))):
+        for row, first, own in zip(dish_rows, np.broadcast_to(least, len(dish_rows)), weights.T):
+            found[dishes[row]] = Counter(dict(enumerate(own / own.sum(), first)))
+    return found
+
+
+@pytest.mark.parametrize("discount", [0.05, 0.3, 0.8, 0.95])
+def test_a_large_crowd_has_the_probabilities_of_the_stirling_recurrence(monkeypatch, discount):
+    dishes = list(itertools.product([257, 700, 3000], [1, 30, 4001, 1e5, 1e9], [1e-9, 1e-4, 0.003, 0.05, 0.5]))
+    by_integral = chances(PitmanYor(discount, 1.0), *dishes)
+    monkeypatch.setattr(seating, "TABULATED_CUSTOMERS", 3000)
+    for dish, exact in chances(PitmanYor(discount, 1.0), *dishes).items():
+        assert (exact - by_integral[dish]).total() < 1e-6, dish
+
+
+@pytest.mark.parametrize("customers", [10**5, 10**8, 10**12])
+@pytest.mark.parametrize("first_table", [1, 10**3, 10**7])
+def test_any_crowd_has_the_probabilities_of_the_closed_form_for_half_a_discount(customers, first_table):
+    tables = np.arange(1, min(customers, 400_000), dtype=float)
+    ratios = 4 * (customers - tables) / (tables * (2 * customers - tables - 1)) * (first_table + tables / 2) * 0.01
+    weights = np.r_[0, np.log(ratios).cumsum()]
+    exact = np.exp(weights - np.logaddexp.reduce(weights))
+    [found] = chances(PitmanYor(0.5, 1.0), (customers, first_table, 0.01)).values()
+    assert sum(abs(chance - exact[count - 1]) for count, chance in found.items() if chance) < 1e-5
 
 
 def test_sample_documents_and_odd_rows(spark, samples, tmp_path):
@@ -64,6 +87,27 @@ def test_sample_documents_and_odd_rows(spark, samples, tmp_path):
     assert np.mean([row["base_score"] < row["score"] < 0 for row in found if row["held_out"]]) > 0.8
 
 
+def tokens_of(text):
+    return [*(text or "").encode().lower().split(), b""]
+
+
+def test_the_baseline_matches_plain_counts_on_crafted_and_very_long_texts(spark):
+    # Any polynomial hash modulo 2**64 confuses these two words.
+    one, other = ("".join(letters[place.bit_count() % 2] for place in range(2048)) for letters in ("ab", "ba"))
+    docs = [(1, f"{one} a\x00"), (2, other), (3, prose(3, 400_000)), (4, "a a\x00\x00 A\x00"), *odd_rows()[:-1]]
+    counts = Counter(token for doc_id, text in docs if doc_id % 2 for token in tokens_of(text))
+    whole = counts.total() + 0.1 * (len(counts) + 1)
+    expected = [
+        {
+            "doc_id": doc_id, "n_tokens": len(own), "n_known": sum(token in counts for token in own),
+            "train_tokens": counts.total(), "base_score": sum(math.log10((counts[t] + 0.1) / whole) for t in own),
+        }
+        for doc_id, own in ((doc_id, tokens_of(text)) for doc_id, text in docs)
+    ]
+    scored = score_texts(documents(spark, docs), F.col("doc_id") % 2 == 1, burn_in=0, samples=1)
+    assert_same_rows(scored.select("doc_id", "likelihood.*").drop("score", "perplexity"), expected)
+
+
 def test_without_repeats_the_one_possible_seating_gives_the_score(spark):
     names = ["row_key", "training", "score", "sums"]
     docs = with_clashing_columns(documents(spark, [(1, "a b"), (2, "B new")]), *names, "likelihood")
@@ -83,6 +127,65 @@ def chatter(count):
     return [(doc_id, " ".join(chance.choice([*"abcde", "a a a a", prose(doc_id, 1)], 12))) for doc_id in range(count)]
 
 
+class Restaurant:
+    """The textbook sampler, which moves one customer at a time."""
+
+    def __init__(self, orders, parent=None):
+        sizes = Counter(orders.values())
+        self.discount = (sizes[1] + 1) / (sizes[1] + 2 * sizes[2] + 2)
+        self.parent, self.uniform, self.tables = parent, 1 / (len(orders) + 1), defaultdict(list)
+        self.customers = self.open_tables = 0
+
+    def new_table(self, dish):
+        return (1 + self.discount * self.open_tables) * (self.parent.predict(dish) if self.parent else self.uniform)
+
+    def predict(self, dish):
+        return (sum(size - self.discount for size in self.tables[dish]) + self.new_table(dish)) / (1 + self.customers)
+
+    def seat(self, dish, chance):
+        own = self.tables[dish]
+        [table] = chance.choices(range(len(own) + 1), [*(size - self.discount for size in own), self.new_table(dish)])
+        if table == len(own):
+            own.append(0)
+            self.open_tables += 1
+            if self.parent:
+                self.parent.seat(dish, chance)
+        own[table] += 1
+        self.customers += 1
+
+    def unseat(self, dish, chance):
+        own = self.tables[dish]
+        [table] = chance.choices(range(len(own)), own)
+        own[table] -= 1
+        self.customers -= 1
+        if not own[table]:
+            del own[table]
+            self.open_tables -= 1
+            if self.parent:
+                self.parent.unseat(dish, chance)
+
+
+def test_scores_agree_with_a_sequential_sampler(spark):
+    docs, chance = chatter(150), random.Random(0)
+    pairs = {doc_id: list(itertools.pairwise([b"", *tokens_of(text)])) for doc_id, text in docs}
+    training = [pair for doc_id in range(120) for pair in pairs[doc_id]]
+    root, orders = Restaurant(Counter(word for _, word in training)), Counter(training)
+    assert max(orders.values()) > seating.TABULATED_CUSTOMERS
+    restaurants, predicted = defaultdict(lambda: Restaurant(orders, root)), Counter()
+    for sweep in range(60):
+        for context, word in training:
+            if sweep:
+                restaurants[context].unseat(word, chance)
+            restaurants[context].seat(word, chance)
+        for context, word in {pair for own in pairs.values() for pair in own} if sweep >= 20 else ():
+            predicted[context, word] += restaurants[context].predict(word) / 40
+
+    expected = {doc_id: sum(math.log10(predicted[pair]) for pair in own) for doc_id, own in pairs.items()}
+    found = dict(tuples(score_texts(documents(spark, docs), F.col("doc_id") < 120), "doc_id", "likelihood.score"))
+    assert found == pytest.approx(expected, rel=0.05)
+    assert sum(found.values()) == pytest.approx(sum(expected.values()), rel=0.005)
+
+
 def test_every_table_of_a_word_is_a_customer_of_the_root(spark):
     texts = documents(spark, chatter(80)).selectExpr("doc_id AS row_key", "true AS training", "text")
     with Scratch(spark) as scratch:
