@@ -4,21 +4,24 @@ Each paragraph, that is each line that isn't empty, is hashed to a vector of 32-
 is the sum of those vectors modulo 2**32. The order of paragraphs therefore doesn't matter, their number does, and a
 stored fingerprint follows an edit without the rest of the text being read.
 
-The dense lanes are the paragraph's SHA-512 and settle equality. Of the sparse lanes a paragraph touches only one,
-so those of unchanged paragraphs survive an edit and show how alike two texts are.
+The dense lanes are the paragraph's SHA-512 and settle equality. In the sketch lanes, each of its word shingles adds
+or takes one in a lane of its own choice. Products of such sums estimate how many shingles two texts share, equally
+well for one paragraph and for a million (Charikar, Chen and Farach-Colton, 2002).
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postvigil.functions.columns import let
+from postvigil.functions.columns import histogram, let
+from postvigil.functions.text import or_empty
 
-DENSE_LANES, SPARSE_LANES = 16, 64
-LANES = DENSE_LANES + SPARSE_LANES
+DENSE_LANES, SKETCH_LANES, SHINGLE_WORDS = 16, 128, 5
+LANES = DENSE_LANES + SKETCH_LANES
 MODULUS, _HEX_DIGITS = 1 << 32, 8
 
 
@@ -37,17 +40,34 @@ def delete(lanes: Column, text: Column) -> Column:
     return _add_paragraphs(lanes, text, -1)
 
 
+def follow_edit(lanes: Column, before: Column, removed: Column, inserted: Column, after: Column) -> Column:
+    """The fingerprint ``lanes`` once ``inserted`` has replaced ``removed`` between ``before`` and ``after``.
+
+    Only the paragraphs that the edit touches are hashed. Null counts as empty.
+    """
+    head, tail = F.substring_index(before, "\n", -1), F.substring_index(after, "\n", 1)
+    return insert(delete(lanes, F.concat_ws("", head, removed, tail)), F.concat_ws("", head, inserted, tail))
+
+
 def likeness(lanes: Column, other: Column) -> Column:
-    """The share of the sparse lanes in use that agree: 1 for equal fingerprints, 0 without a common paragraph.
+    """An estimate of the Jaccard similarity of two texts' shingles: 1 for equal fingerprints, and never below 0.
 
-    It estimates the Jaccard similarity of the paragraphs, too low once they are about as many as the sparse lanes.
+    Its standard error is about 0.05 or less, whatever the length of the texts.
     """
-    compared = F.zip_with(lanes, other, lambda a, b: F.when((a != 0) | (b != 0), a == b))
 
-    def share(used: Column) -> Column:
-        return F.coalesce(F.try_divide(F.size(F.array_remove(used, False)), F.size(used)), F.lit(1.0))
+    def total(products: Column) -> Column:
+        return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
+
+    def compare(both: Column) -> Column:
+        shared = total(F.zip_with(both[0], both[1], lambda a, b: a * b))
+        apart = total(F.zip_with(both[0], both[1], lambda a, b: (a - b) * (a - b)))
+        return 1 - 1 / (1 + F.coalesce(F.try_divide(F.greatest(shared, F.lit(0.0)), apart), F.lit(math.inf)))
+
+    def signed(lane: Column) -> Column:
+        return ((lane + MODULUS // 2) % MODULUS - MODULUS // 2).cast("double")
 
-    return let(F.array_compact(F.slice(compared, DENSE_LANES + 1, SPARSE_LANES)), share)
+    sketches = (F.transform(F.slice(side, DENSE_LANES + 1, SKETCH_LANES), signed) for side in (lanes, other))
+    return let(F.array(*sketches), compare)
 
 
 def to_hex(lanes: Column) -> Column:
@@ -81,17 +101,30 @@ def combine(fingerprinted: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def _add_paragraphs(lanes: Column, text: Column, sign: int) -> Column:
+    paragraphs = F.array_remove(F.split(or_empty(text), "\n"), "")
+    vector = let(paragraphs, lambda own: F.concat(_dense_sum(own), _sketch_sum(own)))
+    return F.zip_with(lanes, vector, lambda lane, step: F.pmod(lane + step * sign, MODULUS))
+
+
+def _dense_sum(paragraphs: Column) -> Column:
     def add(total: Column, paragraph: Column) -> Column:
-        return F.zip_with(total, _vector(paragraph), lambda lane, step: lane + step * sign)
+        return F.zip_with(total, from_hex(F.sha2(paragraph, 512), DENSE_LANES), lambda lane, step: lane + step)
+
+    return F.aggregate(paragraphs, F.array_repeat(F.lit(0).cast("long"), DENSE_LANES), add)
+
+
+def _sketch_sum(paragraphs: Column) -> Column:
+    """A paragraph with fewer words than a shingle is one shingle."""
 
-    paragraphs = F.array_remove(F.split(F.coalesce(text, F.lit("")), "\n"), "")
-    return F.aggregate(paragraphs, lanes, add, lambda total: F.transform(total, lambda lane: F.pmod(lane, MODULUS)))
+    def choices(words: Column) -> Column:
+        def choice(start: Column) -> Column:
+            shingle = F.array_join(F.slice(words, start, SHINGLE_WORDS), " ")
+            return F.pmod(F.xxhash64(shingle), 2 * SKETCH_LANES).cast("int")
 
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - (SHINGLE_WORDS - 1), F.lit(1))), choice)
 
-def _vector(paragraph: Column) -> Column:
-    def widen(dense: Column) -> Column:
-        zero, place = F.lit(0).cast("long"), (dense[0] % SPARSE_LANES).cast("int")
-        before, after = F.array_repeat(zero, place), F.array_repeat(zero, SPARSE_LANES - 1 - place)
-        return F.concat(dense, before, F.array(dense[1].bitwiseOR(1)), after)
+    def balance(counts: Column) -> Column:
+        return F.transform(F.slice(counts, 1, SKETCH_LANES), lambda added, lane: added - counts[lane + SKETCH_LANES])
 
-    return let(from_hex(F.sha2(paragraph, 512), DENSE_LANES), widen)
+    chosen = F.transform(paragraphs, lambda paragraph: let(F.array_remove(F.split(paragraph, " "), ""), choices))
+    return let(histogram(F.flatten(chosen), 2 * SKETCH_LANES), balance)

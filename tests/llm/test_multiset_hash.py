@@ -4,28 +4,37 @@ import hashlib
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from postvigil.llm.multiset_hash import (
     combine,
     delete,
     fingerprint,
+    follow_edit,
     from_hex,
     insert,
     likeness,
     to_hex,
     with_fingerprints,
 )
-from tests.llm.support import assert_passed_through, documents, odd_rows, with_clashing_columns
+from postvigil.llm.ring import with_next
+from tests.llm.support import assert_passed_through, documents, frame, odd_rows, prose, with_clashing_columns
 from tests.support import rows, tuples
 
 
+def shingles(text):
+    lines = [list(filter(None, line.split(" "))) for line in (text or "").split("\n") if line]
+    return [" ".join(words[start : start + 5]) for words in lines for start in range(max(len(words) - 4, 1))]
+
+
 def summed(text):
-    lanes = np.zeros(80, np.int64)
+    lanes = np.zeros(144, np.int64)
     for paragraph in filter(None, (text or "").split("\n")):
-        dense = np.frombuffer(hashlib.sha512(paragraph.encode()).digest(), ">u4")
-        lanes[:16] += dense
-        lanes[16 + dense[0] % 64] += dense[1] | 1
+        lanes[:16] += np.frombuffer(hashlib.sha512(paragraph.encode()).digest(), ">u4")
+    for shingle in shingles(text):
+        takes, lane = divmod(xxhash.xxh64_intdigest(shingle.encode(), 42) % 256, 128)
+        lanes[16 + lane] += -1 if takes else 1
     return (lanes % 2**32).tolist()
 
 
@@ -63,6 +72,38 @@ def test_likeness_follows_the_shared_paragraphs(spark):
     assert values(spark, *(likeness(of(one), of(other)) for one, other in pairs)) == pytest.approx([1, 0.5, 0, 0, 1])
 
 
+def test_likeness_stays_near_the_true_overlap_at_every_length(spark):
+    pairs = []
+    for paragraphs in (1, 20, 1000, 10_000):
+        own, other = ("\n".join(prose((side, n), 10 + 200 // paragraphs) for n in range(paragraphs)) for side in "ab")
+        pairs += [(own, own[:kept] + other[kept:]) for kept in (int(len(own) * share) for share in (0, 0.5, 0.9))]
+    near = likeness(fingerprint(F.col("own")), fingerprint(F.col("other"))).alias("near")
+    for row in rows(frame(spark, pairs, "own string, other string").select("*", near)):
+        own, other = set(shingles(row["own"])), set(shingles(row["other"]))
+        assert row["near"] == pytest.approx(len(own & other) / len(own | other), abs=0.13)
+
+
+def test_an_edit_anywhere_is_followed_without_the_rest_of_the_text(spark):
+    text, columns = "one two\n\nthree four five\nsix", ["before", "removed", "inserted", "after"]
+    edits = [
+        (text[:start] or None, text[start:end], inserted, text[end:])
+        for start in range(0, 29, 4) for end in range(start, 29, 3) for inserted in (None, "new", " x\ny ")
+    ]
+    followed = frame(spark, edits, ", ".join(f"{name} string" for name in columns)).withColumn(
+        "lanes", follow_edit(of(text), *map(F.col, columns))
+    )
+    for row in rows(followed):
+        assert row["lanes"] == summed(f"{row['before'] or ''}{row['inserted'] or ''}{row['after']}")
+
+
+@pytest.mark.parametrize("docs", [[], [(1, "a")], [*enumerate(map(str, range(300))), (7, "x"), *odd_rows()]])
+def test_every_document_meets_the_next_in_a_ring(spark, docs):
+    paired = with_next(with_clashing_columns(documents(spark, docs), "range", "guest"), key=F.struct("doc_id", "text"))
+    ordered = sorted(docs, key=lambda row: (row[0] is not None, row))
+    found = [(tuple(row["key"].values()), tuple(row["next_key"].values())) for row in rows(paired)]
+    assert sorted(found, key=repr) == sorted(zip(ordered, ordered[1:] + ordered[:1]), key=repr)
+
+
 def test_corpora_are_compared_however_their_paragraphs_are_spread(spark):
     docs = with_fingerprints(
         documents(spark, [(1, "a\nb"), (1, "c\na"), (2, "a\na\nc"), (2, None), (2, "b"), (3, "a")])
