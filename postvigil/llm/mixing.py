@@ -7,12 +7,12 @@ The fit shuffles only cells, so a source with a third of all documents costs it
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postvigil.functions.columns import column_named, let, zero_if_null
+from postvigil.functions.columns import column_named, zero_if_null
 from postvigil.llm.sampling import uniform
 from postvigil.operators.groups import lookup
 from postvigil.sources.scratch import Scratch
@@ -24,27 +24,9 @@ Targets = Mapping[str, Mapping[str | None, float] | float]
 DEFAULT_TARGETS: Targets = {"source": 0.5, "lang": 0.7, "topic": 0.9}
 TOKEN_SHARE = 0.5
 
-# Phrases that give a text its topic, in order of precedence.
-TOPIC_PHRASES = {
-    "legal": ("license", "copyright", "all rights reserved"),
-    "technical": (" = ", "password", "api key"),
-    "contact": ("@", "phone"),
-}
-OTHER_TOPIC = "general"
-
 _SWEEPS_AT_ONCE = 3
 
 
-def topic_of(text: Column, phrases: Mapping[str, Sequence[str]] = TOPIC_PHRASES) -> Column:
-    """The first topic that has a phrase in the lower-cased text, for a corpus without topic labels."""
-
-    def first_match(lowered: Column) -> Column:
-        matches = [F.when(lowered.contains(phrase), topic) for topic, listed in phrases.items() for phrase in listed]
-        return F.coalesce(*matches, F.lit(OTHER_TOPIC))
-
-    return let(F.lower(text), first_match)
-
-
 def word_count(text: Column) -> Column:
     """The number of words between ASCII white space; 0 for null."""
     return zero_if_null(F.regexp_count(text, F.lit(r"\S+"))).cast("long")
@@ -64,19 +46,19 @@ def mix(
     1, and so repeated copies. The draw depends on ``doc_id`` and ``seed`` alone, so repeated rows get the same.
 
     Null is a label like any other, and null texts have no tokens. A label that given weights leave out, or a
-    combination of labels without tokens, has weight 0.
+    combination of labels without tokens, has weight 0. ``target_error`` is that of :func:`rake`.
     """
     tokens = word_count(F.col("text")) if tokens is None else zero_if_null(tokens)
     labels = [column_named(name).cast("string").alias(f"label{number}") for number, name in enumerate(targets)]
     cells = docs.groupBy(*labels).agg(F.sum(tokens).alias("tokens"))
     weights = rake(cells, {f"label{number}": target for number, target in enumerate(targets.values())}, token_share)
-    weights = weights.select(F.to_json(F.struct(*cells.columns[:-1])).alias("cell"), "weight")
+    weights = weights.select(F.to_json(F.struct(*cells.columns[:-1])).alias("cell"), "weight", "target_error")
 
     keyed = docs.select(F.to_json(F.struct(*labels)).alias("cell"), "doc_id", F.struct("*").alias("row"))
-    weighted = lookup(keyed, weights, ["cell"], ["doc_id"]).fillna({"weight": 0.0})
+    weighted = lookup(keyed, weights, ["cell"], ["doc_id"]).fillna({"weight": 0.0, "target_error": 0.0})
     copies = F.floor(F.col("weight") + uniform("doc_id", F.lit(seed))).cast("int")
     row = F.col("row").withField("weight", F.col("weight")).withField("copies", copies)
-    return weighted.select(row.alias("row")).select("row.*")
+    return weighted.select(row.withField("target_error", F.col("target_error")).alias("row")).select("row.*")
 
 
 def rake(
@@ -85,7 +67,8 @@ def rake(
     """The ``cells`` that have ``tokens``, each with the ``weight`` by which to scale them to meet all ``targets``.
 
     Target labels that no cell has are ignored. If the cells can't meet all targets at once, raking ends when the
-    weights have settled, or after ``max_sweeps``, and the last dimension's targets hold.
+    weights have settled, or after ``max_sweeps``, and the last dimension's targets hold. A cell's ``target_error``
+    is the greatest share by which one of its labels then misses its target.
     """
     if not targets or token_share < 0:
         raise ValueError("Raking needs at least one dimension, and a token share that is not negative")
@@ -100,21 +83,23 @@ def rake(
         sums = {f"sum_{name}": F.sum(F.col(f"target_{name}") * F.col(f"part_{name}")) for name in targets}
         state, totals = scratch.store_and_measure(described, tokens=F.sum("tokens"), **sums)
         budget = token_share * (totals["tokens"] or 0)
+        wanted = {name: F.col(f"target_{name}") * (budget / (totals[f"sum_{name}"] or 1)) for name in targets}
+        reached = {name: F.sum(F.col("weight") * F.col("tokens")).over(margin) for name, margin in margins.items()}
         for _ in range(0, max_sweeps, _SWEEPS_AT_ONCE):
             swept = state
             for _ in range(_SWEEPS_AT_ONCE):
                 swept = swept.withColumn("before", F.col("weight"))
-                for name, margin in margins.items():
-                    wanted = F.col(f"target_{name}") * (budget / (totals[f"sum_{name}"] or 1))
-                    reached = F.sum(F.col("weight") * F.col("tokens")).over(margin)
-                    swept = swept.withColumn("weight", F.col("weight") * zero_if_null(F.try_divide(wanted, reached)))
+                for name in targets:
+                    factor = zero_if_null(F.try_divide(wanted[name], reached[name]))
+                    swept = swept.withColumn("weight", F.col("weight") * factor)
             moved = F.sum(F.abs(F.col("weight") - F.col("before")) * F.col("tokens"))
             swept, last_sweep = scratch.store_and_measure(swept, moved=moved)
             scratch.release(state)
             state = swept
             if (last_sweep["moved"] or 0) <= tolerance * budget:
                 break
-        return scratch.keep(state).select(*cells.columns, "weight")
+        error = F.greatest(F.lit(0.0), *(F.abs(F.try_divide(reached[name], wanted[name]) - 1) for name in targets))
+        return scratch.keep(scratch.store(state.select(*cells.columns, "weight", error.alias("target_error"))))
 
 
 def _target(label: Column, tokens: Column, target: Mapping[str | None, float] | float) -> Column:

@@ -18,11 +18,13 @@ from postvigil.llm import (
     repeats,
     simhash,
     token_counts,
+    topics,
     toxicity,
     url_filter,
 )
-from postvigil.llm.corpus import in_fold, read_documents, read_table
-from postvigil.operators.sizing import constant_rows
+from postvigil.llm.corpus import in_fold, read_documents, read_table, read_with_topic
+from postvigil.operators.sizing import constant_rows, spread
+from postvigil.sources.scratch import Scratch
 
 CONTEXT_TOKENS = 2048
 
@@ -46,10 +48,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's weight and copies in a mixture of half the tokens, with large labels toned down."""
-    topic, n_tokens = mixing.topic_of(F.col("text")).alias("topic"), mixing.word_count(F.col("text")).alias("n_tokens")
-    docs = read_documents(spark, data_dir).select("doc_id", "source", "lang", topic, n_tokens)
-    mixed = mixing.mix(docs, tokens=F.col("n_tokens"))
+    """Each document's weight and copies in a mixture of half the tokens, with large labels toned down.
+
+    The labels are source, language and topic. If the documents have no ``topic``, one is learned from their words.
+    """
+    docs, text = spread(read_with_topic(spark, data_dir), "doc_id"), F.col("text")
+    measures = {"n_tokens": mixing.word_count(text), "profile": topics.word_profile(text)}
+    with Scratch(spark) as scratch:
+        measured = scratch.keep(scratch.store(docs.withColumns(measures).drop("text", "n_chars")))
+    labelled = topics.with_topics(measured, profile=F.col("profile")).drop("profile")
+    mixed = mixing.mix(labelled, tokens=F.col("n_tokens"))
     return mixed.withColumns({"probability": F.least("weight", F.lit(1.0)), "sampled": F.col("copies") > 0})
 
 

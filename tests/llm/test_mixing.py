@@ -1,16 +1,27 @@
 """Raking against a direct fit, and the drawn mixture against its targets."""
 
 import itertools
+import random
+from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from postvigil.llm.mixing import mix, rake, topic_of
+from postvigil.llm.mixing import mix, rake
 from postvigil.llm.queries import source_mixture
+from postvigil.llm.topics import with_topics
 from postvigil.operators import sizing
-from tests.llm.support import assert_passed_through, documents, frame, odd_rows, with_clashing_columns, write_corpus
+from tests.llm.support import (
+    assert_passed_through,
+    documents,
+    frame,
+    odd_rows,
+    prose,
+    with_clashing_columns,
+    write_corpus,
+)
 from tests.support import rows, tuples
 
 TARGETS = {"source": {"a": 2, "b": 1, None: 1}, "lang": {"x": 0.5, "y": 0.5}, "topic": {"p": 0.7, "q": 0.3}}
@@ -52,6 +63,8 @@ def test_sample_documents_are_toned_down_without_python(spark, samples):
     wanted = mixed.groupby("lang")["n_tokens"].sum() ** 0.7
     expected = (mixed["n_tokens"] * mixed["weight"]).groupby(mixed["lang"]).sum() / mixed["n_tokens"].sum()
     assert len(mixed) == 1000 and expected.to_dict() == pytest.approx((0.5 * wanted / wanted.sum()).to_dict(), rel=1e-3)
+    assert mixed["topic"].nunique() == 8 and mixed["topic"].value_counts().max() < 400
+    assert mixed["target_error"].max() < 1e-3
 
 
 def test_odd_rows(spark):
@@ -70,13 +83,27 @@ def test_contradictory_targets_end_with_the_last_met(spark):
     cells = frame(spark, [("a", "x", 10), ("b", "y", 10)], "source string, lang string, tokens long")
     raked = rake(cells, {"source": {"a": 1, "b": 1}, "lang": {"x": 3, "y": 1, "absent": 5}})
     assert dict(tuples(raked, "lang", "weight")) == pytest.approx({"x": 1.5, "y": 0.5})
-
-
-def test_topics(spark):
-    docs = documents(spark, enumerate(["x = 1, see LICENSE", "x = 1", "plain", None]))
-    assert tuples(docs.withColumn("text", topic_of(F.col("text")))) == list(
-        enumerate(["legal", "technical", "general", "general"])
-    )
+    assert dict(tuples(raked, "lang", "target_error")) == pytest.approx({"x": 0.5, "y": 0.5})
+
+
+def test_learned_topics_follow_planted_vocabularies(spark):
+    chance, common = random.Random(0), prose("common", 3000).split()
+    themes = [prose(f"theme {number}", 60).split() for number in range(4)]
+    docs = [(i, " ".join(chance.choices(themes[i % 4], k=100) + chance.choices(common, k=50))) for i in range(400)]
+    names = ["language", "profile", "row", "signature", "uses"]
+    labelled = with_topics(with_clashing_columns(documents(spark, docs + odd_rows()), *names))
+    cells = Counter((topic, doc_id % 4) for doc_id, topic in tuples(labelled.where("doc_id < 400"), "doc_id", "topic"))
+    assert sum(max(cells[topic, theme] for theme in range(4)) for topic in {topic for topic, _ in cells}) >= 380
+    assert labelled.dropna(subset="topic").count() == len(docs + odd_rows())
+    assert_passed_through(labelled, *names)
+
+
+def test_given_topics_are_kept_and_raked(spark, tmp_path):
+    docs = [(doc_id, "a b c", "en", "web", 5, "law" if doc_id < 10 else "sport") for doc_id in range(100)]
+    columns = "doc_id long, text string, lang string, source string, n_chars long, topic string"
+    frame(spark, docs, columns).write.parquet(f"{tmp_path}/documents.parquet")
+    wanted = {topic: 50 * size**0.9 / (10**0.9 + 90**0.9) / size for topic, size in (("law", 10), ("sport", 90))}
+    assert dict(tuples(source_mixture(spark, tmp_path), "topic", "weight")) == pytest.approx(wanted)
 
 
 def test_no_documents(spark, tmp_path):

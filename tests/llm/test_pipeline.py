@@ -18,8 +18,8 @@ def test_planted_cases_stage_by_stage(spark, tmp_path):
     labels = [(doc_id, int(doc_id >= 100)) for doc_id in range(20, 125)]
     corpus = write_corpus(tmp_path, documents=docs + docs[:1], labels=labels, benchmark=[(1, item), (2, None)])
 
-    names = ["toxicity", "repeats", "leaks", "rest", "fingerprint"]
-    current = with_clashing_columns(read_table(spark, corpus, "documents"), *names)
+    names = ["toxicity", "repeats", "leaks", "rest", "fingerprint", "topic", "stays", "rows"]
+    current = with_clashing_columns(read_table(spark, corpus, "documents"), *names, "weight", "copies")
     columns, left = current.dtypes, set(texts)
     to_remove = [range(100, 130), [201, 202, 501, 502, 503], [302], [400]]
     for (name, stage), planted in zip(corpus_pipeline.STAGES, to_remove):
@@ -34,6 +34,18 @@ def test_planted_cases_stage_by_stage(spark, tmp_path):
     assert_passed_through(mixture, *names)
 
 
+def test_a_whole_run_draws_only_from_what_every_stage_kept(spark, tmp_path):
+    item = prose("item", 30)
+    texts = [prose(doc_id, 120) for doc_id in range(120)] + [abusive(doc_id) for doc_id in range(120, 150)]
+    texts += [*texts[:20], *(text[:200] for text in texts[20:40]), f"{prose('leak')} {item}"]
+    docs = [(doc_id, text, "aa", f"s{doc_id % 3 % 2}", len(text)) for doc_id, text in enumerate(texts)]
+    labels = [(doc_id, int(doc_id >= 120)) for doc_id in range(40, 145)]
+    corpus = write_corpus(tmp_path, documents=docs, labels=labels, benchmark=[(1, item)])
+    drawn = tuples(corpus_pipeline.run(spark, corpus), "doc_id", "text", "topic", "copies")
+    assert all(doc_id < 120 and text == texts[doc_id] for doc_id, text, _, _ in drawn)
+    assert 45 <= sum(row[3] for row in drawn) <= 75 and len({row[2] for row in drawn}) > 3
+
+
 def test_an_empty_corpus_stays_empty_and_only_the_result_is_kept(spark, tmp_path):
     before = scratch_tables(spark)
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).count() == 0
