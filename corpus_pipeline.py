@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postvigil.functions.columns import column_named
-from postvigil.llm import decontamination, mixing, repeats, simhash, toxicity
-from postvigil.llm.corpus import read_table
+from postvigil.llm import decontamination, mixing, repeats, simhash, topics, toxicity
+from postvigil.llm.corpus import read_table, read_with_topic
 from postvigil.operators.sizing import spread
 from postvigil.sources.scratch import Scratch
 
@@ -46,8 +46,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the mixture. Each drawn document is returned once, with its ``topic``, ``weight`` and ``copies``."""
-    mixed = mixing.mix(spread(docs, "doc_id").withColumn("topic", mixing.topic_of(F.col("text"))))
+    """Draw the mixture. Each drawn document is returned once, with its ``weight`` and ``copies``.
+
+    Documents that have a ``topic`` keep it. Otherwise one is learned from their words.
+    """
+    mixed = mixing.mix(topics.with_topics(spread(docs, "doc_id")))
     return mixed.where(F.col("copies") > 0)
 
 
@@ -62,7 +65,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet and read by the next stage."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_with_topic(spark, sf_dir)
     with Scratch(spark) as scratch:
         for _, stage in STAGES:
             before, docs = docs, scratch.store(stage(spark, docs, sf_dir))
