@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from postvigil.functions.columns import histogram, let
 from postvigil.functions.text import or_empty
-from postvigil.operators.groups import lookup
+from postvigil.operators.groups import lookup, sum_per_key
 from postvigil.sources.scratch import Scratch
 
 TOPICS, MAX_STEPS, SHORTEST_WORD = 8, 6, 5
@@ -43,8 +43,9 @@ def with_topics(docs: DataFrame, count: int = TOPICS, profile: Column | None = N
     keyed = docs.select(language.alias("language"), "doc_id", profile.alias("profile"), F.struct("*").alias("row"))
     with Scratch(docs.sparkSession) as scratch:
         profiles = scratch.store(keyed.drop("row"))
-        uses = F.array(*(F.sum(F.col("profile")[bit]) for bit in range(_BITS))).alias("uses")
-        usual = scratch.store(profiles.groupBy("language").agg(uses))
+        buckets = profiles.select("language", F.posexplode("profile").alias("bucket", "words"))
+        uses = F.sort_array(F.collect_list(F.struct("bucket", "words")))["words"].alias("uses")
+        usual = scratch.store(sum_per_key(buckets, ["language", "bucket"]).groupBy("language").agg(uses))
 
         def signed(rows: DataFrame) -> DataFrame:
             return lookup(rows, usual, ["language"], ["doc_id"]).withColumn("signature", _signature())
@@ -81,12 +82,14 @@ def _fit(signatures: DataFrame, count: int) -> list[int]:
     while len(centres) < min(count, len(drawn)):
         centres.append(max(drawn, key=lambda own: min(((own ^ other) % 2**_BITS).bit_count() for other in centres)))
 
-    votes = [F.sum((2 * F.bit_get("signature", F.lit(bit)) - 1) * F.col("count")) for bit in range(_BITS)]
+    bits = F.explode(F.sequence(F.lit(0), F.lit(_BITS - 1))).alias("bit")
+    majority = F.sum((2 * F.bit_get("signature", "bit") - 1) * F.col("count")) > 0
     for _ in range(MAX_STEPS):
-        before = list(centres)
-        for number, *tallies in signatures.groupBy(_nearest(centres)).agg(*votes).collect():
-            unsigned = sum(1 << bit for bit, tally in enumerate(tallies) if tally > 0)
-            centres[number - 1] = int.from_bytes(unsigned.to_bytes(8, "big"), "big", signed=True)
+        before, votes = list(centres), signatures.withColumn("topic", _nearest(centres)).select("*", bits)
+        for topic, bit, is_set in votes.groupBy("topic", "bit").agg(majority).collect():
+            # The highest bit is the sign.
+            mask = 1 << bit if bit < _BITS - 1 else -1 << bit
+            centres[topic - 1] = centres[topic - 1] & ~mask | mask * is_set
         if centres == before:
             break
     return centres
