@@ -81,11 +81,11 @@ def text_fields(records: DataFrame, reserved: Iterable[str]) -> dict[str, Column
     a post's own columns or with the ``reserved`` ones.
     """
     places = records.select(F.posexplode(F.map_keys("fields"))).groupBy("col").agg(F.min("pos"))
-    names = [name for name, _ in sorted(collect_small(places, "The list of fields", MAX_COLUMNS), key=lambda r: r[::-1])]
+    listed = collect_small(places, "The list of fields", MAX_COLUMNS)
     taken, columns = {*POSTS.names, *reserved, ""}, {}
-    for name in names:
+    for name, _ in sorted(listed, key=lambda row: row[::-1]):
         spellings = itertools.chain([name], (f"{name}_{number}" for number in itertools.count(2)))
-        free = name if name in POSTS.names else next(spelling for spelling in spellings if spelling.lower() not in taken)
+        free = name if name in POSTS.names else next(other for other in spellings if other.lower() not in taken)
         taken.add(free.lower())
         columns[free] = F.nullif(field_text(name), F.lit("")).alias(free)
     return columns
@@ -93,8 +93,8 @@ def text_fields(records: DataFrame, reserved: Iterable[str]) -> dict[str, Column
 
 def _from_records(opened: OpenFiles, scratch: Scratch) -> DataFrame:
     # The window sees one row per file, which is no more than Spark's own listing holds.
-    earlier = F.sum("records").over(Window.orderBy("file_name")) - F.col("records")
-    placed = lookup(opened.records, opened.files.select("file_id", earlier.alias("earlier")), ["file_id"], ["record_no"])
+    earlier = (F.sum("records").over(Window.orderBy("file_name")) - F.col("records")).alias("earlier")
+    placed = lookup(opened.records, opened.files.select("file_id", earlier), ["file_id"], ["record_no"])
     order = (F.col("earlier") + F.col("record_no")).alias(_FILE_ORDER)
     stored = scratch.keep(scratch.store(placed.select(order, *text_fields(opened.records, [_FILE_ORDER]).values())))
     rows, columns = spread(stored, _FILE_ORDER), _declared(stored.drop(_FILE_ORDER), parse_field)
