@@ -69,9 +69,20 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, r
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """The document with the least ``doc_id`` of each group, and those without an id. A repeated row stays once."""
-    groups = near_duplicate_groups(docs, shingle_words, radius)
-    later = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    stays = F.bool_and((F.col("doc_id") == F.col("component_id")) | F.isnull("doc_id")).alias("stays")
+    with Scratch(docs.sparkSession) as scratch:
+        groups = near_duplicate_groups(docs, shingle_words, radius)
+        ids = groups.groupBy("doc_id").agg(stays, F.count("*").alias("rows"))
+        unusual, totals = scratch.store_and_measure(ids.where("NOT stays OR rows > 1"), repeated=F.count_if("stays"))
+        scratch.keep(unusual)
+
+    def matched(listed: DataFrame, how: str) -> DataFrame:
+        keys = broadcast_if_small(listed.select("doc_id"))
+        return docs.join(keys, docs["doc_id"].eqNullSafe(keys["doc_id"]), how)
+
+    # Only the rows of an id that stays and is repeated are compared by their texts.
+    single, repeated = matched(unusual, "left_anti"), matched(unusual.where("stays"), "left_semi")
+    return single.union(repeated.dropDuplicates(["doc_id", "text"])) if totals["repeated"] else single
 
 
 def link_fingerprints(fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
