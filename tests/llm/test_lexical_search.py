@@ -11,6 +11,7 @@ from postvigil.llm.dual_tree import DualTreeSearch, Vectors
 from postvigil.llm.lexical_search import Bm25, search
 from tests.llm.support import (
     ODD_TEXTS,
+    by_sql,
     documents,
     frame,
     odd_rows,
@@ -19,7 +20,7 @@ from tests.llm.support import (
     with_clashing_columns,
     write_corpus,
 )
-from tests.support import read_table, tuples
+from tests.support import assert_same_rows, read_table, tuples
 
 
 def plain_search(docs, items, hits=50):
@@ -109,3 +110,7 @@ def test_an_empty_side_gives_no_rows(spark, tmp_path, tables):
 
 def test_length_factors_are_exact_in_a_corpus_of_any_size():
     assert Bm25().length_factors(np.array([10**8]), 10**11, 10**14).tolist() == [5_000_050]
+
+
+def test_the_query_matches_its_sql(spark, samples):
+    assert_same_rows(benchmark_search(spark, samples / "sf0.01"), by_sql(samples / "sf0.01", "best_bm25_documents"))

@@ -41,7 +41,8 @@ def plain_spans(text):
         luhn = sum(digit if place % 2 == 0 else 2 * digit - 9 * (digit > 4) for place, digit in enumerate(digits))
         if kind == "ip":
             return max(map(int, match.split("."))) <= 255
-        return {"email": True, "card": 14 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 10 <= len(digits) <= 15}[kind]
+        checks = {"email": True, "card": 14 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 10 <= len(digits) <= 15}
+        return checks[kind]
 
     found = [(k, *m.span()) for k, form in PLAIN_FORMS.items() for m in re.finditer(form, text) if passes(k, m[0])]
     return sorted(found, key=lambda span: span[1])
@@ -97,7 +98,9 @@ def test_the_gradient_is_observed_less_expected_counts():
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from([*"a@@..+-_( 019é", "255", "256", "4111 1111", "11111111", "b.c", "1.2.3"]), max_size=25))
+@given(st.lists(
+    st.sampled_from([*"a@@..+-_( 019é", "255", "256", "4111 1111", "11111111", "b.c", "1.2.3"]), max_size=25
+))
 def test_the_linear_patterns_match_like_the_plain_ones(pieces):
     text = "".join(pieces)
     assert sorted((span for span, passes in find_matches(text) if passes), key=lambda s: s.start) == plain_spans(text)
