@@ -60,7 +60,8 @@ def test_a_busy_community_is_split_and_a_listing_opens_no_other_files(spark, mak
 
     listing = stored_listing(spark, f"{tmp_path}/store", communities=["Small3"], output_dir=f"{tmp_path}/small")
     expected = by_definition(tables, "listing_top_posts")
-    assert_same_rows(listing.select(*LISTED), [r for r in expected if (r["horizon"], r["subreddit"]) == ("week", "small3")])
+    wanted = [r for r in expected if (r["horizon"], r["subreddit"]) == ("week", "small3")]
+    assert_same_rows(listing.select(*LISTED), wanted)
     assert {"odd2", "odd3"} < {post_id for post_id, in tuples(listing, "id")}
     [usage] = csv.DictReader(next(Path(tmp_path).glob("small/listing_usage.csv/*.csv")).read_text().splitlines())
     assert {name: int(value) for name, value in usage.items()} == {

@@ -60,7 +60,9 @@ def test_a_long_alias_matches_and_changes_no_other_mention(spark, data_dir, make
     town, society = "Old Upper Zor by the Sea", "Friends of the Zor Falls Trail"
     tables = make_tables(
         posts=[*read_table(data_dir, "posts"), post(-1, f"{town}, {society} or Old Upper Zor by")],
-        gazetteer=[*read_table(data_dir, "gazetteer"), {"alias": town, "kind": "GPE"}, {"alias": society, "kind": "ORG"}],
+        gazetteer=[
+            *read_table(data_dir, "gazetteer"), {"alias": town, "kind": "GPE"}, {"alias": society, "kind": "ORG"}
+        ],
         geocodes=[{"location": town, "latitude": 1.0, "longitude": 2.0, "full_address": "Zorland"}],
     )
     usual = sorted(tuple(row.values()) for row in by_definition(data_dir, "location_mentions"))
@@ -72,7 +74,9 @@ def test_addresses_are_found_in_any_case_and_without_their_postcodes(spark, make
     addresses = ["Zor, Vale, 12345, Zorland", "Zor, Vale, Élan", "Vale, Zorland", "Zorland, Far East", "Zor"]
     tables = make_tables(
         posts=[post(1, "ZOR (vale) zorland, far east"), post(2, "vale, elan", title="Zor"), post(3, "Zor")],
-        geocodes=[dict(location=f"n{i}", latitude=0.0, longitude=0.0, full_address=a) for i, a in enumerate(addresses * 2)],
+        geocodes=[
+            dict(location=f"n{i}", latitude=0.0, longitude=0.0, full_address=a) for i, a in enumerate(addresses * 2)
+        ],
     )
     assert tuples(address_mentions(spark, tables)) == [
         (1, 0, 3, "zor vale zorland", 1, addresses[0]),
@@ -124,7 +128,9 @@ def test_propagation_finds_the_best_choice_on_links_without_cycles(spark):
 
     def shortfalls(chosen):
         trees = range(0, len(regions), size)
-        best = {first: max(worth(first, c) for c in itertools.product(*regions[first : first + size])) for first in trees}
+        best = {
+            first: max(worth(first, c) for c in itertools.product(*regions[first : first + size])) for first in trees
+        }
         return sum(worth(first, chosen[first : first + size]) < best[first] for first in trees)
 
     assert shortfalls(choose(spark, regions, links)) == 0
@@ -148,11 +154,11 @@ def test_two_names_that_hold_each_other_in_the_wrong_place_both_move(spark, make
         ("Aa", 2, 5, 0, 1, 7, True), ("Bb", 2, 5, 0, 2, 7, True), ("Cc", 1, 0, 0, 0, 4, False),
         ("Dd", 2, 0, 0, 50, 0, False),
     ]
-    assert [(row["location"], row["mentions"], row["full_address"]) for row in read_csv(out / "location_report.csv")] == [
+    assert [(r["location"], r["mentions"], r["full_address"]) for r in read_csv(out / "location_report.csv")] == [
         ("Aa", "12", "at 1.0"), ("Bb", "7", "at 2.0"), ("Cc", "4", "at 0.0"), ("Dd", "1", "at 50.0"),
     ]
     points = Counter(float(row["longitude"]) for row in read_csv(out / "heat_points.csv"))
-    moves = {row["location"]: (row["stored_longitude"], row["longitude"]) for row in read_csv(out / "moved_locations.csv")}
+    moves = {r["location"]: (r["stored_longitude"], r["longitude"]) for r in read_csv(out / "moved_locations.csv")}
     assert points == {1: 12, 2: 7, 0: 4, 50: 1} and moves == {"Aa": ("100.0", "1.0"), "Bb": ("101.0", "2.0")}
     assert scratch_tables(spark) <= before
 
@@ -168,7 +174,9 @@ def test_no_repaired_name_could_do_better_alone(spark, samples):
         company[point["row_id"]].add(point["location"])
     for one, other in (pair for names in company.values() for pair in itertools.permutations(names, 2)):
         links[one][other] += 1
-    stored, chosen = ({r["location"]: (r["latitude"], r["longitude"]) for r in own} for own in (points, result.values()))
+    stored, chosen = (
+        {r["location"]: (r["latitude"], r["longitude"]) for r in own} for own in (points, result.values())
+    )
 
     def support(name, position, positions):
         return sum(posts for other, posts in links[name].items() if is_near(position, positions[other]))

@@ -137,7 +137,8 @@ def test_the_field_report_counts_what_python_finds(spark, data_dir, tmp_path):
 
     seen, expected_records, set_aside = defaultdict(list), {}, []
     for file in read_table(data_dir, "post_files"):
-        (status, records), file_format = plain_records(file["file_name"], file["body"]), file["file_name"].split(".")[-1]
+        status, records = plain_records(file["file_name"], file["body"])
+        file_format = file["file_name"].split(".")[-1]
         set_aside += [(file["file_id"], status)] * (status != "ok")
         for number, record in enumerate(records):
             expected_records[file["file_id"], number] = record

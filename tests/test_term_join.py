@@ -30,7 +30,9 @@ def test_over_a_hundred_thousand_terms_match_as_by_brute_force(spark, monkeypatc
     planted = [text[5:45] for text in texts[:50]]
     terms = [*random_texts(2, 180_000, 1, 20), *planted, *(term + "x" for term in planted), "a" * 40, "😔", "", None]
     wanted = {term.lower() for term in terms if term}
-    expected = sorted((i, term) for i, text in enumerate(texts) for term in substrings((text or "").lower(), 41) & wanted)
+    expected = sorted(
+        (i, term) for i, text in enumerate(texts) for term in substrings((text or "").lower(), 41) & wanted
+    )
     assert len(wanted) > 100_000 and len(expected) > 50_000
 
     rows = spark.createDataFrame(pa.table({"row_id": range(len(texts)), "text": texts}))
