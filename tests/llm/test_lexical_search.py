@@ -113,4 +113,5 @@ def test_length_factors_are_exact_in_a_corpus_of_any_size():
 
 
 def test_the_query_matches_its_sql(spark, samples):
-    assert_same_rows(benchmark_search(spark, samples / "sf0.01"), by_sql(samples / "sf0.01", "best_bm25_documents"))
+    corpus = samples / "sf0.01"
+    assert_same_rows(queries.benchmark_search(spark, corpus), by_sql(corpus, "best_bm25_documents"))
