@@ -101,8 +101,13 @@ def test_random_bodies_read_as_python_reads_them(spark, make_tables):
         assert opened_records(opened) == {name: plain_records(name, body) for name, body in files.items()}
 
 
-@pytest.mark.parametrize("start, line_end, last_end", [("", "\r\n", "\r\n"), ("\ufeff", "\n\n", "")])
-def test_many_tasks_import_one_file_with_exact_offsets(spark, tmp_path, small_pieces, start, line_end, last_end):
+# With the smallest pieces, every record straddles a cut and is shuffled, so shuffle partitions are small as well.
+@pytest.mark.parametrize("start, line_end, last_end, piece_bytes, least_shuffled", [
+    ("", "\r\n", "\r\n", 7, "2000"), ("\ufeff", "\n\n", "", 7, "2000"), ("", "\n", "", record_scan.PIECE_BYTES, "1m"),
+])
+def test_many_tasks_import_one_file_with_exact_offsets(
+    spark, tmp_path, small_pieces, monkeypatch, start, line_end, last_end, piece_bytes, least_shuffled
+):
     def field(text):
         return '"' + text.replace('"', '""') + '"' if re.search('^"|[,\r\n]', text) else text
 
@@ -115,7 +120,9 @@ def test_many_tasks_import_one_file_with_exact_offsets(spark, tmp_path, small_pi
         body += f"{number},{field(text)},x"
     (tmp_path / "in[1].csv").write_bytes((body + last_end).encode())
     before = scratch_tables(spark)
-    posts = import_file(spark, f"{tmp_path}/in[1].csv", output_dir=f"{tmp_path}/out")
+    monkeypatch.setattr(record_scan, "PIECE_BYTES", piece_bytes)
+    with temporarily(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", least_shuffled):
+        posts = import_file(spark, f"{tmp_path}/in[1].csv", output_dir=f"{tmp_path}/out")
     assert posts.columns == ["record_no", "byte_offset", *POSTS.names, "Content_2"]
     assert tuples(posts, "record_no", "byte_offset", "likes", "content", "Content_2") == expected
     assert len(posts.inputFiles()) > 4 and scratch_tables(spark) <= before
