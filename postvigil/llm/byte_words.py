@@ -48,12 +48,17 @@ class ByteWords:
 
     def keys(self) -> np.ndarray:
         """A 64-bit hash of each word. Every eight bytes are scrambled together with their distance from the end."""
-        sizes = np.diff(self.offsets) - 1
-        word, chunk = unroll(-(-sizes // 8))
-        left, padded = sizes[word] - 8 * chunk, self.data.tobytes() + bytes(8)
-        values = np.ndarray(len(self.data), "<u8", padded, strides=(1,))[self.offsets[word] + 8 * chunk]
-        values <<= (64 - 8 * np.minimum(left, 8)).view(np.uint64)
-        return np.add.reduceat(scramble(values, left), np.flatnonzero(chunk == 0))
+        windows = np.ndarray(len(self.data), "<u8", self.data.tobytes() + bytes(8), strides=(1,))
+
+        def chunks(begins: np.ndarray, left: np.ndarray) -> np.ndarray:
+            return scramble(windows[begins] << (64 - 8 * np.minimum(left, 8)).view(np.uint64), left)
+
+        starts, sizes = self.offsets[:-1], np.diff(self.offsets) - 1
+        keys, long = chunks(starts, sizes), np.flatnonzero(sizes > 8)
+        which, further = unroll((sizes[long] - 1) // 8)
+        word, skipped = long[which], 8 * (further + 1)
+        np.add.at(keys, word, chunks(starts[word] + skipped, sizes[word] - skipped))
+        return keys
 
 
 def words_of(text: Column | str) -> Column:
