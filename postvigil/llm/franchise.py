@@ -6,12 +6,15 @@ Gibbs sweep reseats all dishes of the word restaurants in parallel, and then tho
 
 Nothing is pruned, so the model grows with the corpus and stays distributed. Both tables have a parcel per bucket:
 
-* ``words`` has every word of the training texts, known by a 64-bit hash. ``count`` and ``tables`` are the customers
-  and tables of its own restaurant, and ``root_customers`` and ``root_tables`` those of it as a dish of the root.
+* ``words`` has every word of the training texts. ``count`` and ``tables`` are the customers and tables of its own
+  restaurant, and ``root_customers`` and ``root_tables`` those of it as a dish of the root.
 * ``pairs`` has ``customers`` and ``tables`` of each pair. One that was seen once has a table to itself in every
-  seating, so it isn't stored but counted again when texts are scored.
+  seating, so it is stored only if a second block of the corpus needs to hear of it.
 
 Whatever depends on the seating is a list with one value per kept sweep, the latest last.
+
+In both tables a word goes by a short name: the leading bits of its hash, and its rank among the words that share
+them. Names are unique, compress to about three bytes, and don't depend on how the tables are split.
 """
 
 from __future__ import annotations
@@ -26,51 +29,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postvigil.functions.columns import zero_if_null
-from postvigil.llm.arrays import Groups, bucket_of, changes, scramble
-from postvigil.llm.byte_words import BETWEEN_BLANKS, read_words
-from postvigil.llm.parcels import PARCEL_COLUMNS, Layout, Records, Route, buckets_for, gathered, select
+from postvigil.llm.arrays import Groups, bucket_of, scramble
+from postvigil.llm.feeds import RETURN_ADDRESS, Feed, note_readers, return_address
+from postvigil.llm.parcels import PARCEL_COLUMNS, Layout, Records, Route, buckets_for, by_bucket, each_row, shared_out
 from postvigil.llm.seating import PitmanYor
+from postvigil.llm.token_blocks import VOCABULARY, Block, TokenBlocks
 from postvigil.sources.scratch import Scratch
 
-# The token that ends a text, and the context of a text's first word.
-END = 0
-
 _SEATING = ("tables", "root_customers", "root_tables")
-
-# The usual size of a word with its space, from which the number of buckets is chosen.
-_TOKEN_BYTES = 6
-
-
-def read_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
-    """Every token of ``text`` as a ``word`` with its ``context``, and with ``row_key`` and ``training`` of its row."""
-    last = END
-    for batch in filter(len, batches):
-        keys, training = batch["row_key"].to_numpy().view(np.uint64), batch["training"].to_numpy(zero_copy_only=False)
-        for tokens, rows in _with_ends(batch["text"]):
-            context, last = np.insert(tokens[:-1], 0, last), tokens[-1]
-            yield Records(context=context, word=tokens, row_key=keys[rows], training=training[rows])
-
-
-def _with_ends(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Bounded lots of tokens and their rows. A text is ended once a later one has a word, or none is left."""
-    ended = 0
-    for words in read_words(texts, folding=BETWEEN_BLANKS):
-        if len(words.row):
-            ending, ended = np.arange(ended, words.row[-1]), words.row[-1]
-            places = np.searchsorted(words.row, ending, "right")
-            yield np.insert(words.keys(), places, END), np.insert(words.row, places, ending)
-    yield np.full(len(texts) - ended, END, np.uint64), np.arange(ended, len(texts))
+_TABLE_COLUMNS = f"{PARCEL_COLUMNS}, readers binary"
+_LEADING_BITS, _RANK_BITS = 24, 32
 
 
 def open_franchise(
-    texts: DataFrame, samples: int, strength: float, scratch: Scratch
+    blocks: TokenBlocks, samples: int, strength: float, scratch: Scratch
 ) -> tuple[Franchise, DataFrame, DataFrame]:
-    """The franchise of the training texts with its ``words`` and ``pairs``, every customer at a table of their own."""
-    size = texts.agg(F.sum(zero_if_null(F.octet_length("text")) + _TOKEN_BYTES)).first()[0] or 0
-    buckets, training = buckets_for(size // _TOKEN_BYTES), texts.where("training")
-    words, totals = _store(_count_words(training, buckets, samples), scratch)
-    pairs, rare = _store(_count_pairs(training, buckets, samples), scratch)
+    """The franchise of the training texts with its ``words`` and ``pairs``, every customer at a table of their own.
+
+    The ``readers`` of both tables are the blocks.
+    """
+    shelves, buckets = buckets_for(blocks.n_words), buckets_for(blocks.n_tokens)
+    words, totals = _store(_count_words(blocks, shelves, samples), scratch)
+    pairs, rare = _store(_count_pairs(blocks, words, buckets, samples), scratch)
     franchise = Franchise(
+        shelves=shelves,
         buckets=buckets,
         tokens=totals["tokens"],
         vocabulary=totals["vocabulary"],
@@ -82,10 +64,24 @@ def open_franchise(
     return franchise, words, pairs
 
 
+def word_fields(samples: int) -> dict[str, str]:
+    """What the model knows about a word."""
+    return {"count": "i8", **dict.fromkeys(_SEATING, f"({samples},)i8")}
+
+
+def pair_fields(samples: int) -> dict[str, str]:
+    """What the model knows about a pair."""
+    return {"customers": "i8", "tables": f"({samples},)i8"}
+
+
 @dataclass(frozen=True)
 class Franchise:
-    """The few numbers of the model that every task needs, and the steps that work on its tables."""
+    """The few numbers of the model that every task needs, and the steps that work on its tables.
+
+    ``words`` is split into ``shelves``, and ``pairs`` into ``buckets``.
+    """
 
+    shelves: int
     buckets: int
     tokens: int
     vocabulary: int
@@ -114,33 +110,60 @@ class Franchise:
         own = words.root_customers[:, sample], words.root_tables[:, sample]
         return self.root.predict(*own, self.root_customers[sample], self.root_tables[sample], 1 / (self.vocabulary + 1))
 
-    def reseat_pairs(self, pairs: DataFrame, words: DataFrame, seed: int) -> DataFrame:
-        """``pairs`` with a new seating of every word's restaurant."""
+    def sample(
+        self, words: DataFrame, pairs: DataFrame, sweeps: int, seed: int, scratch: Scratch
+    ) -> tuple[Franchise, DataFrame, DataFrame]:
+        """The franchise, ``words`` and ``pairs`` after some Gibbs sweeps. Both tables keep their ``readers``."""
+        model, seated_words = self._reseat_root(pairs, words, seed << 16, scratch)
+        seated_pairs = pairs.select("bucket", "parcel")
+        for sweep in range(1, sweeps + 1):
+            superseded = seated_words, seated_pairs
+            seated_pairs = scratch.store(model._reseat_pairs(seated_pairs, seated_words, seed << 16 | sweep))
+            model, seated_words = model._reseat_root(seated_pairs, seated_words, seed << 16 | sweep, scratch)
+            scratch.release(*superseded)
+        return model, _with_readers(seated_words, words, self.shelves), _with_readers(seated_pairs, pairs, self.buckets)
+
+    def _reseat_pairs(self, pairs: DataFrame, words: DataFrame, seed: int) -> DataFrame:
+        """``pairs`` with a new seating of every word's restaurant. Its buckets are the readers of ``words``."""
+        feed = Feed(self.buckets, tables="i8", root_customers="(1,)i8", root_tables="(1,)i8")
+
+        def latest(parcel: bytes) -> Records:
+            own = self.word_layout.unpack(parcel)
+            return Records(
+                tables=own.tables[:, -1], root_customers=own.root_customers[:, -1:], root_tables=own.root_tables[:, -1:]
+            )
 
         def reseat(rows: pa.Table, answers: pa.Table) -> pa.Table:
             own = self.pair_layout.unpack(rows)
-            known, context, word = self.read_answers(own, answers)
-            other_tables, parent = known.tables[context, -1] - own.tables[:, -1], self.root_probability(known, -1)[word]
+            names, context, word = _vocabulary(own)
+            known = feed.read(answers, len(names))
+            other_tables, parent = known.tables[context] - own.tables[:, -1], self.root_probability(known, -1)[word]
             drawn = self.restaurants.reseat(own.customers, other_tables, parent, scramble(own.context, own.word, seed))
             own.tables = np.c_[own.tables[:, 1:], drawn]
-            return _row(rows["bucket"][0], self.pair_layout.pack(**vars(own)))
+            return _row(rows["bucket"][0], parcel=self.pair_layout.pack(**vars(own)))
 
-        answers = self.look_up(pairs, self.pair_layout, words)
-        return pairs.groupBy("bucket").cogroup(answers.groupBy("bucket")).applyInArrow(reseat, PARCEL_COLUMNS)
+        answers = by_bucket(feed.publish(words, latest), self.buckets)
+        return by_bucket(pairs, self.buckets).cogroup(answers).applyInArrow(reseat, PARCEL_COLUMNS)
 
-    def reseat_root(
+    def _reseat_root(
         self, pairs: DataFrame, words: DataFrame, seed: int, scratch: Scratch
     ) -> tuple[Franchise, DataFrame]:
-        """Send the latest tables of ``pairs`` to the root as its customers, seat those, and store the new ``words``."""
-        route = Route(self.buckets, word="u8", as_context="i8", as_dish="i8")
+        """Send the latest tables of ``pairs`` to the root as its customers, seat those, and store the new ``words``.
+
+        A bucket that reports on a word becomes its reader, so the next sweep needs no requests.
+        """
+        route = Route(self.shelves, word="i8", as_context="i8", as_dish="i8", **RETURN_ADDRESS)
 
         def send_sharers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             """Per word, how many customers of its restaurant, and how many of its dish, opened no table."""
-            for own in self.unpack_pairs(batches):
-                (keys, *sides), sharing = _vocabulary(own), own.customers - own.tables[:, -1]
-                as_context, as_dish = (np.bincount(side, sharing, len(keys)) for side in sides)
-                shelves = _shelf(keys, self.buckets)
-                yield from route.send(shelves, word=keys, as_context=as_context, as_dish=as_dish).to_batches()
+            for row in each_row(batches):
+                own = self.pair_layout.unpack(row["parcel"])
+                (names, *sides), sharing = _vocabulary(own), own.customers - own.tables[:, -1]
+                as_context, as_dish = (np.bincount(side, sharing, len(names)) for side in sides)
+                address = return_address(row["bucket"], np.arange(len(names)))
+                shelves = _shelf(names >> _RANK_BITS, self.shelves)
+                parcels = route.send(shelves, word=names, as_context=as_context, as_dish=as_dish, **address)
+                yield from parcels.to_batches()
 
         def reseat(rows: pa.Table, arrived: pa.Table) -> pa.Table:
             own, sharers = self.word_layout.unpack(rows), route.unpack(arrived)
@@ -154,125 +177,126 @@ class Franchise:
             drawn = self.root.reseat(customers, other_tables, uniform, scramble(own.word, seed))
             for name, latest in zip(_SEATING, (tables, customers, drawn)):
                 setattr(own, name, np.c_[getattr(own, name)[:, 1:], latest])
-            parcel = self.word_layout.pack(**vars(own))
-            return _row(rows["bucket"][0], parcel, root_customers=customers.sum(), root_tables=drawn.sum())
+            return _row(
+                rows["bucket"][0],
+                parcel=self.word_layout.pack(**vars(own)),
+                readers=note_readers(sharers, found, np.ones(len(own.word), bool)),
+                root_customers=customers.sum(),
+                root_tables=drawn.sum(),
+            )
 
-        met = words.groupBy("bucket").cogroup(route.arrivals(pairs.mapInArrow(send_sharers, PARCEL_COLUMNS)))
-        columns = f"{PARCEL_COLUMNS}, root_customers long, root_tables long"
+        sent = route.delivered(pairs.select("bucket", "parcel").mapInArrow(send_sharers, PARCEL_COLUMNS))
+        met = by_bucket(words.select("bucket", "parcel"), self.shelves).cogroup(by_bucket(sent, self.shelves))
+        columns = f"{_TABLE_COLUMNS}, root_customers long, root_tables long"
         reseated, totals = _store(met.applyInArrow(reseat, columns), scratch)
         return replace(self, **{name: [*getattr(self, name)[1:], total] for name, total in totals.items()}), reseated
 
-    def look_up(self, parcels: DataFrame, layout: Layout, words: DataFrame) -> DataFrame:
-        """Parcels that give each bucket of pairs the rows of ``words`` it needs. It asks once per different word."""
-
-        def ask(key: tuple, rows: pa.Table) -> pa.Table:
-            own = layout.unpack(rows)
-            keys = np.sort(np.r_[own.context, own.word])
-            keys = keys[changes(keys)]
-            asker, number = np.full(len(keys), key[0].as_py()), np.arange(len(keys))
-            return self._questions.send(_shelf(keys, self.buckets), word=keys, asker=asker, number=number)
-
-        def answer(rows: pa.Table, questions: pa.Table) -> pa.Table:
-            own, asked = self.word_layout.unpack(rows), self._questions.unpack(questions)
-            found = pd.Index(own.word).get_indexer(asked.word)
-            known = select(asked, found >= 0)
-            return self._answers.send(known.asker, number=known.number, **vars(select(own, found[found >= 0])))
-
-        questions = self._questions.arrivals(parcels.groupBy("bucket").applyInArrow(ask, PARCEL_COLUMNS))
-        answers = words.groupBy("bucket").cogroup(questions).applyInArrow(answer, PARCEL_COLUMNS)
-        return self._answers.delivered(answers)
-
-    def read_answers(self, pairs: Records, answers: pa.Table) -> tuple[Records, np.ndarray, np.ndarray]:
-        """The rows of the different words of ``pairs``, zero for unknown ones, and each pair's two row numbers."""
-        keys, context, word = _vocabulary(pairs)
-        answered, known = self._answers.unpack(answers), {}
-        for name in ("count", *_SEATING):
-            known[name] = np.zeros(len(keys), self._answers.types[name])
-            known[name][answered.number] = getattr(answered, name)
-        return Records(**known), context, word
-
-    def unpack_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
-        """The records in some rows of ``pairs``, lot by lot."""
-        return gathered(self.pair_layout.unpack(parcel.as_py()) for batch in batches for parcel in batch["parcel"])
-
-    @property
-    def _questions(self) -> Route:
-        return Route(self.buckets, word="u8", asker="i8", number="i4")
 
-    @property
-    def _answers(self) -> Route:
-        return Route(self.buckets, number="i4", count="i8", **dict.fromkeys(_SEATING, f"({self.samples},)i8"))
+def _count_words(blocks: TokenBlocks, shelves: int, samples: int) -> DataFrame:
+    """Per shelf, its sorted words and their readers, ``tokens`` and number, and how many occur once and twice."""
+    route = Route(shelves, word="u8", count="i4", **RETURN_ADDRESS)
 
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in each_row(batches):
+            own = VOCABULARY.unpack(row["vocabulary"])
+            address = return_address(row["bucket"], np.arange(len(own.word)))
+            yield from route.send(_shelf(_leading(own.word), shelves), **vars(own), **address).to_batches()
 
-def _word_layout(samples: int) -> Layout:
-    return Layout(word="u8", count="i8", **dict.fromkeys(_SEATING, f"({samples},)i8"))
+    def add_up(key: tuple, parcels: pa.Table) -> pa.Table:
+        offered = route.unpack(parcels)
+        wanted, hashes = pd.factorize(offered.word, sort=True)
+        totals = np.bincount(wanted, offered.count).astype(np.int64)
+        trained = totals > 0
+        counts = totals[trained]
+        seating = dict(zip(_SEATING, np.repeat([counts, counts, np.ones_like(counts)], samples, axis=1)))
+        return _row(
+            key[0],
+            parcel=_word_layout(samples).pack(word=_names(hashes[trained]), count=counts, **seating),
+            readers=note_readers(offered, wanted, trained),
+            tokens=counts.sum(),
+            vocabulary=len(counts),
+            once=(counts == 1).sum(),
+            twice=(counts == 2).sum(),
+        )
+
+    offers = route.delivered(blocks.table.select("bucket", "vocabulary").mapInArrow(offer, PARCEL_COLUMNS))
+    columns = f"{_TABLE_COLUMNS}, tokens long, vocabulary long, once long, twice long"
+    return by_bucket(offers, shelves).applyInArrow(add_up, columns)
+
+
+def _count_pairs(blocks: TokenBlocks, words: DataFrame, buckets: int, samples: int) -> DataFrame:
+    """Per bucket, its pairs and their readers, and how many pairs occur ``once`` and ``twice``."""
+    naming = Feed(blocks.buckets, word="i8")
+    route = Route(buckets, context="i8", word="i8", customers="i4", **RETURN_ADDRESS)
+
+    def offer(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        block = Block(rows)
+        names = naming.read(answers, block.n_words).word
+        # A word that no training text has gets no name, and its pairs have no customers anywhere.
+        numbers = np.flatnonzero((names > 0)[block.context] & (names > 0)[block.word])
+        own = {"context": names[block.context[numbers]], "word": names[block.word[numbers]]}
+        address = return_address(block.bucket, numbers)
+        return route.send(bucket_of(buckets, *own.values()), **own, customers=block.customers[numbers], **address)
 
+    def add_up(key: tuple, parcels: pa.Table) -> pa.Table:
+        offered = route.unpack(parcels)
+        groups = Groups(offered.context, offered.word)
+        counts = groups.reduce(np.add, offered.customers.astype(np.int64))
+        kept = (counts > 1) | (counts == 1) & (groups.sizes > 1)
+        own = {"context": offered.context[groups.firsts[kept]], "word": offered.word[groups.firsts[kept]]}
+        return _row(
+            key[0],
+            parcel=_pair_layout(samples).pack(**own, customers=counts[kept], tables=np.repeat(counts[kept], samples)),
+            readers=note_readers(offered, groups.numbers(), kept),
+            once=(counts == 1).sum(),
+            twice=(counts == 2).sum(),
+        )
 
-def _pair_layout(samples: int) -> Layout:
-    return Layout(context="u8", word="u8", customers="i8", tables=f"({samples},)i8")
+    named = by_bucket(naming.publish(words, _word_layout(samples).unpack), blocks.buckets)
+    offers = route.delivered(blocks.grouped().cogroup(named).applyInArrow(offer, PARCEL_COLUMNS))
+    return by_bucket(offers, buckets).applyInArrow(add_up, f"{_TABLE_COLUMNS}, once long, twice long")
 
 
-def _shelf(words: np.ndarray, buckets: int) -> np.ndarray:
-    """The bucket of each word. Buckets are ranges of hashes, so sorted words go to each in one stretch."""
-    return (words >> 33).view(np.int64) * buckets >> 31
+def _with_readers(seated: DataFrame, counted: DataFrame, buckets: int) -> DataFrame:
+    readers = shared_out(counted.select("bucket", "readers"), buckets)
+    return shared_out(seated.select("bucket", "parcel"), buckets).join(readers.hint("merge"), "bucket")
 
 
-def _row(bucket: pa.Scalar, parcel: bytes, **figures: int) -> pa.Table:
-    return pa.Table.from_pylist([{"bucket": bucket.as_py(), "parcel": parcel, **figures}])
+def _word_layout(samples: int) -> Layout:
+    return Layout(word="i8", **word_fields(samples))
 
 
-def _store(rows: DataFrame, scratch: Scratch) -> tuple[DataFrame, dict[str, int]]:
-    """The stored parcels, and the totals of the figures beside them."""
-    return scratch.store_and_measure(rows, **{name: zero_if_null(F.sum(name)) for name in rows.columns[2:]})
+def _pair_layout(samples: int) -> Layout:
+    return Layout(context="i8", word="i8", **pair_fields(samples))
 
 
-def _count_words(texts: DataFrame, buckets: int, samples: int) -> DataFrame:
-    """Per bucket, the parcel of its sorted words, their ``tokens`` and number, and how many occur once and twice."""
-    route = Route(buckets, word="u8", count="i8")
+def _leading(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> (64 - _LEADING_BITS)).view(np.int64)
 
-    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lot in gathered(Records(word=lot.word) for lot in read_tokens(batches)):
-            words, counts = np.unique(lot.word, return_counts=True)
-            yield from route.send(_shelf(words, buckets), word=words, count=counts).to_batches()
 
-    def add_up(key: tuple, parcels: pa.Table) -> pa.Table:
-        offered = route.unpack(parcels)
-        words, numbers = np.unique(offered.word, return_inverse=True)
-        counts = np.bincount(numbers, offered.count).astype(np.int64)
-        seating = np.repeat([counts, counts, np.ones_like(counts)], samples, axis=1)
-        parcel = _word_layout(samples).pack(word=words, count=counts, **dict(zip(_SEATING, seating)))
-        once, twice = (counts == 1).sum(), (counts == 2).sum()
-        return _row(key[0], parcel, tokens=counts.sum(), vocabulary=len(words), once=once, twice=twice)
+def _names(hashes: np.ndarray) -> np.ndarray:
+    """The positive, ascending names of a shelf's sorted ``hashes``."""
+    leading = _leading(hashes)
+    ranks = np.arange(1, len(hashes) + 1) - np.searchsorted(leading, leading)
+    return leading << _RANK_BITS | ranks
 
-    offers = route.arrivals(texts.mapInArrow(offer, PARCEL_COLUMNS))
-    return offers.applyInArrow(add_up, f"{PARCEL_COLUMNS}, tokens long, vocabulary long, once long, twice long")
 
+def _shelf(leading: np.ndarray, shelves: int) -> np.ndarray:
+    """Shelves are ranges of the ``leading`` bits of hashes, so sorted words go to each in one stretch."""
+    return leading * shelves >> _LEADING_BITS
 
-def _count_pairs(texts: DataFrame, buckets: int, samples: int) -> DataFrame:
-    """Per bucket, the parcel of its repeated pairs, and how many pairs it has ``once`` and ``twice``."""
-    route = Route(buckets, context="u8", word="u8", customers="i8")
 
-    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lot in gathered(Records(context=lot.context, word=lot.word) for lot in read_tokens(batches)):
-            groups = Groups(lot.context, lot.word)
-            own = select(lot, groups.firsts)
-            home = bucket_of(buckets, own.context, own.word)
-            yield from route.send(home, **vars(own), customers=groups.sizes).to_batches()
+def _row(bucket: pa.Scalar, **columns: bytes | int) -> pa.Table:
+    return pa.Table.from_pylist([{"bucket": bucket.as_py(), **columns}])
 
-    def keep_repeated(key: tuple, parcels: pa.Table) -> pa.Table:
-        offered = route.unpack(parcels)
-        groups = Groups(offered.context, offered.word)
-        counts = groups.reduce(np.add, offered.customers)
-        repeated = select(offered, groups.firsts[counts > 1])
-        repeated.customers = counts[counts > 1]
-        parcel = _pair_layout(samples).pack(**vars(repeated), tables=np.repeat(repeated.customers, samples))
-        return _row(key[0], parcel, once=(counts == 1).sum(), twice=(counts == 2).sum())
 
-    offers = route.arrivals(texts.mapInArrow(offer, PARCEL_COLUMNS))
-    return offers.applyInArrow(keep_repeated, f"{PARCEL_COLUMNS}, once long, twice long")
+def _store(rows: DataFrame, scratch: Scratch) -> tuple[DataFrame, dict[str, int]]:
+    """The stored table, and the totals of the figures beside its parcels."""
+    figures = rows.drop("bucket", "parcel", "readers").columns
+    return scratch.store_and_measure(rows, **{name: zero_if_null(F.sum(name)) for name in figures})
 
 
 def _vocabulary(pairs: Records) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted different words of ``pairs``, and the places of each pair's context and word among them."""
-    numbers, keys = pd.factorize(np.r_[pairs.context, pairs.word], sort=True)
-    return keys, numbers[: len(pairs.word)], numbers[len(pairs.word) :]
+    names, numbers = np.unique(np.r_[pairs.context, pairs.word], return_inverse=True)
+    return names, numbers[: len(pairs.word)], numbers[len(pairs.word) :]

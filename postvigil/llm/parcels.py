@@ -24,6 +24,8 @@ BUCKET_RECORDS = 1_000_000
 # A task splits its records into no more parcels than this.
 FAN_OUT = 1024
 
+_BUCKETS_PER_TASK = 4
+
 # Records as columns: each attribute is an array with one element per record.
 Records = SimpleNamespace
 
@@ -33,6 +35,25 @@ def buckets_for(records: int) -> int:
     return records // BUCKET_RECORDS + 1
 
 
+def shared_out(rows: DataFrame, buckets: int) -> DataFrame:
+    """``rows`` partitioned by ``bucket``, with a few buckets per task however many there are.
+
+    Compressed records are much more work than their bytes suggest, so this isn't left to adaptive execution.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(buckets // _BUCKETS_PER_TASK, min(buckets, cores) * 2), "bucket")
+
+
+def by_bucket(rows: DataFrame, buckets: int) -> GroupedData:
+    """The groups of :func:`shared_out`. Two of them with equal ``buckets`` meet without another shuffle."""
+    return shared_out(rows, buckets).groupBy("bucket")
+
+
+def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of ``batches``, copied one at a time because each may be large."""
+    return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
+
+
 def gathered(pieces: Iterable[Records]) -> Iterator[Records]:
     """Join small lots of records into lots of about ``BUCKET_RECORDS``."""
     held, count = [], 0

@@ -1,23 +1,21 @@
 """Language-model scoring: how probable each text is under a hierarchical Pitman-Yor model of the corpus itself.
 
 The seating of the model is sampled by Gibbs sweeps, and a token's probability is averaged over the last of them.
-Tokens travel to the bucket that has their pair, are scored there, and come back as sums per document.
+Tokens stay in their blocks, and the model sends each block what it knows about that block's words and pairs.
 """
 
 from __future__ import annotations
 
-import functools
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postvigil.llm.arrays import Groups, bucket_of, scramble
-from postvigil.llm.franchise import END, Franchise, open_franchise, read_tokens
-from postvigil.llm.parcels import PARCEL_COLUMNS, Records, Route, concatenate, gathered, select
+from postvigil.llm.arrays import offsets_of
+from postvigil.llm.feeds import Feed
+from postvigil.llm.franchise import Franchise, open_franchise, pair_fields, word_fields
+from postvigil.llm.parcels import Records, by_bucket
+from postvigil.llm.token_blocks import Block, TokenBlocks, cut_blocks
 from postvigil.operators.groups import sum_per_key
 from postvigil.sources.scratch import Scratch
 
@@ -26,14 +24,6 @@ BURN_IN, SAMPLES, STRENGTH = 2, 3, 1.0
 # What the baseline, a model of single words, adds to every count.
 BASELINE_SMOOTHING = 0.1
 
-# Scoring takes the buckets in this many passes, so that only a part of all tokens is in a shuffle at a time.
-SCORING_PASSES = 2
-
-# A pair with more customers than this, per bucket of the model, is known to every task, and its tokens may go to
-# any bucket. There can be no more such pairs than a bucket has tokens, divided by this.
-_FREQUENT_PER_BUCKET = 16
-
-_SUMS = {"ends": "i8", "n_tokens": "i8", "n_known": "i8", "base_score": "f8", "score": "f8"}
 _SUM_COLUMNS = "row_key long, ends long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -60,15 +50,10 @@ def score_texts(
     row_key = F.xxhash64("doc_id", "text").alias("row_key")
     texts = docs.select(row_key, F.lit(training).eqNullSafe(True).alias("training"), "text")
     with Scratch(docs.sparkSession) as scratch:
-        model, words, pairs = open_franchise(texts, samples, strength, scratch)
-        for sweep in range(burn_in + samples):
-            superseded = words, pairs
-            pairs = scratch.store(model.reseat_pairs(pairs, words, seed << 16 | sweep))
-            model, words = model.reseat_root(pairs, words, seed << 16 | sweep, scratch)
-            scratch.release(*superseded)
-        scorer = _Scorer(model, _frequent_pairs(model, pairs))
-        parts = [scratch.store(scorer.sums(texts, pairs, words, turn)) for turn in range(scorer.passes)]
-        sums = scratch.keep(scratch.store(sum_per_key(functools.reduce(DataFrame.union, parts), ["row_key"])))
+        blocks = cut_blocks(texts, scratch)
+        model, words, pairs = open_franchise(blocks, samples, strength, scratch)
+        model, words, pairs = model.sample(words, pairs, burn_in + samples, seed, scratch)
+        sums = scratch.keep(scratch.store(_Scorer(model, blocks.buckets).sums(blocks, words, pairs)))
 
     # Repeated rows have one key, so their sums hold as many ends as there are copies.
     likelihood = F.struct(
@@ -84,80 +69,41 @@ def score_texts(
     return scored.select("docs.*", "sums.likelihood")
 
 
-def _frequent_pairs(model: Franchise, pairs: DataFrame) -> Records:
-    """The pairs whose tokens would crowd their bucket."""
-
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for own in model.unpack_pairs(batches):
-            if (rows := own.customers > _FREQUENT_PER_BUCKET * model.buckets).any():
-                yield pa.record_batch({"parcel": [model.pair_layout.pack(**vars(select(own, rows)))]})
-
-    return model.pair_layout.unpack(pairs.mapInArrow(pick, "parcel binary").toArrow())
-
-
 class _Scorer:
-    """Scores tokens under the kept seatings of a model."""
-
-    def __init__(self, model: Franchise, frequent: Records):
-        self.model, self.frequent, self.passes = model, frequent, min(SCORING_PASSES, model.buckets)
-        self.tokens = Route(model.buckets, context="u8", word="u8", row_key="u8", training="?")
-        self.results = Route(model.buckets, row_key="u8", **_SUMS)
-
-    def sums(self, texts: DataFrame, pairs: DataFrame, words: DataFrame, turn: int) -> DataFrame:
-        """Per ``row_key``, the sums over those of its tokens whose bucket has this ``turn``."""
-        tokens = self.tokens.delivered(texts.mapInArrow(lambda batches: self._offer(batches, turn), PARCEL_COLUMNS))
-        stored = pairs.where(F.col("bucket") % self.passes == turn).select("bucket", "parcel", F.lit(True))
-        answers = self.model.look_up(tokens, self.tokens, words).withColumn("stored", F.lit(False))
-        met = tokens.groupBy("bucket").cogroup(answers.union(stored).groupBy("bucket"))
-        scored = met.applyInArrow(lambda parcels, model_rows: self._score(parcels, model_rows), PARCEL_COLUMNS)
-        return self.results.arrivals(scored).applyInArrow(lambda parcels: self._add_up(parcels), _SUM_COLUMNS)
-
-    def _offer(self, batches: Iterator[pa.RecordBatch], turn: int) -> Iterator[pa.RecordBatch]:
-        crowding = pd.Index(scramble(self.frequent.context, self.frequent.word))
-
-        def due(lot: Records) -> Records:
-            lot.destination = bucket_of(self.model.buckets, lot.context, lot.word)
-            moved = np.flatnonzero(crowding.get_indexer(scramble(lot.context, lot.word)) >= 0)
-            lot.destination[moved] = bucket_of(self.model.buckets, lot.row_key[moved])
-            return select(lot, np.flatnonzero(lot.destination % self.passes == turn))
-
-        for lot in gathered(map(due, read_tokens(batches))):
-            yield from self.tokens.send(**vars(lot)).to_batches()
-
-    def _score(self, parcels: pa.Table, model_rows: pa.Table) -> pa.Table:
-        model, tokens, is_stored = self.model, self.tokens.unpack(parcels), model_rows["stored"].to_numpy()
-        known, context, word = model.read_answers(tokens, model_rows.filter(~is_stored))
-        stored = concatenate([model.pair_layout.unpack(model_rows.filter(is_stored)), self.frequent])
-        pair = _find_pairs(tokens, stored)
-        customers, all_customers, probability = np.r_[stored.customers, 0, 1][pair], known.count[context], 0
+    """Scores blocks of tokens under the kept seatings of a model."""
+
+    def __init__(self, model: Franchise, blocks: int):
+        self.model = model
+        self.words, self.pairs = Feed(blocks, **word_fields(model.samples)), Feed(blocks, **pair_fields(model.samples))
+
+    def sums(self, blocks: TokenBlocks, words: DataFrame, pairs: DataFrame) -> DataFrame:
+        """Per ``row_key``, the sums over its tokens."""
+        about_words = self.words.publish(words, self.model.word_layout.unpack).withColumn("of_pairs", F.lit(False))
+        about_pairs = self.pairs.publish(pairs, self.model.pair_layout.unpack).withColumn("of_pairs", F.lit(True))
+        met = blocks.grouped().cogroup(by_bucket(about_words.union(about_pairs), blocks.buckets))
+        scored = met.applyInArrow(lambda rows, answers: self._score(Block(rows), answers), _SUM_COLUMNS)
+        return sum_per_key(scored, ["row_key"])
+
+    def _score(self, block: Block, answers: pa.Table) -> pa.Table:
+        model, of_pairs = self.model, answers["of_pairs"].to_numpy()
+        words = self.words.read(answers.filter(~of_pairs), block.n_words)
+        pairs = self.pairs.read(answers.filter(of_pairs), len(block.word))
+        baseline = (words.count + BASELINE_SMOOTHING) / (model.tokens + BASELINE_SMOOTHING * (model.vocabulary + 1))
+        per_pair = {
+            "n_known": np.sign(words.count)[block.word],
+            "base_score": np.log10(baseline)[block.word],
+            "score": np.log10(self._predict(block, words, pairs)),
+        }
+        texts, starts = block.texts, offsets_of(block.texts.n_tokens)[:-1]
+        sums = {name: np.add.reduceat(values[block.pair], starts) for name, values in per_pair.items()}
+        return pa.table(dict(row_key=texts.row_key.view(np.int64), ends=texts.ends, n_tokens=texts.n_tokens, **sums))
+
+    def _predict(self, block: Block, words: Records, pairs: Records) -> np.ndarray:
+        """The mean probability of each of the block's pairs. Of those that the model left out, it has all customers."""
+        model, probability = self.model, 0
+        customers, all_customers = np.maximum(pairs.customers, block.customers), words.count[block.context]
         for sample in range(model.samples):
-            tables, all_tables = np.r_[stored.tables[:, sample], 0, 1][pair], known.tables[context, sample]
-            parent = model.root_probability(known, sample)[word]
+            tables, all_tables = np.maximum(pairs.tables[:, sample], customers > 0), words.tables[block.context, sample]
+            parent = model.root_probability(words, sample)[block.word]
             probability += model.restaurants.predict(customers, tables, all_customers, all_tables, parent)
-        baseline = (known.count + BASELINE_SMOOTHING) / (model.tokens + BASELINE_SMOOTHING * (model.vocabulary + 1))
-        sums = _sum_by_row(
-            tokens.row_key,
-            ends=tokens.word == END,
-            n_tokens=np.ones(len(word), bool),
-            n_known=(known.count > 0)[word],
-            base_score=np.log10(baseline)[word],
-            score=np.log10(probability / model.samples),
-        )
-        return self.results.send(bucket_of(model.buckets, sums["row_key"]), **sums)
-
-    def _add_up(self, parcels: pa.Table) -> pa.Table:
-        sums = _sum_by_row(**vars(self.results.unpack(parcels)))
-        return pa.table(sums | {"row_key": sums["row_key"].view(np.int64)})
-
-
-def _find_pairs(tokens: Records, stored: Records) -> np.ndarray:
-    """Each token's row in ``stored``. The two rows after those stand for the pairs seen never and once."""
-    groups, size = Groups(np.r_[stored.context, tokens.context], np.r_[stored.word, tokens.word]), len(stored.word)
-    seen = groups.reduce(np.logical_or, np.r_[np.zeros(size, bool), tokens.training])
-    return groups.spread(np.where(groups.firsts < size, groups.firsts, size + seen))[size:]
-
-
-def _sum_by_row(row_key: np.ndarray, **values: np.ndarray) -> dict[str, np.ndarray]:
-    numbers, keys = pd.factorize(row_key)
-    sums = {name: np.bincount(numbers, values[name], len(keys)).astype(kind) for name, kind in _SUMS.items()}
-    return {"row_key": keys, **sums}
+        return probability / model.samples

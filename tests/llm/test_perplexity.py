@@ -16,6 +16,7 @@ from postvigil.llm.parcels import Records
 from postvigil.llm.perplexity import score_texts
 from postvigil.llm.queries import document_likelihoods
 from postvigil.llm.seating import PitmanYor
+from postvigil.llm.token_blocks import cut_blocks
 from postvigil.sources.scratch import Scratch
 from tests.llm.support import (
     assert_passed_through,
@@ -189,8 +190,8 @@ def test_scores_agree_with_a_sequential_sampler(spark):
 def test_every_table_of_a_word_is_a_customer_of_the_root(spark):
     texts = documents(spark, chatter(80)).selectExpr("doc_id AS row_key", "true AS training", "text")
     with Scratch(spark) as scratch:
-        model, words, pairs = open_franchise(texts, 1, 1.0, scratch)
-        model, words = model.reseat_root(model.reseat_pairs(pairs, words, seed=1), words, 1, scratch)
+        model, words, pairs = open_franchise(cut_blocks(texts, scratch), 1, 1.0, scratch)
+        model, words, _ = model.sample(words, pairs, sweeps=1, seed=1, scratch=scratch)
         seated = model.word_layout.unpack(words.toArrow())
     _, count, tables, root_customers, root_tables = map(np.ravel, vars(seated).values())
     assert tables.sum() == root_customers.sum() == model.root_customers[0] < count.sum() == model.tokens
@@ -209,6 +210,14 @@ def test_scores_are_the_same_however_the_model_is_split(spark, monkeypatch):
     assert scores(documents(spark, chatter(110)).repartition(2)) == pytest.approx(whole)
 
 
+def test_a_held_out_text_changes_no_other_score(spark):
+    def scores(docs):
+        scored = score_texts(documents(spark, docs), F.col("doc_id") < 60, burn_in=0, samples=1)
+        return dict(tuples(scored.where("doc_id < 70"), "doc_id", "likelihood.score"))
+
+    assert scores([*chatter(110), (200, prose(200, 5000))]) == pytest.approx(scores(chatter(70)))
+
+
 def test_no_documents_or_no_training(spark):
     assert score_texts(documents(spark, []), burn_in=0, samples=1).count() == 0
     scored = score_texts(documents(spark, [(1, "a b")]), training=False, burn_in=0, samples=1)
