@@ -46,10 +46,11 @@ def open_franchise(
 ) -> tuple[Franchise, DataFrame, DataFrame]:
     """The franchise of the training texts with its ``words`` and ``pairs``, every customer at a table of their own.
 
-    The ``readers`` of both tables are the blocks.
+    The ``readers`` of both tables are the blocks, whose vocabularies are released.
     """
     shelves, buckets = buckets_for(blocks.n_words), buckets_for(blocks.n_tokens)
     words, totals = _store(_count_words(blocks, shelves, samples), scratch)
+    scratch.release(blocks.vocabularies)
     pairs, rare = _store(_count_pairs(blocks, words, buckets, samples), scratch)
     franchise = Franchise(
         shelves=shelves,
@@ -113,7 +114,10 @@ class Franchise:
     def sample(
         self, words: DataFrame, pairs: DataFrame, sweeps: int, seed: int, scratch: Scratch
     ) -> tuple[Franchise, DataFrame, DataFrame]:
-        """The franchise, ``words`` and ``pairs`` after some Gibbs sweeps. Both tables keep their ``readers``."""
+        """The franchise, ``words`` and ``pairs`` after some Gibbs sweeps.
+
+        The new tables take over the ``readers`` of the given ones, which are released.
+        """
         model, seated_words = self._reseat_root(pairs, words, seed << 16, scratch)
         seated_pairs = pairs.select("bucket", "parcel")
         for sweep in range(1, sweeps + 1):
@@ -121,7 +125,8 @@ class Franchise:
             seated_pairs = scratch.store(model._reseat_pairs(seated_pairs, seated_words, seed << 16 | sweep))
             model, seated_words = model._reseat_root(seated_pairs, seated_words, seed << 16 | sweep, scratch)
             scratch.release(*superseded)
-        return model, _with_readers(seated_words, words, self.shelves), _with_readers(seated_pairs, pairs, self.buckets)
+        words = _take_over_readers(seated_words, words, self.shelves, scratch)
+        return model, words, _take_over_readers(seated_pairs, pairs, self.buckets, scratch)
 
     def _reseat_pairs(self, pairs: DataFrame, words: DataFrame, seed: int) -> DataFrame:
         """``pairs`` with a new seating of every word's restaurant. Its buckets are the readers of ``words``."""
@@ -219,7 +224,7 @@ def _count_words(blocks: TokenBlocks, shelves: int, samples: int) -> DataFrame:
             twice=(counts == 2).sum(),
         )
 
-    offers = route.delivered(blocks.table.select("bucket", "vocabulary").mapInArrow(offer, PARCEL_COLUMNS))
+    offers = route.delivered(blocks.vocabularies.mapInArrow(offer, PARCEL_COLUMNS))
     columns = f"{_TABLE_COLUMNS}, tokens long, vocabulary long, once long, twice long"
     return by_bucket(offers, shelves).applyInArrow(add_up, columns)
 
@@ -257,9 +262,11 @@ def _count_pairs(blocks: TokenBlocks, words: DataFrame, buckets: int, samples: i
     return by_bucket(offers, buckets).applyInArrow(add_up, f"{_TABLE_COLUMNS}, once long, twice long")
 
 
-def _with_readers(seated: DataFrame, counted: DataFrame, buckets: int) -> DataFrame:
+def _take_over_readers(seated: DataFrame, counted: DataFrame, buckets: int, scratch: Scratch) -> DataFrame:
     readers = shared_out(counted.select("bucket", "readers"), buckets)
-    return shared_out(seated.select("bucket", "parcel"), buckets).join(readers.hint("merge"), "bucket")
+    joined = scratch.store(shared_out(seated.select("bucket", "parcel"), buckets).join(readers.hint("merge"), "bucket"))
+    scratch.release(seated, counted)
+    return joined
 
 
 def _word_layout(samples: int) -> Layout:

@@ -37,16 +37,20 @@ _COLUMNS = "task long, turn long, n_words long, n_tokens long, vocabulary binary
 
 @dataclass(frozen=True)
 class TokenBlocks:
-    """The stored blocks, each with a ``bucket`` of its own below ``buckets``, and their summed sizes."""
+    """The stored blocks, each with a ``bucket`` of its own below ``buckets``, and their summed sizes.
+
+    The ``vocabularies`` are a table of their own, because they are large and needed only until words are counted.
+    """
 
     table: DataFrame
+    vocabularies: DataFrame
     buckets: int
     n_words: int
     n_tokens: int
 
     def grouped(self) -> GroupedData:
         """One group per block, for :class:`Block` to open."""
-        return by_bucket(self.table.select("bucket", "n_words", "tokens", "texts"), self.buckets)
+        return by_bucket(self.table, self.buckets)
 
 
 class Block:
@@ -79,15 +83,18 @@ def cut_blocks(texts: DataFrame, scratch: Scratch) -> TokenBlocks:
         for turn, lot in enumerate(lots):
             yield pa.RecordBatch.from_pylist([{"task": TaskContext.get().partitionId(), "turn": turn, **_pack(lot)}])
 
-    table, totals = scratch.store_and_measure(
+    whole, totals = scratch.store_and_measure(
         texts.mapInArrow(cut, _COLUMNS),
         tasks=zero_if_null(F.max("task")) + 1,
         turns=zero_if_null(F.max("turn")) + 1,
         n_words=zero_if_null(F.sum("n_words")),
         n_tokens=zero_if_null(F.sum("n_tokens")),
     )
-    numbered = table.withColumn("bucket", F.col("turn") * totals["tasks"] + F.col("task"))
-    return TokenBlocks(numbered, totals["tasks"] * totals["turns"], totals["n_words"], totals["n_tokens"])
+    numbered = whole.withColumn("bucket", F.col("turn") * totals["tasks"] + F.col("task"))
+    table = scratch.store(numbered.select("bucket", "n_words", "tokens", "texts"))
+    vocabularies = scratch.store(numbered.select("bucket", "vocabulary"))
+    scratch.release(whole)
+    return TokenBlocks(table, vocabularies, totals["tasks"] * totals["turns"], totals["n_words"], totals["n_tokens"])
 
 
 def _pack(lot: Records) -> dict:
