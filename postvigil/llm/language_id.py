@@ -63,21 +63,20 @@ class LanguageModel:
     lexicons: Lexicons
     crf: Crf
 
-    def identify(self, words: Words) -> pa.StructArray:
+    def identify(self, texts: Sequence[str], reader: WordReader) -> pa.StructArray:
         """Each text's language, that language's expected share of the words, and the runs of one language."""
-        marginals = self.crf.marginals(Chains(self.lexicons.features(words), words.counts, _FEATURE_BITS))
-        shares = np.array([np.bincount(words.text, row, len(words.counts)) for row in marginals], float)
-        shares /= np.maximum(words.counts, 1)
-        labels = marginals.argmax(axis=0)
-        heads = changes(labels, words.text)
-        first, last = np.flatnonzero(heads), np.flatnonzero(np.roll(heads, -1))
+        shares, counts, runs = np.zeros((len(self.codes), len(texts))), np.zeros(len(texts), np.int64), []
+        for pieces in reader.read_in_pieces(texts):
+            chains = Chains(self.lexicons.features(pieces.words), pieces.words.counts, _FEATURE_BITS)
+            marginals = self.crf.marginals(chains).take(pieces.own, axis=1)
+            shares += [np.bincount(pieces.text, row, len(texts)) for row in marginals]
+            counts += np.bincount(pieces.text, minlength=len(texts))
+            runs.append(_joined(pieces.text, marginals.argmax(axis=0), pieces.starts, pieces.ends))
+        shares /= np.maximum(counts, 1)
+        text, labels, starts, ends = _joined(*map(np.concatenate, zip(*runs)))
         codes = pa.array([*self.codes, UNDETERMINED])
-        spans = nested(
-            np.bincount(words.text[first], minlength=len(words.counts)),
-            **words.offsets(first, last),
-            code=codes.take(labels[first]),
-        )
-        known = (words.counts > 0) & (self.codes != [UNDETERMINED])
+        spans = nested(np.bincount(text, minlength=len(texts)), start=starts, end=ends, code=codes.take(labels))
+        known = (counts > 0) & (self.codes != [UNDETERMINED])
         best = np.where(known, shares.argmax(axis=0), len(self.codes))
         return record(code=codes.take(best), score=shares.max(axis=0).clip(0, 1) * known, spans=spans)
 
@@ -111,12 +110,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The score is the mean probability of that code over all words; a tie goes to the first code in sorted order.
     Spans run from ``start`` to ``end`` in code points. A null text, or one without a letter, is ``und`` with score
-    0. Only the text is read, so repeated rows get the same result. A text is one chain however long it is, and
-    needs about 50 bytes of memory per character.
+    0. Only the text is read, so repeated rows get the same result. A very long text is tagged in pieces with
+    context on both sides, so that memory stays bounded. Every word counts once, and spans run on across the pieces.
     """
 
     def start():
         reader = WordReader(letters)
-        return lambda texts: model.identify(reader.read(texts))
+        return lambda texts: model.identify(texts, reader)
 
     return docs.withColumn("language", per_text(start, _RESULT))
+
+
+def _joined(text: np.ndarray, labels: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The same four columns, with consecutive spans of one text and label joined into one."""
+    heads = changes(labels, text)
+    return text[heads], labels[heads], starts[heads].astype(np.int32), ends[np.roll(heads, -1)].astype(np.int32)

@@ -195,6 +195,26 @@ def test_code_switching_and_odd_rows(spark):
     assert_passed_through(identified, "lang", "code")
 
 
+def test_the_languages_of_twenty_megabytes_are_found_whole_in_little_memory(spark, monkeypatch):
+    training = [(i, prose(i, language=code), code) for i, code in enumerate([*SYLLABLES] * 30)]
+    model, reader = fit_languages(frame(spark, training, "doc_id long, text string, lang string")), WordReader(letters)
+
+    body, ending = " ".join([prose("long", 20_000, "aa")] * 175), prose("end", 30, "cc")
+    text = f"{body} {ending}"
+    tracemalloc.start()
+    [found] = model.identify([text], reader).to_pylist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(text) > 20e6 and peak < 100e6 and found["code"] == "aa"
+    assert [tuple(span.values()) for span in found["spans"]] == [(0, len(body), "aa"), (len(body) + 1, len(text), "cc")]
+
+    texts = ["", " ".join(prose(i, 40, code) for i, code in enumerate([*SYLLABLES] * 40)), "12 " * 999, prose(1)]
+    whole = model.identify(texts, reader).to_pylist()
+    monkeypatch.setattr("postvigil.llm.words.PIECE_CHARS", 1001)
+    for own, cut in zip(whole, model.identify(texts, reader).to_pylist(), strict=True):
+        assert cut == own | {"score": pytest.approx(own["score"], abs=1e-9)}
+
+
 @pytest.mark.parametrize("docs", [[], [(1, "bala", None)], [(2, "12", "aa"), (3, "?", "bb")]])
 def test_nothing_to_learn_from(spark, tmp_path, docs):
     corpus = write_corpus(tmp_path, documents=docs, labels=[(2, 1), (3, 0)])
