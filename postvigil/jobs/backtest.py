@@ -58,7 +58,8 @@ def backtest(posts: DataFrame, index: TermIndex) -> DataFrame:
         "test_posts": tested,
         "test_high_risk": tested & (F.col("label") == HIGH_RISK),
     }
-    hits = index.matches(posts.withColumns(kinds).select("row_id", "text", *kinds))
+    # Untried terms include the most common phrases, so a post's matches weigh more than its text.
+    hits = index.matches(posts.withColumns(kinds).select("row_id", "text", *kinds).repartition("row_id"))
     counts = hits.groupBy("term").agg(*(F.count_if(kind).alias(kind) for kind in kinds))
     report = index.terms.join(counts, "term", "left").fillna(0)
     return report.withColumn("test_precision", F.try_divide("test_high_risk", "test_posts"))

@@ -7,6 +7,8 @@ the work follows the length of the texts and not the number of terms, and the te
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,31 +23,34 @@ GRAM_BYTES = (1, 3, 6, 12)
 
 
 class TermIndex:
-    """The different lower-cased values of ``term``, stored in ``scratch``. Null and empty ones are left out."""
+    """The different lower-cased values of ``term``, stored in ``scratch``. Null and empty ones are left out.
+
+    The columns ``tags`` of ``terms`` come along with every match. A term with several sets of them matches once each.
+    """
 
-    def __init__(self, terms: DataFrame, scratch: Scratch):
+    def __init__(self, terms: DataFrame, scratch: Scratch, tags: Sequence[str] = ()):
         length = F.octet_length("term")
         fitting = F.array_max(F.filter(F.lit(list(GRAM_BYTES)), lambda size: size <= length))
-        distinct = terms.select(F.lower("term").alias("term")).where(length > 0).distinct()
+        distinct = terms.select(F.lower("term").alias("term"), *tags).where(length > 0).distinct()
         grams = _grams(distinct.withColumns({"bytes": F.col("term").cast("binary"), "size": fitting}))
-        grams = scratch.store(grams.select("term", "size", F.col("start").alias("offset"), "gram"))
+        grams = scratch.store(grams.select("term", *tags, "size", F.col("start").alias("offset"), "gram"))
         counted = lookup(grams, scratch.store(grams.groupBy("gram").count()), ["gram"], ["term"])
         rarest = F.min(F.shiftleft("count", 32) + F.col("offset")).bitwiseAND((1 << 32) - 1).cast("int")
-        filed = counted.groupBy("term", "size").agg(rarest.alias("offset"))
+        filed = counted.groupBy("term", *tags, "size").agg(rarest.alias("offset"))
         self._entries, totals = scratch.store_and_measure(
             filed.withColumn("gram", _gram(F.col("term").cast("binary"), F.col("offset"))), sizes=F.collect_set("size")
         )
         self._sizes = sorted(totals["sizes"])
-        self.terms = self._entries.select("term")
+        self.terms = self._entries.select("term", *tags)
 
     def matches(self, texts: DataFrame) -> DataFrame:
         """One row per ``term`` that is a substring of a lower-cased ``text``, with that row's other columns.
 
-        ``row_id`` must tell the rows apart.
+        ``row_id`` must tell the rows apart. With an index small enough to broadcast, only the matches are shuffled.
+        Where those outweigh the texts, partition ``texts`` by ``row_id`` first, and they stay where they are found.
         """
         carried, entries = texts.drop("text").columns, self._entries.drop("size")
-        # With a text's occurrences all in one task, those of the same term are merged without a shuffle.
-        lowered = texts.repartition("row_id").select(*carried, F.lower("text").cast("binary").alias("bytes"))
+        lowered = texts.select(*carried, F.lower("text").cast("binary").alias("bytes"))
         stretches = _grams(lowered.withColumn("size", F.explode(literal_array(self._sizes, "int"))))
         if is_small(entries):
             candidates = stretches.join(F.broadcast(entries), "gram")
@@ -54,7 +59,7 @@ class TermIndex:
             candidates = places.dropna(subset="term").join(lowered, "row_id")
         there = F.col("bytes").substr(F.col("start") - F.col("offset") + 1, F.octet_length("term"))
         held = (F.col("start") >= F.col("offset")) & (there == F.col("term").cast("binary"))
-        return candidates.where(held).select(*carried, "term").distinct()
+        return candidates.where(held).select(*carried, *self.terms.columns).distinct()
 
 
 def _grams(rows: DataFrame) -> DataFrame:

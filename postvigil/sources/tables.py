@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import fields
+from dataclasses import asdict, fields
 from functools import cached_property
 
 from pyspark.ml.feature import StopWordsRemover
@@ -101,6 +101,14 @@ class Tables:
         rows = sorted(collect_small(self.read("watch_terms"), "watch_terms"))
         return WatchTerms(**{role.name: _listed(rows, role.name, "term") for role in fields(WatchTerms)})
 
+    @cached_property
+    def watch_lists(self) -> DataFrame:
+        """The lists of :attr:`watch_terms` as rows of ``list_name`` and ``term``. These may have any length."""
+        if self.has("watch_terms"):
+            return self.read("watch_terms").select("list_name", "term")
+        entries = [(name, term) for name, terms in asdict(wordlists.DEFAULT_WATCH_TERMS).items() for term in terms]
+        return constant_rows(self.spark, entries, "list_name string, term string")
+
     @cached_property
     def stop_words(self) -> StopWords:
         """The stop words of the table, or Spark's English ones without it."""

@@ -14,7 +14,7 @@ from tests.support import rows, tuples
     "posts_resembling_high_risk", "post_topics", "daily_volume_forecast", "stream_subreddit_totals",
     "stream_posting_bursts", "classification_statistics", "crisis_outbreak_scan", "risk_term_neighbors",
     "consolidate_post_files", "backtest_candidate_terms", "build_listing_store", "repair_geocodes", "address_mentions",
-    "inexact_place_lookup", "statistical_place_recognition",
+    "inexact_place_lookup", "statistical_place_recognition", "adopt_watch_terms",
 ])
 def test_no_posts_give_no_rows(spark, make_tables, name):
     assert rows(entry_points()[name](spark, make_tables())) == []
