@@ -8,12 +8,16 @@ import pytest
 
 from postvigil.jobs.adopt import adopt_watch_terms
 from postvigil.operators import sizing
-from tests.support import at, post, read_table, rows, scratch_tables, tuples, write_tables
+from tests.support import assert_same_rows, at, by_definition, post, read_table, rows, scratch_tables, tuples, write_tables
 
 HIGH, MODERATE, LOW = "High-Risk", "Moderate Concern", "Low Concern"
 LISTS = ("keyword", "high", "moderate")
 
 
+def review(row_id, label, fold):
+    return {"review_id": row_id, "row_id": row_id, "reviewer": "r", "reviewed_at": at(), "label": label, "fold": fold}
+
+
 def write_terms(folder, entries):
     names, terms = zip(*entries)
     pq.write_table(pa.table({"list_name": names, "term": terms}), folder / "terms.parquet")
@@ -62,10 +66,7 @@ def test_only_phrases_that_training_labels_confirm_are_adopted(spark, make_table
     ]
     posts = [post(i, text) for i, (text, _, _) in enumerate(judged)]
     posts += [post(10, "letter", title="final"), post(11, None)]
-    reviews = [
-        {"review_id": i, "row_id": i, "reviewer": "r", "reviewed_at": at(), "label": label, "fold": fold}
-        for i, (_, label, fold) in enumerate(judged)
-    ]
+    reviews = [review(i, label, fold) for i, (_, label, fold) in enumerate(judged)]
     tables, before = make_tables(posts=posts, post_reviews=reviews * 2, sentiment_lexicon=[]), scratch_tables(spark)
     rated = rows(adopt_watch_terms(spark, tables, min_posts=2, output_dir=f"{tmp_path}/out"))
 
@@ -76,6 +77,29 @@ def test_only_phrases_that_training_labels_confirm_are_adopted(spark, make_table
     assert scratch_tables(spark) <= before
 
 
+def test_phrases_at_both_thresholds_are_adopted_as_the_definition_says(spark, make_tables):
+    # These posts are made up for the test.
+    judged = [
+        *(("final letter", label) for label in [HIGH] * 4 + [LOW]),
+        *(("too seldom", label) for label in [HIGH] * 4),
+        *(("too unsure", label) for label in [HIGH] * 7 + [LOW] * 2),
+    ]
+    tables = make_tables(
+        posts=[post(i, text) for i, (text, _) in enumerate(judged)],
+        post_reviews=[review(i, label, "train") for i, (_, label) in enumerate(judged)],
+    )
+    rated = rows(adopt_watch_terms(spark, tables))
+    assert {row["row_id"] for row in rated if row["risk_level"] == HIGH} == set(range(5))
+    assert_same_rows(rated, by_definition(tables, "adopt_watch_terms"))
+
+
+def test_held_out_labels_confirm_most_of_the_newly_flagged_posts(spark, samples, tmp_path):
+    adopt_watch_terms(spark, samples / "sf0.1", output_dir=f"{tmp_path}/out")
+    moved = [row for row in read_table(tmp_path / "out", "level_moves") if row["former_level"] != row["risk_level"]]
+    tested, confirmed = (sum(row[column] for row in moved) for column in ("test_posts", "test_high_risk"))
+    assert tested >= 10 and confirmed > tested / 2
+
+
 def test_repeated_and_empty_proposals_add_nothing_to_the_default_lists(spark, tmp_path):
     tables = write_tables(tmp_path / "tables", posts=[post(1, "overdose"), post(2, "so numb")], sentiment_lexicon=[])
     proposed = [
