@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from postvigil.llm.parcels import PARCEL_COLUMNS, Layout, Records, Route, each_row
+from postvigil.llm.parcels import AT_ONCE, PARCEL_COLUMNS, Layout, Records, Route, Turn, each_row, select
 
 # The fields of a request: the bucket that asks, and the place at which it wants the answer.
 RETURN_ADDRESS = {"reader": "i8", "number": "i4"}
@@ -39,12 +39,14 @@ class Feed(Route):
         super().__init__(readers, number=RETURN_ADDRESS["number"], **types)
         self.names = list(types)
 
-    def publish(self, table: DataFrame, unpack: Callable[[bytes], Records]) -> DataFrame:
-        """The parcels that take the records in each ``parcel`` of ``table`` to its ``readers``."""
+    def publish(self, table: DataFrame, unpack: Callable[[bytes], Records], turn: Turn = AT_ONCE) -> DataFrame:
+        """The parcels that take the records in each ``parcel`` of ``table`` to its ``readers`` of this ``turn``."""
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in each_row(batches):
                 records, readers = unpack(row["parcel"]), _READERS.unpack(row["readers"])
+                if turn != AT_ONCE:
+                    readers = select(readers, turn.has(readers.reader))
                 fields = {name: getattr(records, name).take(readers.row, axis=0) for name in self.names}
                 yield from self.send(readers.reader, number=readers.number, **fields).to_batches()
 

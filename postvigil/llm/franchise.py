@@ -31,7 +31,18 @@ from pyspark.sql import functions as F
 from postvigil.functions.columns import zero_if_null
 from postvigil.llm.arrays import Groups, bucket_of, scramble
 from postvigil.llm.feeds import RETURN_ADDRESS, Feed, note_readers, return_address
-from postvigil.llm.parcels import PARCEL_COLUMNS, Layout, Records, Route, buckets_for, by_bucket, each_row, shared_out
+from postvigil.llm.parcels import (
+    PARCEL_COLUMNS,
+    Layout,
+    Records,
+    Route,
+    Turn,
+    buckets_for,
+    by_bucket,
+    each_row,
+    shared_out,
+    turns_for,
+)
 from postvigil.llm.seating import PitmanYor
 from postvigil.llm.token_blocks import VOCABULARY, Block, TokenBlocks
 from postvigil.sources.scratch import Scratch
@@ -40,6 +51,9 @@ _SEATING = ("tables", "root_customers", "root_tables")
 _TABLE_COLUMNS = f"{PARCEL_COLUMNS}, readers binary"
 _LEADING_BITS, _RANK_BITS = 24, 32
 
+# Every turn of counting pairs opens all blocks again.
+_COUNTING_TURNS = 3
+
 
 def open_franchise(
     blocks: TokenBlocks, samples: int, strength: float, scratch: Scratch
@@ -51,7 +65,9 @@ def open_franchise(
     shelves, buckets = buckets_for(blocks.n_words), buckets_for(blocks.n_tokens)
     words, totals = _store(_count_words(blocks, shelves, samples), scratch)
     scratch.release(blocks.vocabularies)
-    pairs, rare = _store(_count_pairs(blocks, words, buckets, samples), scratch)
+    turns = turns_for(buckets, _COUNTING_TURNS)
+    pairs = scratch.store(*(_count_pairs(blocks, words, buckets, samples, turn) for turn in turns))
+    rare = pairs.agg(*(zero_if_null(F.sum(name)).alias(name) for name in ("once", "twice"))).first()
     franchise = Franchise(
         shelves=shelves,
         buckets=buckets,
@@ -229,8 +245,8 @@ def _count_words(blocks: TokenBlocks, shelves: int, samples: int) -> DataFrame:
     return by_bucket(offers, shelves).applyInArrow(add_up, columns)
 
 
-def _count_pairs(blocks: TokenBlocks, words: DataFrame, buckets: int, samples: int) -> DataFrame:
-    """Per bucket, its pairs and their readers, and how many pairs occur ``once`` and ``twice``."""
+def _count_pairs(blocks: TokenBlocks, words: DataFrame, buckets: int, samples: int, turn: Turn) -> DataFrame:
+    """Per bucket of the ``turn``, its pairs and their readers, and how many pairs occur ``once`` and ``twice``."""
     naming = Feed(blocks.buckets, word="i8")
     route = Route(buckets, context="i8", word="i8", customers="i4", **RETURN_ADDRESS)
 
@@ -239,9 +255,12 @@ def _count_pairs(blocks: TokenBlocks, words: DataFrame, buckets: int, samples: i
         names = naming.read(answers, block.n_words).word
         # A word that no training text has gets no name, and its pairs have no customers anywhere.
         numbers = np.flatnonzero((names > 0)[block.context] & (names > 0)[block.word])
+        homes = bucket_of(buckets, names[block.context[numbers]], names[block.word[numbers]])
+        served = np.flatnonzero(turn.has(homes))
+        numbers = numbers[served]
         own = {"context": names[block.context[numbers]], "word": names[block.word[numbers]]}
         address = return_address(block.bucket, numbers)
-        return route.send(bucket_of(buckets, *own.values()), **own, customers=block.customers[numbers], **address)
+        return route.send(homes[served], **own, customers=block.customers[numbers], **address)
 
     def add_up(key: tuple, parcels: pa.Table) -> pa.Table:
         offered = route.unpack(parcels)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from postvigil.llm.arrays import offsets_of
 from postvigil.llm.feeds import Feed
 from postvigil.llm.franchise import Franchise, open_franchise, pair_fields, word_fields
-from postvigil.llm.parcels import Records, by_bucket
+from postvigil.llm.parcels import Records, Turn, by_bucket, turns_for
 from postvigil.llm.token_blocks import Block, TokenBlocks, cut_blocks
 from postvigil.operators.groups import sum_per_key
 from postvigil.sources.scratch import Scratch
@@ -24,6 +24,7 @@ BURN_IN, SAMPLES, STRENGTH = 2, 3, 1.0
 # What the baseline, a model of single words, adds to every count.
 BASELINE_SMOOTHING = 0.1
 
+_SCORING_TURNS = 3
 _SUM_COLUMNS = "row_key long, ends long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -53,7 +54,9 @@ def score_texts(
         blocks = cut_blocks(texts, scratch)
         model, words, pairs = open_franchise(blocks, samples, strength, scratch)
         model, words, pairs = model.sample(words, pairs, burn_in + samples, seed, scratch)
-        sums = scratch.keep(scratch.store(_Scorer(model, blocks.buckets).sums(blocks, words, pairs)))
+        scorer, turns = _Scorer(model, blocks.buckets), turns_for(blocks.buckets, _SCORING_TURNS)
+        by_turn = scratch.store(*(scorer.sums(blocks, words, pairs, turn) for turn in turns))
+        sums = sum_per_key(scratch.keep(by_turn), ["row_key"])
 
     # Repeated rows have one key, so their sums hold as many ends as there are copies.
     likelihood = F.struct(
@@ -62,11 +65,11 @@ def score_texts(
         *((F.col(name) / F.col("ends")).alias(name) for name in ("base_score", "score")),
         F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
     )
-    scored = docs.drop("likelihood").alias("docs").join(
-        sums.select("row_key", likelihood.alias("likelihood")).alias("sums"),
-        F.xxhash64("docs.doc_id", "docs.text") == F.col("sums.row_key"),
-    )
-    return scored.select("docs.*", "sums.likelihood")
+    # With the key taken before the join, the text is shuffled only if the caller asks for it.
+    keyed = docs.drop("likelihood").alias("docs").select("*", row_key.alias("likelihood"))
+    sums = sums.select("row_key", likelihood.alias("record")).alias("sums")
+    scored = keyed.join(sums, F.col("likelihood") == F.col("sums.row_key"))
+    return scored.select("docs.*", F.col("sums.record").alias("likelihood"))
 
 
 class _Scorer:
@@ -76,11 +79,12 @@ class _Scorer:
         self.model = model
         self.words, self.pairs = Feed(blocks, **word_fields(model.samples)), Feed(blocks, **pair_fields(model.samples))
 
-    def sums(self, blocks: TokenBlocks, words: DataFrame, pairs: DataFrame) -> DataFrame:
-        """Per ``row_key``, the sums over its tokens."""
-        about_words = self.words.publish(words, self.model.word_layout.unpack).withColumn("of_pairs", F.lit(False))
-        about_pairs = self.pairs.publish(pairs, self.model.pair_layout.unpack).withColumn("of_pairs", F.lit(True))
-        met = blocks.grouped().cogroup(by_bucket(about_words.union(about_pairs), blocks.buckets))
+    def sums(self, blocks: TokenBlocks, words: DataFrame, pairs: DataFrame, turn: Turn) -> DataFrame:
+        """Per ``row_key``, the sums over its tokens in the blocks of this ``turn``."""
+        about_words = self.words.publish(words, self.model.word_layout.unpack, turn)
+        about_pairs = self.pairs.publish(pairs, self.model.pair_layout.unpack, turn)
+        about = about_words.withColumn("of_pairs", F.lit(False)).union(about_pairs.withColumn("of_pairs", F.lit(True)))
+        met = blocks.grouped(turn).cogroup(by_bucket(about, blocks.buckets))
         scored = met.applyInArrow(lambda rows, answers: self._score(Block(rows), answers), _SUM_COLUMNS)
         return sum_per_key(scored, ["row_key"])
 

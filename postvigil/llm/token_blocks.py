@@ -21,7 +21,7 @@ from postvigil.functions.columns import zero_if_null
 from postvigil.llm import parcels
 from postvigil.llm.arrays import changes
 from postvigil.llm.byte_words import BETWEEN_BLANKS, read_words
-from postvigil.llm.parcels import Layout, Records, by_bucket, gathered, select
+from postvigil.llm.parcels import AT_ONCE, Layout, Records, Turn, by_bucket, gathered, select
 from postvigil.sources.scratch import Scratch
 
 # The token that ends a text, and the context of a text's first word.
@@ -48,9 +48,9 @@ class TokenBlocks:
     n_words: int
     n_tokens: int
 
-    def grouped(self) -> GroupedData:
-        """One group per block, for :class:`Block` to open."""
-        return by_bucket(self.table, self.buckets)
+    def grouped(self, turn: Turn = AT_ONCE) -> GroupedData:
+        """One group per block of the ``turn``, for :class:`Block` to open."""
+        return by_bucket(self.table.where(turn.has(F.col("bucket"))), self.buckets)
 
 
 class Block:

@@ -50,3 +50,20 @@ def test_records_reach_their_buckets_through_several_shuffles(spark, monkeypatch
     assert sent.count() == 5 * 3
     received = route.arrivals(sent).applyInArrow(receive, "value long, bucket long")
     assert tuples(received) == [(value, value % 20) for value in range(300)]
+
+
+def test_a_stop_passes_on_bounded_lots_however_much_one_task_sends(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "FAN_OUT", 8)
+    monkeypatch.setattr(parcels, "BUCKET_RECORDS", 100)
+    route = Route(9, value="i8")
+
+    def send(batches):
+        for batch in batches:
+            for values in np.array_split(batch["id"].to_numpy(), 90):
+                yield from route.send(values % 9, value=values).to_batches()
+
+    delivered = tuples(route.delivered(spark.range(9000, numPartitions=1).mapInArrow(send, PARCEL_COLUMNS)))
+    arrived = [(bucket, route.unpack(parcel).value) for bucket, parcel in delivered]
+    assert max(len(values) for _, values in arrived) <= 100
+    records = sorted((value, bucket) for bucket, values in arrived for value in values)
+    assert records == [(value, value % 9) for value in range(9000)]
