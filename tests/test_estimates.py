@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from postvigil.operators import path_search, similarity
@@ -104,3 +105,28 @@ def test_matches_through_light_terms_copies_and_groups_too_large_for_a_task(spar
     posts += [post(300 + i, "rain rain own0") for i in range(20)]
     monkeypatch.setattr(similarity, "CELL_POSTS", 4)
     assert recall_of_true_matches(spark, make_tables(posts=posts)) >= 0.98
+
+
+def test_later_waves_leave_out_the_posts_that_have_their_match(spark, data_dir, monkeypatch):
+    deal, waves = similarity.deal_into_cells, []
+
+    def counting(posts, rules, roots, scratch):
+        waves.append((posts.count(), roots))
+        return deal(posts, rules, roots, scratch)
+
+    monkeypatch.setattr(similarity, "deal_into_cells", counting)
+    monkeypatch.setattr(similarity, "WAVE_POSTS", 1000)
+    assert recall_of_true_matches(spark, data_dir) >= 0.9
+    assert waves[-1][0] < waves[0][0] and sorted(root for _, roots in waves for root in roots) == list(range(1, 17))
+
+
+def test_a_group_of_unrelated_posts_is_not_verified_pair_by_pair(monkeypatch):
+    chance, verified = np.random.default_rng(0), []
+    members = pa.table({
+        "row_id": range(600), "wording": range(600), "path": [7] * 600, "target": np.arange(600) < 100,
+        "index": [np.sort(chance.choice(5000, 25, replace=False)) for _ in range(600)], "weight": [[0.2] * 25] * 600,
+        "samples": [bytes(path_search.SAMPLES * path_search.SAMPLE_BYTES)] * 600,
+    })
+    monkeypatch.setattr(path_search._Search, "_verify", lambda _, queries, targets: verified.extend(queries))
+    assert len(path_search.PathRules(0.5).search(members)) == 0
+    assert len(verified) <= 500
