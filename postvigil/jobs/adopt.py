@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postvigil.functions.labels import HIGH_RISK
 from postvigil.jobs.backtest import candidate_phrases
 from postvigil.operators.risk import latest_labels
-from postvigil.operators.term_join import TermIndex
+from postvigil.operators.term_join import TermIndex, in_small_tasks
 from postvigil.operators.term_lists import extend_lists, rate_by_lists, without_terms
 from postvigil.plans.archive import Archive
 from postvigil.sources.files import write_table
@@ -60,7 +60,7 @@ def confirmed_phrases(judged: DataFrame, min_posts: int, min_percent: int, scrat
     """
     confirmed = F.col("label") == HIGH_RISK
     index = TermIndex(candidate_phrases(judged.where(confirmed)), scratch)
-    hits = index.matches(judged.select("row_id", "text", "label").repartition("row_id"))
+    hits = index.matches(in_small_tasks(judged.select("row_id", "text", "label")))
     counts = hits.groupBy("term").agg(F.count("*").alias("posts"), F.count_if(confirmed).alias("confirmed"))
     proven = (F.col("posts") >= min_posts) & (100 * F.col("confirmed") >= min_percent * F.col("posts"))
     return counts.where(proven).select(F.lit("high").alias("list_name"), "term")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postvigil.functions.labels import HIGH_RISK
 from postvigil.functions.text import phrases
 from postvigil.operators.risk import latest_labels
-from postvigil.operators.term_join import TermIndex
+from postvigil.operators.term_join import TermIndex, in_small_tasks
 from postvigil.plans.archive import Archive
 from postvigil.sources.files import write_table
 from postvigil.sources.folders import run_folder
@@ -59,7 +59,7 @@ def backtest(posts: DataFrame, index: TermIndex) -> DataFrame:
         "test_high_risk": tested & (F.col("label") == HIGH_RISK),
     }
     # Untried terms include the most common phrases, so a post's matches weigh more than its text.
-    hits = index.matches(posts.withColumns(kinds).select("row_id", "text", *kinds).repartition("row_id"))
+    hits = index.matches(in_small_tasks(posts.withColumns(kinds).select("row_id", "text", *kinds)))
     counts = hits.groupBy("term").agg(*(F.count_if(kind).alias(kind) for kind in kinds))
     report = index.terms.join(counts, "term", "left").fillna(0)
     return report.withColumn("test_precision", F.try_divide("test_high_risk", "test_posts"))

@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 
 from postvigil.functions.columns import literal_array
 from postvigil.operators.groups import lookup, salted_lookup
-from postvigil.operators.sizing import is_small
+from postvigil.operators.sizing import MIN_TASK_BYTES, is_small
 from postvigil.sources.scratch import Scratch
 
 # A term's grams have the greatest of these lengths that fits it. Longer ones are rarer, but each length in use costs
 # one more lookup per byte of text.
 GRAM_BYTES = (1, 3, 6, 12)
 
+# The matches of common phrases take up to a hundred times the memory of their text.
+TASK_TEXT_BYTES = 4 << 20
+
 
 class TermIndex:
     """The different lower-cased values of ``term``, stored in ``scratch``. Null and empty ones are left out.
@@ -47,7 +50,7 @@ class TermIndex:
         """One row per ``term`` that is a substring of a lower-cased ``text``, with that row's other columns.
 
         ``row_id`` must tell the rows apart. With an index small enough to broadcast, only the matches are shuffled.
-        Where those outweigh the texts, partition ``texts`` by ``row_id`` first, and they stay where they are found.
+        Where those outweigh the texts, pass ``texts`` through :func:`in_small_tasks`, and they stay where they are.
         """
         carried, entries = texts.drop("text").columns, self._entries.drop("size")
         lowered = texts.select(*carried, F.lower("text").cast("binary").alias("bytes"))
@@ -62,6 +65,16 @@ class TermIndex:
         return candidates.where(held).select(*carried, *self.terms.columns).distinct()
 
 
+def in_small_tasks(texts: DataFrame) -> DataFrame:
+    """``texts`` partitioned by ``row_id``, with about ``TASK_TEXT_BYTES`` of ``text`` per task however many there are.
+
+    Adaptive execution would size the tasks by the text alone, knowing nothing of the matches that they must hold.
+    """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return texts.repartition(max(min(cores, size // MIN_TASK_BYTES), size // TASK_TEXT_BYTES + 1), "row_id")
+
+
 def _grams(rows: DataFrame) -> DataFrame:
     """One row per ``start``, from 1, of a stretch of ``size`` in ``bytes``, with its hash as ``gram``."""
     last = F.length("bytes") - F.col("size") + 1

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from postvigil.jobs.backtest import backtest_candidate_terms
+from postvigil.jobs.backtest import backtest, backtest_candidate_terms
 from postvigil.operators import sizing
 from postvigil.operators.term_join import TermIndex
 from postvigil.session import temporarily
@@ -54,3 +54,15 @@ def test_given_terms_are_all_reported_and_each_post_counts_once(spark, make_tabl
     report = backtest_candidate_terms(spark, tables, terms_path=f"{tmp_path}/terms.parquet")
     assert tuples(report) == [("never said", 0, 0, 0, 0, None), ("so tired", 3, 2, 2, 1, 0.5)]
     assert scratch_tables(spark) <= before
+
+
+def test_a_task_screens_a_bounded_amount_of_text_however_much_there_is(spark, monkeypatch):
+    matches, screened = TermIndex.matches, []
+    monkeypatch.setattr(TermIndex, "matches", lambda index, texts: screened.append(texts) or matches(index, texts))
+    posts = spark.range(100_000).selectExpr(
+        "id AS row_id", "repeat('so tired ', 100) AS text", "false AS high_risk", "'test' AS fold", "'' AS label"
+    )
+    with Scratch(spark) as scratch:
+        backtest(posts, TermIndex(spark.sql("SELECT 'tired' AS term"), scratch))
+    per_task = screened[0].selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(900 * count for _, count in tuples(per_task)) < 5 << 20
