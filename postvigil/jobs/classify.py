@@ -125,7 +125,8 @@ def write_classification(
     classified = risk.classify(posts, tables.watch_terms, tables.lexicon, tables.stop_words.weighting)
     with cached(_flatten(classified, file_format)) as flat:
         written = write_files(flat, f"{folder}/classified_posts{suffix}.{file_format}", file_format)
-        with cached(risk.tally(flat, "subreddit", "sentiment", "risk_level").coalesce(1)) as tallies:
+        # Only the finished counts come together. With coalesce, one task would add up every shuffle partition.
+        with cached(risk.tally(flat, "subreddit", "sentiment", "risk_level").repartition(1)) as tallies:
             statistics = risk.run_statistics(tallies)
             reports = write_reports({f"{folder}/{name}{suffix}.csv": table for name, table in statistics.items()})
     return Classification(written, dict(zip(statistics, reports)), no_unreadable_files(tables.spark))
