@@ -8,6 +8,7 @@ from postvigil.operators import risk
 
 @pytest.mark.parametrize("job", [
     "classification_statistics",
+    "classify_post_files",
 ])
 def test_only_finished_counts_come_together(spark, samples, monkeypatch, job):
     run_statistics, plans = risk.run_statistics, []
