@@ -9,6 +9,7 @@ from postvigil.operators import risk
 @pytest.mark.parametrize("job", [
     "classification_statistics",
     "classify_post_files",
+    "classify_posts",
 ])
 def test_only_finished_counts_come_together(spark, samples, monkeypatch, job):
     run_statistics, plans = risk.run_statistics, []
