@@ -10,6 +10,7 @@ from postvigil.operators import risk
     "classification_statistics",
     "classify_post_files",
     "classify_posts",
+    "collect_classify_geolocate",
 ])
 def test_only_finished_counts_come_together(spark, samples, monkeypatch, job):
     run_statistics, plans = risk.run_statistics, []
