@@ -7,10 +7,13 @@ surroundings, so what it learns carries over to names the gazetteer lacks.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -142,8 +145,25 @@ def _candidate_words(texts: DataFrame, gazetteer: DataFrame, *columns: Column) -
 
 
 def _with_chances(model: PipelineModel, words: DataFrame) -> DataFrame:
-    chances = vector_to_array(F.col("probability")).alias("chances")
-    return model.transform(words).select("row_id", "pos", "word", "listed", chances)
+    """The probabilities of ``model.transform``, by the batch and without the three vectors that it makes per word."""
+    hashing, regression = model.stages
+    weights, intercepts = regression.coefficientMatrix.toArray(), regression.interceptVector.toArray()
+
+    def weigh(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in filter(len, batches):
+            features = batch.flatten().to_numpy().reshape(len(batch), -1).T
+            margins = weights.take(features, axis=1).sum(axis=1) + intercepts[:, None]
+            odds = np.exp(margins - margins.max(axis=0))
+            offsets = np.arange(len(batch) + 1, dtype=np.int32) * len(TAGS)
+            yield pa.ListArray.from_arrays(offsets, (odds / odds.sum(axis=0)).T.ravel())
+
+    clues, size = hashing.getInputCol(), hashing.getNumFeatures()
+    count = len(_clue_values()) + (clues == "clues_and_listing")
+    # Spark's hash of a number is the one that HashingTF takes.
+    features = F.array(*(F.pmod(F.hash(F.col(clues)[i]), F.lit(size)) for i in range(count)))
+    # Without the mark, a filter on the result would be given its own copy of the computation.
+    chances = F.arrow_udf(weigh, "array<double>").asNondeterministic()(features)
+    return words.select("row_id", "pos", "word", "listed", chances.alias("chances"))
 
 
 def _train(examples: DataFrame, clues: str) -> PipelineModel:
@@ -158,6 +178,10 @@ def _train(examples: DataFrame, clues: str) -> PipelineModel:
 
 
 def _clues() -> Column:
+    return F.array(*(F.hash(F.lit(name), *values) for name, values in _clue_values().items()))
+
+
+def _clue_values() -> dict[str, list[Column]]:
     """What the model knows about a word: its ending, and the words, capitals and punctuation around it."""
 
     def near(step: int) -> Column:
@@ -171,7 +195,7 @@ def _clues() -> Column:
     def gap(side: str) -> Column:
         return F.when(F.col(f"gap_{side}") == " ", "space").otherwise("break")
 
-    clues = {
+    return {
         "before": [near(-1), gap("before")],
         "after": [gap("after"), near(1)],
         "two before": [near(-2), shape(-1), gap("before")],
@@ -179,4 +203,3 @@ def _clues() -> Column:
         "left": [shape(-2), shape(-1), gap("before"), shape(0)],
         "right": [gap("before"), shape(0), gap("after"), shape(1)],
     }
-    return F.array(*(F.hash(F.lit(name), *values) for name, values in clues.items()))

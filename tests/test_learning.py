@@ -7,10 +7,12 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 
 from postvigil.functions.labels import RISK_LEVELS
-from postvigil.learning import topics
+from postvigil.learning import place_names, topics
 from postvigil.plans import learned
+from postvigil.plans.archive import Archive
 from tests.support import MONDAY, at, by_definition, post, read_table, rows, tuples
 
 
@@ -223,3 +225,17 @@ def test_forecast_shrugs_off_a_flood(spark, make_tables):
     days = [*range(70), *[50] * 2000]
     tables = make_tables(posts=[post(i, timestamp=at(days=day)) for i, day in enumerate(days)])
     assert all(0.8 < row["forecast"] < 1.5 for row in rows(learned.daily_volume_forecast(spark, tables)))
+
+
+def test_words_are_scored_once_and_as_by_the_models_own_stages(spark, samples):
+    archive = Archive(spark, samples / "sf0.001")
+    gazetteer, marked = archive.read("gazetteer"), archive.read("marked_posts").withColumnRenamed("marked_id", "row_id")
+    model = place_names.train_on_marks(marked.dropna(), gazetteer)
+    plan = place_names.recognise_places(model, archive.texts(), gazetteer)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "UDF(" not in plan
+
+    words = place_names._candidate_words(archive.texts(), gazetteer)
+    expected = tuples(model.transform(words).select("row_id", "pos", vector_to_array("probability")))
+    found = tuples(place_names._with_chances(model, words), "row_id", "pos", "chances")
+    assert [row[:2] for row in found] == [row[:2] for row in expected] != []
+    np.testing.assert_allclose([row[2] for row in found], [row[2] for row in expected], rtol=1e-9)
