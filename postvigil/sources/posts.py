@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postvigil.functions.columns import column_named
+from postvigil.functions.columns import column_named, zero_if_null
 from postvigil.operators.groups import lookup
-from postvigil.operators.sizing import collect_small, constant_rows, deal_out, spread
+from postvigil.operators.sizing import collect_small, constant_rows, deal_out, spread, spread_stored
 from postvigil.sources.files import FORMATS, parse_field
 from postvigil.sources.folders import is_folder
 from postvigil.sources.open_records import OpenFiles, field_text, open_path
@@ -96,8 +96,11 @@ def _from_records(opened: OpenFiles, scratch: Scratch) -> DataFrame:
     earlier = (F.sum("records").over(Window.orderBy("file_name")) - F.col("records")).alias("earlier")
     placed = lookup(opened.records, opened.files.select("file_id", earlier), ["file_id"], ["record_no"])
     order = (F.col("earlier") + F.col("record_no")).alias(_FILE_ORDER)
-    stored = scratch.keep(scratch.store(placed.select(order, *text_fields(opened.records, [_FILE_ORDER]).values())))
-    rows, columns = spread(stored, _FILE_ORDER), _declared(stored.drop(_FILE_ORDER), parse_field)
+    fields = text_fields(opened.records, [_FILE_ORDER])
+    size = F.sum(F.octet_length(F.concat_ws("", *map(column_named, fields))))
+    stored, totals = scratch.store_and_measure(placed.select(order, *fields.values()), size=zero_if_null(size))
+    rows = spread_stored(scratch.keep(stored), _FILE_ORDER, totals["size"])
+    columns = _declared(stored.drop(_FILE_ORDER), parse_field)
     return rows.select(*columns) if _has_own_ids(stored, columns[0]) else _renumbered(rows, columns)
 
 
