@@ -123,9 +123,9 @@ def test_later_waves_leave_out_the_posts_that_have_their_match(spark, data_dir,
 def test_a_group_of_unrelated_posts_is_not_verified_pair_by_pair(monkeypatch):
     chance, verified = np.random.default_rng(0), []
     members = pa.table({
-        "row_id": range(600), "wording": range(600), "path": [7] * 600, "target": np.arange(600) < 100,
-        "index": [np.sort(chance.choice(5000, 25, replace=False)) for _ in range(600)], "weight": [[0.2] * 25] * 600,
-        "samples": [bytes(path_search.SAMPLES * path_search.SAMPLE_BYTES)] * 600,
+        "row_id": range(900), "wording": range(900), "path": [7] * 900, "target": np.arange(900) < 400,
+        "index": [np.sort(chance.choice(5000, 25, replace=False)) for _ in range(900)], "weight": [[0.2] * 25] * 900,
+        "samples": [bytes(path_search.SAMPLES * path_search.SAMPLE_BYTES)] * 900,
     })
     monkeypatch.setattr(path_search._Search, "_verify", lambda _, queries, targets: verified.extend(queries))
     assert len(path_search.PathRules(0.5).search(members)) == 0
