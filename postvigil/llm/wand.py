@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +15,9 @@ K1, B = 1.2, 0.75
 
 BLOCK_POSTINGS = 8
 
+# With up to this many pairs of a term and an entry, cursors skip by table. With more, by binary search.
+SKIP_TABLE_CELLS = 1 << 23
+
 # Upper bounds are sums of floats, and must not fall short by rounding.
 _SLACK = 1e-6
 
@@ -64,9 +68,10 @@ class Bm25Index:
         self._term, self._entry = np.divmod(self._keys, self._end + 1)
         self._list_starts = offsets_of(frequency + 1)
         self._list_max = pd.Series(self._impact[::-1]).groupby(self._term[::-1]).cummax().to_numpy()[::-1].copy()
-        self._block_max = np.maximum.reduceat(self._impact, block_heads)
-        self._block_keys = np.maximum.reduceat(self._keys, block_heads)
-        self._block_last = self._block_keys % (self._end + 1)
+        # Every posting has the figures of its block, so that one skip finds both.
+        block_sizes = np.diff(block_heads, append=len(self._keys))
+        self._block_max = np.repeat(np.maximum.reduceat(self._impact, block_heads), block_sizes)
+        self._block_last = np.repeat(np.maximum.reduceat(self._entry, block_heads), block_sizes)
         # A cursor is a query and the rank of a posting by entry, so sorting cursors orders each query's by entry.
         self._by_rank = np.argsort(self._entry, kind="stable")
         self._rank = np.argsort(self._by_rank)
@@ -94,18 +99,19 @@ class Bm25Index:
 
             lists = self._key(self._term[posting[moving]], 0)
             sought = lists + pivot_entry[moving]
-            blocks = np.searchsorted(self._block_keys, sought)
-            promising = np.add.reduceat(self._block_max[blocks], starts) >= bar
-            scores = self._scores(sought[np.repeat(promising, counts)], counts[promising])
+            reached = self._skip_to(sought)
+            promising = np.add.reduceat(self._block_max[reached], starts) >= bar
+            scored = np.repeat(promising, counts)
+            scores = self._scores(sought[scored], reached[scored], counts[promising])
             hits = leaders[promising][scores >= bar]
             found.append((query[hits], self._entry_ids[pivot_entry[hits]], scores[scores >= bar]))
 
             # The next cursor's list may add to any entry from its own on, so no skip goes past it.
             has_next = np.append(query, -1)[leaders + counts] == query[leaders]
             resting = np.where(has_next, entry.take(leaders + counts, mode="clip"), self._end)
-            past_block = np.minimum(np.minimum.reduceat(self._block_last[blocks], starts) + 1, resting)
+            past_block = np.minimum(np.minimum.reduceat(self._block_last[reached], starts) + 1, resting)
             goals = np.where(promising, pivot_entry[leaders] + 1, past_block)
-            moved = np.searchsorted(self._keys, lists + np.repeat(goals, counts))
+            moved = self._skip_to(lists + np.repeat(goals, counts))
             cursors[moving], entry[moving] = query[moving] << 32 | self._rank[moved], self._entry[moved]
             cursors = np.sort(cursors[(pivot_entry >= 0) & (entry < self._end)])
         return tuple(np.concatenate(column) for column in zip(*found))
@@ -117,10 +123,20 @@ class Bm25Index:
         pivots = np.maximum(np.searchsorted(bounds, bounds[heads] + bar) - 1, heads)
         return np.repeat(np.where(pivots < heads + sizes, self._entry[posting.take(pivots, mode="clip")], -1), sizes)
 
-    def _scores(self, sought: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The summed impacts of those ``sought`` postings that exist, in groups of ``counts``."""
-        at = np.searchsorted(self._keys, sought)
-        return np.add.reduceat(self._impact[at] * (self._keys[at] == sought), offsets_of(counts)[:-1])
+    def _scores(self, sought: np.ndarray, reached: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The summed impacts of those ``reached`` postings that are the ``sought`` ones, in groups of ``counts``."""
+        return np.add.reduceat(self._impact[reached] * (self._keys[reached] == sought), offsets_of(counts)[:-1])
+
+    def _skip_to(self, keys: np.ndarray) -> np.ndarray:
+        """The first posting at or after each of ``keys``."""
+        if self._keys[-1] < SKIP_TABLE_CELLS:
+            return self._skip_table[keys].astype(np.int64)
+        return np.searchsorted(self._keys, keys)
+
+    @cached_property
+    def _skip_table(self) -> np.ndarray:
+        postings = np.arange(len(self._keys), dtype=np.min_scalar_type(len(self._keys)))
+        return np.repeat(postings, np.diff(self._keys, prepend=-1))
 
     def _key(self, term: np.ndarray, entry: np.ndarray | int) -> np.ndarray:
         return term * (self._end + 1) + entry

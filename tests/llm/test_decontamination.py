@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from postvigil.llm import decontamination
+from postvigil.llm import decontamination, wand
 from postvigil.llm.decontamination import find_leaks, split_questions
 from postvigil.llm.queries import benchmark_leaks
 from postvigil.llm.wand import Bm25Index
@@ -42,6 +42,22 @@ def test_the_search_finds_exactly_the_entries_above_the_threshold(threshold):
     assert len(score) == len(expected) and dict(zip(zip(query, entry), score)) == pytest.approx(expected)
 
 
+def test_skipping_by_table_finds_the_same_with_far_fewer_binary_searches(monkeypatch):
+    chance, binary_search, sought = np.random.default_rng(2), np.searchsorted, []
+    index = Bm25Index(np.repeat(range(300), 15), chance.zipf(1.3, 4500) % 400)
+    numbers, asking = index.term_numbers(chance.zipf(1.3, 8000) % 400), np.repeat(range(100), 80)
+    monkeypatch.setattr(np, "searchsorted", lambda among, keys: sought.append(len(keys)) or binary_search(among, keys))
+
+    def search():
+        sought.clear()
+        return np.array(index.search(asking[numbers >= 0], numbers[numbers >= 0], 0.3)).T.tolist(), sum(sought)
+
+    by_table, few = search()
+    monkeypatch.setattr(wand, "SKIP_TABLE_CELLS", 0)
+    without_table, many = search()
+    assert by_table == without_table != [] and few < many / 5
+
+
 def test_sample_documents(spark, samples):
     items, docs = (read_table(samples / "sf0.01", name) for name in ("benchmark", "documents"))
     planted = {(d["doc_id"], i["item_id"]) for d in docs for i in items if i["text"].upper() in d["text"].upper()}
