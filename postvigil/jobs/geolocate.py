@@ -52,12 +52,14 @@ def write_map(
     """Write the outputs of :func:`geolocate_posts` from :func:`weighted_mentions`, and return the report."""
     lookup = archive.read("geocodes"), archive.watch_terms.generic
     counts = materialize(places.count_mentions(mentions))
-    points = places.locate(mentions, *lookup)
+    points, markers = places.locate(mentions, *lookup), places.markers(counts, *lookup)
     outputs = {
         report_path or f"{folder}/location_report.csv": places.location_report(counts, *lookup),
         chart_path or f"{folder}/top_locations.csv": places.most_mentioned(counts, top),
-        f"{folder}/map_markers.csv": places.markers(counts, *lookup),
+        f"{folder}/map_markers.csv": markers,
         f"{folder}/heat_points.csv": heat.weighted_points(points),
         f"{folder}/map_center.csv": heat.center(points),
     }
-    return write_reports(outputs, skip_empty=True)[0]
+    # Asking an output whether it is empty runs it once more. A marker is a mentioned place with coordinates,
+    # so a single one shows that all outputs have rows.
+    return write_reports(outputs, skip_empty=top == 0 or markers.isEmpty())[0]

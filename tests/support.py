@@ -10,7 +10,9 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from postvigil import definitions
@@ -70,6 +72,16 @@ def tuples(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row.values()) for row in rows(df.select(*columns or "*"))), key=_nulls_first)
 
 
+def metered(df: DataFrame, reads: Accumulator) -> DataFrame:
+    """``df``, adding 1 to ``reads`` whenever one of its rows is read."""
+
+    def passes() -> bool:
+        reads.add(1)
+        return True
+
+    return df.where(F.udf(passes, "boolean").asNondeterministic()())
+
+
 def scratch_tables(spark: SparkSession) -> set[Path]:
     """The intermediate tables and checkpoints in the session's shared folder."""
     folder = Path(shared_folder(spark).removeprefix("file:"))
