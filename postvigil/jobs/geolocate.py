@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postvigil.functions.engagement import heat_units
 from postvigil.operators import heat, places
-from postvigil.operators.sizing import materialize
+from postvigil.operators.sizing import broadcast_if_small, materialize
 from postvigil.plans.archive import Archive
 from postvigil.sources.files import write_reports
 from postvigil.sources.folders import run_folder
@@ -50,8 +50,11 @@ def write_map(
     report_path: str | None = None,
 ) -> DataFrame:
     """Write the outputs of :func:`geolocate_posts` from :func:`weighted_mentions`, and return the report."""
-    lookup = archive.read("geocodes"), archive.watch_terms.generic
+    geocodes, generic_words = archive.read("geocodes"), archive.watch_terms.generic
     counts = materialize(places.count_mentions(mentions))
+    # Four outputs need coordinates, so those of the mentioned places are picked out once for all of them.
+    mentioned = broadcast_if_small(counts.select("location"), like=archive.read("gazetteer"))
+    lookup = materialize(geocodes.join(mentioned, "location", "left_semi")), generic_words
     points, markers = places.locate(mentions, *lookup), places.markers(counts, *lookup)
     outputs = {
         report_path or f"{folder}/location_report.csv": places.location_report(counts, *lookup),

@@ -26,6 +26,15 @@ def test_mentions_are_read_only_for_the_counts_the_points_and_the_centre(spark,
     assert reads.value == 3 * mentions.count()
 
 
+def test_all_outputs_share_one_reading_of_the_geocodes(spark, make_tables, tmp_path, monkeypatch):
+    archive = Archive(spark, make_tables(posts=[post(1, "Zor or Zor")], geocodes=[geocode("Zor"), geocode("Yul")]))
+    read, reads = archive.read, spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(archive, "read", lambda name: metered(read(name), reads) if name == "geocodes" else read(name))
+    report = write_map(archive, weighted_mentions(archive), f"{tmp_path}/out")
+    assert tuples(report, "location", "mentions") == [("Zor", 2)]
+    assert reads.value == 2
+
+
 @pytest.mark.parametrize("located, top, left_out", [(0, 0, "top_locations"), (MARKED_PLACES, 5, "map_markers")])
 def test_a_single_empty_output_is_left_out(spark, make_tables, tmp_path, located, top, left_out):
     names = [f"Town{number}" for number in range(MARKED_PLACES + 1)]
