@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+from contextlib import ExitStack
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -122,8 +123,12 @@ def write_classification(
     tables: Tables, posts: DataFrame, folder: str, file_format: str, suffix: str = ""
 ) -> Classification:
     """Write ``classified_posts`` and the four statistics tables, each name with ``suffix``."""
-    classified = risk.classify(posts, tables.watch_terms, tables.lexicon, tables.stop_words.weighting)
-    with cached(_flatten(classified, file_format)) as flat:
+    with ExitStack() as caches:
+        classified = risk.classify(
+            posts, tables.watch_terms, tables.lexicon, tables.stop_words.weighting,
+            keep=lambda rated: caches.enter_context(cached(rated)),
+        )
+        flat = _flatten(classified, file_format)
         written = write_files(flat, f"{folder}/classified_posts{suffix}.{file_format}", file_format)
         # Only the finished counts come together. With coalesce, one task would add up every shuffle partition.
         with cached(risk.tally(flat, "subreddit", "sentiment", "risk_level").repartition(1)) as tallies:

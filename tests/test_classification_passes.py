@@ -4,9 +4,33 @@ import math
 
 import pytest
 
+from postvigil.jobs.classify import classify_with_statistics, write_classification
 from postvigil.operators.sizing import constant_rows
 from postvigil.operators.tfidf import Vocabulary, vocabulary_table
-from tests.support import metered
+from postvigil.sources.tables import Tables
+from tests.support import metered, post, tuples
+
+
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_the_fit_the_output_and_the_statistics_share_one_reading(spark, make_tables, tmp_path, file_format):
+    tables = Tables(spark, make_tables(posts=[post(1, "rain"), post(2, "overdose")]))
+    reads = spark.sparkContext.accumulator(0)
+    spark.catalog.clearCache()
+    run = write_classification(tables, metered(tables.read("posts"), reads), f"{tmp_path}/out", file_format)
+    assert tuples(run.posts, "row_id", "top_terms") == [(1, "rain"), (2, "overdose")]
+    assert tuples(run.statistics["risk_counts"]) == [("High-Risk", 1, 50), ("Low Concern", 1, 50)]
+    assert reads.value == 2
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+def test_repeated_and_blank_posts_are_all_classified_and_counted(spark, make_tables):
+    posts = [post(1, "rain"), post(1, "rain"), post(2, None, title=None, subreddit=None), post(None, "overdose")]
+    run = classify_with_statistics(Tables(spark, make_tables(posts=posts)))
+    assert tuples(run.posts, "row_id", "subreddit", "full_text", "top_terms") == [
+        (None, "Calm", " overdose", "overdose"), *[(1, "Calm", " rain", "rain")] * 2, (2, "", " ", ""),
+    ]
+    assert tuples(run.statistics["risk_counts"]) == [("High-Risk", 1, 25), ("Low Concern", 3, 75)]
+    assert tuples(run.statistics["subreddit_risk_crosstab"]) == [("Calm", 1, 2, 0)]
 
 
 def test_terms_and_documents_are_counted_in_one_pass(spark):
