sentiment_full_rules: look for phrases only where one may start

Symptom: At every word, the two- and three-word runs from there were sliced, joined and looked up among the phrases.
Evidence: Scoring 250,000 posts took 1,427 JVM and 48 GC seconds a GB, all in one stage; a profile put most of it in the phrase search.
Fix: Look a run up only if it begins with some phrase's first word and some phrase's second. Posts without a phrase skip the merge.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1279 -> 620 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 110 -> 48 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6586 -> 2616 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 1.88 GB, longest task 239 -> 98 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1250 -> 564 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 110 -> 44 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from postvigil.functions.columns import let, zero_if_null
 from postvigil.functions.labels import sentiment_label
-from postvigil.operators.sizing import constant_map
+from postvigil.operators.sizing import collect_small, constant_map
 
 # The published strengths of capitals, boosters one to three words back, negation and contrast.
 SHOUT_PUSH = 0.733
@@ -105,10 +105,12 @@ class _Rules:
     """The lexicon, and under the full rules the phrases."""
 
     def __init__(self, lexicon: DataFrame, phrases: DataFrame | None):
-        self._entry_of = constant_map(lexicon, "token", ["kind", "weight"], "The lexicon")
+        self._entry_of = constant_map(lexicon, "token", ["kind", "weight"], "The lexicon").get
         self._full = phrases is not None
         if self._full:
-            self._phrase_of = constant_map(phrases, "phrase", ["kind", "weight"], "The list of phrases")
+            listed, self._phrase_of = constant_map(phrases, "phrase", ["kind", "weight"], "The list of phrases")
+            phrase_words = [phrase.split(" ") for phrase in listed if " " in phrase]
+            self._first_words, self._second_words = ({words[n] for words in phrase_words} for n in (0, 1))
 
     def words(self, text: str) -> Column:
         """The words of ``text``, in their own case."""
@@ -132,15 +134,31 @@ class _Rules:
                     entry["kind"] == "valence", post.valence_at(pos, entry["weight"])
                 ).otherwise(neutral))
 
-            entries = F.transform(lower, lambda word: self._entry_of(word))
             return let(F.struct(
-                (_with_phrases(entries, lower, self._phrase_of) if self._full else entries).alias("entries"),
+                self._entries(lower).alias("entries"),
                 (F.array_position(lower, "but") - 1).alias("but"),
                 F.exists(words, lambda word: ~_in_capitals(word)).alias("mixed_case"),
             ), rate)
 
         return let(F.transform(words, lambda word: F.lower(word)), of_lowered)
 
+    def _entries(self, lower: Column) -> Column:
+        """The words' lexicon entries, with those inside a chosen idiom or damper replaced by their part in it."""
+        own = F.transform(lower, lambda word: self._entry_of(word))
+        if not self._full:
+            return own
+
+        def may_start_phrase(pos: Column) -> Column:
+            return F.get(lower, pos).isin(self._first_words) & F.get(lower, pos + 1).isin(self._second_words)
+
+        def with_parts(parts: Column) -> Column:
+            replaced = F.transform(lower, lambda word, pos: F.coalesce(parts[pos], self._entry_of(word)))
+            return F.when(F.size(parts) > 0, replaced).otherwise(own)
+
+        # Joining words and looking them up costs far more than this test, which few places pass.
+        starts = F.filter(F.sequence(F.lit(0), F.size(lower)), may_start_phrase)
+        return let(_phrase_parts(lower, starts, self._phrase_of), with_parts)
+
 
 @dataclass
 class _Post:
@@ -182,10 +200,10 @@ class _Post:
         return F.when(shouted, SHOUT_PUSH).otherwise(0.0)
 
 
-def _with_phrases(entries: Column, lower: Column, phrase_of: Lookup) -> Column:
-    """The words' lexicon ``entries``, with those inside a chosen idiom or damper replaced by their part in it."""
+def _phrase_parts(lower: Column, starts: Column, phrase_of: Lookup) -> Column:
+    """Choose among the idioms and dampers that begin at ``starts``, and map their words' places to their parts."""
 
-    def starting_at(_: Column, pos: Column) -> Column:
+    def starting_at(pos: Column) -> Column:
         def of(size: int) -> Column:
             found, last = phrase_of(F.array_join(F.slice(lower, pos + 1, size), " ")), pos + (size - 1)
             placed = found.withField("places", F.sequence(pos, last))
@@ -208,8 +226,7 @@ def _with_phrases(entries: Column, lower: Column, phrase_of: Lookup) -> Column:
         none_yet = F.create_map().cast("map<int,struct<kind:string,weight:double>>")
         return F.aggregate(F.concat(*idioms_first), none_yet, choose)
 
-    by_place = let(F.array_compact(F.flatten(F.transform(lower, starting_at))), chosen)
-    return let(by_place, lambda parts: F.transform(entries, lambda own, pos: F.coalesce(parts[pos], own)))
+    return let(F.array_compact(F.flatten(F.transform(starts, starting_at))), chosen)
 
 
 def _in_capitals(word: Column) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -53,8 +54,15 @@ def constant_rows(spark: SparkSession, rows: Iterable[tuple], columns: str) -> D
     return spark.range(1, numPartitions=1).select(F.inline(records))
 
 
-def constant_map(table: DataFrame, key: str, fields: Sequence[str], what: str) -> Callable[[Column], Column]:
-    """Build a small table into the query, as a function from a text ``key`` to its record of ``fields`` or null.
+class ConstantMap(NamedTuple):
+    """A small table inside a query: its ``keys``, and a function to ``get`` the record of a key or null."""
+
+    keys: list[str]
+    get: Callable[[Column], Column]
+
+
+def constant_map(table: DataFrame, key: str, fields: Sequence[str], what: str) -> ConstantMap:
+    """Build a small table into the query, as a map from a text ``key`` to its record of ``fields``.
 
     Spark searches a map entry by entry, so the keys are first hashed into many tiny maps.
     """
@@ -63,7 +71,8 @@ def constant_map(table: DataFrame, key: str, fields: Sequence[str], what: str) -
     for hashed, name, *values in rows:
         maps[hashed % len(maps)][name] = dict(zip(fields, values))
     constant = literal_array(maps, f"map<string,{table.select(*fields).schema.simpleString()}>")
-    return lambda wanted: constant[F.pmod(F.hash(wanted), len(maps))][wanted]
+    keys = [row[key] for row in rows if row[key] is not None]
+    return ConstantMap(keys, lambda wanted: constant[F.pmod(F.hash(wanted), len(maps))][wanted])
 
 
 def spread(scan: DataFrame, *keys: str, like: DataFrame | None = None) -> DataFrame:

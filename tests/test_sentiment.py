@@ -4,6 +4,7 @@ import math
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from postvigil.operators.sentiment import score_sentiment, word_valences
 from postvigil.operators.sizing import constant_rows
@@ -88,6 +89,42 @@ def test_the_other_words_of_an_idiom_count_as_neutral(spark):
     assert (scores.neg, scores.neu, scores.pos) == pytest.approx((2.5 / 5.5, 3 / 5.5, 0))
 
 
+def valences(spark, texts, lexicon=LEXICON, phrases=PHRASES):
+    """The valences of each text under the full rules."""
+    found = word_valences(
+        constant_rows(spark, enumerate(texts), "id int, text string"),
+        constant_rows(spark, lexicon, "token string, kind string, weight double"),
+        constant_rows(spark, phrases, "phrase string, kind string, weight double"),
+    ).collect()
+    return [[row.valence for row in found if row.id == number] for number in range(len(texts))]
+
+
+def forbid_lookup(monkeypatch, forbidden):
+    """Make a query fail if it hashes the text ``forbidden`` to look it up in the lexicon or among the phrases."""
+    hashed = F.hash
+
+    def guarded(key):
+        key = F.col(key) if isinstance(key, str) else key
+        return hashed(F.when(key == forbidden, F.raise_error(F.concat(F.lit("Looked up "), key))).otherwise(key))
+
+    monkeypatch.setattr(F, "hash", guarded)
+
+
+def test_phrases_are_looked_up_only_where_one_may_start(spark, monkeypatch):
+    forbid_lookup(monkeypatch, "the day")
+    assert valences(spark, ["the day was the bomb"]) == [[3]]
+
+
+@pytest.mark.parametrize("phrases, expected", [
+    ([], [2]),
+    ([(None, "idiom", 1.0), ("", "idiom", 1.0), ("good", "idiom", 1.0), ("good  day", "idiom", 1.0)], [2]),
+    ([("good day", None, 1.0), ("good night", "idiom", 1.0), ("long day", "idiom", 1.0)], [2]),
+    ([("good day", "idiom", 1.0), ("good day", "idiom", 1.0)], [1]),
+])
+def test_odd_texts_and_lists_of_phrases(spark, phrases, expected):
+    assert valences(spark, [None, "", "good", "good day"], phrases=phrases) == [[], [], [2], expected]
+
+
 def test_a_lexicon_can_be_a_text_file_of_valences(spark, tmp_path):
     (tmp_path / "sentiment_lexicon.txt").write_text(':")\t1.0\t0.5\t[1, 1]\ngood\t1.9\t0.9\t[2, 1]\n')
     tables = write_tables(tmp_path, posts=[post(1, "not quite good")])
