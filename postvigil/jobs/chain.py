@@ -12,6 +12,7 @@ from postvigil.jobs.classify import write_classification
 from postvigil.jobs.collect import collect_posts
 from postvigil.jobs.geolocate import weighted_mentions, write_map
 from postvigil.operators import places
+from postvigil.operators.sizing import cached
 from postvigil.plans.archive import Archive
 from postvigil.sources.files import read_files
 from postvigil.sources.folders import Versions, run_folder
@@ -53,6 +54,14 @@ def _geolocate(spark: SparkSession, data_dir: str, source: str, folder: str) ->
     # Collected posts are unique, so their ids can stand in for row numbers.
     posts = read_files(spark, f"{source}/classified_posts.csv", CLASSIFIED_POSTS)
     archive = Archive(spark, data_dir, posts.withColumn("row_id", F.col("post_id")))
+    # The search for places and the list per post both need the posts, and CSV is read whole whatever is asked of it.
+    used = {"row_id", "title", "content", "likes", "comments", *MAPPED_POSTS.names}
+    archive.posts = archive.posts.select(*(name for name in archive.posts.columns if name in used))
+    with cached(archive.posts):
+        _write_mapped(archive, folder)
+
+
+def _write_mapped(archive: Archive, folder: str) -> None:
     mentions = weighted_mentions(archive)
     write_map(archive, mentions, folder)
 

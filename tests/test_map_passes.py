@@ -2,9 +2,12 @@
 
 import pytest
 
+from postvigil.jobs import chain
 from postvigil.jobs.geolocate import geolocate_posts, weighted_mentions, write_map
 from postvigil.operators.places import MARKED_PLACES
 from postvigil.plans.archive import Archive
+from postvigil.sources.files import read_files, write_files
+from postvigil.sources.schemas import CLASSIFIED_POSTS
 from tests.support import metered, post, tuples
 
 OUTPUTS = {"heat_points", "location_report", "map_center", "map_markers", "top_locations"}
@@ -55,3 +58,24 @@ def test_missing_values_and_repeated_rows_reach_the_map(spark, make_tables, tmp_
     report = geolocate_posts(spark, tables, output_dir=f"{tmp_path}/out")
     assert tuples(report, "location", "mentions", "latitude") == [("Yul", 2, None), ("Zor", 2, 1.0), ("Zor", 2, 1.0)]
     assert tuples(spark.read.csv(f"{tmp_path}/out/map_center.csv", header=True)) == [("6", "1.0", "1.0")]
+
+
+@pytest.mark.parametrize("posts, expected", [
+    ([], []),
+    (
+        [("a", "Zor", 20), ("b", "Zor", None), ("b", "Zor", None), ("c", None, 1), (None, "Yul", 1)],
+        [("", "Yul", 0, 0), ("a", "Zor", 1, 2), *[("b", "Zor, Zor", 2, 2)] * 2, ("c", "", 0, 0)],
+    ),
+])
+def test_the_chain_parses_its_classified_posts_once(spark, make_tables, tmp_path, monkeypatch, posts, expected):
+    tables = make_tables(gazetteer=gazetteer("Zor", "Yul"), geocodes=[geocode("Zor")])
+    records = [dict(zip(("post_id", "content", "likes"), values)) for values in posts]
+    write_files(spark.createDataFrame(records, CLASSIFIED_POSTS), f"{tmp_path}/classified_posts.csv")
+    reads = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(chain, "read_files", lambda *arguments: metered(read_files(*arguments), reads))
+    spark.catalog.clearCache()
+    chain._geolocate(spark, tables, str(tmp_path), f"{tmp_path}/out")
+    mapped = spark.read.parquet(f"{tmp_path}/out/mapped_posts.parquet")
+    assert tuples(mapped, "post_id", "locations", "points", "heat_weight") == expected
+    assert reads.value == len(posts)
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
