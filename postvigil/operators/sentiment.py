sentiment_full_rules: strip only words that have outer punctuation

Symptom: Every word was lower-cased, looked up as a possible emoticon, trimmed and measured, though most have no outer punctuation.
Evidence: Scoring 250,000 posts took 834 JVM and 33 GC seconds a GB, all in one stage. Splitting words was the largest step in a profile.
Fix: Pass such words straight through, and look up and strip only the others. A built-in removes what is left empty.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1279 -> 620 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 110 -> 48 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6586 -> 2616 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 1.88 GB, longest task 239 -> 98 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1250 -> 564 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 110 -> 44 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -6,7 +6,6 @@ DataFrame with a ``text`` column, and carry its other columns along.
 
 from __future__ import annotations
 
-import string
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -118,11 +117,12 @@ class _Rules:
             return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
         def stripped(piece: Column) -> Column:
-            is_token = self._entry_of(F.lower(piece)).isNotNull()
-            return F.when(is_token, piece).otherwise(F.btrim(piece, F.lit(string.punctuation)))
+            # Most pieces have no outer punctuation, which spares them both the lookup and the stripping.
+            stays = piece.rlike(r"^\P{Punct}.*\P{Punct}$") | self._entry_of(F.lower(piece)).isNotNull()
+            return F.when(stays, piece).otherwise(F.regexp_extract(piece, _WORD, 0))
 
-        pieces = F.regexp_extract_all(text, F.lit(f"{_SOLID}+"), 0)
-        return F.filter(F.transform(pieces, stripped), lambda word: F.length(word) > 1)
+        pieces = F.regexp_extract_all(text, F.lit(f"{_SOLID}{_SOLID}+"), 0)
+        return F.array_remove(F.transform(pieces, stripped), "")
 
     def valences(self, words: Column, neutral: float | None = None) -> Column:
         """For each of ``words`` its valence in context, or ``neutral`` if it is no sentiment word."""

@@ -1,12 +1,14 @@
 """The sentiment rules one by one, with values worked out by hand."""
 
+import itertools
 import math
 import re
+import string
 
 import pytest
 from pyspark.sql import functions as F
 
-from postvigil.operators.sentiment import score_sentiment, word_valences
+from postvigil.operators.sentiment import _Rules, score_sentiment, word_valences
 from postvigil.operators.sizing import constant_rows
 from postvigil.plans.risk import reclassify_edited_posts
 from postvigil.plans.text import sentiment_full_rules, sentiment_word_valences
@@ -115,6 +117,33 @@ def test_phrases_are_looked_up_only_where_one_may_start(spark, monkeypatch):
     assert valences(spark, ["the day was the bomb"]) == [[3]]
 
 
+def split_words(spark, texts, lexicon=LEXICON):
+    """The words of each text under the full rules."""
+    rules = _Rules(
+        constant_rows(spark, lexicon, "token string, kind string, weight double"),
+        constant_rows(spark, PHRASES, "phrase string, kind string, weight double"),
+    )
+    return [row[0] for row in constant_rows(spark, zip(texts), "text string").select(rules.words("text")).collect()]
+
+
+def test_only_words_with_outer_punctuation_are_tried_as_emoticons(spark, monkeypatch):
+    forbid_lookup(monkeypatch, "day")
+    assert split_words(spark, ["good Day :D"]) == [["good", "Day", ":D"]]
+
+
+def test_outer_punctuation_is_stripped_unless_the_lexicon_has_it(spark):
+    # Made-up scraps of text: every mix of up to four letters, marks, emoji and spaces.
+    texts = ["".join(mix) for size in range(5) for mix in itertools.product("DÉ:)’😀 \x85\u2028", repeat=size)]
+    tokens = [":d", "é:", ":)", ")", "d", "😀"]
+
+    def expected(text):
+        words = (piece if piece.lower() in tokens else piece.strip(string.punctuation) for piece in text.split())
+        return [word for word in words if len(word) > 1]
+
+    lexicon = [(token, "valence", 1.0) for token in [None, *tokens, *tokens]]
+    assert split_words(spark, [None, *texts], lexicon) == [None, *map(expected, texts)]
+
+
 @pytest.mark.parametrize("phrases, expected", [
     ([], [2]),
     ([(None, "idiom", 1.0), ("", "idiom", 1.0), ("good", "idiom", 1.0), ("good  day", "idiom", 1.0)], [2]),
