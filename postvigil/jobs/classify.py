@@ -133,7 +133,9 @@ def write_classification(
         # Only the finished counts come together. With coalesce, one task would add up every shuffle partition.
         with cached(risk.tally(flat, "subreddit", "sentiment", "risk_level").repartition(1)) as tallies:
             statistics = risk.run_statistics(tallies)
-            reports = write_reports({f"{folder}/{name}{suffix}.csv": table for name, table in statistics.items()})
+            (path, first), *others = ((f"{folder}/{name}{suffix}.csv", table) for name, table in statistics.items())
+            # The first table fills the cache. Started together, each would run a stage of its own to fill it.
+            reports = [write_files(first, path), *write_reports(dict(others))]
     return Classification(written, dict(zip(statistics, reports)), no_unreadable_files(tables.spark))
 
 

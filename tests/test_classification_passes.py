@@ -7,6 +7,7 @@ import pytest
 from postvigil.jobs.classify import classify_with_statistics, write_classification
 from postvigil.operators.sizing import constant_rows
 from postvigil.operators.tfidf import Vocabulary, vocabulary_table
+from postvigil.sources.files import write_reports
 from postvigil.sources.tables import Tables
 from tests.support import metered, post, tuples
 
@@ -23,6 +24,25 @@ def test_the_fit_the_output_and_the_statistics_share_one_reading(spark, make_tab
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
+@pytest.mark.parametrize("posts", [[], [post(1, "rain"), post(1, "rain"), post(None, None, subreddit=None)]])
+def test_statistics_written_side_by_side_take_one_job_each(spark, make_tables, tmp_path, monkeypatch, posts):
+    context, group, paths = spark.sparkContext, str(tmp_path), []
+
+    def in_group(reports):
+        paths.extend(reports)
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            return write_reports(reports)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+
+    monkeypatch.setattr("postvigil.jobs.classify.write_reports", in_group)
+    run = classify_with_statistics(Tables(spark, make_tables(posts=posts)))
+    assert tuples(run.statistics["sentiment_counts"]) == ([("Neutral", 3)] if posts else [])
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    assert len(context.statusTracker().getJobIdsForGroup(group)) == len(paths) > 0
+
+
 def test_repeated_and_blank_posts_are_all_classified_and_counted(spark, make_tables):
     posts = [post(1, "rain"), post(1, "rain"), post(2, None, title=None, subreddit=None), post(None, "overdose")]
     run = classify_with_statistics(Tables(spark, make_tables(posts=posts)))
